@@ -1,0 +1,81 @@
+"""Questions that follow links to any depth: distances and connected components."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.graph import Graph
+from linkloom.operators.matrix import CachedMatrix
+from linkloom.operators.skew import hot_keys_from_counts, lookup_join
+from linkloom.sources.scratch import Stored, discard, materialize
+
+
+def link_distances(graph: Graph, start_ids: DataFrame) -> DataFrame:
+    """The least number of links, ``depth``, from a start id to each id that can be reached."""
+    reached = materialize(start_ids.select("asin", F.lit(0).alias("depth")))
+    with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources) as links:
+        for depth in count(1):
+            frontier = reached.frame.where(F.col("depth") == depth - 1).selectExpr("asin", "1D AS paths")
+            wider = links.times(frontier, beside=reached.frame).select("asin", "depth").fillna(depth)
+            previous, reached = reached, materialize(wider)
+            discard(previous)
+            if reached.rows == previous.rows:
+                return reached.frame
+
+
+def connected_components(edges: DataFrame, other_ids: DataFrame | None = None) -> DataFrame:
+    """Each id's ``component``, named by its smallest id, and that component's ``size``.
+
+    Direction is ignored, and ``other_ids`` without edges stand alone. The graph is contracted
+    in random order (Bögeholz, Brand and Todor), which shrinks even a long chain by a constant
+    factor per pass.
+    """
+    pairs = materialize(_distinct_pairs(edges))
+    merges = []
+    while pairs.rows:
+        merges.append(_representatives(pairs.frame, seed=len(merges)))
+        previous, pairs = pairs, materialize(_contract(pairs.frame, merges[-1]))
+        discard(previous)
+
+    lone = edges.where("src = dst").selectExpr("src AS asin")
+    lone = lone if other_ids is None else lone.union(other_ids.select("asin").dropna())
+    labels = lone.distinct().withColumn("label", F.col("asin"))
+    if merges:
+        joined = _final_labels([merge.frame.select("asin", "label") for merge in merges])
+        labels = joined.union(labels.join(merges[0].frame, "asin", "left_anti"))
+    labels = materialize(labels).frame
+    discard(pairs, *merges)
+    components = labels.groupBy("label").agg(F.min("asin").alias("component"), F.count("*").alias("size"))
+    return lookup_join(labels, components, "label").drop("label")
+
+
+def _distinct_pairs(edges: DataFrame) -> DataFrame:
+    return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+
+
+def _representatives(pairs: DataFrame, seed: int) -> Stored:
+    """Each vertex takes the ``label`` of whoever comes first among itself and its neighbours."""
+    first = f"least(struct(xxhash64({seed}, src) AS key, src AS id), struct(xxhash64({seed}, dst) AS key, dst AS id))"
+    ends = pairs.selectExpr("explode(array(src, dst)) AS asin", f"{first} AS first")
+    chosen = ends.groupBy("asin").agg(F.min("first")["id"].alias("label"), F.count("*").alias("degree"))
+    return materialize(chosen, max_degree=F.max("degree"))
+
+
+def _contract(pairs: DataFrame, merge: Stored) -> DataFrame:
+    hot = hot_keys_from_counts(merge.frame, "asin", "degree", merge.metrics["max_degree"])
+    for end in ("src", "dst"):
+        labels = merge.frame.selectExpr(f"asin AS {end}", "label")
+        pairs = lookup_join(pairs, labels, end, hot=hot).withColumn(end, F.col("label")).drop("label")
+    return _distinct_pairs(pairs)
+
+
+def _final_labels(merges: list[DataFrame]) -> DataFrame:
+    """Compose the merges from the last and smallest back to the first."""
+    later = merges[-1]
+    for merge in reversed(merges[:-1]):
+        followed = lookup_join(merge, later.toDF("label", "final"), "label", "left")
+        later = followed.selectExpr("asin", "coalesce(final, label) AS label")
+    return later
