@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linkloom.session import HOT_KEY_ROWS, partitions_for, setting
+from linkloom.session import HOT_KEY_ROWS, estimated_bytes, partitions_for, setting
 from linkloom.sources.scratch import small_frame
 
 SALT = "_salt"
@@ -22,6 +22,7 @@ MAX_HOT_KEYS = 10_000
 MAX_PIECES = 65_536
 MIN_PIECES = 4
 SAMPLED_ROWS_OF_HOT_KEY = 100
+SMALL_ROW_BYTES = 32
 
 Keys = str | Sequence[str]
 
@@ -78,7 +79,10 @@ def hot_keys_from_counts(counts: DataFrame, on: Keys, rows: str, largest: int |
 
 def find_hot_keys(frame: DataFrame, on: Keys) -> HotKeys:
     """Estimate the hot keys from a sample. The estimate affects balance only, never results."""
-    fraction = min(1.0, SAMPLED_ROWS_OF_HOT_KEY / setting(frame.sparkSession, HOT_KEY_ROWS))
+    threshold = setting(frame.sparkSession, HOT_KEY_ROWS)
+    if estimated_bytes(frame) < threshold * SMALL_ROW_BYTES:
+        return HotKeys()
+    fraction = min(1.0, SAMPLED_ROWS_OF_HOT_KEY / threshold)
     counts = frame.select(_names(on)).sample(fraction, seed=0).groupBy(_names(on)).count()
     return _heaviest(counts, on, F.col("count") / fraction, F.lit(True))
 

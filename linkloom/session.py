@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 BROADCAST_CELLS = "spark.linkloom.broadcastCells"
@@ -57,6 +57,11 @@ def partitions_for(spark: SparkSession, rows: float) -> int:
     return max(1, worthwhile, needed)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a DataFrame's size, the one that decides on automatic broadcasts."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor() as pool:
