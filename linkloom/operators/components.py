@@ -1,31 +1,14 @@
-"""Questions that follow links to any depth: distances and connected components."""
+"""The connected components of a graph."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph
-from linkloom.operators.matrix import CachedMatrix
 from linkloom.operators.skew import hot_keys_from_counts, lookup_join
 from linkloom.sources.scratch import Stored, discard, materialize
 
 
-def link_distances(graph: Graph, start_ids: DataFrame) -> DataFrame:
-    """The least number of links, ``depth``, from a start id to each id that can be reached."""
-    reached = materialize(start_ids.select("asin", F.lit(0).alias("depth")))
-    with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources) as links:
-        for depth in count(1):
-            frontier = reached.frame.where(F.col("depth") == depth - 1).selectExpr("asin", "1D AS paths")
-            wider = links.times(frontier, beside=reached.frame).select("asin", "depth").fillna(depth)
-            previous, reached = reached, materialize(wider)
-            discard(previous)
-            if reached.rows == previous.rows:
-                return reached.frame
-
-
 def connected_components(edges: DataFrame, other_ids: DataFrame | None = None) -> DataFrame:
     """Each id's ``component``, named by its smallest id, and that component's ``size``.
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import PRODUCT_BASE_URL, product_id, product_url
-from linkloom.operators.graph import Graph
+from linkloom.operators.distances import link_distances
 from linkloom.operators.rows import first_per_key
-from linkloom.operators.traversal import link_distances
 from linkloom.sources.schemas import PRODUCT_FIELDS
 from linkloom.sources.scratch import materialize
 
@@ -50,6 +49,6 @@ def depths(records: DataFrame, start_urls: DataFrame) -> DataFrame:
     starts = start_ids(start_urls).where("asin != ''")
     known = mentions(records).where("linker != ''").select("asin", "scraped", "linker")
     known = materialize(known.distinct()).frame
-    graph = Graph.of(known.where("NOT scraped").selectExpr("linker AS src", "asin AS dst"))
-    facts = link_distances(graph, starts).unionByName(known.drop("linker"), allowMissingColumns=True)
+    links = known.where("NOT scraped").selectExpr("linker AS src", "asin AS dst")
+    facts = link_distances(links, starts).unionByName(known.drop("linker"), allowMissingColumns=True)
     return facts.groupBy("asin").agg(F.min("depth").alias("depth"), F.expr("count_if(scraped) > 0 AS scraped"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import complete_edges
+from linkloom.operators.matrix import multiply
 from linkloom.operators.rows import number_rows, repeat_rows
 from linkloom.operators.skew import find_hot_keys, lookup_join
 from linkloom.sources.scratch import materialize
@@ -35,6 +36,16 @@ def dense_adjacency_rows(edges: DataFrame, row_ids: DataFrame, self_links: bool
     return grid.join(ones.distinct().withColumn("val", F.lit(1.0)), DENSE_CELL, "left").fillna(0.0, "val")
 
 
+def dense_product(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The dot product of each row ``(row_no, values)`` with each column ``(col_no, values)``.
+
+    Elements meet by position, so those beyond the end of the shorter vector add nothing.
+    """
+    left = rows.selectExpr("row_no AS row_id", "posexplode(values) AS (col_id, val)")
+    right = columns.selectExpr("col_no AS col_id", "posexplode(values) AS (row_id, val)")
+    return multiply(left, right).toDF(*DENSE_CELL, "val")
+
+
 def gram_matrix(vectors: DataFrame, column: str, width: int | None = None) -> DataFrame:
     """The dot products between all positions of the vectors in ``column``: transpose times itself.
 

@@ -127,7 +127,7 @@ class CachedMatrix:
     def __init__(self, matrix: DataFrame, cells: int, hot_columns: HotKeys):
         self._hot = hot_columns
         self._keys = hot_columns.join_keys("asin")
-        by_source = matrix.selectExpr("col_id AS asin", "row_id", "val AS _weight")
+        by_source = matrix.selectExpr("col_id AS asin", "row_id", "val AS weight")
         self._cells = (
             hot_columns.salt_left(by_source, "asin")
             .repartition(partitions_for(matrix.sparkSession, cells), *self._keys)
@@ -141,6 +141,11 @@ class CachedMatrix:
     def __exit__(self, *error) -> None:
         self._cells.unpersist()
 
+    def carry(self, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` moved along every cell in the column of its ``asin``, with the cell's ``weight``."""
+        pairs = self._cells.join(self._hot.salt_right(rows, "asin"), self._keys)
+        return pairs.drop(*self._keys).withColumnRenamed("row_id", "asin")
+
     def times(self, vectors: DataFrame, beside: DataFrame | None = None) -> DataFrame:
         """The product with each column of ``vectors`` other than ``asin``.
 
@@ -148,8 +153,7 @@ class CachedMatrix:
         but within the shuffle that adds up the terms.
         """
         names = [name for name in vectors.columns if name != "asin"]
-        pairs = self._cells.join(self._hot.salt_right(vectors, "asin"), self._keys)
-        terms = pairs.selectExpr("row_id AS asin", *(f"_weight * {name} AS {name}" for name in names))
+        terms = self.carry(vectors).selectExpr("asin", *(f"weight * {name} AS {name}" for name in names))
         totals = [f"sum({name}) AS {name}" for name in names]
         if beside is not None:
             terms = terms.unionByName(beside, allowMissingColumns=True)

@@ -32,6 +32,11 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column |
     return frame.withColumn("position", position).where(F.col("position") <= count)
 
 
+def sort_rows(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort all rows; unlike a plain ``orderBy`` this lets many equal rows span several tasks."""
+    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``: each range counts its own, then gets an offset."""
     ranges = materialize(
@@ -55,7 +60,7 @@ def repeat_rows(frame: DataFrame, times: Column, name: str, total: int) -> DataF
     Long runs are cut into blocks and spread over tasks before they are written out.
     """
     short = frame.where(times.between(1, REPEAT_BLOCK)).withColumn(name, F.lit(1).cast("bigint"))
-    block_starts = F.sequence(F.lit(1), times.cast("bigint"), F.lit(REPEAT_BLOCK))
+    block_starts = F.sequence(F.lit(1), F.greatest(times.cast("bigint"), F.lit(1)), F.lit(REPEAT_BLOCK))
     long = frame.where(times > REPEAT_BLOCK).withColumn(name, F.explode(block_starts))
     blocks = short.union(long.repartition(partitions_for(frame.sparkSession, total), *long.columns))
     return blocks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + REPEAT_BLOCK - 1, times))))

@@ -8,14 +8,15 @@ plain joins.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.session import HOT_KEY_ROWS, estimated_bytes, partitions_for, setting
-from linkloom.sources.scratch import small_frame
+from linkloom.sources.scratch import materialize, small_frame
 
 SALT = "_salt"
 MAX_HOT_KEYS = 10_000
@@ -62,9 +63,12 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class Fanout:
-    """What a many-to-many join would produce."""
+    """What a many-to-many join would have to do."""
 
-    pairs: float
+    loads: DataFrame
+    """``left_rows`` and ``right_rows`` of each key."""
+    work: float
+    """The rows that go in and come out."""
     widest: int
     """The largest number of rows that one key has on both sides."""
     hot: HotKeys
@@ -72,9 +76,7 @@ class Fanout:
 
 def hot_keys_from_counts(counts: DataFrame, on: Keys, rows: str, largest: int | None) -> HotKeys:
     """The hot keys in a table of row counts per key; free if the ``largest`` count is modest."""
-    if (largest or 0) < setting(counts.sparkSession, HOT_KEY_ROWS):
-        return HotKeys()
-    return _heaviest(counts, on, F.col(rows), F.lit(True))
+    return _heaviest(counts, on, F.col(rows), largest)
 
 
 def find_hot_keys(frame: DataFrame, on: Keys) -> HotKeys:
@@ -84,7 +86,7 @@ def find_hot_keys(frame: DataFrame, on: Keys) -> HotKeys:
         return HotKeys()
     fraction = min(1.0, SAMPLED_ROWS_OF_HOT_KEY / threshold)
     counts = frame.select(_names(on)).sample(fraction, seed=0).groupBy(_names(on)).count()
-    return _heaviest(counts, on, F.col("count") / fraction, F.lit(True))
+    return _heaviest(counts, on, F.col("count") / fraction, math.inf)
 
 
 def lookup_join(
@@ -109,32 +111,27 @@ def lookup_join(
     return _salted_join(rows, table, on, how, hot, tasks)
 
 
-def key_loads(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """``left_rows`` and ``right_rows`` of each key that both sides have."""
+def measure_fanout(left: DataFrame, right: DataFrame, on: str) -> Fanout:
+    """Count the input and output of a join, key by key, without running it."""
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    return (
-        sides.where(F.col(on).isNotNull())
+    work = F.expr("double(left_rows) * right_rows + left_rows + right_rows")
+    loads = materialize(
+        sides.dropna()
         .groupBy(on)
-        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
-        .where("left_rows > 0 AND right_rows > 0")
+        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")),
+        work=F.sum(work),
+        heaviest=F.max(work),
+        widest=F.max(F.least("left_rows", "right_rows")),
     )
-
-
-def measure_fanout(left: DataFrame, right: DataFrame, on: str) -> Fanout:
-    """Count the output of a join, key by key, without running it."""
-    pairs = F.col("left_rows").cast("double") * F.col("right_rows")
-    totals = Observation()
-    loads = key_loads(left, right, on).observe(
-        totals, F.sum(pairs).alias("pairs"), F.max(F.least("left_rows", "right_rows")).alias("widest")
-    )
-    hot = _heaviest(loads, on, pairs, F.col("left_rows") >= F.col("right_rows"))
-    return Fanout(totals.get["pairs"] or 0, totals.get["widest"] or 0, hot)
+    hot = _heaviest(loads.frame, on, work, loads.metrics["heaviest"], F.expr("left_rows >= right_rows"))
+    return Fanout(loads.frame, loads.metrics["work"] or 0, loads.metrics["widest"] or 0, hot)
 
 
 def fanout_join(left: DataFrame, right: DataFrame, on: str, fanout: Fanout | None = None) -> DataFrame:
-    """Inner join where a key may repeat on either side; tasks are sized by their output."""
+    """Inner join where a key may repeat on either side; tasks are sized by input and output."""
     fanout = fanout or measure_fanout(left, right, on)
-    return _salted_join(left, right, on, "inner", fanout.hot, partitions_for(left.sparkSession, fanout.pairs))
+    left, right = left.dropna(subset=on), right.dropna(subset=on)
+    return _salted_join(left, right, on, "inner", fanout.hot, partitions_for(left.sparkSession, fanout.work))
 
 
 def _salted_join(
@@ -147,12 +144,16 @@ def _salted_join(
     return left.join(right, keys, how).drop(SALT)
 
 
-def _heaviest(counts: DataFrame, on: Keys, load: Column, cut_left: Column) -> HotKeys:
+def _heaviest(
+    counts: DataFrame, on: Keys, load: Column, largest: float | None, cut_left: Column | bool = True
+) -> HotKeys:
     spark = counts.sparkSession
     threshold = setting(spark, HOT_KEY_ROWS)
+    if (largest or 0) < threshold:
+        return HotKeys()
     pieces = F.least(F.ceil(load * MIN_PIECES / threshold), F.lit(MAX_PIECES)).cast("int")
     keys = [F.col(name).alias(f"_key_{i}") for i, name in enumerate(_names(on))]
-    hot = counts.where(load >= threshold).select(*keys, pieces.alias("_pieces"), cut_left.alias("_cut_left"))
+    hot = counts.where(load >= threshold).select(*keys, pieces.alias("_pieces"), F.lit(cut_left).alias("_cut_left"))
     found = hot.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).collect()
     return HotKeys(small_frame(spark, found, hot.schema) if found else None)
 

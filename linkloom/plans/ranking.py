@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import pagerank
 from linkloom.operators.graph import Graph
 from linkloom.operators.pagerank import DAMPING, MAX_STEPS, Ranking
+from linkloom.operators.rows import sort_rows
 from linkloom.plans.crawling import build_graph
 from linkloom.session import concurrently
 from linkloom.sources import schemas
@@ -130,5 +131,5 @@ def _publish(ranks: DataFrame, titles: DataFrame | None, output_path: str) -> Da
     if titles is not None:
         ranks = materialize(pagerank.attach_nodes(ranks, titles)).frame
         fields.append("title")
-    write_delimited(ranks.orderBy(F.desc("pagerank"), "asin"), f"{output_path}/ranks", fields)
+    write_delimited(sort_rows(ranks, [F.desc("pagerank"), "asin"]), f"{output_path}/ranks", fields)
     return ranks

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import estimates, graph_reports, recommend, recrawl, traversal
+from linkloom.operators import components, estimates, graph_reports, recommend, recrawl
 from linkloom.operators.graph import Graph, distinct_links
 from linkloom.plans import upkeep
 from linkloom.sources.readers import load_table, table_path
@@ -28,7 +28,7 @@ def maker_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The island of the graph that each product lies on."""
-    return traversal.connected_components(_edges(spark, data_dir), _nodes(spark, data_dir))
+    return components.connected_components(_edges(spark, data_dir), _nodes(spark, data_dir))
 
 
 def two_step_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

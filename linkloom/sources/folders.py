@@ -39,7 +39,7 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the first data file of a file, folder or glob pattern is a Parquet file."""
     files, pattern = locate(spark, path)
     for match in files.globStatus(pattern) or []:
-        root_length = len(match.getPath().getParent().toString())
+        root_length = len(match.getPath().toString())
         listing = files.listFiles(match.getPath(), True)
         while listing.hasNext():
             status = listing.next()

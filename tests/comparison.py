@@ -36,12 +36,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
-    assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
+    assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(actual, expected)
 
 
-def _kind(arrow_type: pa.DataType) -> int:
-    return arrow_type.id
+def assert_is_quantile(value, population: list, share: float, error: float) -> None:
+    assert value in population
+    assert sum(other <= value for other in population) >= (share - error) * len(population)
+    assert sum(other < value for other in population) <= (share + error) * len(population)
 
 
 def _plain(value):
@@ -65,5 +67,5 @@ def _close(actual, expected, tolerance: float) -> bool:
         return len(actual) == len(expected) and all(_close(a, e, tolerance) for a, e in zip(actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-14)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance * 1e-5)
     return actual == expected
