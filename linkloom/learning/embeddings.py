@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.dense import gram_matrix
 from linkloom.operators.graph import Graph, weighted_edges
 from linkloom.operators.matrix import CachedMatrix
-from linkloom.sources.scratch import discard, materialize
+from linkloom.sources.scratch import checkpoint, materialize
 
 DIMENSIONS = 32
 SMOOTHING_STEPS = 6
@@ -34,13 +34,11 @@ def link_embeddings(
     both_ways = "stack(2, src, dst, dst, src) AS (src, dst)"
     edges = weighted_edges(matrix).where("src != dst").selectExpr(both_ways, "log1p(weight) AS weight")
     graph = Graph.of(materialize(edges.union(ids.selectExpr("asin", "asin", "1D"))).frame)
-    vectors = graph.vertices.selectExpr("asin", *(f"xxhash64({seed}, '{name}', asin) / 1e19 AS {name}" for name in names))
-    spent = []
+    draws = (F.xxhash64(F.lit(seed), F.lit(name), "asin") / 1e19 for name in names)
+    vectors = graph.vertices.select("asin", *draws).toDF("asin", *names)
     with CachedMatrix(graph.transition_matrix(), graph.num_edges * dimensions // 4, graph.hot_sources) as links:
         for _ in range(step_count):
-            stored = materialize(_unit_length(links.times(vectors), names))
-            discard(*spent)
-            spent, vectors = [stored], stored.frame
+            vectors = checkpoint(_unit_length(links.times(vectors), names)).frame
     return _decorrelated(vectors.select("asin", F.array(*names).alias("embedding")), dimensions)
 
 

@@ -82,7 +82,7 @@ class RatingForecast:
             near = materialize(links.times(start).toDF("asin", "near_sum", "near_weight", "echo")).frame
             far = near.selectExpr("asin", "near_sum AS far_sum", "near_weight AS far_weight")
             around = materialize(links.times(far, beside=near).join(degrees, "asin")).frame
-        makers = products.groupBy("maker").agg(F.sum("deviation").alias("maker_sum"), F.sum("known").alias("maker_count"))
+        makers = products.groupBy("maker").sum("deviation", "known").toDF("maker", "maker_sum", "maker_count")
         without_own = {
             "far_sum": F.expr("far_sum - deviation * echo / degree"),
             "far_weight": F.expr("far_weight - known * echo / degree"),

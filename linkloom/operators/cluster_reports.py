@@ -1,4 +1,4 @@
-"""Reports that describe clusters, judge them and compare them with each other."""
+"""Reports that describe clusters, measure their quality and compare them with each other."""
 
 from __future__ import annotations
 

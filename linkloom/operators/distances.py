@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import ENDS, Graph
 from linkloom.operators.matrix import CachedMatrix
 from linkloom.operators.skew import fanout_join, lookup_join
-from linkloom.sources.scratch import Stored, discard, materialize
+from linkloom.sources.scratch import Stored, checkpoint, materialize
 
 LEVELS_BEFORE_SHRINKING = 24
 
@@ -44,7 +44,6 @@ def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
 
 def _search(graph: Graph, known: DataFrame, levels: int) -> Stored:
     """Let the ``fresh`` vertices offer their depth to their targets, up to ``levels`` times."""
-    spent = []
     with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources) as links:
         for _ in range(levels):
             offers = links.carry(known.where("fresh")).selectExpr("asin", "int(depth + weight) AS offer")
@@ -52,9 +51,8 @@ def _search(graph: Graph, known: DataFrame, levels: int) -> Stored:
             best = both.agg(F.min("offer").alias("offer"), F.min("depth").alias("old")).selectExpr(
                 "asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh"
             )
-            state = materialize(best, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
-            discard(*spent)
-            spent, known = [state], state.frame
+            state = checkpoint(best, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
+            known = state.frame
             if state.metrics["nearest_fresh"] is None:
                 break
     return state

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from linkloom.sources.scratch import materialize
 
 
 def as_lines(
-    records: DataFrame, key: str, fields=schemas.PRODUCT_FIELDS, delimiter: str = "\t"
+    records: DataFrame, key: str, fields: Sequence[str] = schemas.PRODUCT_FIELDS, delimiter: str = "\t"
 ) -> DataFrame:
     """Each record's ``key`` and its ``line_text``, with decimals written in full."""
     line = format_line(records.schema, fields, delimiter, exponents=False)
@@ -22,12 +24,11 @@ def as_lines(
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """One typed record per line, however bad the line; what cannot be read is null."""
-    return lines.withColumn("fields", split_fields("line_text")).select("line_no", *parse_fields("fields", schemas.FEED))
+    return _with_fields(lines).drop("line_text", "fields")
 
 
 def check_feed(lines: DataFrame) -> DataFrame:
     """Every line with its typed record and the first ``reason`` against it, null for a good line."""
-    parsed = lines.withColumn("fields", split_fields("line_text")).select("*", *parse_fields("fields", schemas.FEED))
     given = {name: field("fields", i).isNotNull() for i, name in enumerate(schemas.NODE_FIELDS)}
     price, rating, raters = (given[name] & F.isnull(name) for name in ("price", "rating", "raters"))
     reason = (
@@ -37,12 +38,12 @@ def check_feed(lines: DataFrame) -> DataFrame:
         .when(price | rating | raters, "bad_number")
         .when(F.isnull("links") | F.exists("links", F.isnull), "bad_links")
     )
-    checked = materialize(parsed.withColumn("reason", reason).drop("fields")).frame
+    checked = materialize(_with_fields(lines).withColumn("reason", reason).drop("fields")).frame
     sound = checked.where("reason IS NULL")
     firsts = sound.groupBy("asin").agg(F.min("line_no").alias("first_line"))
     repeated = F.when(F.col("line_no") > F.col("first_line"), "repeated_asin")
-    judged = lookup_join(sound, firsts, "asin").withColumn("reason", repeated)
-    return checked.where("reason IS NOT NULL").union(judged.select(checked.columns))
+    compared = lookup_join(sound, firsts, "asin").withColumn("reason", repeated)
+    return checked.where("reason IS NOT NULL").union(compared.select(checked.columns))
 
 
 def feed_links(records: DataFrame) -> DataFrame:
@@ -53,3 +54,7 @@ def feed_links(records: DataFrame) -> DataFrame:
 def crawled_edges(records: DataFrame) -> DataFrame:
     """One edge per link and record of its target, so links to uncrawled products vanish."""
     return fanout_join(feed_links(records), records.selectExpr("asin AS dst"), "dst").select("src", "dst")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", split_fields("line_text")).select("*", *parse_fields("fields", schemas.FEED))

@@ -128,11 +128,8 @@ class CachedMatrix:
         self._hot = hot_columns
         self._keys = hot_columns.join_keys("asin")
         by_source = matrix.selectExpr("col_id AS asin", "row_id", "val AS weight")
-        self._cells = (
-            hot_columns.salt_left(by_source, "asin")
-            .repartition(partitions_for(matrix.sparkSession, cells), *self._keys)
-            .sortWithinPartitions(self._keys)
-        )
+        tasks = partitions_for(matrix.sparkSession, cells)
+        self._cells = hot_columns.salt_left(by_source, "asin").repartition(tasks, *self._keys)
 
     def __enter__(self) -> CachedMatrix:
         self._cells.persist()
@@ -143,7 +140,7 @@ class CachedMatrix:
 
     def carry(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` moved along every cell in the column of its ``asin``, with the cell's ``weight``."""
-        pairs = self._cells.join(self._hot.salt_right(rows, "asin"), self._keys)
+        pairs = self._cells.join(self._hot.salt_right(rows, "asin").hint("shuffle_hash"), self._keys)
         return pairs.drop(*self._keys).withColumnRenamed("row_id", "asin")
 
     def times(self, vectors: DataFrame, beside: DataFrame | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from linkloom.functions.numeric import is_positive_finite
 from linkloom.operators.graph import Graph
 from linkloom.operators.matrix import CachedMatrix, divide, multiply_vector, scale
 from linkloom.operators.skew import lookup_join
-from linkloom.sources.scratch import discard, materialize, small_frame
-from linkloom.sources.steps import Steps, scratch_steps
+from linkloom.sources.scratch import checkpoint, materialize, small_frame
+from linkloom.sources.steps import Steps, checkpoint_steps
 
 # Standard settings of a ranking run. It has converged once no rank moves by TOLERANCE / n.
 DAMPING = 0.85
@@ -68,7 +68,7 @@ def rank(
     max_steps: int = MAX_STEPS,
     start: DataFrame | None = None,
     matrix: DataFrame | None = None,
-    steps: Steps = scratch_steps,
+    steps: Steps = checkpoint_steps,
 ) -> Ranking:
     """Step until the ranks converge or ``max_steps`` is reached.
 
@@ -79,13 +79,11 @@ def rank(
     vector = uniform_start(graph) if start is None else start
     matrix = damped_matrix(graph, damping) if matrix is None else matrix
     teleport = _per_vertex(1 - damping, graph.num_targets)
-    spent = []
     with CachedMatrix(matrix, graph.num_edges, graph.hot_sources) as links:
         for step in range(1, max_steps + 1):
             build = partial(_advance, links, vector, teleport)
             stored = steps(f"step={step}", build, max_diff=F.max("change"), total=F.sum("val"))
-            discard(*spent)
-            spent, vector = [stored], stored.frame.drop("change")
+            vector = stored.frame.drop("change")
             converged = (stored.metrics["max_diff"] or 0) < _per_vertex(TOLERANCE, graph.num_targets)
             if converged:
                 break
@@ -133,14 +131,13 @@ def convergence_trace(graph: Graph, dampings: Sequence[float], step_count: int =
     totals = {f"sum_{name}": F.sum(name) for name in factors}
     changes = {f"diff_{name}": F.max(F.abs(F.col(name) - F.col(f"old_{name}"))) for name in factors}
     vectors = uniform_start(graph).selectExpr("asin", *(f"val AS {name}" for name in factors))
-    trace, spent = [], []
+    trace = []
     with CachedMatrix(graph.transition_matrix(), graph.num_edges, graph.hot_sources) as links:
         for step in range(1, step_count + 1):
             old = vectors.withColumnsRenamed({name: f"old_{name}" for name in factors})
             moved = links.times(vectors, beside=old).where("val_0 IS NOT NULL").withColumns(damped)
-            stored = materialize(moved, **totals, **changes)
-            discard(*spent)
-            spent, vectors = [stored], stored.frame.select("asin", *factors)
+            stored = checkpoint(moved, **totals, **changes)
+            vectors = stored.frame.select("asin", *factors)
             for name, damping in factors.items():
                 total, diff = stored.metrics[f"sum_{name}"], stored.metrics[f"diff_{name}"]
                 converged = diff is not None and diff < _per_vertex(TOLERANCE, n)

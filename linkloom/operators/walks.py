@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph
-from linkloom.operators.matrix import CachedMatrix, transpose
+from linkloom.operators.matrix import CachedMatrix, divide, transpose
 from linkloom.operators.pagerank import DAMPING, damped_matrix
-from linkloom.sources.scratch import discard, materialize
+from linkloom.sources.scratch import checkpoint, materialize
 
 
 def stationary_ranks(graph: Graph, damping: float = DAMPING, max_error: float = 1e-3) -> DataFrame:
@@ -41,32 +41,29 @@ def hubs_and_authorities(graph: Graph, passes: int = 10) -> DataFrame:
         raise ValueError("passes must be at least 1")
     matrix = graph.adjacency_matrix()
     hubs = graph.vertices.selectExpr("asin", "1D AS val")
-    spent = []
     with (
         CachedMatrix(matrix, graph.num_edges, graph.hot_sources) as forward,
         CachedMatrix(transpose(matrix), graph.num_edges, graph.hot_targets) as backward,
     ):
-        for done in range(1, passes + 1):
-            authorities = forward.times(hubs)
-            if done == passes:
-                kept = materialize(authorities, total=F.sum("val"))
-                authorities = _scaled(kept)
-            stored = materialize(backward.times(authorities), total=F.sum("val"))
-            discard(*spent)
-            spent, hubs = [stored], _scaled(stored)
+        # Scaling the hubs also undoes any scale of the authorities, until these are the result.
+        for _ in range(passes - 1):
+            hubs = _scaled_to_one(backward.times(forward.times(hubs)))
+        authorities = _scaled_to_one(forward.times(hubs))
+        hubs = _scaled_to_one(backward.times(authorities))
     scores = hubs.toDF("asin", "hub").join(authorities.toDF("asin", "authority"), "asin", "full")
     return scores.fillna(0.0)
 
 
-def _scaled(vector) -> DataFrame:
-    return vector.frame.withColumn("val", F.col("val") / (vector.metrics["total"] or 1))
+def _scaled_to_one(vector: DataFrame) -> DataFrame:
+    stored = checkpoint(vector, total=F.sum("val"))
+    return divide(stored.frame, stored.metrics["total"])
 
 
 def _walk(graph: Graph, restart: DataFrame, damping: float, max_steps: int, max_error: float = 0) -> DataFrame:
     """Follow links with chance ``damping``; all other mass goes where ``restart`` says."""
     movable = F.sum(F.when(F.col("has_links"), F.col("val")))
     fixed = graph.vertices.selectExpr("asin", "out_degree > 0 AS has_links").join(restart, "asin", "full")
-    state = materialize(fixed.fillna(0.0).withColumn("val", F.col("restart")), movable=movable)
+    state = checkpoint(fixed.fillna(0.0).withColumn("val", F.col("restart")), movable=movable)
     with CachedMatrix(damped_matrix(graph, damping), graph.num_edges, graph.hot_sources) as links:
         for _ in range(max_steps):
             jumping = 1 - damping * (state.metrics["movable"] or 0)
@@ -75,8 +72,7 @@ def _walk(graph: Graph, restart: DataFrame, damping: float, max_steps: int, max_
                 beside=state.frame.selectExpr("asin", "has_links", "restart", "val AS old"),
             )
             moved = moved.withColumn("val", F.expr("coalesce(val, 0D)") + F.col("restart") * jumping)
-            previous, state = state, materialize(moved, movable=movable, change=F.expr("sum(abs(val - old))"))
-            discard(previous)
+            state = checkpoint(moved, movable=movable, change=F.expr("sum(abs(val - old))"))
             if (state.metrics["change"] or 0) * damping <= max_error * (1 - damping):
                 break
     return state.frame.select("asin", "val")

@@ -36,8 +36,8 @@ class Stored:
     """A written table, with the aggregates that were measured while writing it."""
 
     frame: DataFrame
-    path: str
     metrics: Mapping[str, Any]
+    path: str | None = None
 
     @property
     def rows(self) -> int:
@@ -68,10 +68,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def store(frame: DataFrame, path: str, **metrics: Column) -> Stored:
     """Write ``frame`` to ``path``; its row count and ``metrics`` come from the same pass."""
-    observation = Observation()
-    measures = {"rows": F.count("*"), **metrics}
-    write_parquet(frame.observe(observation, *(m.alias(n) for n, m in measures.items())), path)
-    return Stored(frame.sparkSession.read.schema(frame.schema).parquet(path), path, observation.get)
+    observed, observation = _observe(frame, metrics)
+    write_parquet(observed, path)
+    return Stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get, path)
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Stored:
@@ -79,6 +78,19 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     return store(frame, scratch_path(frame.sparkSession, "table"), **metrics)
 
 
+def checkpoint(frame: DataFrame, **metrics: Column) -> Stored:
+    """Like ``materialize``, with less overhead, for the vector that one step hands to the next.
+
+    Spark does not learn the table's size, and it is Spark's cleaner that frees the files.
+    """
+    context = frame.sparkSession.sparkContext
+    root = shared_root(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    observed, observation = _observe(frame, metrics)
+    return Stored(observed.checkpoint(), observation.get)
+
+
 def discard(*tables: Stored) -> None:
     """Free scratch tables that nothing will read again. Tables stored elsewhere are kept."""
     for table in tables:
@@ -91,6 +103,12 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_own(spark, path)
 
 
+def _observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    measures = (measure.alias(name) for name, measure in {"rows": F.count("*"), **metrics}.items())
+    return frame.observe(observation, *measures), observation
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     if path in _own_folders:
         _own_folders.remove(path)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.sources import folders
-from linkloom.sources.scratch import Stored, materialize, store
+from linkloom.sources.scratch import Stored, checkpoint, materialize, store
 
 STEP_NOTE = "_step.json"
 
@@ -27,6 +27,11 @@ def scratch_steps(name: str, build: Callable[[], DataFrame], **metrics: Column)
     return materialize(build(), **metrics)
 
 
+def checkpoint_steps(name: str, build: Callable[[], DataFrame], **metrics: Column) -> Stored:
+    """Steps for a run that need not resume and passes on only vectors."""
+    return checkpoint(build(), **metrics)
+
+
 class DurableSteps:
     """Steps under ``path`` that a later run with the same ``parameters`` picks up again.
 
@@ -45,7 +50,7 @@ class DurableSteps:
         note = folders.read_note(self._spark, f"{path}/{STEP_NOTE}")
         if note and note["built_on"] == self._previous:
             frame = self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(path)
-            table = Stored(frame, path, note["metrics"])
+            table = Stored(frame, note["metrics"], path)
         else:
             table = store(build(), path, **metrics)
             note = {

@@ -41,7 +41,8 @@ def test_a_sample_can_be_symmetrized_in_place(run, tmp_path):
 
 def test_every_line_of_a_text_feed_is_a_record_or_in_quarantine(spark, run, tmp_path):
     # The faulty lines are made up for the test.
-    lines = [("a", "unpriced", "", "", "", "", "{}"), *(("a", title, "", 1, "", "", "{(b)}") for title in "21"), ("cut",)]
+    priced = [("a", title, "", 1, "", "", "{(b)}") for title in "21"]
+    lines = [("a", "unpriced", "", "", "", "", "{}"), *priced, ("cut",)]
     run("validate-feed", "--feed-path", write_text(tmp_path / "feed", lines))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/records").select("title", "links"), [("2", ["b"])])
     reasons = spark.read.parquet(f"{tmp_path}/out/quarantine").orderBy("line_no").collect()

@@ -66,14 +66,12 @@ def test_the_stages_chain_through_their_text_files(spark, cliques, tmp_path):
 
 
 def test_a_feed_becomes_a_stored_graph_and_clusters(spark, tmp_path):
-    lines = [
-        (asin, title, "", "1.5", "bad", "7", "{(uncrawled)," + ",".join(f"({b})" for a, b in TWO_CLIQUES if a == asin) + "}")
-        for asin, title in TITLES
-    ]
+    links = {asin: ",".join(f"({b})" for a, b in TWO_CLIQUES if a == asin) for asin, _ in TITLES}
+    lines = [(asin, title, "", "1.5", "bad", "7", f"{{(uncrawled),{links[asin]}}}") for asin, title in TITLES]
     out = tmp_path / "out"
     clustering.cluster_feed(spark, write_text(tmp_path / "feed", [("",), *lines]), str(out))
     assert_clique_clusters(out)
-    assert sorted(read_text(out / "nodes")) == [[""] * 6] + [[asin, title, "", "1.5", "", "7"] for asin, title in TITLES]
+    assert sorted(read_text(out / "nodes")) == [[""] * 6] + [[*node, "", "1.5", "", "7"] for node in TITLES]
     assert sorted(map(tuple, read_text(out / "edges"))) == sorted(TWO_CLIQUES)
     assert read_text(out / "num_vertices") == [["8"]]
 

@@ -72,7 +72,7 @@ def test_a_cached_matrix_is_not_shuffled_again(strained):
         product = cached.times(vector)
         product.collect()
     plan = product._jdf.queryExecution().executedPlan().toString()
-    between_join_and_cache = plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+    between_join_and_cache = plan[plan.index("ShuffledHashJoin") : plan.index("InMemoryTableScan")]
     assert "Exchange" not in between_join_and_cache and "Sort " not in between_join_and_cache
 
 

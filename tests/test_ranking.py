@@ -96,7 +96,8 @@ def test_stationary_ranks_solve_the_linear_system(spark, request, tables):
     for src, dst in edges:
         links[index[dst], index[src]] += 1
     links[:, links.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * links / links.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    jumps = np.full(len(index), 0.15 / len(index))
+    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * links / links.sum(axis=0), jumps)
 
     ranks = dict(rows_of(pagerank_stationary(spark, data_dir)))
     assert ranks.keys() == index.keys() and min(ranks.values()) > 0

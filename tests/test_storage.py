@@ -54,8 +54,9 @@ def test_a_half_written_step_and_all_after_it_are_computed_again(spark, tmp_path
 
 def test_a_failed_write_leaves_the_old_version_readable(spark, tmp_path):
     write_version(spark.range(3), str(tmp_path))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped on purpose')) AS id")
     with pytest.raises(Exception, match="stopped on purpose"):
-        write_version(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped on purpose')) AS id"), str(tmp_path))
+        write_version(failing, str(tmp_path))
     assert read_records(spark, str(tmp_path), "id bigint").count() == 3
     write_version(spark.range(5), str(tmp_path))
     assert read_records(spark, str(tmp_path), "id bigint").count() == 5

@@ -50,7 +50,8 @@ def test_plain_decimals_are_shortest_and_have_no_exponent(spark):
 
 def test_doubles_survive_text_exactly(spark, tmp_path):
     rng = random.Random(2)
-    values = [None, math.nan, math.inf, -math.inf, 5e-324, *(rng.gauss() * 10 ** rng.randint(-99, 99) for _ in range(200))]
+    values = [None, math.nan, math.inf, -math.inf, 5e-324]
+    values += [rng.gauss() * 10 ** rng.randint(-99, 99) for _ in range(200)]
     rows = [(f" 0{i}", '"c', value) for i, value in enumerate(values)] + [(None, None, None)]
     write_delimited(small_frame(spark, rows, schemas.MATRIX), str(tmp_path))
     assert_same_rows(read_records(spark, str(tmp_path), schemas.MATRIX), rows, tolerance=0)
