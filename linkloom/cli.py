@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.plans import clustering, crawling, models, ranking, upkeep
+from linkloom.queries.catalog import run_query
 from linkloom.session import build_session
 from linkloom.sources.scratch import release_scratch
 from linkloom.streaming import links, products
@@ -36,6 +37,7 @@ JOBS = (
     clustering.step_clustering,
     clustering.finish_clustering,
     clustering.describe_clusters,
+    clustering.group_products,
     upkeep.merge_nodes,
     upkeep.merge_edges,
     upkeep.symmetrize,
@@ -49,6 +51,7 @@ JOBS = (
     links.track_graph,
     links.track_frontier,
     links.track_in_links,
+    run_query,
 )
 
 

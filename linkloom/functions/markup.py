@@ -6,7 +6,8 @@ can tell where an element ends. This helper does only that; column expressions d
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -33,14 +34,17 @@ ROLE_BY_CLASS = {
     ("span", "crAvgStars"): "reviews",
 }
 LAYOUT_TAGS = frozenset(tag for tag, _ in [*ROLE_BY_ID, *ROLE_BY_CLASS])
+PRICES = frozenset(("list_price", "actual_price"))
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Matches all that is not text, and captures the inside of an ordinary tag.
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)
+           | script[\s/>].*?(?:</script\s*>|\Z)
+           | style[\s/>].*?(?:</style\s*>|\Z)
+           | (/?[a-z](?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
            | [!?][^>]*+(?:>|\Z) )""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
@@ -53,61 +57,60 @@ def page_blocks(html: Column, asin: Column) -> Column:
 
 
 def _blocks_of_batch(pages: pa.Array, asins: pa.Array) -> pa.Array:
-    found = [find_blocks(html or "", asin) for html, asin in zip(pages.to_pylist(), asins.to_pylist())]
+    # The pages of one shop repeat most of their tags.
+    read_tag = lru_cache(maxsize=10_000)(_read_tag)
+    found = [find_blocks(html or "", asin, read_tag) for html, asin in zip(pages.to_pylist(), asins.to_pylist())]
     return pa.array(found, pa.struct([(name, pa.string()) for name in BLOCKS]))
 
 
-def find_blocks(html: str, asin: str) -> dict[str, str]:
+def _read_tag(inside: str | None) -> tuple[str | None, bool, set[str], str | None]:
+    """A tag's element (None if it cannot have content), whether it closes, its roles and its name."""
+    tag = ATTRIBUTE.search(inside)[1].lower() if inside else None
+    closes = bool(inside) and inside.startswith("/")
+    if closes or tag not in LAYOUT_TAGS:
+        return None if tag in VOID_TAGS else tag, closes, set(), None
+    values = {name.lower(): unescape("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(inside))}
+    roles = {ROLE_BY_CLASS.get((tag, name)) for name in values.get("class", "").split()}
+    roles.add(ROLE_BY_ID.get((tag, values.get("id"))))
+    return tag, False, roles - {None}, values.get("name")
+
+
+def find_blocks(html: str, asin: str, read_tag=_read_tag) -> dict[str, str]:
     """The text of the first element of each kind. An unclosed element ends with its parent."""
+    pieces = MARKUP.split(html)
     starts, ends = {}, {}
     stack = [("", set())]
-    open_tags = Counter()
+    open_count = defaultdict(int)
 
     def close(tag: str, position: int) -> None:
         closed = None
         while closed != tag:
             closed, roles = stack.pop()
-            open_tags[closed] -= 1
+            open_count[closed] -= 1
             for role in roles:
                 ends[role] = position
 
-    for match in MARKUP.finditer(html):
-        _, closing, tag, attributes = match.groups()
-        if not tag or (tag := tag.lower()) in VOID_TAGS:
-            continue
-        if closing:
-            if open_tags[tag]:
-                close(tag, match.start())
-            continue
-        roles = set()
-        if tag in LAYOUT_TAGS:
-            if tag != "span" and stack[-1][0] == "p":
-                close("p", match.start())
-            roles = _roles(tag, attributes, stack, asin).difference(starts)
-            starts.update((role, match.end()) for role in roles if role in BLOCKS)
-        stack.append((tag, roles))
-        open_tags[tag] += 1
-    return {role: _text(html[start : ends.get(role)]) for role, start in starts.items()}
-
-
-def _roles(tag: str, attributes: str, stack: list[tuple[str, set[str]]], asin: str) -> set[str]:
-    pairs = reversed(ATTRIBUTE.findall(attributes))
-    values = {name.lower(): unescape("".join(value)) for name, *value in pairs}
-    roles = {ROLE_BY_CLASS.get((tag, name)) for name in values.get("class", "").split()}
-    roles.add(ROLE_BY_ID.get((tag, values.get("id"))))
-    roles.discard(None)
-    parent = stack[-1][1]
-    prices = roles & {"list_price", "actual_price"}
-    if prices and not any("price_table" in outer for _, outer in stack):
-        roles -= prices
-    if "heading" in roles and "buy_box" in parent:
-        parent.add("past_heading")
-    if tag == "span" and "past_heading" in parent:
-        roles.add("maker")
-    if tag == "span" and "reviews" in parent and values.get("name") == asin:
-        roles.add("stars")
-    return roles
-
-
-def _text(fragment: str) -> str:
-    return "".join(map(unescape, MARKUP.split(fragment)[:: MARKUP.groups + 1]))
+    for position, (tag, closes, roles, name) in enumerate(map(read_tag, pieces[1::2]), 1):
+        if closes:
+            if open_count[tag]:
+                close(tag, position)
+        elif tag:
+            parent_tag, parent = stack[-1]
+            if tag == "span":
+                if "past_heading" in parent:
+                    roles = roles | {"maker"}
+                if "reviews" in parent and name == asin:
+                    roles = roles | {"stars"}
+                if roles & PRICES and not any("price_table" in outer for _, outer in stack):
+                    roles = roles - PRICES
+            elif parent_tag == "p" and tag in LAYOUT_TAGS:
+                close("p", position)
+            if roles:
+                if "heading" in roles and "buy_box" in stack[-1][1]:
+                    stack[-1][1].add("past_heading")
+                roles = roles.difference(starts)
+                starts.update(dict.fromkeys(roles.intersection(BLOCKS), position))
+            stack.append((tag, roles))
+            open_count[tag] += 1
+    texts = pieces[::2]
+    return {role: "".join(map(unescape, texts[start : ends.get(role)])) for role, start in starts.items()}

@@ -123,7 +123,7 @@ def size_quantiles(clusters: DataFrame) -> DataFrame:
 def strongest_attractors(matrix: DataFrame) -> DataFrame:
     """Each column's ``group``: the row of its greatest cell, the smallest such row on a tie."""
     strongest = F.min(F.struct((0 - F.col("val")).alias("weakness"), "row_id"))
-    return matrix.groupBy(F.col("col_id").alias("asin")).agg(strongest["row_id"].alias("group"))
+    return matrix.dropna().groupBy(F.col("col_id").alias("asin")).agg(strongest["row_id"].alias("group"))
 
 
 def _listed_members() -> Column:

@@ -6,6 +6,7 @@ out-links is lost until the final rescaling. See ``walks`` for variants that los
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,8 @@ from linkloom.operators.skew import lookup_join
 from linkloom.sources.scratch import checkpoint, materialize, small_frame
 from linkloom.sources.steps import Steps, checkpoint_steps
 
+log = logging.getLogger(__name__)
+
 # Standard settings of a ranking run. It has converged once no rank moves by TOLERANCE / n.
 DAMPING = 0.85
 MAX_STEPS = 7
@@ -84,7 +87,9 @@ def rank(
             build = partial(_advance, links, vector, teleport)
             stored = steps(f"step={step}", build, max_diff=F.max("change"), total=F.sum("val"))
             vector = stored.frame.drop("change")
-            converged = (stored.metrics["max_diff"] or 0) < _per_vertex(TOLERANCE, graph.num_targets)
+            max_diff = stored.metrics["max_diff"] or 0
+            log.info("Step %d: %d ranked vertices, largest change %.3g", step, stored.rows, max_diff)
+            converged = max_diff < _per_vertex(TOLERANCE, graph.num_targets)
             if converged:
                 break
     ranks = divide(vector, stored.metrics["total"]).withColumnRenamed("val", "pagerank")

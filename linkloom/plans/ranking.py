@@ -13,7 +13,7 @@ from linkloom.plans.crawling import build_graph
 from linkloom.session import concurrently
 from linkloom.sources import schemas
 from linkloom.sources.readers import input_fingerprint, read_records
-from linkloom.sources.scratch import materialize
+from linkloom.sources.scratch import materialize, small_frame
 from linkloom.sources.steps import DurableSteps
 from linkloom.sources.writers import write_delimited, write_value
 
@@ -37,6 +37,7 @@ def rank_graph(
     parameters = {"job": "pagerank", "edges": input_fingerprint(spark, edges_path), "damping": damping}
     steps = DurableSteps(spark, f"{output_path}/steps", parameters)
     graph = Graph.of(read_records(spark, edges_path, schemas.EDGES), steps)
+    steps("num_vertices", lambda: small_frame(spark, [(graph.num_targets,)], schemas.VERTEX_COUNT))
     start = steps("start", lambda: pagerank.uniform_start(graph))
     matrix = steps("matrix", lambda: pagerank.damped_matrix(graph, damping))
     step_limit = max_steps if pause_after is None else min(max_steps, pause_after)

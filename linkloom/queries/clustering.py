@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import cluster_reports, pagerank
-from linkloom.operators.clusters import Clusters, nest_members, parse_cluster_lines, strongest_attractors
+from linkloom.operators.clusters import Clusters, nest_members, parse_cluster_lines
 from linkloom.operators.flow import Flow, flow_step
-from linkloom.operators.graph import Graph, fold_by_group, symmetrize, weighted_edges
+from linkloom.operators.graph import Graph, symmetrize, weighted_edges
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
 from linkloom.operators.matrix import sum_cells
 from linkloom.plans import clustering
 from linkloom.sources.readers import load_table, table_as_text, table_path
-from linkloom.sources.scratch import materialize, scratch_path, store
+from linkloom.sources.scratch import materialize, scratch_path
 
 
 def markov_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,11 @@ def mcl_postprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest_members(clustering.finish_clustering(spark, flows, nodes, scratch_path(spark, "clustering")))
 
 
+def flow_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the stored flow's clusters: their number, mean and largest size, and products."""
+    return _stored_flow_clusters(spark, data_dir).summary()
+
+
 def regularized_mcl_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flow after one regularised step along the graph's start matrix."""
     start = materialize(sum_cells(_graph(spark, data_dir).self_link_matrix())).frame
@@ -131,8 +136,8 @@ def cluster_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between groups, when each product joins its strongest attractor."""
-    groups = store(strongest_attractors(load_table(spark, data_dir, "flow_matrix")), scratch_path(spark, "groups"))
-    return fold_by_group(load_table(spark, data_dir, "graph_edges"), groups.frame)
+    flows, edges = table_path(data_dir, "flow_matrix"), table_path(data_dir, "graph_edges")
+    return clustering.group_products(spark, flows, edges, scratch_path(spark, "groups"))
 
 
 def cluster_matching_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,12 @@ SELECT cluster_no, attractor, count(*) AS size,
        list(struct_pack(asin, title) ORDER BY asin, title NULLS FIRST) AS members
 FROM members JOIN graph_nodes USING (asin) GROUP BY cluster_no, attractor
 """
+FLOW_CLUSTER_SUMMARY = f"""
+WITH {_STORED_FLOW_MEMBERS}
+SELECT count(*) AS clusters, avg(size) AS mean_size, max(size) AS max_size,
+       (SELECT count(DISTINCT asin) FROM members) AS covered
+FROM (SELECT DISTINCT attractor, size FROM members)
+"""
 MCL_PARAMETER_SWEEP = _sweep((1.5, 2.0), (0.01, 0.02))
 MCL_CONVERGENCE_METRICS = f"""
 WITH {_start_matrix()}, {_run("flow", 7)},

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import crawl, estimates, feed, pages
 from linkloom.plans import crawling
-from linkloom.sources.readers import load_table, table_as_text, table_path
+from linkloom.sources import schemas
+from linkloom.sources.readers import load_table, read_records, table_as_text, table_path
 from linkloom.sources.scratch import scratch_path
 from linkloom.sources.writers import write_lines
 
@@ -84,3 +85,11 @@ def crawl_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed's nodes, edges and vertex count; returns the edges between crawled products."""
     _, edges = crawling.build_graph(spark, table_as_text(spark, data_dir, "crawl_feed"), scratch_path(spark, "graph"))
     return edges
+
+
+def crawl_to_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes and the vertex count of the feed's graph, as a later job reads them from their files."""
+    output = scratch_path(spark, "graph")
+    crawling.build_graph(spark, table_path(data_dir, "crawl_feed"), output)
+    count = read_records(spark, f"{output}/num_vertices", schemas.VERTEX_COUNT).scalar()
+    return read_records(spark, f"{output}/nodes", schemas.NODES).withColumn("num_vertices", count)

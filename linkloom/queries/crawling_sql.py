@@ -102,3 +102,7 @@ QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY asin, fault ORDER B
 """
 
 CRAWL_TO_GRAPH = f"WITH {FEED_EDGES} SELECT * FROM feed_edges"
+
+CRAWL_TO_NODES = f"""
+WITH {FEED_RECORDS} SELECT asin, title, maker, price, rating, raters, count(asin) OVER () AS num_vertices FROM feed
+"""

@@ -11,14 +11,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
-BROADCAST_CELLS = "spark.linkloom.broadcastCells"
+BROADCAST_BYTES = "spark.linkloom.broadcastBytes"
 LONG_COLUMN_CELLS = "spark.linkloom.longColumnCells"
 HUB_LINKS = "spark.linkloom.hubLinks"
 
-# These choose between ways of computing a result; none of them changes the result.
+# These choose between ways of computing a result; exact results do not depend on them.
 SETTING_DEFAULTS = {
     HOT_KEY_ROWS: 100_000,
-    BROADCAST_CELLS: 1_000_000,
+    BROADCAST_BYTES: 160_000_000,
     LONG_COLUMN_CELLS: 256,
     HUB_LINKS: 64,
 }

@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark wrote the folder to its end."""
+    files, marker = locate(spark, f"{path}/{SUCCESS_MARKER}")
+    return files.exists(marker)
+
+
 def finished_numbers(spark: SparkSession, parent: str, name: str) -> list[int]:
     """The ascending ``n`` of all completely written folders ``parent/name=n``."""
     files, pattern = locate(spark, f"{parent}/{name}=*/{SUCCESS_MARKER}")

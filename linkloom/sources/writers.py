@@ -42,8 +42,10 @@ def write_value(spark: SparkSession, value: float | None, path: str) -> None:
 
 def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
     files, location = folders.locate(frame.sparkSession, path)
+    # The marker is what tells a finished folder from a broken-off one, whatever the cluster's default.
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if not files.exists(location):
-        return frame.write
+        return writer
     if not folders.is_replaceable(frame.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than the output of an earlier run")
     folder = files.makeQualified(location).toUri()
@@ -51,4 +53,4 @@ def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
         same_store = source.netloc == (folder.getAuthority() or "")
         if same_store and unquote(source.path).startswith(f"{folder.getPath()}/"):
             raise ValueError(f"{path} cannot be replaced by a result that is read from it")
-    return frame.write.mode("overwrite")
+    return writer.mode("overwrite")

@@ -65,8 +65,8 @@ def track_graph(
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = tables.nodes.upsert(batch.drop("links").distinct(), batch_id)
         links = materialize(feed_links(batch).distinct())
-        known = tables.nodes.lookup(links.frame.selectExpr("dst AS asin"), before=batch_id + 1)
-        crawled = known.selectExpr("asin AS dst", "true AS ready").distinct()
+        known = tables.nodes.ever_stored(links.frame.selectExpr("dst AS asin"), before=batch_id + 1)
+        crawled = known.selectExpr("asin AS dst", "true AS ready")
         new = lookup_join(links.frame, crawled, "dst", "left").fillna(False).withColumn("waited", F.lit(False))
         released = tables.waiting.lookup(arrived.selectExpr("asin AS dst"), before=batch_id)
         changes = materialize(released.selectExpr(*ENDS, "true AS ready", "true AS waited").unionByName(new))

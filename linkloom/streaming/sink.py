@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,8 @@ class UpsertTable:
 
     A replayed batch writes the same folder again, and a half-written folder is ignored, so no
     change is lost or applied twice. Every ``snapshot_every`` batches the changes are folded into
-    a snapshot, which bounds what a reader has to merge. Older folders are then never read again.
+    a snapshot, which bounds what a reader has to merge. The stream never again reads folders
+    older than the last snapshot but one.
     """
 
     def __init__(
@@ -36,8 +36,10 @@ class UpsertTable:
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch."""
+        if before is None:
+            before = max(folders.finished_numbers(self._spark, self._path, "batch"), default=-1) + 1
         return self._current(self._history(before)).select(self._columns)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
@@ -46,14 +48,19 @@ class UpsertTable:
         matches = lookup_join(self._history(before), wanted.distinct(), wanted.columns, "left_semi", hot)
         return self._current(matches).select(self._columns)
 
+    def ever_stored(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The distinct rows of ``wanted`` that some batch wrote. Reads only their columns."""
+        history = self._history(before).select(wanted.columns)
+        return lookup_join(history, wanted.distinct(), wanted.columns, "left_semi").distinct()
+
     def upsert(self, changes: DataFrame, batch_id: int, deleted: Column | bool = False) -> DataFrame:
         """Store a batch's ``changes``, one per key, and return them as stored."""
         marks = (F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(deleted).alias("_deleted"))
-        path = f"{self._path}/batch={batch_id}"
-        write_parquet(changes.select(*self._columns, *marks), path)
-        if (batch_id + 1) % self._snapshot_every == 0 and batch_id not in self._finished("snapshot", math.inf):
-            write_parquet(self._current(self._history(batch_id + 1)), f"{self._path}/snapshot={batch_id}")
-        return self._spark.read.schema(self._stored_schema).parquet(path).select(self._columns)
+        batch, snapshot = self._folders(batch_id)
+        write_parquet(changes.select(*self._columns, *marks), batch)
+        if (batch_id + 1) % self._snapshot_every == 0 and not folders.is_finished(self._spark, snapshot):
+            write_parquet(self._current(self._history(batch_id + 1)), snapshot)
+        return self._spark.read.schema(self._stored_schema).parquet(batch).select(self._columns)
 
     def add(self, deltas: DataFrame, batch_id: int) -> None:
         """Add a batch's ``deltas`` to the stored counts; rows whose counts all reach 0 are deleted."""
@@ -62,16 +69,21 @@ class UpsertTable:
         totals = both.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in counts))
         self.upsert(totals, batch_id, deleted=F.expr(" AND ".join(f"{name} = 0" for name in counts)))
 
-    def _history(self, before: float) -> DataFrame:
-        snapshots = self._finished("snapshot", before)[-1:]
-        paths = [f"{self._path}/snapshot={n}" for n in snapshots]
-        paths += [f"{self._path}/batch={n}" for n in self._finished("batch", before) if n > max(snapshots, default=-1)]
+    def _history(self, before: int) -> DataFrame:
+        """The last snapshot before a batch, and the changes since."""
+        paths = []
+        for batch, snapshot in map(self._folders, reversed(range(before))):
+            if folders.is_finished(self._spark, snapshot):
+                paths.append(snapshot)
+                break
+            if folders.is_finished(self._spark, batch):
+                paths.append(batch)
         if not paths:
             return small_frame(self._spark, [], self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _finished(self, kind: str, before: float) -> list[int]:
-        return [n for n in folders.finished_numbers(self._spark, self._path, kind) if n < before]
+    def _folders(self, batch_id: int) -> tuple[str, str]:
+        return f"{self._path}/batch={batch_id}", f"{self._path}/snapshot={batch_id}"
 
     def _current(self, history: DataFrame) -> DataFrame:
         return last_per_key(history, self._keys, ["_batch"]).where("NOT _deleted")

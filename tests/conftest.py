@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from linkloom.session import BROADCAST_CELLS, HOT_KEY_ROWS, HUB_LINKS, LONG_COLUMN_CELLS, build_session
+from linkloom.session import BROADCAST_BYTES, HOT_KEY_ROWS, HUB_LINKS, LONG_COLUMN_CELLS, build_session
 from tests import samples
 
 
@@ -19,7 +19,7 @@ def spark() -> SparkSession:
 def strained(spark) -> SparkSession:
     """A session in which a few rows already take the paths meant for huge and skewed data."""
     session = spark.newSession()
-    settings = {HOT_KEY_ROWS: 6, BROADCAST_CELLS: 0, LONG_COLUMN_CELLS: 30, HUB_LINKS: 4}
+    settings = {HOT_KEY_ROWS: 6, BROADCAST_BYTES: 0, LONG_COLUMN_CELLS: 30, HUB_LINKS: 4}
     for name, value in {**settings, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
         session.conf.set(name, value)
     return session

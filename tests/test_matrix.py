@@ -7,7 +7,7 @@ from linkloom.operators import matrix
 from linkloom.operators.dense import dense_adjacency_rows, dense_product
 from linkloom.operators.flow import Flow, flow_step, pruned_product
 from linkloom.operators.skew import find_hot_keys
-from linkloom.session import BROADCAST_CELLS, LONG_COLUMN_CELLS
+from linkloom.session import BROADCAST_BYTES, LONG_COLUMN_CELLS
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows
@@ -76,7 +76,7 @@ def test_a_cached_matrix_is_not_shuffled_again(strained):
     assert "Exchange" not in between_join_and_cache and "Sort " not in between_join_and_cache
 
 
-@pytest.mark.parametrize("settings", [{}, {BROADCAST_CELLS: 0}, {LONG_COLUMN_CELLS: 5}], ids=str)
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0}, {LONG_COLUMN_CELLS: 5}], ids=str)
 def test_every_way_of_taking_a_flow_step_agrees(spark, settings):
     session = spark.newSession()
     for name, value in {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}.items():

@@ -1,41 +1,19 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from linkloom.queries import (
-    clustering,
-    clustering_sql,
-    crawling,
-    crawling_sql,
-    graphs,
-    graphs_sql,
-    matrices,
-    matrices_sql,
-    models,
-    ranking,
-    ranking_sql,
-    streams,
-    streams_sql,
-)
+from linkloom.queries import clustering_sql, crawling_sql, graphs_sql, matrices_sql, ranking_sql, streams_sql
+from linkloom.queries.catalog import QUERIES
 from tests.comparison import assert_matches_sql
 
-SQL_OF_QUERY = {
-    query: getattr(statements, name.upper(), None)
-    for module, statements in [
-        (crawling, crawling_sql),
-        (matrices, matrices_sql),
-        (ranking, ranking_sql),
-        (clustering, clustering_sql),
-        (graphs, graphs_sql),
-        (streams, streams_sql),
-        (models, None),
-    ]
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
+STATEMENTS = {
+    name: sql
+    for module in (clustering_sql, crawling_sql, graphs_sql, matrices_sql, ranking_sql, streams_sql)
+    for name, sql in vars(module).items()
 }
+SQL_OF_QUERY = {query: STATEMENTS.get(name.upper()) for name, query in QUERIES.items()}
 SESSION_FOR_TABLES = {"small_tables": "spark", "awkward_tables": "strained", "empty_tables": "spark"}
 
 
