@@ -79,7 +79,7 @@ def nest_members(titled: DataFrame) -> DataFrame:
 
     The list is a single value. For clusters too large for that, use ``cluster_lines``.
     """
-    return titled.groupBy("cluster_no", "attractor", "size").agg(_listed_members())
+    return titled.groupBy("cluster_no", "attractor", "size").agg(_listed(F.struct("asin", "title")))
 
 
 def cluster_lines(titled: DataFrame, members_per_line: int = MEMBERS_PER_LINE) -> DataFrame:
@@ -89,14 +89,12 @@ def cluster_lines(titled: DataFrame, members_per_line: int = MEMBERS_PER_LINE) -
     Only one of them states the size, so that statistics count the cluster once.
     """
     line_count = F.ceil(F.col("size") / members_per_line)
-    line = F.pmod(F.xxhash64("asin", "title", F.spark_partition_id()), line_count)
-    placed = materialize(titled.select("cluster_no", "size", "asin", "title", line.alias("line"))).frame
-    lines = placed.groupBy("cluster_no", "size", "line").agg(_listed_members())
-    spread = placed.where(F.col("size") > members_per_line)
-    first_lines = spread.groupBy("cluster_no").agg(F.min("line").alias("first_line"))
-    return lines.join(first_lines, "cluster_no", "left").selectExpr(
-        "cluster_no", "if(line = coalesce(first_line, 0), size, NULL) AS size", "members"
-    )
+    line = F.pmod(F.xxhash64("asin", "title", F.spark_partition_id()), line_count).alias("line")
+    placed = titled.select("cluster_no", "size", line, F.struct("asin", "title").alias("member"))
+    # The line with the size must exist even if no member is dealt to it.
+    first_lines = titled.where(line_count > 1).selectExpr("cluster_no", "size", "0", "NULL").distinct()
+    lines = placed.union(first_lines).groupBy("cluster_no", "size", "line").agg(_listed(F.col("member")))
+    return lines.selectExpr("cluster_no", "if(line = 0, size, NULL) AS size", "members")
 
 
 def parse_cluster_lines(lines: DataFrame) -> DataFrame:
@@ -126,5 +124,5 @@ def strongest_attractors(matrix: DataFrame) -> DataFrame:
     return matrix.dropna().groupBy(F.col("col_id").alias("asin")).agg(strongest["row_id"].alias("group"))
 
 
-def _listed_members() -> Column:
-    return F.sort_array(F.collect_list(F.struct("asin", "title"))).alias("members")
+def _listed(member: Column) -> Column:
+    return F.sort_array(F.collect_list(member)).alias("members")

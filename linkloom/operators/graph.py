@@ -116,9 +116,13 @@ class Graph:
     def num_edges(self) -> int:
         return self.index.metrics["edges"] or 0
 
+    @property
+    def max_out_degree(self) -> int:
+        return self.index.metrics["max_out_degree"] or 0
+
     @cached_property
     def hot_sources(self) -> HotKeys:
-        return hot_keys_from_counts(self.vertices, "asin", "out_degree", self.index.metrics["max_out_degree"])
+        return hot_keys_from_counts(self.vertices, "asin", "out_degree", self.max_out_degree)
 
     @cached_property
     def hot_targets(self) -> HotKeys:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.crawl import clean_products
 from linkloom.operators.graph import ENDS
-from linkloom.operators.skew import find_hot_keys, lookup_join
+from linkloom.operators.skew import lookup_join
 from linkloom.sources.schemas import NODE_FIELDS
 from linkloom.sources.scratch import materialize
 
@@ -38,11 +38,12 @@ def merge_edges(edges: DataFrame, records: DataFrame, nodes: DataFrame | None =
 def link_changes(edges: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct links ``added`` or ``removed`` by products with stored edges and a new record."""
     new = _new_records(records, "asin", "product_links")
-    old = lookup_join(edges, new.selectExpr("asin AS src"), "src", "left_semi", find_hot_keys(edges, "src"))
+    old = lookup_join(edges, new.selectExpr("asin AS src"), "src", "left_semi")
     compared = new.join(edges.selectExpr("src AS asin").distinct(), "asin", "left_semi")
     sides = old.selectExpr(*ENDS, "false AS is_new").union(_links(compared).selectExpr(*ENDS, "true"))
-    links = sides.where("dst != ''").groupBy(ENDS).agg(F.min("is_new").alias("added"), F.max("is_new").alias("kept"))
-    return links.where("added OR NOT kept").selectExpr(*ENDS, "if(added, 'added', 'removed') AS change")
+    one_sided = (F.min("is_new") == F.max("is_new")).alias("one_sided")
+    links = sides.where("dst != ''").groupBy(ENDS).agg(F.expr("if(min(is_new), 'added', 'removed') AS change"), one_sided)
+    return links.where("one_sided").drop("one_sided")
 
 
 def _new_records(records: DataFrame, *columns: str) -> DataFrame:

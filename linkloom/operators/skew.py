@@ -99,8 +99,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or few rows per key.
 
-    The ``hot`` keys are estimated unless they are known. ``tasks`` overrides Spark's sizing for
-    a join whose output is much heavier than its input.
+    The ``hot`` keys are estimated unless they are known. Give ``tasks`` if the output is much
+    heavier than the input; each task then holds its share of ``table`` in a hash table.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "full"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -108,7 +108,8 @@ def lookup_join(
     if hot and how == "full":
         unmatched = lookup_join(table, rows.select(_names(on)).distinct(), on, "left_anti")
         return lookup_join(rows, table, on, "left", hot).unionByName(unmatched, allowMissingColumns=True)
-    return _salted_join(rows, table, on, how, hot, tasks)
+    rows, table = _salted_sides(rows, table, on, hot, tasks)
+    return rows.join(table.hint("shuffle_hash") if tasks else table, hot.join_keys(on), how).drop(SALT)
 
 
 def measure_fanout(left: DataFrame, right: DataFrame, on: str) -> Fanout:
@@ -130,18 +131,16 @@ def measure_fanout(left: DataFrame, right: DataFrame, on: str) -> Fanout:
 def fanout_join(left: DataFrame, right: DataFrame, on: str, fanout: Fanout | None = None) -> DataFrame:
     """Inner join where a key may repeat on either side; tasks are sized by input and output."""
     fanout = fanout or measure_fanout(left, right, on)
-    left, right = left.dropna(subset=on), right.dropna(subset=on)
-    return _salted_join(left, right, on, "inner", fanout.hot, partitions_for(left.sparkSession, fanout.work))
+    tasks = partitions_for(left.sparkSession, fanout.work)
+    left, right = _salted_sides(left.dropna(subset=on), right.dropna(subset=on), on, fanout.hot, tasks)
+    return left.join(right, fanout.hot.join_keys(on)).drop(SALT)
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, on: Keys, how: str, hot: HotKeys, tasks: int | None
-) -> DataFrame:
-    keys = hot.join_keys(on)
-    left, right = hot.salt_left(left, on), hot.salt_right(right, on)
-    if tasks:
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-    return left.join(right, keys, how).drop(SALT)
+def _salted_sides(
+    left: DataFrame, right: DataFrame, on: Keys, hot: HotKeys, tasks: int | None
+) -> list[DataFrame]:
+    sides = [hot.salt_left(left, on), hot.salt_right(right, on)]
+    return [side.repartition(tasks, *hot.join_keys(on)) for side in sides] if tasks else sides
 
 
 def _heaviest(

@@ -26,6 +26,27 @@ ARROW_TYPES = {
 # Two complete groups of four, joined by one mutual link.
 TWO_CLIQUES = [*permutations("1234", 2), *permutations("5678", 2), ("4", "5"), ("5", "4")]
 
+# Each vertex of 1 to 15 with its targets. The links 8 -> 10 and 10 -> 9 have no reverse, which
+# tells scaling by in-degree from scaling by out-degree.
+LOPSIDED_TARGETS = {
+    1: (2, 12, 13),
+    2: (1, 3, 12, 13),
+    3: (2, 4, 14),
+    4: (3, 5),
+    5: (4, 6, 14),
+    6: (5, 7, 8, 15),
+    7: (6, 8, 15),
+    8: (6, 7, 9, 10, 15),
+    9: (8, 14),
+    10: (9, 11),
+    11: (10, 12, 14),
+    12: (1, 2, 11, 13),
+    13: (1, 2, 12, 14),
+    14: (3, 5, 9, 11, 13, 15),
+    15: (6, 7, 8, 14),
+}
+LOPSIDED = [(str(src), str(dst)) for src, targets in LOPSIDED_TARGETS.items() for dst in targets]
+
 # Ids that differ only in case or blanks, and ids whose order differs between UTF-8 and UTF-16.
 ODD_IDS = ["", " p01", "P01", "007", '"q', "a,b", "x\ty", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{BLUE BOOK}"]
 

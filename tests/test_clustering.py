@@ -15,7 +15,7 @@ from linkloom.sources.readers import read_lines
 from linkloom.sources.scratch import small_frame
 from linkloom.sources.writers import write_delimited
 from tests.comparison import assert_is_quantile, assert_same_rows, run_sql
-from tests.samples import TWO_CLIQUES, read_text, step_files, write_text
+from tests.samples import LOPSIDED, TWO_CLIQUES, read_text, step_files, write_text
 
 TITLES = list(zip("12345678", "ABCDEFGH"))
 CLIQUE_LINES = [["1", "4", "{(1,A),(2,B),(3,C),(4,D)}"], ["2", "4", "{(5,E),(6,F),(7,G),(8,H)}"]]
@@ -36,6 +36,18 @@ def test_the_flow_settles_once_the_bridge_is_pruned(spark):
     assert [state.flow.cells for state in run.states(MarkovOptions())] == [46, 46, 46, 46, 32]
 
 
+def test_an_unsettled_run_ends_with_overlapping_clusters(spark):
+    graph = Graph.of(small_frame(spark, LOPSIDED, schemas.EDGES))
+    sums = graph.self_link_matrix().groupBy("col_id").sum("val").toDF("col_id", "total")
+    assert_same_rows(sums.where("abs(total - 1) > 1e-9"), [("8", 1.2), ("9", 0.75)])
+
+    run = MarkovClustering(graph)
+    states = list(run.states(MarkovOptions(max_steps=10, stop_when_settled=False)))
+    assert [state.flow.cells for state in states] == [141, 189, 191, 192, 158, 124, 117, 105, 94, 70]
+    assert_same_rows(run.clusters(states[6]).heads.select("size"), [(9,), (11,), (15,)])
+    assert_same_rows(run.clusters(states[9]).heads.select("size"), [(7,), (9,), (15,)])
+
+
 def test_a_paused_run_goes_on_from_its_stored_steps(spark, cliques, tmp_path):
     (edges, nodes), out = cliques, tmp_path / "out"
     assert clustering.cluster_graph(spark, edges, str(out), nodes, inflation=3, pause_after=1) is None

@@ -13,7 +13,7 @@ from linkloom.queries.ranking import pagerank_stationary
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.samples import TWO_CLIQUES, read_text, step_files, write_text
+from tests.samples import LOPSIDED, TWO_CLIQUES, read_text, step_files, write_text
 
 # Rank swings back and forth on a star, so a run on it does not converge early.
 STAR = [edge for spoke in "abcd" for edge in (("hub", spoke), (spoke, "hub"))]
@@ -57,6 +57,16 @@ def test_the_stages_chain_through_their_text_files(spark, cliques, tmp_path):
     assert len(read_text(f"{out}/vector")) == 8
 
 
+def test_known_ranks_of_an_asymmetric_graph(spark):
+    graph = Graph.of(small_frame(spark, LOPSIDED, schemas.EDGES))
+    for ranks, expected in [
+        (pagerank.rank(graph).ranks, {"14": 0.11550625, "8": 0.07833056, "9": 0.05911111, "10": 0.04209537}),
+        (pagerank.rank_in_fixed_steps(graph), {"14": 0.11950091, "8": 0.08037764, "9": 0.05757011, "10": 0.04052594}),
+    ]:
+        found = dict(rows_of(ranks))
+        assert {asin: found[asin] for asin in expected} == pytest.approx(expected, abs=1e-8)
+
+
 def test_a_vertex_without_a_ranked_linker_drops_out(spark):
     edges = small_frame(spark, [("x", "a"), ("a", "b"), ("b", "c"), ("c", "b")], schemas.EDGES)
     b, c = 0.05 + 0.85 * 2 / 3, 0.05 + 0.85 / 3
