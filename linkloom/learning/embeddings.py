@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.dense import gram_matrix
 from linkloom.operators.graph import Graph, weighted_edges
-from linkloom.operators.matrix import CachedMatrix
 from linkloom.sources.scratch import checkpoint, materialize
+from linkloom.sources.steps import in_plans
 
 DIMENSIONS = 32
 SMOOTHING_STEPS = 6
@@ -37,8 +38,10 @@ def link_embeddings(
     draws = (F.xxhash64(F.lit(seed), F.lit(name), "asin") / 1e19 for name in names)
     vectors = graph.vertices.select("asin", *draws).toDF("asin", *names)
     with CachedMatrix(graph.transition_matrix(), graph.num_edges * dimensions // 4, graph.hot_sources) as links:
-        for _ in range(step_count):
-            vectors = checkpoint(_unit_length(links.times(vectors), names)).frame
+        for plan in in_plans(step_count):
+            for _ in plan:
+                vectors = _unit_length(links.times(vectors, names), names)
+            vectors = checkpoint(vectors).frame
     return _decorrelated(vectors.select("asin", F.array(*names).alias("embedding")), dimensions)
 
 

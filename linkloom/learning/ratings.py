@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite
 from linkloom.learning.training import fit_linear, is_held_out
 from linkloom.operators.graph import Graph, symmetrize
-from linkloom.operators.matrix import CachedMatrix
 from linkloom.operators.skew import lookup_join
 from linkloom.sources.scratch import materialize
 
@@ -46,9 +44,7 @@ class RatingForecast:
         described = self._described()
         deviation = F.lit(0.0)
         if self._products.metrics["examples"] >= MIN_EXAMPLES:
-            estimator = LinearRegression(solver="normal", regParam=1e-3)
-            examples = described.where("role = 'training'")
-            deviation = fit_linear(estimator, examples, [F.expr(feature) for feature in FEATURES], "deviation")
+            deviation = fit_linear(described.where("role = 'training'"), FEATURES, "deviation")
         stars = F.least(F.greatest(deviation + self._mean, F.lit(MIN_STARS)), F.lit(MAX_STARS))
         return described.where("role != 'training'").select("asin", "role", F.round(stars, 6).alias("predicted"))
 
@@ -76,12 +72,13 @@ class RatingForecast:
             is_training.cast("double").alias("known"),
         )
         graph = Graph.of(materialize(symmetrize(self._edges)).frame)
-        degrees = graph.vertices.selectExpr("asin", "out_degree AS degree")
-        start = degrees.join(products, "asin", "left").selectExpr("asin", "deviation", "known", "1D AS echo").fillna(0)
-        with CachedMatrix(graph.transition_matrix(), graph.num_edges, graph.hot_sources) as links:
-            near = materialize(links.times(start).toDF("asin", "near_sum", "near_weight", "echo")).frame
-            far = near.selectExpr("asin", "near_sum AS far_sum", "near_weight AS far_weight")
-            around = materialize(links.times(far, beside=near).join(degrees, "asin")).frame
+        start = graph.vertices.join(products, "asin", "left").selectExpr(
+            "asin", "out_degree AS degree", "deviation AS near_sum", "known AS near_weight", "1D AS echo"
+        )
+        with graph.cached(graph.transition_matrix()) as links:
+            near = links.times(start.fillna(0), ["near_sum", "near_weight", "echo"])
+            onward = near.selectExpr("*", "near_sum AS far_sum", "near_weight AS far_weight")
+            around = materialize(links.times(onward, ["far_sum", "far_weight"])).frame
         makers = products.groupBy("maker").sum("deviation", "known").toDF("maker", "maker_sum", "maker_count")
         without_own = {
             "far_sum": F.expr("far_sum - deviation * echo / degree"),

@@ -13,8 +13,10 @@ from pyspark.sql.types import DataType
 
 from linkloom.functions.hashing import set_fingerprint
 from linkloom.functions.parsing import field, parse_count, parse_value, split_fields
+from linkloom.operators.codes import Codes
 from linkloom.operators.rows import number_rows
 from linkloom.operators.skew import fanout_join, hot_keys_from_counts, lookup_join
+from linkloom.session import concurrently
 from linkloom.sources import schemas
 from linkloom.sources.scratch import Stored, materialize
 
@@ -22,6 +24,8 @@ MIN_CLUSTER_SIZE = 3
 MEMBERS_PER_LINE = 100_000
 QUANTILE_ACCURACY = 10_000
 
+MEMBER = ["attractor", "asin", "size"]
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -30,37 +34,52 @@ class Clusters:
     A cluster is named by its ``attractor``, the smallest id among the rows with that set.
     """
 
-    matrix: DataFrame
+    columns: DataFrame
+    """Each member's ``asin`` and details, and the ``row_ids`` of its cells; a member may have several rows."""
     every_head: Stored
+    """``attractor``, its ``row_id`` and ``size`` of the clusters of every size."""
     min_size: int
 
     @classmethod
     def of(cls, matrix: DataFrame, min_size: int = MIN_CLUSTER_SIZE) -> Clusters:
         """The clusters of at least ``min_size`` members. ``matrix`` must hold each cell once."""
-        rows = matrix.groupBy("row_id").agg(set_fingerprint(F.col("col_id")).alias("members"))
-        heads = rows.groupBy("members").agg(F.min("row_id").alias("attractor"))
-        return cls(matrix, materialize(heads.select("attractor", "members.size"), largest=F.max("size")), min_size)
+        return cls.of_columns(matrix.selectExpr("col_id AS asin", "array(row_id) AS row_ids"), min_size)
+
+    @classmethod
+    def of_columns(cls, columns: DataFrame, min_size: int, codes: Codes | None = None) -> Clusters:
+        """Like ``of``, for ``columns`` whose ``row_ids`` may be ``codes``."""
+        rows = _cells(columns).groupBy("row_id").agg(set_fingerprint(F.col("asin")).alias("members"))
+        rows = rows.withColumn("attractor", F.col("row_id"))
+        rows = codes.decode(rows, "attractor") if codes else rows
+        heads = rows.groupBy("members").agg(F.min(F.struct("attractor", "row_id")).alias("first"))
+        return cls(columns, materialize(heads.select("first.*", "members.size"), largest=F.max("size")), min_size)
 
     @property
     def heads(self) -> DataFrame:
         """``attractor`` and ``size`` of each cluster."""
-        return self.every_head.frame.where(F.col("size") >= self.min_size)
+        return self._large(self.every_head.frame).drop("row_id")
 
     def members(self) -> DataFrame:
-        """``attractor``, ``asin`` and ``size`` for each member of each cluster."""
-        return self._members_of(self.heads)
+        """``attractor``, ``asin`` and ``size`` for each member of each cluster, and any further details."""
+        heads = self._large(self.every_head.frame)
+        hot = hot_keys_from_counts(heads, "row_id", "size", self.every_head.metrics["largest"])
+        members = lookup_join(_cells(self.columns), heads, "row_id", hot=hot)
+        return members.select(*MEMBER, *members.drop("row_id", *MEMBER).columns)
 
-    def titled_members(self, nodes: DataFrame) -> DataFrame:
-        """``cluster_no``, ``attractor``, ``size``, ``asin`` and ``title`` per member and node row.
+    def titled(self, nodes: DataFrame) -> Clusters:
+        """The clusters with a ``cluster_no``, and with one member and its ``title`` per node row.
 
-        Clusters are numbered before the small ones go. ``size`` counts the returned rows, so
+        Clusters are numbered before the small ones go. Then their ``size`` is counted anew, so
         members without a node can leave a cluster below the minimum.
         """
-        numbered = number_rows(self.every_head.frame, ["attractor"], "cluster_no")
-        members = self._members_of(numbered.where(F.col("size") >= self.min_size).drop("size"))
-        titled = materialize(fanout_join(members, nodes.select("asin", "title"), "asin")).frame
-        sizes = titled.groupBy("cluster_no").agg(F.count("*").alias("size"))
-        return lookup_join(titled, sizes, "cluster_no").select("cluster_no", "attractor", "size", "asin", "title")
+        numbered, columns = concurrently(
+            nodes.sparkSession,
+            lambda: number_rows(self.every_head.frame, ["attractor"], "cluster_no"),
+            lambda: materialize(fanout_join(self.columns, nodes.select("asin", "title"), "asin")).frame,
+        )
+        sizes = _cells(columns).groupBy("row_id").agg(F.count("*").alias("size"))
+        heads = self._large(numbered).drop("size").join(sizes, "row_id")
+        return Clusters(columns, materialize(heads, largest=F.max("size")), min_size=0)
 
     def summary(self) -> DataFrame:
         """One row: ``clusters``, ``mean_size``, ``max_size`` and the distinct members ``covered``."""
@@ -68,10 +87,8 @@ class Clusters:
         sizes = self.heads.selectExpr("count(*) AS clusters", "avg(size) AS mean_size", "max(size) AS max_size")
         return sizes.withColumn("covered", covered)
 
-    def _members_of(self, heads: DataFrame) -> DataFrame:
-        hot = hot_keys_from_counts(self.every_head.frame, "attractor", "size", self.every_head.metrics["largest"])
-        cells = self.matrix.selectExpr("row_id AS attractor", "col_id AS asin")
-        return lookup_join(cells, heads, "attractor", hot=hot)
+    def _large(self, heads: DataFrame) -> DataFrame:
+        return heads.where(F.col("size") >= self.min_size)
 
 
 def nest_members(titled: DataFrame) -> DataFrame:
@@ -124,5 +141,9 @@ def strongest_attractors(matrix: DataFrame) -> DataFrame:
     return matrix.dropna().groupBy(F.col("col_id").alias("asin")).agg(strongest["row_id"].alias("group"))
 
 
+def _cells(columns: DataFrame) -> DataFrame:
+    return columns.withColumn("row_id", F.explode("row_ids")).drop("row_ids")
+
+
 def _listed(member: Column) -> Column:
     return F.sort_array(F.collect_list(member)).alias("members")

@@ -1,6 +1,6 @@
 """Distances from a set of start ids, without a depth limit.
 
-A breadth-first search takes one job per level, which suits the shallow bulk of a link graph but
+A breadth-first search takes one shuffle per level, which suits the shallow bulk of a link graph but
 not a chain of thousands of pages. So once the search has gone on for a while, it alternates with
 shrinking what is left: finished vertices are set aside, and vertices on thin paths are bypassed
 by longer edges. A chain then loses about a third of its length per pass.
@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.graph import ENDS, Graph
-from linkloom.operators.matrix import CachedMatrix
 from linkloom.operators.skew import fanout_join, lookup_join
 from linkloom.sources.scratch import Stored, checkpoint, materialize
+from linkloom.sources.steps import in_plans
 
-LEVELS_BEFORE_SHRINKING = 24
+LEVELS_BEFORE_SHRINKING = 42
 
 
 def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
@@ -44,14 +45,14 @@ def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
 
 def _search(graph: Graph, known: DataFrame, levels: int) -> Stored:
     """Let the ``fresh`` vertices offer their depth to their targets, up to ``levels`` times."""
-    with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources) as links:
-        for _ in range(levels):
-            offers = links.carry(known.where("fresh")).selectExpr("asin", "int(depth + weight) AS offer")
-            both = offers.unionByName(known, allowMissingColumns=True).groupBy("asin")
-            best = both.agg(F.min("offer").alias("offer"), F.min("depth").alias("old")).selectExpr(
-                "asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh"
-            )
-            state = checkpoint(best, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
+    ids = graph.vertices.select("asin").union(known.select("asin"))
+    offer, old = F.expr("int(min(depth + weight)) AS offer"), F.expr("min(if(weight IS NULL, depth, NULL)) AS old")
+    with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources, ids) as links:
+        for plan in in_plans(levels):
+            for _ in plan:
+                best = links.carry(known).where("fresh OR weight IS NULL").groupBy("asin").agg(offer, old)
+                known = best.selectExpr("asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh")
+            state = checkpoint(known, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
             known = state.frame
             if state.metrics["nearest_fresh"] is None:
                 break

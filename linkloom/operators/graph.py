@@ -6,13 +6,15 @@ vector moves mass along the links. Repeated edges and self-links count unless st
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_positive_finite
+from linkloom.operators.cached_matrix import CachedMatrix
+from linkloom.operators.codes import Codes
 from linkloom.operators.matrix import normalize
 from linkloom.operators.skew import HotKeys, find_hot_keys, hot_keys_from_counts, lookup_join
 from linkloom.sources.scratch import Stored, materialize
@@ -72,6 +74,7 @@ class Graph:
 
     edges: DataFrame
     index: Stored
+    steps: Steps = scratch_steps
 
     @classmethod
     def of(cls, edges: DataFrame, steps: Steps = scratch_steps) -> Graph:
@@ -86,17 +89,19 @@ class Graph:
         )
         index = steps(
             "vertices",
-            lambda: vertices.withColumn("code", F.monotonically_increasing_id()),
+            lambda: vertices,
+            sources=F.count_if(F.col("out_degree") > 0),
             targets=F.count_if(F.col("in_degree") > 0),
             edges=F.sum("in_degree"),
+            edges_from_targets=F.expr("sum(if(in_degree > 0, out_degree, 0))"),
             max_in_degree=F.max("in_degree"),
             max_out_degree=F.max("out_degree"),
         )
-        return cls(edges, index)
+        return cls(edges, index, steps)
 
     @property
     def vertices(self) -> DataFrame:
-        """``asin``, ``in_degree``, ``out_degree``, ``out_weight`` and a unique integer ``code``."""
+        """``asin``, ``in_degree``, ``out_degree`` and ``out_weight``."""
         return self.index.frame
 
     @property
@@ -108,6 +113,10 @@ class Graph:
     def num_vertices(self) -> int:
         return self.index.rows
 
+    @property
+    def num_sources(self) -> int:
+        return self.index.metrics["sources"]
+
     @property
     def num_targets(self) -> int:
         return self.index.metrics["targets"]
@@ -116,6 +125,15 @@ class Graph:
     def num_edges(self) -> int:
         return self.index.metrics["edges"] or 0
 
+    @property
+    def num_self_link_cells(self) -> int:
+        """The rows of the default ``self_link_matrix``."""
+        return (self.index.metrics["edges_from_targets"] or 0) + self.num_targets
+
+    @property
+    def max_in_degree(self) -> int:
+        return self.index.metrics["max_in_degree"] or 0
+
     @property
     def max_out_degree(self) -> int:
         return self.index.metrics["max_out_degree"] or 0
@@ -126,7 +144,23 @@ class Graph:
 
     @cached_property
     def hot_targets(self) -> HotKeys:
-        return hot_keys_from_counts(self.vertices, "asin", "in_degree", self.index.metrics["max_in_degree"])
+        return hot_keys_from_counts(self.vertices, "asin", "in_degree", self.max_in_degree)
+
+    @cached_property
+    def hot_vertices(self) -> HotKeys:
+        """The vertices with very many links, both directions counted together."""
+        degrees = self.vertices.selectExpr("asin", "in_degree + out_degree AS degree")
+        return hot_keys_from_counts(degrees, "asin", "degree", self.max_in_degree + self.max_out_degree)
+
+    @cached_property
+    def codes(self) -> Codes:
+        return Codes.of(self.vertices, self.steps)
+
+    @cached_property
+    def coded(self) -> Graph:
+        """The same graph with ``codes`` in place of ids, which is what iterations run on."""
+        index = replace(self.index, frame=self.codes.encode(self.vertices, "asin"))
+        return Graph(self.codes.encode(self.edges, *ENDS), index)
 
     def adjacency_matrix(self) -> DataFrame:
         """One cell per edge, holding its weight."""
@@ -147,6 +181,10 @@ class Graph:
         links = self.edges.union(columns.selectExpr("asin AS src", "asin AS dst", "1D AS weight"))
         return self._shares(links, columns, "out_weight + 1" if stochastic else "in_degree + 1")
 
+    def cached(self, matrix: DataFrame) -> CachedMatrix:
+        """One of this graph's matrices, laid out for products in which every vertex keeps its row."""
+        return CachedMatrix(matrix, self.num_edges, self.hot_sources, self.vertices)
+
     def _shares(self, links: DataFrame, sources: DataFrame, divisor: str) -> DataFrame:
         divisors = sources.selectExpr("asin AS src", f"{divisor} AS divisor")
         cells = lookup_join(links, divisors, "src", hot=self.hot_sources)

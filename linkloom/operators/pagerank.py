@@ -9,17 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_positive_finite
+from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.graph import Graph
-from linkloom.operators.matrix import CachedMatrix, divide, multiply_vector, scale
+from linkloom.operators.matrix import divide, multiply_vector, scale
 from linkloom.operators.skew import lookup_join
-from linkloom.sources.scratch import checkpoint, materialize, small_frame
-from linkloom.sources.steps import Steps, checkpoint_steps
+from linkloom.sources.scratch import Stored, checkpoint, materialize, small_frame
+from linkloom.sources.steps import STEPS_PER_PLAN, Steps, checkpoint_steps, in_plans
 
 log = logging.getLogger(__name__)
 
@@ -70,48 +70,54 @@ def rank(
     damping: float = DAMPING,
     max_steps: int = MAX_STEPS,
     start: DataFrame | None = None,
-    matrix: DataFrame | None = None,
-    steps: Steps = checkpoint_steps,
+    steps: Steps | None = None,
 ) -> Ranking:
     """Step until the ranks converge or ``max_steps`` is reached.
 
-    ``start`` and the damped ``matrix`` are derived from the graph unless they are given.
+    ``start`` gives each target a first rank, by default the same. Given ``steps``, the start vector,
+    the damped matrix and every single step are stored there; otherwise several steps run as one plan.
     """
     if max_steps < 1:
         raise ValueError("max_steps must be at least 1")
-    vector = uniform_start(graph) if start is None else start
-    matrix = damped_matrix(graph, damping) if matrix is None else matrix
-    teleport = _per_vertex(1 - damping, graph.num_targets)
-    with CachedMatrix(matrix, graph.num_edges, graph.hot_sources) as links:
-        for step in range(1, max_steps + 1):
-            build = partial(_advance, links, vector, teleport)
-            stored = steps(f"step={step}", build, max_diff=F.max("change"), total=F.sum("val"))
-            vector = stored.frame.drop("change")
-            max_diff = stored.metrics["max_diff"] or 0
-            log.info("Step %d: %d ranked vertices, largest change %.3g", step, stored.rows, max_diff)
-            converged = max_diff < _per_vertex(TOLERANCE, graph.num_targets)
-            if converged:
+    vector = graph.codes.encode(uniform_start(graph) if start is None else start, "asin")
+    matrix = damped_matrix(graph.coded, damping)
+    if steps:
+        vector, matrix = steps("start", lambda: vector).frame, steps("matrix", lambda: matrix).frame
+    teleport, tolerance = (_per_vertex(amount, graph.num_targets) for amount in (1 - damping, TOLERANCE))
+    with graph.coded.cached(matrix) as links:
+        for plan in in_plans(max_steps, 1 if steps else STEPS_PER_PLAN):
+            stored = _advance(links, vector, plan, teleport, tolerance, steps or checkpoint_steps)
+            calm = [step for step in plan if not (stored.metrics["moved"] or 0) >> (plan[-1] - step) & 1]
+            steps_run = min(calm, default=plan[-1])
+            if steps_run < plan[-1]:
+                stored = _advance(links, vector, range(plan[0], steps_run + 1), teleport, tolerance, checkpoint_steps)
+            vector = stored.frame.select("asin", "val").dropna()
+            if calm:
                 break
-    ranks = divide(vector, stored.metrics["total"]).withColumnRenamed("val", "pagerank")
-    return Ranking(ranks, step, converged)
+    return Ranking(_as_ranks(graph, vector, stored.metrics["total"]), steps_run, bool(calm))
 
 
 def rank_in_fixed_steps(graph: Graph, damping: float = DAMPING, step_count: int = 3) -> DataFrame:
-    """A few steps in a single plan, without convergence test or stored steps."""
-    vector = uniform_start(graph)
+    """The ranks after exactly ``step_count`` steps, without a convergence test."""
+    if step_count < 1:
+        raise ValueError("step_count must be at least 1")
+    vector = uniform_start(graph.coded)
     teleport = _per_vertex(1 - damping, graph.num_targets)
-    with CachedMatrix(damped_matrix(graph, damping), graph.num_edges, graph.hot_sources) as links:
-        for _ in range(step_count):
-            vector = links.times(vector).withColumn("val", F.col("val") + teleport)
-        stored = materialize(vector, total=F.sum("val"))
-    return divide(stored.frame, stored.metrics["total"]).withColumnRenamed("val", "pagerank")
+    with CachedMatrix(damped_matrix(graph.coded, damping), graph.num_edges, graph.coded.hot_sources) as links:
+        for plan in in_plans(step_count):
+            for _ in plan:
+                vector = links.times(vector).withColumn("val", F.col("val") + teleport)
+            stored = materialize(vector, total=F.sum("val"))
+            vector = stored.frame
+    return _as_ranks(graph, vector, stored.metrics["total"])
 
 
 def single_step(matrix: DataFrame, vector: DataFrame, num_vertices: int, damping: float = DAMPING) -> DataFrame:
     """One step with a damped matrix: ``asin``, ``val`` and the ``change`` of an earlier value."""
     check_damping(damping)
     product = multiply_vector(matrix, vector).join(vector.selectExpr("asin", "val AS old"), "asin", "left")
-    return _with_teleport(product, _per_vertex(1 - damping, num_vertices))
+    value = F.col("val") + _per_vertex(1 - damping, num_vertices)
+    return product.select("asin", value.alias("val"), F.abs(value - F.col("old")).alias("change"))
 
 
 def rescale(vector: DataFrame) -> DataFrame:
@@ -130,18 +136,17 @@ def convergence_trace(graph: Graph, dampings: Sequence[float], step_count: int =
 
     All factors advance together as columns of one table, so a step reads the matrix once.
     """
-    factors = {f"val_{i}": float(damping) for i, damping in enumerate(dampings)}
+    factors = {f"run{i}": float(damping) for i, damping in enumerate(dampings)}
     n = graph.num_targets
     damped = {name: F.col(name) * d + _per_vertex(1 - d, n) for name, d in factors.items()}
     totals = {f"sum_{name}": F.sum(name) for name in factors}
-    changes = {f"diff_{name}": F.max(F.abs(F.col(name) - F.col(f"old_{name}"))) for name in factors}
-    vectors = uniform_start(graph).selectExpr("asin", *(f"val AS {name}" for name in factors))
+    changes = {f"diff_{name}": F.expr(f"max(abs({name} - old_{name}))") for name in factors}
+    vectors = uniform_start(graph.coded).selectExpr("asin", *(f"val AS {name}" for name in factors))
     trace = []
-    with CachedMatrix(graph.transition_matrix(), graph.num_edges, graph.hot_sources) as links:
+    with graph.coded.cached(graph.coded.transition_matrix()) as links:
         for step in range(1, step_count + 1):
-            old = vectors.withColumnsRenamed({name: f"old_{name}" for name in factors})
-            moved = links.times(vectors, beside=old).where("val_0 IS NOT NULL").withColumns(damped)
-            stored = checkpoint(moved, **totals, **changes)
+            moved = links.times(vectors.withColumns({f"old_{name}": F.col(name) for name in factors}), factors)
+            stored = checkpoint(moved.dropna().withColumns(damped), **totals, **changes)
             vectors = stored.frame.select("asin", *factors)
             for name, damping in factors.items():
                 total, diff = stored.metrics[f"sum_{name}"], stored.metrics[f"diff_{name}"]
@@ -158,14 +163,30 @@ def compare_ranks(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.withColumn("ratio", F.try_divide("new_rank", "old_rank"))
 
 
-def _advance(links: CachedMatrix, vector: DataFrame, teleport: float) -> DataFrame:
-    product = links.times(vector, beside=vector.selectExpr("asin", "val AS old"))
-    return _with_teleport(product.where("val IS NOT NULL"), teleport)
-
+def _advance(
+    links: CachedMatrix, vector: DataFrame, plan: range, teleport: float, tolerance: float, steps: Steps
+) -> Stored:
+    """Store the vector after the steps of ``plan``; a rank that dropped out on the way is null.
 
-def _with_teleport(product: DataFrame, teleport: float) -> DataFrame:
-    value = F.col("val") + teleport
-    return product.select("asin", value.alias("val"), F.abs(value - F.col("old")).alias("change"))
+    Each step appends a bit to ``moved``, set if the rank changed by ``tolerance`` or more. So the
+    pass that stores the last step also tells which of the steps left every rank calm.
+    """
+    change = F.abs(F.col("val") - F.col("old"))
+    moved = F.col("moved") * 2 + F.when(change >= tolerance, 1).otherwise(0)
+    state = vector.withColumn("moved", F.lit(0))
+    for _ in plan:
+        product = links.times(state.withColumn("old", F.col("val")))
+        state = product.withColumn("val", F.col("val") + teleport).withColumn("moved", moved)
+    state = state.where("val IS NOT NULL OR moved > 0").select("asin", "val", change.alias("change"), "moved")
+    measures = {"ranked": F.count("val"), "total": F.sum("val"), "max_diff": F.max("change")}
+    stored = steps(f"step={plan[-1]}", lambda: state, moved=F.bit_or("moved"), **measures)
+    ranked, max_diff = stored.metrics["ranked"], stored.metrics["max_diff"] or 0
+    log.info("Step %d: %d ranked vertices, largest change %.3g", plan[-1], ranked, max_diff)
+    return stored
+
+
+def _as_ranks(graph: Graph, vector: DataFrame, total: float | None) -> DataFrame:
+    return graph.codes.decode(divide(vector, total), "asin").withColumnRenamed("val", "pagerank")
 
 
 def _per_vertex(amount: float, num_vertices: int) -> float:

@@ -61,6 +61,9 @@ class HotKeys:
         return marked.select(*frame.columns, salts.alias(SALT)).withColumn(SALT, F.explode(SALT))
 
 
+NO_HOT_KEYS = HotKeys()
+
+
 @dataclass(frozen=True)
 class Fanout:
     """What a many-to-many join would have to do."""
@@ -83,7 +86,7 @@ def find_hot_keys(frame: DataFrame, on: Keys) -> HotKeys:
     """Estimate the hot keys from a sample. The estimate affects balance only, never results."""
     threshold = setting(frame.sparkSession, HOT_KEY_ROWS)
     if estimated_bytes(frame) < threshold * SMALL_ROW_BYTES:
-        return HotKeys()
+        return NO_HOT_KEYS
     fraction = min(1.0, SAMPLED_ROWS_OF_HOT_KEY / threshold)
     counts = frame.select(_names(on)).sample(fraction, seed=0).groupBy(_names(on)).count()
     return _heaviest(counts, on, F.col("count") / fraction, math.inf)
@@ -149,7 +152,7 @@ def _heaviest(
     spark = counts.sparkSession
     threshold = setting(spark, HOT_KEY_ROWS)
     if (largest or 0) < threshold:
-        return HotKeys()
+        return NO_HOT_KEYS
     pieces = F.least(F.ceil(load * MIN_PIECES / threshold), F.lit(MAX_PIECES)).cast("int")
     keys = [F.col(name).alias(f"_key_{i}") for i, name in enumerate(_names(on))]
     hot = counts.where(load >= threshold).select(*keys, pieces.alias("_pieces"), F.lit(cut_left).alias("_cut_left"))

@@ -7,72 +7,89 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.graph import Graph
-from linkloom.operators.matrix import CachedMatrix, divide, transpose
+from linkloom.operators.matrix import divide, scale, transpose
 from linkloom.operators.pagerank import DAMPING, damped_matrix
 from linkloom.sources.scratch import checkpoint, materialize
+from linkloom.sources.steps import in_plans
+
+PASSES_PER_PLAN = 3
+# Below this, rounding hides whether the ranks still improve.
+MIN_ERROR = 1e-12
 
 
 def stationary_ranks(graph: Graph, damping: float = DAMPING, max_error: float = 1e-3) -> DataFrame:
     """PageRank of every vertex, within ``max_error`` of the true ranks in total.
 
-    A walker who is stuck or bored jumps to any vertex, so no rank is lost.
+    A walker who is stuck or bored jumps to any vertex, so no rank is lost. How much rank jumps
+    only scales the solution, so every step adds the same amount and needs no global sum.
     """
-    if not (damping < 1 and max_error > 0):
-        raise ValueError("A stated accuracy needs damping below 1 and max_error above 0")
-    restart = graph.vertices.select("asin", F.lit(1 / max(graph.num_vertices, 1)).alias("restart"))
-    # Each step shrinks the error, at most 2 to begin with, by the damping factor.
-    enough_steps = math.ceil(math.log(max_error / 2) / math.log(damping)) if damping else 1
-    return _walk(graph, restart, damping, enough_steps, max_error).withColumnRenamed("val", "pagerank")
+    if not (damping < 1 and max_error * (1 - damping) >= MIN_ERROR):
+        raise ValueError(f"Accuracy needs damping below 1 and max_error of at least {MIN_ERROR} / (1 - damping)")
+    jump = 1 - damping * graph.num_sources / max(graph.num_vertices, 1)
+    with_jump, change = F.expr("coalesce(val, 0D)") + jump, F.col("val") - F.col("old")
+    vector = graph.coded.vertices.selectExpr("asin", "1D AS val")
+    with graph.coded.cached(damped_matrix(graph.coded, damping)) as links:
+        for plan in in_plans(math.inf):
+            for _ in plan:
+                vector = links.times(vector.withColumn("old", F.col("val"))).withColumn("val", with_jump)
+            stored = checkpoint(vector, total=F.sum("old"), drift=F.sum(change), change=F.sum(F.abs(change)))
+            total, drift, changed = (stored.metrics[name] or 0 for name in ("total", "drift", "change"))
+            # Without its drift the last step is one of the true walk, which changes less and less by ``damping``.
+            excess = drift / max(graph.num_vertices, 1)
+            vector = stored.frame.select("asin", (F.col("val") - excess).alias("val"))
+            if (changed + abs(drift)) * damping <= max_error * total * (1 - damping):
+                break
+            vector = scale(vector, jump / (jump - excess))
+    return graph.codes.decode(divide(vector, total), "asin").withColumnRenamed("val", "pagerank")
 
 
-def personalized_ranks(
-    graph: Graph, start_ids: DataFrame, damping: float = DAMPING, step_count: int = 10
-) -> DataFrame:
-    """Closeness to the distinct ``start_ids``, at which every jump of the walker lands."""
+def personalized_ranks(graph: Graph, start_ids: DataFrame, damping: float = DAMPING, step_count: int = 10) -> DataFrame:
+    """Closeness to the distinct ``start_ids``, at which every jump of the walker lands.
+
+    Only the walks that never jump are followed, so only the ids within reach take part. The
+    scores mix these walks by the share of walkers whose last jump lies that many steps back.
+    """
     starts = materialize(start_ids.select("asin"))
-    restart = starts.frame.withColumn("restart", F.lit(1 / max(starts.rows, 1)))
-    return _walk(graph, restart, damping, step_count).where("val > 0").withColumnRenamed("val", "score")
+    walks, surviving = starts.frame.withColumn("after_0", F.lit(1 / max(starts.rows, 1))), []
+    ids = graph.vertices.select("asin").union(starts.frame)
+    with CachedMatrix(damped_matrix(graph, damping), graph.num_edges, graph.hot_sources, ids) as links:
+        for plan in in_plans(step_count):
+            for step in plan:
+                walks = links.times(walks.withColumn(f"after_{step}", F.col(f"after_{step - 1}")), [f"after_{step}"])
+            totals = {f"after_{step}": F.sum(f"after_{step}") for step in plan}
+            stored = checkpoint(walks, **totals)
+            walks = stored.frame
+            surviving += [stored.metrics[name] or 0.0 for name in totals]
+    jumped = [1.0]
+    for _ in range(step_count):
+        jumped.insert(0, 1 - sum(share * alive for share, alive in zip(jumped, surviving)))
+    score = sum(F.col(f"after_{steps_back}") * share for steps_back, share in enumerate(jumped))
+    return walks.fillna(0.0).select("asin", score.alias("score")).where("score > 0")
 
 
 def hubs_and_authorities(graph: Graph, passes: int = 10) -> DataFrame:
     """Kleinberg's scores: good hubs link to good authorities. Each score sums to 1."""
     if passes < 1:
         raise ValueError("passes must be at least 1")
-    matrix = graph.adjacency_matrix()
-    hubs = graph.vertices.selectExpr("asin", "1D AS val")
+    matrix = graph.coded.adjacency_matrix()
+    hubs = graph.coded.vertices.selectExpr("asin", "1D AS val")
     with (
-        CachedMatrix(matrix, graph.num_edges, graph.hot_sources) as forward,
-        CachedMatrix(transpose(matrix), graph.num_edges, graph.hot_targets) as backward,
+        CachedMatrix(matrix, graph.num_edges, graph.coded.hot_sources) as forward,
+        CachedMatrix(transpose(matrix), graph.num_edges, graph.coded.hot_targets) as backward,
     ):
-        # Scaling the hubs also undoes any scale of the authorities, until these are the result.
-        for _ in range(passes - 1):
-            hubs = _scaled_to_one(backward.times(forward.times(hubs)))
+        # Until the last pass, scaling serves only to keep the numbers within range.
+        for plan in in_plans(passes - 1, PASSES_PER_PLAN):
+            for _ in plan:
+                hubs = backward.times(forward.times(hubs))
+            hubs = _scaled_to_one(hubs)
         authorities = _scaled_to_one(forward.times(hubs))
         hubs = _scaled_to_one(backward.times(authorities))
     scores = hubs.toDF("asin", "hub").join(authorities.toDF("asin", "authority"), "asin", "full")
-    return scores.fillna(0.0)
+    return graph.codes.decode(scores.fillna(0.0), "asin")
 
 
 def _scaled_to_one(vector: DataFrame) -> DataFrame:
     stored = checkpoint(vector, total=F.sum("val"))
     return divide(stored.frame, stored.metrics["total"])
-
-
-def _walk(graph: Graph, restart: DataFrame, damping: float, max_steps: int, max_error: float = 0) -> DataFrame:
-    """Follow links with chance ``damping``; all other mass goes where ``restart`` says."""
-    movable = F.sum(F.when(F.col("has_links"), F.col("val")))
-    fixed = graph.vertices.selectExpr("asin", "out_degree > 0 AS has_links").join(restart, "asin", "full")
-    state = checkpoint(fixed.fillna(0.0).withColumn("val", F.col("restart")), movable=movable)
-    with CachedMatrix(damped_matrix(graph, damping), graph.num_edges, graph.hot_sources) as links:
-        for _ in range(max_steps):
-            jumping = 1 - damping * (state.metrics["movable"] or 0)
-            moved = links.times(
-                state.frame.where("val > 0").select("asin", "val"),
-                beside=state.frame.selectExpr("asin", "has_links", "restart", "val AS old"),
-            )
-            moved = moved.withColumn("val", F.expr("coalesce(val, 0D)") + F.col("restart") * jumping)
-            state = checkpoint(moved, movable=movable, change=F.expr("sum(abs(val - old))"))
-            if (state.metrics["change"] or 0) * damping <= max_error * (1 - damping):
-                break
-    return state.frame.select("asin", "val")

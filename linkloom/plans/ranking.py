@@ -38,10 +38,8 @@ def rank_graph(
     steps = DurableSteps(spark, f"{output_path}/steps", parameters)
     graph = Graph.of(read_records(spark, edges_path, schemas.EDGES), steps)
     steps("num_vertices", lambda: small_frame(spark, [(graph.num_targets,)], schemas.VERTEX_COUNT))
-    start = steps("start", lambda: pagerank.uniform_start(graph))
-    matrix = steps("matrix", lambda: pagerank.damped_matrix(graph, damping))
     step_limit = max_steps if pause_after is None else min(max_steps, pause_after)
-    ranking = pagerank.rank(graph, damping, step_limit, start.frame, matrix.frame, steps)
+    ranking = pagerank.rank(graph, damping, step_limit, steps=steps)
     if not ranking.converged and ranking.steps_run < max_steps:
         return None
     titles = read_records(spark, nodes_path, schemas.TITLES) if nodes_path else None

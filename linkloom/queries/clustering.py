@@ -11,8 +11,8 @@ from linkloom.operators.clusters import Clusters, nest_members, parse_cluster_li
 from linkloom.operators.flow import Flow, flow_step
 from linkloom.operators.graph import Graph, symmetrize, weighted_edges
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
-from linkloom.operators.matrix import sum_cells
 from linkloom.plans import clustering
+from linkloom.session import concurrently
 from linkloom.sources.readers import load_table, table_as_text, table_path
 from linkloom.sources.scratch import materialize, scratch_path
 
@@ -69,8 +69,13 @@ def flow_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularized_mcl_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flow after one regularised step along the graph's start matrix."""
-    start = materialize(sum_cells(_graph(spark, data_dir).self_link_matrix())).frame
-    return flow_step(Flow.of(load_table(spark, data_dir, "flow_matrix")), Flow.of(start)).matrix
+    graph = _graph(spark, data_dir)
+    flow, start = concurrently(
+        spark,
+        lambda: Flow.of(load_table(spark, data_dir, "flow_matrix")),
+        lambda: Flow.of(graph.self_link_matrix(), graph.max_out_degree + 1),
+    )
+    return flow_step(flow, start).matrix
 
 
 def regularized_markov_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 BROADCAST_BYTES = "spark.linkloom.broadcastBytes"
 LONG_COLUMN_CELLS = "spark.linkloom.longColumnCells"
 HUB_LINKS = "spark.linkloom.hubLinks"
+CODE_BITS = "spark.linkloom.codeBits"
+# Switched off, equal stages share their generated code, which is then compiled and warmed up once.
+NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
 # These choose between ways of computing a result; exact results do not depend on them.
 SETTING_DEFAULTS = {
@@ -21,6 +24,7 @@ SETTING_DEFAULTS = {
     BROADCAST_BYTES: 160_000_000,
     LONG_COLUMN_CELLS: 256,
     HUB_LINKS: 64,
+    CODE_BITS: 63,
 }
 
 SESSION_DEFAULTS = {
@@ -29,7 +33,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    NUMBERED_CLASSES: "false",
     # Streams remember every product they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,9 +64,18 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def partitions_for(spark: SparkSession, rows: float) -> int:
     """How many tasks suit a stage of ``rows`` rows: none of them tiny, none of them huge."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    needed = min(MAX_PARTITIONS, math.ceil(rows / MAX_TASK_ROWS))
-    return max(1, worthwhile, needed)
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = cores * math.ceil(rows / MAX_TASK_ROWS / cores)
+    return max(1, min(math.ceil(rows / MIN_TASK_ROWS), full_waves, MAX_PARTITIONS))
+
+
+def aligned_partitions(spark: SparkSession, rows: float) -> int:
+    """Like ``partitions_for``, but the session's number of shuffle partitions if that comes close.
+
+    A table with that many partitions joins the output of an aggregate without another shuffle.
+    """
+    suitable, configured = partitions_for(spark, rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return configured if suitable / 2 <= configured <= suitable * 8 else suitable
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,15 @@ from linkloom.sources import folders
 from linkloom.sources.scratch import Stored, checkpoint, materialize, store
 
 STEP_NOTE = "_step.json"
+STEPS_PER_PLAN = 7
+
+
+def in_plans(step_count: float, steps_per_plan: int = STEPS_PER_PLAN) -> Iterator[range]:
+    """The step numbers from 1 to ``step_count``, in groups that run as one plan and are stored once."""
+    first = 1
+    while first <= step_count:
+        yield range(first, min(first + steps_per_plan, step_count + 1))
+        first += steps_per_plan
 
 
 class Steps(Protocol):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.operators.rows import last_per_key
-from linkloom.operators.skew import HotKeys, lookup_join
+from linkloom.operators.skew import NO_HOT_KEYS, lookup_join
 from linkloom.sources import folders
 from linkloom.sources.scratch import small_frame
 from linkloom.sources.writers import write_parquet
@@ -44,7 +44,7 @@ class UpsertTable:
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """Like ``read``, but merges only the rows that match ``wanted``, a table of key columns."""
-        hot = HotKeys() if set(wanted.columns) == set(self._keys) else None
+        hot = NO_HOT_KEYS if set(wanted.columns) == set(self._keys) else None
         matches = lookup_join(self._history(before), wanted.distinct(), wanted.columns, "left_semi", hot)
         return self._current(matches).select(self._columns)
 

@@ -93,7 +93,8 @@ def test_clusters_are_numbered_first_and_sized_last(spark):
     matrix = small_frame(spark, [(row, col, 1.0) for row, cols in members.items() for col in cols], schemas.MATRIX)
     nodes = small_frame(spark, [("a", "A"), ("b", None)], schemas.TITLES)
     expected = [(2, "r2", 2, "a", "A"), (2, "r2", 2, "b", None), (3, "r4", 1, "b", None)]
-    assert_same_rows(Clusters.of(matrix).titled_members(nodes), expected)
+    members = Clusters.of(matrix).titled(nodes).members()
+    assert_same_rows(members.select("cluster_no", "attractor", "size", "asin", "title"), expected)
 
 
 def test_a_huge_cluster_spans_lines_but_counts_once(spark, tmp_path):

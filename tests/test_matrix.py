@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from linkloom.operators import matrix
+from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.dense import dense_adjacency_rows, dense_product
-from linkloom.operators.flow import Flow, flow_step, pruned_product
+from linkloom.operators.flow import Flow, flow_step
+from linkloom.operators.pruning import pruned_product
 from linkloom.operators.skew import find_hot_keys
-from linkloom.session import BROADCAST_BYTES, LONG_COLUMN_CELLS
+from linkloom.session import BROADCAST_BYTES, LONG_COLUMN_CELLS, setting
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows
@@ -68,7 +70,7 @@ def test_dense_products_pair_elements_by_position(spark):
 def test_a_cached_matrix_is_not_shuffled_again(strained):
     cells = sparse(strained, random_dense(3, fill=0.9))
     vector = small_frame(strained, [("1", 1.0), ("2", 1.0)], schemas.VECTOR)
-    with matrix.CachedMatrix(cells, 10**6, find_hot_keys(cells, "col_id")) as cached:
+    with CachedMatrix(cells, 10**6, find_hot_keys(cells, "col_id")) as cached:
         product = cached.times(vector)
         product.collect()
     plan = product._jdf.queryExecution().executedPlan().toString()
@@ -85,7 +87,8 @@ def test_every_way_of_taking_a_flow_step_agrees(spark, settings):
     kept = np.where(a @ b > 0.05, a @ b, 0) ** 2
     result = flow_step(Flow.of(sparse(session, a)), Flow.of(sparse(session, b)), inflation=2, epsilon=0.05)
     assert_same_rows(result.matrix, cells_of(kept / np.maximum(kept.sum(axis=0), 1e-300)))
-    assert (result.cells, result.longest_column) == (np.count_nonzero(kept), np.count_nonzero(kept, axis=0).max())
+    assert result.cells == np.count_nonzero(kept)
+    assert result.has_long_columns == (np.count_nonzero(kept, axis=0).max() > setting(session, LONG_COLUMN_CELLS))
 
 
 def test_faint_terms_still_lift_cells_over_the_threshold(strained):

@@ -35,7 +35,8 @@ def test_the_whole_job_converges_in_two_steps(spark, cliques, tmp_path):
     edges, nodes = cliques
     assert ranking.rank_graph(spark, edges, f"{tmp_path}/out", nodes).first().steps_run == 2
     assert_clique_ranks(tmp_path / "out", 0.14968099, 0.11677300)
-    assert set(step_files(tmp_path / "out")) == {"vertices", "num_vertices", "start", "matrix", "step=1", "step=2"}
+    stored = {"vertices", "num_vertices", "clashes", "start", "matrix", "step=1", "step=2"}
+    assert set(step_files(tmp_path / "out")) == stored
 
 
 def test_the_one_shot_job_takes_three_steps(spark, cliques, tmp_path):
