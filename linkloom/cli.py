@@ -26,6 +26,7 @@ JOBS = (
     ranking.rank_graph,
     ranking.rank_graph_once,
     ranking.rank_feed,
+    ranking.rank_pages,
     ranking.refresh_ranks,
     ranking.prepare_ranking,
     ranking.step_ranking,

@@ -75,10 +75,10 @@ class RatingForecast:
         start = graph.vertices.join(products, "asin", "left").selectExpr(
             "asin", "out_degree AS degree", "deviation AS near_sum", "known AS near_weight", "1D AS echo"
         )
-        with graph.cached(graph.transition_matrix()) as links:
-            near = links.times(start.fillna(0), ["near_sum", "near_weight", "echo"])
+        with graph.coded.cached(graph.coded.transition_matrix()) as links:
+            near = links.times(graph.codes.encode(start.fillna(0), "asin"), ["near_sum", "near_weight", "echo"])
             onward = near.selectExpr("*", "near_sum AS far_sum", "near_weight AS far_weight")
-            around = materialize(links.times(onward, ["far_sum", "far_weight"])).frame
+            around = materialize(graph.codes.decode(links.times(onward, ["far_sum", "far_weight"]), "asin")).frame
         makers = products.groupBy("maker").sum("deviation", "known").toDF("maker", "maker_sum", "maker_count")
         without_own = {
             "far_sum": F.expr("far_sum - deviation * echo / degree"),

@@ -9,7 +9,7 @@ from linkloom.functions.hashing import set_fingerprint
 from linkloom.functions.numeric import jaccard, significant
 from linkloom.operators.clusters import Clusters
 from linkloom.operators.graph import distinct_links
-from linkloom.operators.partners import partner_counts
+from linkloom.operators.partners import most_similar_sets, partner_counts
 from linkloom.operators.rows import top_per_group
 from linkloom.operators.skew import fanout_join, hot_keys_from_counts, lookup_join
 from linkloom.sources.scratch import materialize
@@ -98,7 +98,8 @@ def link_quality(clusters: Clusters, edges: DataFrame) -> DataFrame:
 def overlaps(clusters: Clusters) -> DataFrame:
     """Each pair of clusters with common members, with their number and Jaccard similarity.
 
-    Products that are in the very same clusters are matched once and counted together.
+    Products that are in the very same clusters are matched once and counted together. If one
+    product lies in very many clusters, the result itself is huge; ``closest`` stays small.
     """
     members = materialize(clusters.members()).frame
     alike = (
@@ -122,6 +123,24 @@ def overlaps(clusters: Clusters) -> DataFrame:
     )
 
 
+def closest(clusters: Clusters, count: int = 3) -> DataFrame:
+    """For each cluster the ``count`` most similar others that share a member with it."""
+    members = materialize(clusters.members()).frame
+    found = most_similar_sets(members.selectExpr("attractor AS owner", "asin AS via", "size"), count)
+    return found.withColumnRenamed("owner", "attractor")
+
+
+def modularity(group_links: DataFrame) -> DataFrame:
+    """Each group's share of inner links beyond what chance would give. The sum rates the whole grouping."""
+    ends = group_links.selectExpr(
+        """stack(2, src_group, links, 0L, if(src_group = dst_group, links, 0),
+                    dst_group, 0L, links, 0L) AS (attractor, sent, received, inner_links)"""
+    )
+    totals = ends.groupBy("attractor").agg(*(F.sum(name).alias(name) for name in ("inner_links", "sent", "received")))
+    measured = totals.withColumn("links", group_links.agg(F.sum("links")).scalar())
+    return measured.selectExpr(*totals.columns, "inner_links / links - sent / links * received / links AS modularity")
+
+
 def match_to_stored(clusters: Clusters, stored: DataFrame) -> DataFrame:
     """For each cluster the most similar of the ``stored`` ones, the earliest line on a tie."""
     ids = stored.selectExpr("line_no", "array_distinct(array_compact(members.asin)) AS ids")

@@ -99,7 +99,7 @@ def nest_members(titled: DataFrame) -> DataFrame:
     return titled.groupBy("cluster_no", "attractor", "size").agg(_listed(F.struct("asin", "title")))
 
 
-def cluster_lines(titled: DataFrame, members_per_line: int = MEMBERS_PER_LINE) -> DataFrame:
+def cluster_lines(titled: Clusters, members_per_line: int = MEMBERS_PER_LINE) -> DataFrame:
     """``cluster_no``, ``size`` and ``members``, the fields of a stored cluster.
 
     A cluster above ``members_per_line`` is spread over several lines with the same number.
@@ -107,9 +107,9 @@ def cluster_lines(titled: DataFrame, members_per_line: int = MEMBERS_PER_LINE) -
     """
     line_count = F.ceil(F.col("size") / members_per_line)
     line = F.pmod(F.xxhash64("asin", "title", F.spark_partition_id()), line_count).alias("line")
-    placed = titled.select("cluster_no", "size", line, F.struct("asin", "title").alias("member"))
+    placed = titled.members().select("cluster_no", "size", line, F.struct("asin", "title").alias("member"))
     # The line with the size must exist even if no member is dealt to it.
-    first_lines = titled.where(line_count > 1).selectExpr("cluster_no", "size", "0", "NULL").distinct()
+    first_lines = titled.heads.where(line_count > 1).selectExpr("cluster_no", "size", "0", "NULL")
     lines = placed.union(first_lines).groupBy("cluster_no", "size", "line").agg(_listed(F.col("member")))
     return lines.selectExpr("cluster_no", "if(line = 0, size, NULL) AS size", "members")
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.stars import stars
+from linkloom.operators.codes import Codes
+from linkloom.operators.graph import ENDS, complete_edges
 from linkloom.operators.skew import hot_keys_from_counts, lookup_join
 from linkloom.sources.scratch import Stored, discard, materialize
 
@@ -14,45 +20,48 @@ def connected_components(edges: DataFrame, other_ids: DataFrame | None = None) -
 
     Direction is ignored, and ``other_ids`` without edges stand alone. The graph is contracted
     in random order (Bögeholz, Brand and Todor), which shrinks even a long chain by a constant
-    factor per pass.
+    factor per pass. Before each pass, every task reduces its own edges to stars.
     """
-    pairs = materialize(_distinct_pairs(edges))
-    merges = []
+    edges = complete_edges(edges).select(ENDS)
+    ids = edges.selectExpr("explode(array(src, dst)) AS asin")
+    ids = ids if other_ids is None else ids.union(other_ids.select("asin").dropna())
+    codes = Codes.of(materialize(ids.distinct()).frame)
+
+    pairs, merges = _stars(codes.encode(edges, *ENDS), _mask(0)), []
     while pairs.rows:
-        merges.append(_representatives(pairs.frame, seed=len(merges)))
-        previous, pairs = pairs, materialize(_contract(pairs.frame, merges[-1]))
+        merges.append(_representatives(pairs.frame, _mask(len(merges))))
+        previous, pairs = pairs, _stars(_contract(pairs.frame, merges[-1]), _mask(len(merges)))
         discard(previous)
 
-    lone = edges.where("src = dst").selectExpr("src AS asin")
-    lone = lone if other_ids is None else lone.union(other_ids.select("asin").dropna())
-    labels = lone.distinct().withColumn("label", F.col("asin"))
-    if merges:
-        joined = _final_labels([merge.frame.select("asin", "label") for merge in merges])
-        labels = joined.union(labels.join(merges[0].frame, "asin", "left_anti"))
-    labels = materialize(labels).frame
+    own_labels = codes.encode(codes.ids.selectExpr("asin", "asin AS label"), "label")
+    labels = materialize(_final_labels([own_labels, *(merge.frame.drop("degree") for merge in merges)])).frame
     discard(pairs, *merges)
     components = labels.groupBy("label").agg(F.min("asin").alias("component"), F.count("*").alias("size"))
     return lookup_join(labels, components, "label").drop("label")
 
 
-def _distinct_pairs(edges: DataFrame) -> DataFrame:
-    return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+def _mask(pass_number: int) -> int:
+    """Flipping these bits of every code puts the vertices into a new order."""
+    return random.Random(pass_number).getrandbits(63)
+
+
+def _stars(edges: DataFrame, mask: int) -> Stored:
+    return materialize(edges.mapInArrow(partial(stars, mask=mask), "src bigint, dst bigint"))
 
 
-def _representatives(pairs: DataFrame, seed: int) -> Stored:
+def _representatives(pairs: DataFrame, mask: int) -> Stored:
     """Each vertex takes the ``label`` of whoever comes first among itself and its neighbours."""
-    first = f"least(struct(xxhash64({seed}, src) AS key, src AS id), struct(xxhash64({seed}, dst) AS key, dst AS id))"
-    ends = pairs.selectExpr("explode(array(src, dst)) AS asin", f"{first} AS first")
-    chosen = ends.groupBy("asin").agg(F.min("first")["id"].alias("label"), F.count("*").alias("degree"))
+    ends = pairs.select(F.explode(F.array(*ENDS)).alias("asin"), F.col("src").bitwiseXOR(mask).alias("key"))
+    chosen = ends.groupBy("asin").agg(F.min("key").bitwiseXOR(mask).alias("label"), F.count("*").alias("degree"))
     return materialize(chosen, max_degree=F.max("degree"))
 
 
 def _contract(pairs: DataFrame, merge: Stored) -> DataFrame:
     hot = hot_keys_from_counts(merge.frame, "asin", "degree", merge.metrics["max_degree"])
-    for end in ("src", "dst"):
+    for end in ENDS:
         labels = merge.frame.selectExpr(f"asin AS {end}", "label")
         pairs = lookup_join(pairs, labels, end, hot=hot).withColumn(end, F.col("label")).drop("label")
-    return _distinct_pairs(pairs)
+    return pairs.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
 def _final_labels(merges: list[DataFrame]) -> DataFrame:

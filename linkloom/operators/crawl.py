@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.urls import PRODUCT_BASE_URL, product_id, product_url
 from linkloom.operators.distances import link_distances
+from linkloom.operators.graph import Graph
+from linkloom.operators.pagerank import rank
 from linkloom.operators.rows import first_per_key
 from linkloom.sources.schemas import PRODUCT_FIELDS
 from linkloom.sources.scratch import materialize
@@ -44,6 +46,13 @@ def frontier(records: DataFrame, base_url: str = PRODUCT_BASE_URL) -> DataFrame:
     )
 
 
+def ranked_frontier(records: DataFrame, base_url: str = PRODUCT_BASE_URL) -> DataFrame:
+    """The ``frontier`` with each product's ``pagerank`` among the distinct links seen so far, else 0."""
+    links = mentions(records).where("linker != '' AND NOT scraped").selectExpr("linker AS src", "asin AS dst")
+    ranks = rank(Graph.of(materialize(links.distinct()).frame)).ranks
+    return frontier(records, base_url).join(ranks, "asin", "left").fillna(0.0, "pagerank")
+
+
 def depths(records: DataFrame, start_urls: DataFrame) -> DataFrame:
     """Each known id's distance from the start urls, null if unreachable, and whether it is scraped."""
     starts = start_ids(start_urls).where("asin != ''")

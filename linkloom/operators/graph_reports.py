@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import significant
-from linkloom.operators.graph import fold_by_group, vertex_pairs
+from linkloom.operators.graph import Graph, fold_by_group, vertex_pairs
+from linkloom.operators.matrix import CELL, sum_cells
 from linkloom.operators.rows import top_per_group
+from linkloom.operators.skew import lookup_join
 from linkloom.sources.scratch import materialize
 
 EDGE_FAULTS = {
@@ -77,3 +79,13 @@ def top_ranked_per_maker(ranks: DataFrame, nodes: DataFrame, count: int = 5) ->
     best = top_per_group(ranked, ["maker"], [significant(F.col("pagerank")).desc(), "asin"], count)
     totals = ranked.groupBy("maker").agg(F.sum("pagerank").alias("maker_rank"))
     return best.join(totals, "maker").select("maker", "position", "asin", "pagerank", "maker_rank")
+
+
+def rank_contributors(graph: Graph, ranks: DataFrame, count: int = 3) -> DataFrame:
+    """For each product the ``count`` linkers that pass it the most rank, with their ``share`` of all it gets."""
+    cells = lookup_join(graph.transition_matrix(), ranks.toDF("col_id", "pagerank"), "col_id", hot=graph.hot_sources)
+    passed = sum_cells(cells.selectExpr(*CELL, "val * pagerank AS val")).toDF("asin", "linker", "passed")
+    passed = materialize(passed).frame
+    best = top_per_group(passed, ["asin"], [significant(F.col("passed")).desc(), "linker"], count)
+    totals = passed.groupBy("asin").agg(F.sum("passed").alias("total"))
+    return best.join(totals, "asin").selectExpr("asin", "position", "linker", "passed / total AS share")

@@ -41,9 +41,8 @@ def link_changes(edges: DataFrame, records: DataFrame) -> DataFrame:
     old = lookup_join(edges, new.selectExpr("asin AS src"), "src", "left_semi")
     compared = new.join(edges.selectExpr("src AS asin").distinct(), "asin", "left_semi")
     sides = old.selectExpr(*ENDS, "false AS is_new").union(_links(compared).selectExpr(*ENDS, "true"))
-    one_sided = (F.min("is_new") == F.max("is_new")).alias("one_sided")
-    links = sides.where("dst != ''").groupBy(ENDS).agg(F.expr("if(min(is_new), 'added', 'removed') AS change"), one_sided)
-    return links.where("one_sided").drop("one_sided")
+    links = sides.where("dst != ''").groupBy(ENDS).agg(F.min("is_new").alias("added"), F.max("is_new").alias("present"))
+    return links.where("added OR NOT present").selectExpr(*ENDS, "if(added, 'added', 'removed') AS change")
 
 
 def _new_records(records: DataFrame, *columns: str) -> DataFrame:

@@ -45,11 +45,15 @@ def export_records(
 
 
 def list_frontier(
-    spark: SparkSession, records_path: str, output_path: str, base_url: str = PRODUCT_BASE_URL
+    spark: SparkSession, records_path: str, output_path: str, base_url: str = PRODUCT_BASE_URL, by_rank: bool = False
 ) -> DataFrame:
-    """Write the ``urls`` of the linked but unscraped products, in the order they were found."""
-    frontier = materialize(crawl.frontier(read_records(spark, records_path, schemas.RECORDS), base_url)).frame
-    write_delimited(frontier.orderBy("first_seq", "asin"), f"{output_path}/urls", ["url"])
+    """Write the ``urls`` of the linked but unscraped products, in the order they were found.
+
+    With ``by_rank`` the products of highest PageRank come first, for a crawl that cannot fetch all.
+    """
+    find, priority = (crawl.ranked_frontier, [F.desc("pagerank")]) if by_rank else (crawl.frontier, [])
+    frontier = materialize(find(read_records(spark, records_path, schemas.RECORDS), base_url)).frame
+    write_delimited(frontier.orderBy(*priority, "first_seq", "asin"), f"{output_path}/urls", ["url"])
     return frontier
 
 

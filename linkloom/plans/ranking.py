@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.urls import SHOP_DOMAIN
 from linkloom.operators import pagerank
 from linkloom.operators.graph import Graph
 from linkloom.operators.pagerank import DAMPING, MAX_STEPS, Ranking
+from linkloom.operators.pages import LINK_LIMIT
 from linkloom.operators.rows import sort_rows
-from linkloom.plans.crawling import build_graph
+from linkloom.plans.crawling import build_graph, scrape
 from linkloom.session import concurrently
 from linkloom.sources import schemas
-from linkloom.sources.readers import input_fingerprint, read_records
+from linkloom.sources.readers import input_fingerprint, read_edges, read_records
 from linkloom.sources.scratch import materialize, small_frame
 from linkloom.sources.steps import DurableSteps
 from linkloom.sources.writers import write_delimited, write_value
@@ -25,18 +27,21 @@ def rank_graph(
     nodes_path: str | None = None,
     damping: float = DAMPING,
     max_steps: int = MAX_STEPS,
+    weighted: bool = False,
     pause_after: int | None = None,
 ) -> DataFrame | None:
     """Rank a stored graph until it converges and write ``ranks``, highest first.
 
     The vertices with their count, the start vector, the damped matrix, and each step's vector
-    with its largest change are kept under ``steps``. A run that broke off, or was told to
-    ``pause_after`` a step, goes on from there as long as edges and damping are the same.
+    with its largest change are kept under ``steps``, the last three by vertex code. A run that
+    broke off, or was told to ``pause_after`` a step, goes on from there as long as edges and
+    settings are the same. If ``weighted``, rank follows the weight in each edge's third field.
     With ``nodes_path`` the ranks get titles. Returns them with ``steps_run``, or None on a pause.
     """
-    parameters = {"job": "pagerank", "edges": input_fingerprint(spark, edges_path), "damping": damping}
+    edges = input_fingerprint(spark, edges_path)
+    parameters = {"job": "pagerank", "edges": edges, "damping": damping, "weighted": weighted}
     steps = DurableSteps(spark, f"{output_path}/steps", parameters)
-    graph = Graph.of(read_records(spark, edges_path, schemas.EDGES), steps)
+    graph = Graph.of(read_edges(spark, edges_path, weighted), steps)
     steps("num_vertices", lambda: small_frame(spark, [(graph.num_targets,)], schemas.VERTEX_COUNT))
     step_limit = max_steps if pause_after is None else min(max_steps, pause_after)
     ranking = pagerank.rank(graph, damping, step_limit, steps=steps)
@@ -55,7 +60,7 @@ def rank_graph_once(
     step_count: int = 3,
 ) -> DataFrame:
     """Write ``ranks`` after a fixed number of steps, without storing or testing any of them."""
-    graph = Graph.of(read_records(spark, edges_path, schemas.EDGES))
+    graph = Graph.of(read_edges(spark, edges_path))
     ranks = pagerank.rank_in_fixed_steps(graph, damping, step_count)
     return _publish(ranks, read_records(spark, nodes_path, schemas.TITLES), output_path)
 
@@ -69,6 +74,20 @@ def rank_feed(
     return _publish(ranking.ranks, records.select("asin", "title", "line_no"), output_path)
 
 
+def rank_pages(
+    spark: SparkSession,
+    pages_path: str,
+    output_path: str,
+    domain: str = SHOP_DOMAIN,
+    link_limit: int = LINK_LIMIT,
+    damping: float = DAMPING,
+    max_steps: int = MAX_STEPS,
+) -> DataFrame:
+    """Go all the way from fetched pages to their ``feed``, its graph and its ``ranks``."""
+    scrape(spark, pages_path, output_path, domain, link_limit)
+    return rank_feed(spark, f"{output_path}/feed", output_path, damping, max_steps).drop("line_no")
+
+
 def refresh_ranks(
     spark: SparkSession,
     edges_path: str,
@@ -78,7 +97,7 @@ def refresh_ranks(
     max_steps: int = MAX_STEPS,
 ) -> Ranking:
     """Rank a changed graph from an earlier run's scores, and store ``vector`` for the next time."""
-    graph = Graph.of(read_records(spark, edges_path, schemas.EDGES))
+    graph = Graph.of(read_edges(spark, edges_path))
     start = pagerank.warm_start(graph, read_records(spark, vector_path, schemas.VECTOR))
     ranking = pagerank.rank(graph, damping, max_steps, start)
     write_delimited(ranking.ranks, f"{output_path}/vector")
@@ -87,7 +106,7 @@ def refresh_ranks(
 
 def prepare_ranking(spark: SparkSession, edges_path: str, output_path: str, damping: float = DAMPING) -> DataFrame:
     """Ranking stage one: store the start ``vector``, the damped ``matrix`` and ``num_vertices``."""
-    graph = Graph.of(read_records(spark, edges_path, schemas.EDGES))
+    graph = Graph.of(read_edges(spark, edges_path))
     matrix = pagerank.damped_matrix(graph, damping)
     concurrently(
         spark,

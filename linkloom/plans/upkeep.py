@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import estimates, graph, recrawl
 from linkloom.sources import schemas
-from linkloom.sources.readers import read_records
+from linkloom.sources.readers import read_edges, read_records
 from linkloom.sources.scratch import materialize
 from linkloom.sources.versions import latest_version, write_version
 from linkloom.sources.writers import write_delimited
@@ -38,14 +38,14 @@ def merge_edges(
 
 def symmetrize(spark: SparkSession, edges_path: str, output_path: str) -> DataFrame:
     """Write ``edges`` in both directions, without self-links or repeats."""
-    edges = materialize(graph.symmetrize(read_records(spark, edges_path, schemas.EDGES))).frame
+    edges = materialize(graph.symmetrize(read_edges(spark, edges_path))).frame
     write_delimited(edges, f"{output_path}/edges", graph.ENDS)
     return edges
 
 
 def sample(spark: SparkSession, edges_path: str, output_path: str, size: int | None = None, seed: int = 0) -> DataFrame:
     """Write a repeatable uniform sample of ``edges`` for trial runs."""
-    edges = estimates.sample_edges(read_records(spark, edges_path, schemas.EDGES), size, seed)
+    edges = estimates.sample_edges(read_edges(spark, edges_path), size, seed)
     write_delimited(edges, f"{output_path}/edges")
     return edges
 

@@ -90,7 +90,7 @@ def weighted_markov_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undirected_markov_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster members of the symmetric graph, in which the bestseller links back to everyone."""
+    """Cluster members when every link counts both ways, as the start matrix of clustering assumes."""
     edges = materialize(symmetrize(load_table(spark, data_dir, "graph_edges"))).frame
     return _members(MarkovClustering(Graph.of(edges)), MarkovOptions())
 
@@ -139,12 +139,29 @@ def cluster_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_reports.overlaps(_stored_flow_clusters(spark, data_dir))
 
 
+def closest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cluster of the stored flow, the three that overlap it most: the ones it may yet merge with."""
+    return cluster_reports.closest(_stored_flow_clusters(spark, data_dir))
+
+
 def cluster_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between groups, when each product joins its strongest attractor."""
     flows, edges = table_path(data_dir, "flow_matrix"), table_path(data_dir, "graph_edges")
     return clustering.group_products(spark, flows, edges, scratch_path(spark, "groups"))
 
 
+def group_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group adds to the modularity, by which groupings of one graph can be compared."""
+    return cluster_reports.modularity(cluster_link_graph(spark, data_dir))
+
+
+def clusters_of_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next level up: Markov clusters whose members are groups, weighted by the links between them."""
+    links = cluster_link_graph(spark, data_dir).where("src_group != dst_group")
+    graph = Graph.of(links.selectExpr("src_group AS src", "dst_group AS dst", "double(links) AS weight"))
+    return _members(MarkovClustering(graph, weighted=True), MarkovOptions()).withColumnRenamed("asin", "member_group")
+
+
 def cluster_matching_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cluster of the stored flow, the most similar stored cluster of an earlier run."""
     earlier = load_stored_clusters(spark, data_dir)

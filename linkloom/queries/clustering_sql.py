@@ -15,6 +15,15 @@ def _start_matrix(edges: str = EDGES) -> str:
         FROM looped JOIN (SELECT dst AS src, count(*) AS in_links FROM looped GROUP BY dst) USING (src))"""
 
 
+def _weighted_start_matrix(matrix: str) -> str:
+    return f"""
+    cells AS MATERIALIZED (SELECT * FROM {matrix} WHERE row_id <> col_id AND val > 0 AND isfinite(val)),
+    ids AS (SELECT row_id AS id FROM cells UNION SELECT col_id FROM cells),
+    start_matrix AS MATERIALIZED (
+        SELECT row_id, col_id, sum(val) / sum(sum(val)) OVER (PARTITION BY col_id) AS val
+        FROM (SELECT * FROM cells UNION ALL SELECT id, id, 1e0 FROM ids) GROUP BY row_id, col_id)"""
+
+
 def _step(left: str, right: str, inflation: float = 1.5, epsilon: float = 0.01) -> str:
     return f"""
     SELECT row_id, col_id, val / sum(val) OVER (PARTITION BY col_id) AS val FROM (
@@ -84,14 +93,7 @@ WITH {FEED_EDGES}, {_start_matrix("SELECT * FROM feed_edges WHERE src IS NOT NUL
 """
 REGULARIZED_MARKOV_CLUSTERS = f"WITH {_start_matrix()}, {_run('flow', regularized=True)}, {_clusters('flow')} {_PLAIN}"
 UNDIRECTED_MARKOV_CLUSTERS = f"WITH {_start_matrix(SYMMETRIZE_GRAPH)}, {_SETTLED_MEMBERS} {_PLAIN}"
-WEIGHTED_MARKOV_CLUSTERS = f"""
-WITH cells AS (SELECT * FROM weight_matrix WHERE row_id <> col_id AND val > 0 AND isfinite(val)),
-ids AS (SELECT row_id AS id FROM cells UNION SELECT col_id FROM cells),
-start_matrix AS MATERIALIZED (
-    SELECT row_id, col_id, sum(val) / sum(sum(val)) OVER (PARTITION BY col_id) AS val
-    FROM (SELECT * FROM cells UNION ALL SELECT id, id, 1e0 FROM ids) GROUP BY row_id, col_id),
-{_SETTLED_MEMBERS} {_PLAIN}
-"""
+WEIGHTED_MARKOV_CLUSTERS = f"WITH {_weighted_start_matrix('weight_matrix')}, {_SETTLED_MEMBERS} {_PLAIN}"
 
 MCL_PREPROCESS = f"WITH {_start_matrix()} SELECT * FROM start_matrix"
 MCL_ITERATE = _step("flow_matrix", "flow_matrix")
@@ -175,6 +177,17 @@ FROM members a JOIN members b USING (asin) WHERE a.attractor < b.attractor
 GROUP BY a.attractor, b.attractor, a.size, b.size
 """
 
+CLOSEST_CLUSTERS = f"""
+WITH {_STORED_FLOW_MEMBERS},
+pairs AS (
+    SELECT a.attractor, b.attractor AS other, count(*) AS shared, shared / (a.size + b.size - shared) AS similarity
+    FROM members a JOIN members b USING (asin) WHERE a.attractor <> b.attractor
+    GROUP BY a.attractor, b.attractor, a.size, b.size)
+SELECT attractor, (row_number() OVER (PARTITION BY attractor ORDER BY similarity DESC, other))::INTEGER AS position,
+       other, shared, similarity
+FROM pairs QUALIFY position <= 3
+"""
+
 CLUSTER_LINK_GRAPH = """
 WITH strongest AS (
     SELECT * FROM flow_matrix QUALIFY row_number() OVER (PARTITION BY col_id ORDER BY val DESC, row_id) = 1)
@@ -183,6 +196,24 @@ SELECT a.row_id AS src_group, b.row_id AS dst_group, count(*) AS links,
 FROM graph_edges JOIN strongest a ON a.col_id = src JOIN strongest b ON b.col_id = dst GROUP BY a.row_id, b.row_id
 """
 
+GROUP_MODULARITY = f"""
+WITH folded AS MATERIALIZED ({CLUSTER_LINK_GRAPH}),
+sending AS (
+    SELECT src_group AS attractor, sum(links) AS leaving, sum(links) FILTER (src_group = dst_group) AS staying
+    FROM folded GROUP BY src_group),
+receiving AS (SELECT dst_group AS attractor, sum(links) AS arriving FROM folded GROUP BY dst_group)
+SELECT attractor, coalesce(staying, 0)::BIGINT AS inner_links, coalesce(leaving, 0)::BIGINT AS sent,
+       coalesce(arriving, 0)::BIGINT AS received,
+       inner_links / sum(leaving) OVER () - sent * received / pow(sum(leaving) OVER (), 2) AS modularity
+FROM sending FULL JOIN receiving USING (attractor)
+"""
+
+CLUSTERS_OF_GROUPS = f"""
+WITH folded AS (SELECT dst_group AS row_id, src_group AS col_id, links::DOUBLE AS val FROM ({CLUSTER_LINK_GRAPH})),
+{_weighted_start_matrix("folded")}, {_SETTLED_MEMBERS}
+SELECT attractor, asin AS member_group, size FROM members
+"""
+
 CLUSTER_MATCHING_BETWEEN_RUNS = f"""
 WITH {_STORED_FLOW_MEMBERS},
 earlier AS (

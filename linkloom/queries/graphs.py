@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import components, estimates, graph_reports, recommend, recrawl
+from linkloom.operators import components, estimates, graph_reports, recommend, recrawl, triangles
 from linkloom.operators.graph import Graph, distinct_links
 from linkloom.plans import upkeep
 from linkloom.sources.readers import load_table, table_path
@@ -21,6 +21,16 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_reports.vertex_degrees(_edges(spark, data_dir))
 
 
+def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of following each edge from its source."""
+    return Graph.of(_edges(spark, data_dir)).transition_matrix()
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly each product's neighbours are linked among themselves, which is what clustering feeds on."""
+    return triangles.triangle_counts(_edges(spark, data_dir))
+
+
 def maker_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product graph folded into a transition matrix between makers."""
     return graph_reports.maker_flows(_edges(spark, data_dir), _nodes(spark, data_dir))

@@ -39,6 +39,20 @@ SELECT asin, count(*) FILTER (kind = 'in') AS in_degree, count(*) FILTER (kind =
 FROM facts GROUP BY asin
 """
 
+TRANSITION_MATRIX = f"SELECT dst AS row_id, src AS col_id, 1e0 / count(*) OVER (PARTITION BY src) AS val FROM ({EDGES})"
+
+LINK_TRIANGLES = f"""
+WITH {LINKS},
+pairs AS MATERIALIZED (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+closed AS (
+    SELECT a.src, count(*) AS triangles
+    FROM pairs a JOIN pairs b ON a.dst = b.src AND b.src < b.dst JOIN pairs c ON (c.src, c.dst) = (a.src, b.dst)
+    GROUP BY a.src)
+SELECT src AS asin, neighbours, coalesce(triangles, 0) AS triangles,
+       2 * coalesce(triangles, 0) / nullif(neighbours * (neighbours - 1), 0) AS cohesion
+FROM (SELECT src, count(*) AS neighbours FROM pairs GROUP BY src) LEFT JOIN closed USING (src)
+"""
+
 MAKER_LINK_FLOWS = f"""
 WITH {MAKERS}
 SELECT a.maker AS src_maker, b.maker AS dst_maker, count(*) AS links,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import crawl, graph_reports, pagerank, recrawl, walks
 from linkloom.operators.graph import Graph, distinct_links, weighted_edges
-from linkloom.plans import ranking
+from linkloom.plans import crawling, ranking
 from linkloom.session import concurrently
 from linkloom.sources.readers import load_table, table_path
 from linkloom.sources.scratch import materialize, scratch_path
@@ -40,6 +40,11 @@ def feed_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select("line_no", "asin", "pagerank", "title")
 
 
+def pages_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job in a row: scrape the fetched pages, build the graph of their feed, and rank it."""
+    return ranking.rank_pages(spark, table_path(data_dir, "fetched_pages"), scratch_path(spark, "ranking"))
+
+
 def pagerank_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking stage one: the damped transition matrix and the vertex count."""
     return ranking.prepare_ranking(spark, table_path(data_dir, "graph_edges"), scratch_path(spark, "ranking"))
@@ -115,5 +120,17 @@ def top_ranked_per_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_reports.top_ranked_per_maker(ranks, load_table(spark, data_dir, "graph_nodes"))
 
 
+def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each product's rank comes from: the three linkers that pass it the most."""
+    graph = _graph(spark, data_dir)
+    return graph_reports.rank_contributors(graph, pagerank.rank(graph).ranks)
+
+
+def ranked_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frontier with each product's PageRank so far, so that the next crawl fetches important pages first."""
+    records = table_path(data_dir, "scraped_products")
+    return crawling.list_frontier(spark, records, scratch_path(spark, "frontier"), by_rank=True)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.of(load_table(spark, data_dir, "graph_edges"))

@@ -1,6 +1,6 @@
 """The ranking queries in DuckDB SQL, with their steps written out as common table expressions."""
 
-from linkloom.queries.crawling_sql import FEED_EDGES, START_IDS
+from linkloom.queries.crawling_sql import CRAWL_FRONTIER, FEED_EDGES, START_IDS
 from linkloom.queries.graphs_sql import EDGES, LINKS, MAKERS, NEW_RECORDS
 
 
@@ -142,3 +142,17 @@ SELECT maker, (row_number() OVER (PARTITION BY maker ORDER BY {NINE_DIGITS} DESC
        asin, pagerank, sum(pagerank) OVER (PARTITION BY maker) AS maker_rank
 FROM ranks JOIN makers USING (asin) QUALIFY position <= 5
 """
+
+RANK_CONTRIBUTORS = f"""
+WITH {ranking_tables("ranks")},
+passed AS (SELECT dst, src, sum(pagerank * share) AS pagerank FROM ranks_shares JOIN ranks ON asin = src GROUP BY ALL)
+SELECT dst AS asin, (row_number() OVER (PARTITION BY dst ORDER BY {NINE_DIGITS} DESC, src))::INTEGER AS position,
+       src AS linker, pagerank / sum(pagerank) OVER (PARTITION BY dst) AS share
+FROM passed QUALIFY position <= 3
+"""
+
+RANKED_CRAWL_FRONTIER = f"""
+WITH seen AS (SELECT asin AS src, unnest(product_links) AS dst FROM scraped_products),
+{ranking_tables("ranks", f"SELECT DISTINCT * FROM seen {_NAMED_ENDS}")}
+SELECT frontier.*, coalesce(pagerank, 0) AS pagerank FROM ({CRAWL_FRONTIER}) frontier LEFT JOIN ranks USING (asin)
+"""

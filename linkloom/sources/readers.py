@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.hashing import set_fingerprint
+from linkloom.functions.numeric import is_positive_finite
 from linkloom.functions.parsing import parse_fields, split_fields
 from linkloom.sources import folders, schemas
 from linkloom.sources.scratch import scratch_path
@@ -38,6 +39,13 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_delimited(spark, path, schema)
 
 
+def read_edges(spark: SparkSession, path: str, weighted: bool = False) -> DataFrame:
+    """Stored edges. If ``weighted``, those whose third field is a positive finite ``weight``."""
+    if not weighted:
+        return read_records(spark, path, schemas.EDGES)
+    return read_records(spark, path, schemas.WEIGHTED_EDGES).where(is_positive_finite(F.col("weight")))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, delimiter: str = "\t") -> DataFrame:
     """One typed row per line of unquoted text.
 

@@ -11,6 +11,7 @@ NODES = f"asin string, {DETAILS}"
 TITLES = "asin string, title string"
 FEED = f"{NODES}, links array<string>"
 EDGES = "src string, dst string"
+WEIGHTED_EDGES = f"{EDGES}, weight double"
 VERTEX_COUNT = "num_vertices bigint"
 
 MATRIX = "row_id string, col_id string, val double"

@@ -16,6 +16,7 @@ from linkloom.operators.feed import feed_links
 from linkloom.operators.graph import ENDS
 from linkloom.operators.rows import last_per_key
 from linkloom.operators.skew import lookup_join
+from linkloom.session import concurrently
 from linkloom.sources import schemas
 from linkloom.sources.scratch import discard, materialize
 from linkloom.streaming.runner import FILES_PER_BATCH, read_stream, start
@@ -63,15 +64,21 @@ def track_graph(
     tables = graph_tables(spark, output_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = tables.nodes.upsert(batch.drop("links").distinct(), batch_id)
-        links = materialize(feed_links(batch).distinct())
+        arrived, links = concurrently(
+            spark,
+            lambda: tables.nodes.upsert(batch.drop("links").distinct(), batch_id),
+            lambda: materialize(feed_links(batch).distinct()),
+        )
         known = tables.nodes.ever_stored(links.frame.selectExpr("dst AS asin"), before=batch_id + 1)
         crawled = known.selectExpr("asin AS dst", "true AS ready")
         new = lookup_join(links.frame, crawled, "dst", "left").fillna(False).withColumn("waited", F.lit(False))
         released = tables.waiting.lookup(arrived.selectExpr("asin AS dst"), before=batch_id)
         changes = materialize(released.selectExpr(*ENDS, "true AS ready", "true AS waited").unionByName(new))
-        tables.edges.upsert(changes.frame.where("ready").select(ENDS).distinct(), batch_id)
-        tables.waiting.upsert(changes.frame.where("waited OR NOT ready"), batch_id, deleted=F.col("ready"))
+        concurrently(
+            spark,
+            lambda: tables.edges.upsert(changes.frame.where("ready").select(ENDS).distinct(), batch_id),
+            lambda: tables.waiting.upsert(changes.frame.where("waited OR NOT ready"), batch_id, F.col("ready")),
+        )
         discard(links, changes)
 
     return start(records, apply, output_path, interval)

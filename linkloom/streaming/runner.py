@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.session import partitions_for
+from linkloom.session import estimated_bytes, partitions_for
 from linkloom.sources.scratch import scratch_path
 from linkloom.sources.writers import write_parquet
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+# Batches are sized in compressed bytes, of which a narrow row has about this many and a page far more.
+STORED_ROW_BYTES = 10
 
 
 def read_stream(
@@ -60,7 +62,7 @@ def replay(
     """Backfill: run a streaming job over a stored table in several batches. Returns its output path."""
     spark = table.sparkSession
     path = scratch_path(spark, job.__name__)
-    files_per_batch = partitions_for(spark, table.count() / batches)
+    files_per_batch = partitions_for(spark, estimated_bytes(table) / STORED_ROW_BYTES / batches)
     write(table.repartition(batches * files_per_batch), f"{path}/arrivals")
     job(spark, f"{path}/arrivals", path, files_per_batch=files_per_batch).awaitTermination()
     return path

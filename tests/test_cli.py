@@ -32,6 +32,13 @@ def test_the_frontier_is_written_in_order_of_discovery(run, tmp_path):
     assert read_text(tmp_path / "out" / "urls") == [["u/y"], ["u/x"]]
 
 
+def test_the_frontier_can_be_written_by_rank(run, tmp_path):
+    crawl = [record(1, "a", links="xb"), record(2, "b", links="ya"), record(3, "c", links="yc")]
+    records = write_rows(tmp_path / "records", crawl, schemas.RECORDS)
+    run("list-frontier", "--records-path", records, "--base-url", "u/", "--by-rank")
+    assert read_text(tmp_path / "out" / "urls") == [["u/y"], ["u/x"]]
+
+
 def test_a_sample_can_be_symmetrized_in_place(run, tmp_path):
     run("sample", "--edges-path", write_text(tmp_path / "edges", TWO_CLIQUES), "--size", "1", "--seed", "3")
     [edge] = read_text(tmp_path / "out" / "edges")

@@ -1,5 +1,6 @@
 """Clustering: known clusters, the stages, stored output and resuming."""
 
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,13 @@ def test_a_paused_run_goes_on_from_its_stored_steps(spark, cliques, tmp_path):
     assert_clique_clusters(out)
 
 
+def test_heavy_links_decide_the_clusters_of_a_weighted_graph(spark, tmp_path):
+    edges = [(a, b, 1 if (a < "5") == (b < "5") else 0.001) for a, b in permutations("12345678", 2)]
+    edges, nodes = write_text(tmp_path / "edges", edges), write_text(tmp_path / "nodes", TITLES)
+    clustering.cluster_graph(spark, edges, f"{tmp_path}/out", nodes, weighted=True)
+    assert_clique_clusters(tmp_path / "out")
+
+
 def test_the_one_shot_job_reports_count_and_mean(spark, cliques, tmp_path):
     clustering.cluster_graph_once(spark, *cliques, f"{tmp_path}/out")
     assert_clique_clusters(tmp_path / "out", stats=("2", "4.0"))
@@ -98,13 +106,13 @@ def test_clusters_are_numbered_first_and_sized_last(spark):
 
 
 def test_a_huge_cluster_spans_lines_but_counts_once(spark, tmp_path):
-    titled = spark.range(103).selectExpr(
-        "if(id < 100, 1, 2) AS cluster_no", "if(id < 100, 100, 3) AS size", "string(id) AS asin", "'t' AS title"
-    )
+    cells = spark.range(103).selectExpr("if(id < 100, 'large', 'small') AS row_id", "string(id) AS col_id")
+    titled = Clusters.of(cells).titled(cells.selectExpr("col_id AS asin", "'t' AS title"))
     write_delimited(cluster_lines(titled, members_per_line=10), str(tmp_path))
     stored = parse_cluster_lines(read_lines(spark, str(tmp_path)))
     assert max(len(line.members) for line in stored.collect()) < 25
-    assert_same_rows(stored.selectExpr("int(cluster_id)", "inline(members)"), titled.drop("size"))
+    expected = [(1 if number < 100 else 2, str(number), "t") for number in range(103)]
+    assert_same_rows(stored.selectExpr("int(cluster_id)", "inline(members)"), expected)
     assert_same_rows(size_quantiles(stored).select("clusters", "min_size", "max_size"), [(2, 3, 100)])
 
 

@@ -1,5 +1,7 @@
 """Matrix operators against dense arithmetic."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.dense import dense_adjacency_rows, dense_product
 from linkloom.operators.flow import Flow, flow_step
 from linkloom.operators.pruning import pruned_product
-from linkloom.operators.skew import find_hot_keys
+from linkloom.operators.skew import NO_HOT_KEYS, find_hot_keys
 from linkloom.session import BROADCAST_BYTES, LONG_COLUMN_CELLS, setting
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
@@ -78,8 +80,21 @@ def test_a_cached_matrix_is_not_shuffled_again(strained):
     assert "Exchange" not in between_join_and_cache and "Sort " not in between_join_and_cache
 
 
-@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0}, {LONG_COLUMN_CELLS: 5}], ids=str)
-def test_every_way_of_taking_a_flow_step_agrees(spark, settings):
+def test_chained_products_shuffle_once_each_and_keep_other_columns(spark):
+    a, v = random_dense(8), np.arange(1.0, 13.0)
+    state = small_frame(spark, [(str(i), x, i) for i, x in enumerate(v)], f"{schemas.VECTOR}, kept int")
+    with CachedMatrix(sparse(spark, a), 100, NO_HOT_KEYS, ids=state) as cached:
+        for _ in range(3):
+            state = cached.times(state)
+        plan = state._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(state, [(str(i), float(x) or None, i) for i, x in enumerate(a @ a @ a @ v)])
+    # One shuffle lays out the matrix, one the first vector, and one adds up each product.
+    assert len(set(re.findall(r"Exchange .*plan_id=(\d+)", plan))) == 1 + 1 + 3
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0}, {LONG_COLUMN_CELLS: 5}, {LONG_COLUMN_CELLS: 19}])
+def test_every_way_of_taking_a_flow_step_agrees(spark, settings, monkeypatch):
+    monkeypatch.setattr("linkloom.session.MIN_TASK_ROWS", 100)
     session = spark.newSession()
     for name, value in {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}.items():
         session.conf.set(name, value)
@@ -91,6 +106,13 @@ def test_every_way_of_taking_a_flow_step_agrees(spark, settings):
     assert result.has_long_columns == (np.count_nonzero(kept, axis=0).max() > setting(session, LONG_COLUMN_CELLS))
 
 
+def test_copies_of_one_cell_are_merged_before_they_meet_each_other(spark):
+    copies = spark.range(200_000).selectExpr("'a' AS row_id", "'a' AS col_id", "1D / 200000 AS val")
+    flow = Flow.of(copies)
+    assert flow.cells == 1
+    assert_same_rows(flow_step(flow, flow).matrix, [("a", "a", 1.0)])
+
+
 def test_faint_terms_still_lift_cells_over_the_threshold(strained):
     left = np.full((50, 50), 0.004) + random_dense(6, 50, 0.1) * 0.02
     right = random_dense(7, 50, 0.08) * np.where(np.arange(50) % 5, 1, -1)[:, None]

@@ -1,6 +1,7 @@
 """Extraction from pages, on made-up markup and against a full document tree."""
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 from xml.etree.ElementTree import Element, SubElement
@@ -11,7 +12,7 @@ import pytest
 from linkloom.functions.markup import find_blocks
 from linkloom.operators.pages import extract_links, extract_products
 from linkloom.plans.crawling import scrape
-from linkloom.queries import crawling, streams
+from linkloom.queries import crawling, ranking, streams
 from linkloom.sources import schemas
 from linkloom.sources.readers import table_path
 from linkloom.sources.scratch import small_frame
@@ -114,6 +115,24 @@ def test_the_stream_has_each_products_latest_priced_page(spark, medium_tables, f
     assert_same_rows(streams.stream_pages_to_products(spark, medium_tables), expected)
 
 
+def test_pages_are_ranked_by_the_links_between_their_products(spark, medium_tables, fetched):
+    products = last_priced_of_shop(sorted(fetched, key=lambda pair: -pair[0]["fetch_id"]))
+    links = {asin: targets for _, asin, *_, targets in products if asin}
+    edges = [(src, dst) for src, targets in links.items() for dst in targets if dst in links]
+    out_degree, n = Counter(src for src, _ in edges), len({dst for _, dst in edges})
+    ranks = {dst: 1 / n for _, dst in edges}
+    for _ in range(7):
+        old, ranks = ranks, {}
+        for src, dst in edges:
+            if src in old:
+                ranks[dst] = ranks.get(dst, 0.15 / n) + 0.85 * old[src] / out_degree[src]
+        if all(abs(rank - old[asin]) < 0.15 / n for asin, rank in ranks.items()):
+            break
+    expected = [(asin, rank / sum(ranks.values())) for asin, rank in ranks.items()]
+    assert len(expected) > 100
+    assert_same_rows(ranking.pages_to_ranks(spark, medium_tables).drop("title"), expected)
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [

@@ -1,5 +1,6 @@
 """Ranking: known values, the stages, stored output and resuming."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from linkloom.queries.graphs_sql import EDGES
 from linkloom.queries.ranking import pagerank_stationary
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
+from linkloom.sources.steps import STEPS_PER_PLAN
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import LOPSIDED, TWO_CLIQUES, read_text, step_files, write_text
 
@@ -39,6 +41,31 @@ def test_the_whole_job_converges_in_two_steps(spark, cliques, tmp_path):
     assert set(step_files(tmp_path / "out")) == stored
 
 
+def test_a_run_that_converges_within_a_plan_stops_at_that_step(spark):
+    found = pagerank.rank(Graph.of(small_frame(spark, TWO_CLIQUES, schemas.EDGES)))
+    assert (found.steps_run, found.converged) == (2, True)
+    assert dict(rows_of(found.ranks))["4"] == pytest.approx(0.14968099, abs=1e-8)
+
+
+def test_a_run_of_several_plans_stops_at_its_first_calm_step(spark):
+    hub, steps = 0.2, 1
+    while abs((moved := 0.03 + 0.85 * (1 - hub)) - hub) >= 0.03:
+        hub, steps = moved, steps + 1
+    found = pagerank.rank(Graph.of(small_frame(spark, STAR, schemas.EDGES)), max_steps=50)
+    assert found.steps_run == steps > 2 * STEPS_PER_PLAN
+    assert dict(rows_of(found.ranks))["hub"] == pytest.approx(moved)
+
+
+def test_a_weight_counts_like_that_many_copies_of_its_edge(spark, tmp_path):
+    weighted = [(*edge, 1) for edge in STAR] + [("hub", "a", 2), ("a", "b", 0), ("a", "c", "NaN"), ("a", "d", "")]
+    copies = STAR + [("hub", "a")] * 2
+    run = partial(ranking.rank_graph, spark, max_steps=1)
+    assert_same_rows(
+        run(write_text(tmp_path / "weighted", weighted), f"{tmp_path}/by_weight", weighted=True),
+        run(write_text(tmp_path / "copies", copies), f"{tmp_path}/by_copies"),
+    )
+
+
 def test_the_one_shot_job_takes_three_steps(spark, cliques, tmp_path):
     ranking.rank_graph_once(spark, *cliques, f"{tmp_path}/out")
     assert_clique_ranks(tmp_path / "out", 0.14981426, 0.11672858)

@@ -1,9 +1,10 @@
-"""Distances and components on long chains."""
+"""Distances, components and triangles on long chains and around hubs."""
 
 import random
 
 from linkloom.operators.components import connected_components
 from linkloom.operators.distances import link_distances
+from linkloom.operators.triangles import triangle_counts
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows
@@ -17,6 +18,28 @@ def test_a_long_chain_is_one_component(spark):
     assert_same_rows(connected_components(small_frame(spark, edges, schemas.EDGES), others), expected)
 
 
+def test_components_that_are_scattered_over_tasks_equal_a_union_of_sets(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(3)
+    edges = [(f"v{rng.randrange(700)}", f"v{rng.randrange(700)}") for _ in range(450)]
+    island = {end: {end} for edge in edges for end in edge}
+    for src, dst in edges:
+        joined = island[src] | island[dst]
+        island.update(dict.fromkeys(joined, joined))
+    found = connected_components(small_frame(session, edges, schemas.EDGES).repartition(8))
+    assert_same_rows(found, [(asin, min(ids), len(ids)) for asin, ids in island.items()])
+
+
+def test_a_wheel_has_one_triangle_per_spoke(spark):
+    spokes = 50_000
+    wheel = spark.range(spokes).selectExpr(
+        f"stack(2, 'hub', string(id), string(id), string((id + 1) % {spokes})) AS (src, dst)"
+    )
+    kinds = triangle_counts(wheel).groupBy("neighbours", "triangles", "cohesion").count()
+    assert_same_rows(kinds, [(3, 2, 2 / 3, spokes), (spokes, spokes, 2 / (spokes - 1), 1)])
+
+
 def test_distances_on_a_deep_graph_equal_a_breadth_first_search(spark):
     rng = random.Random(5)
     edges = [(i, i + 1) for i in range(600)] + [(i + 1, i) for i in range(200, 400)]
