@@ -1 +1 @@
-"""Column expressions for urls, page markup, numbers and nested text."""
+"""Column expressions for urls, page markup, numbers and nested text, and helpers that run inside tasks."""
