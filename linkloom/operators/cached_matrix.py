@@ -7,12 +7,13 @@ products chain into a single plan that grows linearly and has one shuffle per pr
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.skew import HotKeys
-from linkloom.session import NUMBERED_CLASSES, aligned_partitions
+from linkloom.session import NUMBERED_CLASSES, aligned_partitions, recommended
 
 
 class CachedMatrix:
@@ -20,6 +21,7 @@ class CachedMatrix:
 
     Each of ``ids`` gets an extra diagonal cell without a weight. It adds nothing to a product,
     but lets the id's row come through, together with any columns that are not multiplied.
+    The cache keeps its lineage, so Spark rebuilds whatever is lost with an executor.
     """
 
     def __init__(self, matrix: DataFrame, cells: int, hot_columns: HotKeys, ids: DataFrame | None = None):
@@ -32,15 +34,16 @@ class CachedMatrix:
         self._cells = hot_columns.salt_left(by_source, "asin").repartition(self._tasks, *self._keys)
 
     def __enter__(self) -> CachedMatrix:
-        # Filled up front, or each product of the first plan would start a job to fill it.
-        self._cells.persist().write.format("noop").mode("append").save()
-        self._numbered_classes = self._cells.sparkSession.conf.get(NUMBERED_CLASSES)
-        self._cells.sparkSession.conf.set(NUMBERED_CLASSES, False)
+        with ExitStack() as cleanup:
+            cleanup.enter_context(recommended(self._cells.sparkSession, NUMBERED_CLASSES))
+            cleanup.callback(self._cells.unpersist)
+            # Filled up front, or each product of the first plan would start a job to fill it.
+            self._cells.persist().write.format("noop").mode("append").save()
+            self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *error) -> None:
-        self._cells.sparkSession.conf.set(NUMBERED_CLASSES, self._numbered_classes)
-        self._cells.unpersist()
+        self._cleanup.close()
 
     def carry(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` moved along every cell in the column of its ``asin``, with the cell's ``weight``."""
@@ -51,8 +54,8 @@ class CachedMatrix:
     def times(self, vectors: DataFrame, names: Collection[str] = ("val",)) -> DataFrame:
         """``vectors`` with each of the columns ``names`` replaced by its product with the matrix."""
         totals = (
-            F.expr(f"sum(weight * {name})" if name in names else f"max(if(weight IS NULL, {name}, NULL))").alias(name)
+            f"sum(weight * {name}) AS {name}" if name in names else f"max(if(weight IS NULL, {name}, NULL)) AS {name}"
             for name in vectors.columns
             if name != "asin"
         )
-        return self.carry(vectors).groupBy("asin").agg(*totals)
+        return self.carry(vectors).groupBy("asin").agg(*map(F.expr, totals))

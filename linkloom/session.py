@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -62,6 +63,19 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(SETTING_DEFAULTS[name])))
 
 
+@contextmanager
+def recommended(spark: SparkSession, name: str) -> Iterator[None]:
+    """Apply one of ``SESSION_DEFAULTS`` within the block, unless the session has its own value."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, SESSION_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
+
+
 def partitions_for(spark: SparkSession, rows: float) -> int:
     """How many tasks suit a stage of ``rows`` rows: none of them tiny, none of them huge."""
     cores = spark.sparkContext.defaultParallelism

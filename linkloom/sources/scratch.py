@@ -11,7 +11,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
@@ -28,6 +30,7 @@ from linkloom.sources.writers import write_parquet
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
+_helper_folders: ContextVar[list[str]] = ContextVar("helper_folders")
 _root_lock = threading.Lock()
 
 
@@ -63,6 +66,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
     path = f"{shared_root(spark)}/linkloom/{label}-{uuid.uuid4().hex}"
     _own_folders.add(path)
+    _helper_folders.get([]).append(path)
     return path
 
 
@@ -91,6 +95,20 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Stored:
     return Stored(observed.checkpoint(), observation.get)
 
 
+@contextmanager
+def short_lived(build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """What ``build`` returns. The scratch tables that it made on the way are freed after the block."""
+    helpers: list[str] = []
+    token = _helper_folders.set(helpers)
+    try:
+        frame = build()
+    finally:
+        _helper_folders.reset(token)
+    yield frame
+    for path in helpers:
+        _remove_own(frame.sparkSession, path)
+
+
 def discard(*tables: Stored) -> None:
     """Free scratch tables that nothing will read again. Tables stored elsewhere are kept."""
     for table in tables:

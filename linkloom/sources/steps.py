@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.sources import folders
-from linkloom.sources.scratch import Stored, checkpoint, materialize, store
+from linkloom.sources.scratch import Stored, checkpoint, materialize, short_lived, store
 
 STEP_NOTE = "_step.json"
 STEPS_PER_PLAN = 7
@@ -26,19 +26,21 @@ def in_plans(step_count: float, steps_per_plan: int = STEPS_PER_PLAN) -> Iterato
 
 
 class Steps(Protocol):
-    """Stores the table that ``build`` returns as the step ``name``, and measures it."""
+    """Stores the table that ``build`` returns as the step ``name``, measures it, and frees its helpers."""
 
     def __call__(self, name: str, build: Callable[[], DataFrame], **metrics: Column) -> Stored: ...
 
 
 def scratch_steps(name: str, build: Callable[[], DataFrame], **metrics: Column) -> Stored:
     """Steps for a run that need not resume."""
-    return materialize(build(), **metrics)
+    with short_lived(build) as frame:
+        return materialize(frame, **metrics)
 
 
 def checkpoint_steps(name: str, build: Callable[[], DataFrame], **metrics: Column) -> Stored:
     """Steps for a run that need not resume and passes on only vectors."""
-    return checkpoint(build(), **metrics)
+    with short_lived(build) as frame:
+        return checkpoint(frame, **metrics)
 
 
 class DurableSteps:
@@ -61,7 +63,8 @@ class DurableSteps:
             frame = self._spark.read.schema(StructType.fromJson(note["schema"])).parquet(path)
             table = Stored(frame, note["metrics"], path)
         else:
-            table = store(build(), path, **metrics)
+            with short_lived(build) as frame:
+                table = store(frame, path, **metrics)
             note = {
                 "id": uuid.uuid4().hex,
                 "built_on": self._previous,

@@ -6,11 +6,20 @@ from pyspark.sql import SparkSession
 from linkloom.session import BROADCAST_BYTES, CODE_BITS, HOT_KEY_ROWS, HUB_LINKS, LONG_COLUMN_CELLS, build_session
 from tests import samples
 
+# The tests run thousands of tiny jobs, so what counts is the fixed cost of each.
+TINY_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    with build_session("linkloom tests", "local[*]", conf) as session:
+    with build_session("linkloom tests", "local[*]", TINY_JOBS) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -1,4 +1,4 @@
-"""Scratch space, durable steps and versioned tables."""
+"""Session settings, scratch space, durable steps and versioned tables."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.plans import upkeep
+from linkloom.session import NUMBERED_CLASSES, recommended
 from linkloom.sources import schemas
 from linkloom.sources.readers import read_records
 from linkloom.sources.scratch import CHECKPOINT_DIR, discard, materialize, shared_root, store
-from linkloom.sources.steps import STEP_NOTE, DurableSteps
+from linkloom.sources.steps import STEP_NOTE, DurableSteps, scratch_steps
 from linkloom.sources.versions import write_version
 from tests.comparison import assert_same_rows
 from tests.samples import record, write_rows, write_text
@@ -34,6 +35,28 @@ def test_only_scratch_tables_are_discarded(spark, tmp_path):
     assert kept.frame.count() == 3
 
 
+def test_a_stored_step_frees_its_helper_tables_but_not_its_input(spark):
+    source, helpers = materialize(spark.range(3)), []
+
+    def build():
+        helpers.append(materialize(source.frame))
+        return helpers[0].frame
+
+    assert scratch_steps("step", build).frame.count() == source.frame.count() == 3
+    assert not Path(helpers[0].path.removeprefix("file:")).exists()
+
+
+@pytest.mark.parametrize("own, within", [(None, "false"), ("true", "true")])
+def test_a_recommended_setting_yields_to_the_session_and_does_not_stay(spark, own, within):
+    session = spark.newSession()
+    session.conf.unset(NUMBERED_CLASSES)
+    if own:
+        session.conf.set(NUMBERED_CLASSES, own)
+    with recommended(session, NUMBERED_CLASSES):
+        assert session.conf.get(NUMBERED_CLASSES) == within
+    assert session.conf.get(NUMBERED_CLASSES, None) == own
+
+
 @pytest.mark.parametrize("damage", ["note missing", "note cut off"])
 def test_a_half_written_step_and_all_after_it_are_computed_again(spark, tmp_path, damage):
     def run() -> list[str]:
