@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite
 from linkloom.operators.rows import number_rows
-from linkloom.operators.skew import fanout_join, lookup_join
+from linkloom.operators.skew import fanout_join, lookup_join, measure_fanout
+from linkloom.session import LONG_COLUMN_CELLS, setting
+from linkloom.sources.scratch import materialize
 
 Axis = Literal["row", "col"]
 
@@ -57,10 +59,16 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One cell ``(i, j)`` per pair of cells ``(i, k)`` and ``(k, j)``, not yet added up."""
+    """Cells ``(i, j)`` from the pairs of cells ``(i, k)`` and ``(k, j)``, not yet added up."""
     factors = left.dropna(subset=CELL).selectExpr("row_id", "col_id AS via", "val AS left_val")
     weights = right.dropna(subset=CELL).selectExpr("row_id AS via", "col_id", "val AS right_val")
-    return fanout_join(factors, weights, "via").selectExpr(*CELL, "left_val * right_val AS val")
+    fanout = measure_fanout(factors, weights, "via")
+    if fanout.widest > setting(left.sparkSession, LONG_COLUMN_CELLS):
+        # A long column meets a long row, and they may be long only through copies of a few cells.
+        pairs = fanout_join(_merge_copies(factors, "left_val"), _merge_copies(weights, "right_val"), "via")
+    else:
+        pairs = fanout_join(factors, weights, "via", fanout)
+    return pairs.selectExpr(*CELL, "left_val * right_val AS val")
 
 
 def sum_cells(matrix: DataFrame) -> DataFrame:
@@ -117,6 +125,12 @@ def adjacency_pages(matrix: DataFrame, axis: Axis, page_size: int = PAGE_SIZE) -
     return lookup_join(cells, starts, "line").groupBy(F.col(line).alias("id"), page).agg(_listed_cells(other))
 
 
+def _merge_copies(cells: DataFrame, value: str) -> DataFrame:
+    # Signs stay apart, so that an infinite factor still gives NaN where the single terms would.
+    alike = cells.groupBy(*cells.drop(value).columns, F.signum(value))
+    return materialize(alike.agg(F.sum(value).alias(value)).select(cells.columns)).frame
+
+
 def _listed_cells(other: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(F.col(other).alias("other"), "val"))).alias("cells")
 

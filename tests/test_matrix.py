@@ -1,5 +1,6 @@
 """Matrix operators against dense arithmetic."""
 
+import math
 import re
 
 import numpy as np
@@ -40,6 +41,12 @@ def test_algebra_matches_numpy(strained):
     assert_same_rows(matrix.multiply_vector(left, vector), [(str(i), float(x)) for i, x in enumerate(a @ v) if x])
 
 
+def test_a_product_does_not_pair_up_the_copies_of_a_cell(spark):
+    copies = spark.range(300_000).selectExpr("'a' AS row_id", "'a' AS col_id", "if(id % 3 = 0, -1D, 1D) AS val")
+    cells = copies.union(small_frame(spark, [("a", "b", math.inf), ("a", "c", None)], schemas.MATRIX))
+    assert_same_rows(matrix.square(cells), [("a", "a", 1e10), ("a", "b", math.nan), ("a", "c", None)])
+
+
 def test_division_by_zero_gives_null(spark):
     cells = small_frame(spark, [("a", "x", 1.0), ("b", "x", -1.0)], schemas.MATRIX)
     for quotient in (matrix.divide(cells, 0), matrix.divide(cells, None), matrix.normalize(cells, "col")):
