@@ -20,6 +20,7 @@ from linkloom.sources.scratch import Stored, checkpoint, materialize
 from linkloom.sources.steps import in_plans
 
 LEVELS_BEFORE_SHRINKING = 42
+LEVELS_BETWEEN_SHRINKING = 7
 
 
 def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
         finished.append(state.frame.where(is_final).drop("fresh"))
         graph, entrance = _shrink(graph, state.frame, finished[-1], seed=len(finished))
         entrances.append(entrance)
-        state = _search(graph, state.frame.where(~is_final), levels=1)
+        state = _search(graph, state.frame.where(~is_final), LEVELS_BETWEEN_SHRINKING)
 
     depths = state.frame.drop("fresh")
     for entrance, earlier in zip(reversed(entrances), reversed(finished)):

@@ -87,14 +87,14 @@ def rank(
     with graph.coded.cached(matrix) as links:
         for plan in in_plans(max_steps, 1 if steps else STEPS_PER_PLAN):
             stored = _advance(links, vector, plan, teleport, tolerance, steps or checkpoint_steps)
-            calm = [step for step in plan if not (stored.metrics["moved"] or 0) >> (plan[-1] - step) & 1]
-            steps_run = min(calm, default=plan[-1])
-            if steps_run < plan[-1]:
-                stored = _advance(links, vector, range(plan[0], steps_run + 1), teleport, tolerance, checkpoint_steps)
+            calm_step = _first_calm_step(stored, plan)
+            if calm_step and calm_step < plan[-1]:
+                # The plan went past convergence, so it is taken again, only as far as needed.
+                stored = _advance(links, vector, range(plan[0], calm_step + 1), teleport, tolerance, checkpoint_steps)
             vector = stored.frame.select("asin", "val").dropna()
-            if calm:
+            if calm_step:
                 break
-    return Ranking(_as_ranks(graph, vector, stored.metrics["total"]), steps_run, bool(calm))
+    return Ranking(_as_ranks(graph, vector, stored.metrics["total"]), calm_step or max_steps, bool(calm_step))
 
 
 def rank_in_fixed_steps(graph: Graph, damping: float = DAMPING, step_count: int = 3) -> DataFrame:
@@ -185,6 +185,12 @@ def _advance(
     return stored
 
 
+def _first_calm_step(stored: Stored, plan: range) -> int | None:
+    """The first step of ``plan`` in which no rank moved."""
+    bit_per_step = format(stored.metrics["moved"] or 0, f"0{len(plan)}b")
+    return plan[bit_per_step.index("0")] if "0" in bit_per_step else None
+
+
 def _as_ranks(graph: Graph, vector: DataFrame, total: float | None) -> DataFrame:
     return graph.codes.decode(divide(vector, total), "asin").withColumnRenamed("val", "pagerank")
 

@@ -15,8 +15,6 @@ from linkloom.sources.scratch import checkpoint, materialize
 from linkloom.sources.steps import in_plans
 
 PASSES_PER_PLAN = 3
-# Below this, rounding hides whether the ranks still improve.
-MIN_ERROR = 1e-12
 
 
 def stationary_ranks(graph: Graph, damping: float = DAMPING, max_error: float = 1e-3) -> DataFrame:
@@ -25,31 +23,34 @@ def stationary_ranks(graph: Graph, damping: float = DAMPING, max_error: float =
     A walker who is stuck or bored jumps to any vertex, so no rank is lost. How much rank jumps
     only scales the solution, so every step adds the same amount and needs no global sum.
     """
-    if not (damping < 1 and max_error * (1 - damping) >= MIN_ERROR):
-        raise ValueError(f"Accuracy needs damping below 1 and max_error of at least {MIN_ERROR} / (1 - damping)")
-    jump = 1 - damping * graph.num_sources / max(graph.num_vertices, 1)
+    if not (damping < 1 and 0 < max_error <= 1):
+        raise ValueError("A stated accuracy needs damping below 1 and max_error between 0 and 1")
+    step_limit = 2 * math.ceil(math.log(4 / max_error / (1 - damping)) / (1 - damping))
+    num_vertices = max(graph.num_vertices, 1)
+    jump = 1 - damping * graph.num_sources / num_vertices
     with_jump, change = F.expr("coalesce(val, 0D)") + jump, F.col("val") - F.col("old")
     vector = graph.coded.vertices.selectExpr("asin", "1D AS val")
     with graph.coded.cached(damped_matrix(graph.coded, damping)) as links:
-        for plan in in_plans(math.inf):
+        for plan in in_plans(step_limit):
             for _ in plan:
                 vector = links.times(vector.withColumn("old", F.col("val"))).withColumn("val", with_jump)
-            stored = checkpoint(vector, total=F.sum("old"), drift=F.sum(change), change=F.sum(F.abs(change)))
-            total, drift, changed = (stored.metrics[name] or 0 for name in ("total", "drift", "change"))
-            # Without its drift the last step is one of the true walk, which changes less and less by ``damping``.
-            excess = drift / max(graph.num_vertices, 1)
+            stored = checkpoint(vector, total=F.sum("old"), gained=F.sum(change), changed=F.sum(F.abs(change)))
+            total, gained, changed = (stored.metrics[name] or 0 for name in ("total", "gained", "changed"))
+            # With the rank it gained taken back, the last step is one of the true walk. There each
+            # change is at most ``damping`` times the one before, which bounds the remaining error.
+            excess = gained / num_vertices
             vector = stored.frame.select("asin", (F.col("val") - excess).alias("val"))
-            if (changed + abs(drift)) * damping <= max_error * total * (1 - damping):
-                break
+            if (changed + abs(gained)) * damping / (1 - damping) <= max_error * total:
+                return graph.codes.decode(divide(vector, total), "asin").withColumnRenamed("val", "pagerank")
             vector = scale(vector, jump / (jump - excess))
-    return graph.codes.decode(divide(vector, total), "asin").withColumnRenamed("val", "pagerank")
+    raise ArithmeticError(f"The ranks did not come within {max_error} in {step_limit} steps")
 
 
 def personalized_ranks(graph: Graph, start_ids: DataFrame, damping: float = DAMPING, step_count: int = 10) -> DataFrame:
     """Closeness to the distinct ``start_ids``, at which every jump of the walker lands.
 
     Only the walks that never jump are followed, so only the ids within reach take part. The
-    scores mix these walks by the share of walkers whose last jump lies that many steps back.
+    scores mix these walks by how many walkers set out on them, step by step.
     """
     starts = materialize(start_ids.select("asin"))
     walks, surviving = starts.frame.withColumn("after_0", F.lit(1 / max(starts.rows, 1))), []
@@ -62,10 +63,7 @@ def personalized_ranks(graph: Graph, start_ids: DataFrame, damping: float = DAMP
             stored = checkpoint(walks, **totals)
             walks = stored.frame
             surviving += [stored.metrics[name] or 0.0 for name in totals]
-    jumped = [1.0]
-    for _ in range(step_count):
-        jumped.insert(0, 1 - sum(share * alive for share, alive in zip(jumped, surviving)))
-    score = sum(F.col(f"after_{steps_back}") * share for steps_back, share in enumerate(jumped))
+    score = sum(F.col(f"after_{steps}") * share for steps, share in enumerate(_jumped_steps_ago(surviving)))
     return walks.fillna(0.0).select("asin", score.alias("score")).where("score > 0")
 
 
@@ -90,6 +88,15 @@ def hubs_and_authorities(graph: Graph, passes: int = 10) -> DataFrame:
     return graph.codes.decode(scores.fillna(0.0), "asin")
 
 
+def _jumped_steps_ago(surviving: list[float]) -> list[float]:
+    """The share of walkers that jumped 0, 1, ... steps before the end, from the shares that survive 1, 2, ... steps."""
+    jumped = [1.0]
+    for _ in surviving:
+        still_walking = sum(share * alive for share, alive in zip(jumped, surviving))
+        jumped.insert(0, 1 - still_walking)
+    return jumped
+
+
 def _scaled_to_one(vector: DataFrame) -> DataFrame:
     stored = checkpoint(vector, total=F.sum("val"))
     return divide(stored.frame, stored.metrics["total"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +17,10 @@ STEP_NOTE = "_step.json"
 STEPS_PER_PLAN = 7
 
 
-def in_plans(step_count: float, steps_per_plan: int = STEPS_PER_PLAN) -> Iterator[range]:
+def in_plans(step_count: int, steps_per_plan: int = STEPS_PER_PLAN) -> list[range]:
     """The step numbers from 1 to ``step_count``, in groups that run as one plan and are stored once."""
-    first = 1
-    while first <= step_count:
-        yield range(first, min(first + steps_per_plan, step_count + 1))
-        first += steps_per_plan
+    numbers = range(1, step_count + 1)
+    return [numbers[first : first + steps_per_plan] for first in range(0, step_count, steps_per_plan)]
 
 
 class Steps(Protocol):

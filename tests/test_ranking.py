@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from linkloom.operators import pagerank
+from linkloom.operators import pagerank, walks
 from linkloom.operators.graph import Graph
 from linkloom.plans import ranking
 from linkloom.queries.graphs_sql import EDGES
@@ -141,3 +141,9 @@ def test_stationary_ranks_solve_the_linear_system(spark, request, tables):
     assert ranks.keys() == index.keys() and min(ranks.values()) > 0
     assert sum(ranks.values()) == pytest.approx(1)
     assert sum(abs(ranks[asin] - exact[i]) for asin, i in index.items()) <= 0.001
+
+
+def test_ranks_that_cannot_converge_are_an_error(spark):
+    edges = small_frame(spark, [("a", "b", float("nan")), ("b", "a", 1.0)], schemas.WEIGHTED_EDGES)
+    with pytest.raises(ArithmeticError):
+        walks.stationary_ranks(Graph.of(edges), damping=0.1, max_error=0.5)
