@@ -47,6 +47,16 @@ class HotKeys:
     def salt_right(self, frame: DataFrame, on: Keys) -> DataFrame:
         return self._salt(frame, on, ~F.col("_cut_left")) if self else frame
 
+    def split(self, frame: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is hot, and the others."""
+        if not self:
+            return frame.where(F.lit(False)), frame
+        return self._join(frame, on, "left_semi"), self._join(frame, on, "left_anti")
+
+    def _join(self, frame: DataFrame, on: Keys, how: str) -> DataFrame:
+        matches = [F.col(name).eqNullSafe(F.col(f"_key_{i}")) for i, name in enumerate(_names(on))]
+        return frame.join(F.broadcast(self.table), matches, how)
+
     def _salt(self, frame: DataFrame, on: Keys, is_cut: Column) -> DataFrame:
         # A retried task gives each row the same piece again, whatever order its rows come in.
         # The partition id spreads rows that are exact copies of each other.
@@ -56,8 +66,7 @@ class HotKeys:
             .when(~is_cut, F.sequence(F.lit(0), F.col("_pieces") - 1))
             .otherwise(F.array(F.lit(0)))
         )
-        matches = [F.col(name).eqNullSafe(F.col(f"_key_{i}")) for i, name in enumerate(_names(on))]
-        marked = frame.join(F.broadcast(self.table), matches, "left")
+        marked = self._join(frame, on, "left")
         return marked.select(*frame.columns, salts.alias(SALT)).withColumn(SALT, F.explode(SALT))
 
 

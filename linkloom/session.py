@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 BROADCAST_BYTES = "spark.linkloom.broadcastBytes"
+LOOKUP_BYTES = "spark.linkloom.lookupBytes"
 LONG_COLUMN_CELLS = "spark.linkloom.longColumnCells"
 HUB_LINKS = "spark.linkloom.hubLinks"
 CODE_BITS = "spark.linkloom.codeBits"
@@ -23,6 +24,7 @@ NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 SETTING_DEFAULTS = {
     HOT_KEY_ROWS: 100_000,
     BROADCAST_BYTES: 160_000_000,
+    LOOKUP_BYTES: 32_000_000,
     LONG_COLUMN_CELLS: 256,
     HUB_LINKS: 64,
     CODE_BITS: 63,
@@ -64,11 +66,11 @@ def setting(spark: SparkSession, name: str) -> int:
 
 
 @contextmanager
-def recommended(spark: SparkSession, name: str) -> Iterator[None]:
-    """Apply one of ``SESSION_DEFAULTS`` within the block, unless the session has its own value."""
+def recommended(spark: SparkSession, name: str, value: str | None = None) -> Iterator[None]:
+    """Apply ``value``, or else that of ``SESSION_DEFAULTS``, within the block, unless the session has its own."""
     is_unset = spark.conf.get(name, None) is None
     if is_unset:
-        spark.conf.set(name, SESSION_DEFAULTS[name])
+        spark.conf.set(name, value or SESSION_DEFAULTS[name])
     try:
         yield
     finally:
