@@ -3,7 +3,15 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from linkloom.session import BROADCAST_BYTES, CODE_BITS, HOT_KEY_ROWS, HUB_LINKS, LONG_COLUMN_CELLS, build_session
+from linkloom.session import (
+    BROADCAST_BYTES,
+    CODE_BITS,
+    HOT_KEY_ROWS,
+    HUB_LINKS,
+    LONG_COLUMN_CELLS,
+    LOOKUP_BYTES,
+    build_session,
+)
 from tests import samples
 
 # The tests run thousands of tiny jobs, so what counts is the fixed cost of each.
@@ -29,7 +37,7 @@ def strained(spark) -> SparkSession:
     """A session in which a few rows already take the paths meant for huge and skewed data."""
     session = spark.newSession()
     settings = {HOT_KEY_ROWS: 6, BROADCAST_BYTES: 0, LONG_COLUMN_CELLS: 30, HUB_LINKS: 4, CODE_BITS: 7}
-    for name, value in {**settings, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+    for name, value in {**settings, LOOKUP_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
         session.conf.set(name, value)
     return session
 
