@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import BASE, mix, offsets_of, pack, portions, run_starts, unpack
@@ -30,6 +30,7 @@ END = 0
 ROOT = 0
 SHARD_TOKENS = 1_500_000
 LANE_TOKENS = 128
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCHES = "batch bigint, doc_ids array<bigint>, learn array<boolean>, words binary, tokens binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -48,7 +49,7 @@ class Smoothing:
 
 
 def score_texts(
-    docs: DataFrame, learn: Column | bool = True, order: int = 3, strength: float = 100.0, batch_bytes: int = 10 << 20
+    docs: DataFrame, learn: Column | bool = True, order: int = 3, strength: float = 100.0, batch_bytes: int = 6 << 20
 ) -> DataFrame:
     """Score every row with a model of all n-grams, up to ``order``, in the rows for which ``learn`` holds.
 
@@ -209,13 +210,14 @@ def _corpus_counts(batches: Stored, length: int) -> Stored:
             by_hash = grams.hashes.argsort()
             hashes, counts = grams.hashes[by_hash], grams.counts[by_hash]
             owners = (hashes >> 32) * shards >> 32
-            starts = run_starts(owners)
+            if not len(starts := run_starts(owners)):
+                continue
             yield pa.record_batch(
                 {
                     "batch": pa.repeat(row["batch"][0], len(starts)),
                     "shard": owners[starts].astype(np.int64),
-                    "gaps": [pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(hashes, starts[1:])],
-                    "counts": [pack(own) for own in np.split(counts, starts[1:])],
+                    "gaps": [pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(hashes, starts)[1:]],
+                    "counts": [pack(own) for own in np.split(counts, starts)[1:]],
                 }
             )
 
@@ -227,17 +229,33 @@ def _corpus_counts(batches: Stored, length: int) -> Stored:
         types = np.pad([np.count_nonzero(totals)], (0, len(answers) - 1))
         return pa.table({"batch": requests["batch"], "shard": requests["shard"], "counts": answers, "types": types})
 
-    requests = batches.frame.mapInArrow(ask, "batch bigint, shard bigint, gaps binary, counts binary")
+    spark = batches.frame.sparkSession
+    stored = _tidy_session(spark).read.schema(batches.frame.schema).parquet(batches.path)
+    requests = stored.mapInArrow(ask, "batch bigint, shard bigint, gaps binary, counts binary")
     by_shard = requests.repartition(_tasks(shards), "shard").groupBy("shard")
     answers = by_shard.applyInArrow(answer, "batch bigint, shard bigint, counts binary, types bigint")
-    return keep(answers.withColumn("length", F.lit(length)), types=F.sum("types"))
+    counts = keep(answers.withColumn("length", F.lit(length)), types=F.sum("types"))
+    return replace(counts, frame=spark.read.schema(counts.frame.schema).parquet(counts.path))
+
+
+def _tidy_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that frees a query's shuffle files as soon as it ends.
+
+    That is safe only for plans without joins: an empty side can end a query while the other still runs.
+    """
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, FREE_SHUFFLE_FILES: "true"}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def _score_batch(rows: pa.Table, smoothing: Smoothing) -> pa.Table:
     batch = Batch(rows.filter(rows["tokens"].is_valid()))
     answers = rows.select(["length", "shard", "counts"]).drop_null().sort_by("shard")
     by_length = (answers["counts"].filter(answers["length"].to_numpy() == n + 1) for n in range(smoothing.order))
-    automaton = Automaton(batch, [np.concatenate(list(map(unpack, counts))) for counts in by_length], smoothing)
+    totals = [np.concatenate([np.empty(0, np.int64), *map(unpack, counts)]) for counts in by_length]
+    automaton = Automaton(batch, totals, smoothing)
     counts = automaton.counts[batch.tokens + 1]
 
     def by_text(values: np.ndarray) -> np.ndarray:

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.skew import lookup_join
-from linkloom.session import LOOKUP_BYTES, estimated_bytes, partitions_for, recommended, setting
+from linkloom.session import LOOKUP_BYTES, estimated_bytes, partitions_for, setting
 from linkloom.sources.scratch import Stored, materialize
 
 DOCUMENT = "document struct<doc_id:bigint,text_hash:bigint>"
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 KEY_ROW_BYTES = 128
 MIN_TASK_BYTES = 1_500_000
 
@@ -48,15 +47,14 @@ def with_decisions(docs: DataFrame, decisions: Stored, how: str) -> DataFrame:
 
 
 def keep(frame: DataFrame, input_rows: float | None = None, **metrics: Column) -> Stored:
-    """Write ``frame`` to the shared folder and free the shuffle files that led to it.
+    """Write ``frame`` to the shared folder.
 
     If the number of narrow rows that its last stage reads is known, that stage is sized by it.
     Tables with values of any length measure their bytes as the metric ``payload``.
     """
     if input_rows is not None:
         frame = frame.coalesce(partitions_for(frame.sparkSession, input_rows))
-    with recommended(frame.sparkSession, FREE_SHUFFLE_FILES, "true"):
-        return materialize(frame, **metrics)
+    return materialize(frame, **metrics)
 
 
 def renamed(table: Stored, *names: str) -> Stored:
