@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import list_array, pack, portions, ranges, run_starts, unpack
+from linkloom.llm.arrays import list_array, offsets_of, pack, portions, ranges, run_starts, unpack
 from linkloom.llm.tables import DOCUMENT, keep, keyed_texts, look_up, lookup_side, texts_of
 from linkloom.llm.words import Words, alphabet
 from linkloom.sources.scratch import Stored, discard
 
+# A posting list has one entry for each block of documents in which its term occurs.
 SHARDS = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, term_docs array<bigint>, "
-    "postings binary, frequencies binary"
+    "block_entries binary, entry_terms binary, entry_docs binary, postings binary, frequencies binary"
 )
-BLOCK_DOCS = 64
-FIRST_STRIDE = 8
-STRIDE_GROWTH = 8
+BLOCK_DOCS = 256
+# One product that is gathered and scattered costs about as much as so many within a matrix product.
+DENSE_ADVANTAGE = 200
 NULL_ID = np.iinfo(np.int64).min
+DROPPED_BITS = 16
 # Bounds are summed in another order than scores, so rounding must not make them fall short.
 ROUNDING = 1 - 1e-9
 
@@ -36,7 +40,7 @@ class Index:
     shards: Stored
 
 
-def build_index(docs: DataFrame, shard_bytes: int = 40 << 20) -> Index:
+def build_index(docs: DataFrame, shard_bytes: int = 20 << 20) -> Index:
     """Index every row, without a shuffle, in shards of about ``shard_bytes`` of text.
 
     Terms are the 64-bit hashes of lower-cased runs of letters, marks and digits. A null or empty
@@ -57,10 +61,11 @@ def search(
     tf (k1 + 1) / (tf + k1 (1 - b + b length / mean length)), with N, df and the mean taken over
     all shards. Queries meet the shards in blocks of about ``block_terms`` terms.
 
-    Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``. Equal scores are ranked by
-    ``doc_id``, null first. Only documents that share a term with the query are found, so a null or
-    empty query, an empty index and no queries give no rows. Queries of any length are taken
-    whole. A repeated query is answered once, and other columns are ignored.
+    Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``. Scores keep eleven digits, so
+    that the order of their sums does not show, and equal ones are ranked by ``doc_id``, null first.
+    Only documents that share a term with the query are found, so a null or empty query, an empty
+    index and no queries give no rows. Queries of any length are taken whole. A repeated query is
+    answered once, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -75,84 +80,134 @@ def search(
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
-@dataclass
 class TopK:
-    """The best documents of one query so far."""
+    """The best documents so far for each of a block of queries. Free places have the score 0."""
 
-    k: int
-    doc_ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    scores: np.ndarray = field(default_factory=lambda: np.empty(0))
+    def __init__(self, queries: int, k: int):
+        self.doc_ids, self.scores = np.zeros((queries, k), np.int64), np.zeros((queries, k))
 
-    @property
-    def threshold(self) -> float:
-        """The score below which no document can enter."""
-        return self.scores[-1] if len(self.scores) == self.k else np.finfo(float).tiny
+    def thresholds(self) -> np.ndarray:
+        """For each query, a score below which no document can enter."""
+        return np.maximum(self.scores[:, -1] * ROUNDING, np.finfo(float).tiny)
 
-    def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        entering = np.flatnonzero(scores >= self.threshold)
-        if len(entering):
-            doc_ids, scores = np.append(self.doc_ids, doc_ids[entering]), np.append(self.scores, scores[entering])
-            best = np.lexsort((doc_ids, -scores))[: self.k]
-            self.doc_ids, self.scores = doc_ids[best], scores[best]
+    def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge in ``scores``, which has a row for each of ``queries`` and a column for each of ``doc_ids``."""
+        k = self.scores.shape[1]
+        rows, columns = np.nonzero(scores >= self.thresholds()[queries, None])
+        bits = scores[rows, columns].view(np.int64) + (1 << DROPPED_BITS - 1) >> DROPPED_BITS << DROPPED_BITS
+        changed = queries[rows[run_starts(rows)]]
+        owners = np.append(changed.repeat(k), queries[rows])
+        doc_ids, scores = np.append(self.doc_ids[changed], doc_ids[columns]), np.append(self.scores[changed], bits.view(float))
+        ranked = np.lexsort((doc_ids, -scores, owners))
+        best = ranked[owners[ranked].searchsorted(changed)[:, None] + np.arange(k)]
+        self.doc_ids[changed], self.scores[changed] = doc_ids[best], scores[best]
+
+
+@dataclass(frozen=True)
+class QueryTerms:
+    """The terms of many queries, query after query: the query's number, the term's number and its weight."""
+
+    queries: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> QueryTerms:
+        kept = slice(None) if is_kept.all() else np.flatnonzero(is_kept)
+        return QueryTerms(self.queries[kept], self.terms[kept], self.weights[kept])
+
+
+class Block:
+    """The entries of all posting lists for some consecutive documents, each with its highest impact."""
+
+    def __init__(self, doc_ids: np.ndarray, terms: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+        self.doc_ids, self.terms = doc_ids, terms
+        self._sizes, self._docs, self._impacts = sizes, docs, impacts
+        self.maxima = np.maximum.reduceat(impacts, offsets_of(sizes)[:-1])
+
+    def scores(self, asked: QueryTerms, queries: int) -> np.ndarray:
+        """The score of each query for each document, for terms given as numbers of this block's entries.
+
+        Entries that many queries and many documents share are multiplied as dense matrices.
+        """
+        starts, width = offsets_of(self._sizes), len(self.doc_ids)
+        uses = np.bincount(asked.terms, minlength=len(self.terms))
+        is_dense = uses * self._sizes * DENSE_ADVANTAGE > max(queries, BLOCK_DOCS) * BLOCK_DOCS
+        dense, sparse = asked.where(is_dense[asked.terms]), asked.where(~is_dense[asked.terms])
+
+        entries = np.flatnonzero(is_dense)
+        postings = ranges(starts[entries], self._sizes[entries])
+        weights, impacts = np.zeros((queries, len(entries))), np.zeros((len(entries), width))
+        weights[dense.queries, is_dense.cumsum()[dense.terms] - 1] = dense.weights
+        impacts[np.arange(len(entries)).repeat(self._sizes[entries]), self._docs[postings]] = self._impacts[postings]
+
+        sizes = self._sizes[sparse.terms]
+        postings = ranges(starts[sparse.terms], sizes)
+        cells = (sparse.queries * width).repeat(sizes) + self._docs[postings]
+        scattered = np.bincount(cells, sparse.weights.repeat(sizes) * self._impacts[postings], queries * width)
+        return weights @ impacts + scattered.reshape(queries, width)
 
 
 class Shard:
-    """Posting lists, cut into entries where a block of documents ends, with each entry's highest impact."""
+    """A stored shard with its term frequencies turned into BM25 impacts."""
 
     def __init__(self, row: pa.RecordBatch, k1: float, b: float, mean_length: float):
-        self._doc_ids = row["doc_ids"][0].values.fill_null(NULL_ID).to_numpy()
-        lengths, self._terms, term_docs = (row[name][0].values.to_numpy() for name in ("lengths", "terms", "term_docs"))
-        self._postings, self._impacts = unpack(row["postings"][0]), unpack(row["frequencies"][0], np.float64)
-        self._impacts *= (k1 + 1) / (self._impacts + (k1 * (1 - b + b * lengths / mean_length))[self._postings])
-
-        self._blocks = math.ceil(len(lengths) / BLOCK_DOCS)
-        list_keys = np.arange(len(self._terms)) * self._blocks
-        keys = list_keys.repeat(term_docs) + self._postings // BLOCK_DOCS
-        starts = run_starts(keys)
-        self._entry_keys = np.append(keys[starts], len(self._terms) * self._blocks)
-        self._entry_starts = np.append(starts, len(keys))
-        self._entry_max = np.maximum.reduceat(self._impacts, starts)
-        self._list_starts = self._entry_keys.searchsorted(list_keys)
-        self._list_max = np.maximum.reduceat(self._entry_max, self._list_starts)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: TopK) -> int:
-        """Offer ``best`` every document that can still enter it; return the number of postings scored.
-
-        Each term has a cursor in its list. With the cursors in order, the pivot is the first at
-        which the lists' maxima add up to the threshold, and all blocks before it are skipped. Of
-        the stride of blocks from there, only those whose own maxima reach the threshold are scored.
+        doc_ids = row["doc_ids"][0].values.fill_null(NULL_ID).to_numpy()
+        damping = k1 * (1 - b + b * row["lengths"][0].values.to_numpy() / mean_length)
+        self._terms = row["terms"][0].values.to_numpy()
+        terms, sizes, docs, frequencies = (
+            unpack(row[name][0], np.int32) for name in ("entry_terms", "entry_docs", "postings", "frequencies")
+        )
+        self._blocks, self._list_maxima, postings = [], np.zeros(len(self._terms)), slice(0, 0)
+        for number, entries in enumerate(starmap(slice, pairwise(offsets_of(unpack(row["block_entries"][0]))))):
+            own = slice(number * BLOCK_DOCS, (number + 1) * BLOCK_DOCS)
+            postings = slice(postings.stop, postings.stop + sizes[entries].sum())
+            impacts = frequencies[postings] * (k1 + 1) / (frequencies[postings] + damping[own][docs[postings]])
+            block = Block(doc_ids[own], terms[entries], sizes[entries], docs[postings], impacts)
+            self._list_maxima[block.terms] = np.maximum(self._list_maxima[block.terms], block.maxima)
+            self._blocks.append(block)
+
+    def search(self, terms: pa.ListArray, weights: pa.ListArray, best: TopK) -> int:
+        """Offer ``best`` all documents that can still enter it; return how often a query had a block scored.
+
+        The queries go through the blocks together, so each list needs only one cursor. A query has
+        a block scored if its terms' maxima there reach its threshold. Otherwise it sleeps until its
+        pivot: the first block by which its cursors stand in lists whose maxima reach the threshold.
         """
-        lists = self._terms.searchsorted(terms)
-        is_indexed = lists < len(self._terms)
-        is_indexed[is_indexed] = self._terms[lists[is_indexed]] == terms[is_indexed]
-        lists, weights = lists[is_indexed], weights[is_indexed]
-        list_keys, list_bounds = lists * self._blocks, weights * self._list_max[lists]
-        cursors, stride, scored = self._list_starts[lists], FIRST_STRIDE, 0
-        while True:
-            threshold = best.threshold * ROUNDING
-            blocks = self._entry_keys[cursors] - list_keys
-            in_order = blocks.argsort()
-            pivot = list_bounds[in_order].cumsum().searchsorted(threshold)
-            if pivot == len(lists) or (first := blocks[in_order[pivot]]) >= self._blocks:
-                return scored
-            behind = blocks < first
-            cursors[behind] = self._entry_keys.searchsorted(list_keys[behind] + first)
-            counts = self._entry_keys.searchsorted(list_keys + min(first + stride, self._blocks)) - cursors
-
-            entries, entry_weights = ranges(cursors, counts), weights.repeat(counts)
-            entry_blocks = self._entry_keys[entries] - list_keys.repeat(counts)
-            is_live = (np.bincount(entry_blocks, entry_weights * self._entry_max[entries]) >= threshold)[entry_blocks]
-            scored += self._score(entries[is_live], entry_weights[is_live], best)
-            cursors, stride = cursors + counts, min(stride * STRIDE_GROWTH, self._blocks)
-
-    def _score(self, entries: np.ndarray, weights: np.ndarray, best: TopK) -> int:
-        starts = self._entry_starts[entries]
-        counts = self._entry_starts[entries + 1] - starts
-        postings = ranges(starts, counts)
-        parts = self._impacts.take(postings)
-        parts *= weights.repeat(counts)
-        best.offer(self._doc_ids, np.bincount(self._postings.take(postings), parts))
-        return len(postings)
+        hashes, count, end = terms.flatten().to_numpy(), len(terms), len(self._blocks)
+        numbers = pc.index_in(hashes, pa.array(self._terms)).fill_null(-1).to_numpy().astype(np.int64)
+        queries = np.arange(count).repeat(terms.value_lengths())
+        asked = QueryTerms(queries, numbers, weights.flatten().to_numpy()).where(numbers >= 0)
+        pivots, scored = np.zeros(count, np.int64), 0
+        for number, (block, entries, next_blocks) in enumerate(self._cursors()):
+            is_awake, thresholds = pivots <= number, best.thresholds()
+            awake = asked.where(is_awake[asked.queries])
+            here = replace(awake, terms=entries[awake.terms])
+            here = here.where(here.terms >= 0)
+            is_live = np.bincount(here.queries, here.weights * block.maxima[here.terms], count) >= thresholds
+
+            live, here = np.flatnonzero(is_live), here.where(is_live[here.queries])
+            here = replace(here, queries=(is_live.cumsum() - 1)[here.queries])
+            best.offer(live, block.doc_ids, block.scores(here, len(live)))
+            scored += len(live)
+
+            is_idle = is_awake & ~is_live
+            idle = awake.where(is_idle[awake.queries])
+            cells = idle.queries * (end + 1) + next_blocks[idle.terms]
+            bounds = np.bincount(cells, idle.weights * self._list_maxima[idle.terms], count * (end + 1))
+            falls_short = bounds.reshape(count, end + 1).cumsum(axis=1) < thresholds[:, None]
+            pivots[is_idle] = falls_short.sum(axis=1)[is_idle]
+        return scored
+
+    def _cursors(self) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+        """Each block, with every term's entry in it (-1 for none) and the next block in which the term occurs."""
+        next_blocks, successors = np.full(len(self._terms), len(self._blocks), np.int32), []
+        for number, block in reversed(list(enumerate(self._blocks))):
+            successors.append(next_blocks[block.terms])
+            next_blocks[block.terms] = number
+        for block in self._blocks:
+            entries = np.full(len(self._terms), -1)
+            entries[block.terms], next_blocks[block.terms] = np.arange(len(block.terms)), successors.pop()
+            yield block, entries, next_blocks
 
 
 def _term_counts(batch: pa.RecordBatch, symbols: np.ndarray) -> tuple[tuple[np.ndarray, ...], ...]:
@@ -166,23 +221,35 @@ def _invert(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
     for batch in portions(batches, shard_bytes):
         terms, counts = _term_counts(batch, symbols)
         lengths = np.array([own.sum() for own in counts])
-        docs = np.arange(len(batch), dtype=np.int32).repeat([len(own) for own in terms])
-        terms, counts = np.concatenate(terms), np.concatenate(counts, dtype=np.int32)
-        by_term = terms.argsort(kind="stable")
-        terms = terms[by_term]
-        starts = run_starts(terms)
+        # Documents with the same commonest word and a similar length share blocks, which keeps the maxima low.
+        order = np.lexsort((-lengths, [own[n.argmax()] if len(own) else 0 for own, n in zip(terms, counts)]))
+        members = (order[start : start + BLOCK_DOCS] for start in range(0, len(order), BLOCK_DOCS))
+        blocks = (_invert_block([terms[n] for n in own], [counts[n] for n in own]) for own in members)
+        block_entries, entry_hashes, entry_docs, postings, frequencies = map(np.concatenate, zip(*blocks))
+        hashes, entry_terms = np.unique(entry_hashes, return_inverse=True)
         yield pa.record_batch(
             {
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "lengths": list_array([lengths]),
-                "terms": list_array([terms[starts]]),
-                "term_docs": list_array([np.diff(starts, append=len(terms))]),
-                "postings": [pack(docs[by_term])],
-                "frequencies": [pack(counts[by_term])],
+                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"].take(order)),
+                "lengths": list_array([lengths[order]]),
+                "terms": list_array([hashes]),
+                "term_docs": list_array([np.bincount(entry_terms, entry_docs).astype(np.int64)]),
+                "block_entries": [pack(block_entries)],
+                "entry_terms": [pack(entry_terms)],
+                "entry_docs": [pack(entry_docs)],
+                "postings": [pack(postings)],
+                "frequencies": [pack(frequencies)],
             }
         )
 
 
+def _invert_block(terms: list[np.ndarray], counts: list[np.ndarray]) -> tuple:
+    docs = np.arange(len(terms), dtype=np.int16).repeat([len(own) for own in terms])
+    hashes, frequencies = np.concatenate(terms), np.concatenate(counts, dtype=np.int32)
+    by_term = hashes.argsort()
+    starts = run_starts(hashes[by_term])
+    return [len(starts)], hashes[by_term[starts]], np.diff(starts, append=len(docs)), docs[by_term], frequencies[by_term]
+
+
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbols = alphabet()
     for batch in portions(batches):
@@ -214,18 +281,14 @@ def _search_shards(
     meetings: Iterator[pa.RecordBatch], k: int, k1: float, b: float, mean_length: float
 ) -> Iterator[pa.RecordBatch]:
     """Each query's best documents in this task's shards. Its threshold carries over from shard to shard."""
-    blocks: dict[int, tuple[pa.RecordBatch, list[TopK]]] = {}
+    blocks: dict[int, tuple[pa.RecordBatch, TopK]] = {}
     for row in (batch[index : index + 1] for batch in meetings for index in range(len(batch))):
         query_ids, text_hashes, terms, weights = row["queries"][0].values.flatten()
         if (number := row["block"][0].as_py()) not in blocks:
             names = pa.record_batch({"query_id": query_ids, "text_hash": text_hashes}).take(np.arange(len(terms)))
-            blocks[number] = names, [TopK(k) for _ in range(len(terms))]
-        shard = Shard(row, k1, b, mean_length)
-        for own_terms, own_weights, best in zip(terms, weights, blocks[number][1]):
-            shard.search(own_terms.values.to_numpy(), own_weights.values.to_numpy(), best)
-        del shard
-    for names, results in blocks.values():
-        doc_ids = np.concatenate([best.doc_ids for best in results])
-        hits = names.take(np.arange(len(results)).repeat([len(best.scores) for best in results]))
-        hits = hits.append_column("doc_id", pa.array(doc_ids, mask=doc_ids == NULL_ID))
-        yield hits.append_column("score", pa.array(np.concatenate([best.scores for best in results])))
+            blocks[number] = names, TopK(len(terms), k)
+        Shard(row, k1, b, mean_length).search(terms, weights, blocks[number][1])
+    for names, best in blocks.values():
+        found = np.nonzero(best.scores)
+        doc_ids = pa.array(best.doc_ids[found], mask=best.doc_ids[found] == NULL_ID)
+        yield names.take(found[0]).append_column("doc_id", doc_ids).append_column("score", pa.array(best.scores[found]))
