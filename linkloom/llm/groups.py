@@ -9,50 +9,57 @@ every bucket had been verified.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.tables import keep, look_up, lookup_side, renamed
+from linkloom.llm.tables import is_small, keep, look_up, lookup_side, renamed
 from linkloom.session import partitions_for
 from linkloom.sources.scratch import Stored, discard
 
-TILE_MEMBERS = 2048
+TILE = ["bucket", "low", "high"]
+PART_MEMBERS = 512
 SKETCH_TESTS_PER_ROW = 50
-ROWS_PER_VERIFICATION = 200
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """How to tell whether two items, each named by a ``node``, are linked."""
-
-    items: Stored
-    """``node``, a ``sketch`` of fixed size, and the ``content``."""
-    may_match: Callable[[Column, Column], Column]
-    """A cheap test of two sketches that every linked pair passes."""
-    verify: Callable[[DataFrame], DataFrame]
-    """From rows ``a, b, content_a, content_b`` to the ``a, b`` that are linked."""
-
-
-def link_groups(members: Stored, guesses: DataFrame, similarity: Similarity) -> Stored:
+def link_groups(
+    members: Stored, sketches: Stored, known_links: DataFrame, links_in: Callable[[DataFrame], DataFrame]
+) -> Stored:
     """``node`` and group ``label`` of every item that is linked to another in one of its buckets.
 
-    ``members`` has ``bucket`` and ``node``. ``guesses`` are likely pairs ``a, b`` of such a
-    bucket; they affect only the cost.
+    ``members`` has ``bucket`` and ``node``, and ``sketches`` has ``node`` and a ``sketch`` of fixed
+    size. ``known_links`` are any links ``a, b``; they affect only the cost. ``links_in`` gets the
+    tiles that are left and returns links that connect whatever is linked within them.
     """
-    guessed = keep(guesses.select(_ordered("a", "b")).distinct(), members.rows)
-    first = components(_verified(guessed, similarity))
-    remaining = _pairs_across_groups(members, first, similarity)
-    discard(guessed)
-    if not remaining.rows:
+    first = components(known_links)
+    unsettled = _unsettled(members, sketches, first)
+    further = keep(links_in(_tiles(unsettled)))
+    discard(unsettled)
+    if not further.rows:
         return first
-    stars = first.frame.where("node != label").selectExpr("label AS a", "node AS b")
-    final = components(stars.union(_verified(remaining, similarity)))
-    discard(first, remaining)
+    final = components(first.frame.where("node != label").selectExpr("label AS a", "node AS b").union(further.frame))
+    discard(first, further)
     return final
 
 
+def meet(tiles: DataFrame, may_match: Callable[[Column, Column], Column], how: str) -> DataFrame:
+    """Join each member ``one`` of a tile to every ``other`` of another group whose sketch allows a link."""
+    conditions = [f"one.{name} = other.{name}" for name in TILE]
+    conditions += ["one.part + other.part = one.low + one.high", "one.label != other.label"]
+    on = [*map(F.expr, conditions), may_match(F.col("one.sketch"), F.col("other.sketch"))]
+    return tiles.alias("one").join(tiles.alias("other").hint("merge"), on, how)
+
+
+def with_contents(pairs: Stored, items: Stored) -> DataFrame:
+    """The distinct ``pairs`` ``a, b`` with the ``content`` of both ``items``, as ``content_a`` and ``content_b``."""
+
+    def side(end: str) -> DataFrame:
+        contents = Stored(items.frame.select("node", "content").toDF(end, f"content_{end}"), items.metrics)
+        return contents.frame.join(lookup_side(pairs), end) if is_small(pairs) else look_up(pairs.frame, contents, end)
+
+    return side("a").join(side("b").hint("merge"), ["a", "b"])
+
+
 def components(links: DataFrame) -> Stored:
     """``node`` and ``label``, one of its component's nodes, for both ends of the ``links`` ``a, b``.
 
@@ -87,52 +94,34 @@ def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(*ranks)["node"].alias("a"), F.greatest(*ranks)["node"].alias("b")]
 
 
-def _verified(pairs: Stored, similarity: Similarity) -> DataFrame:
-    filled = pairs.frame
-    for end in "ab":
-        items = renamed(similarity.items, end, "sketch", f"content_{end}")
-        filled = look_up(filled, items, end).drop("sketch")
-    tasks = partitions_for(filled.sparkSession, pairs.rows * ROWS_PER_VERIFICATION)
-    return similarity.verify(filled.repartition(tasks))
-
+def _unsettled(members: Stored, sketches: Stored, labels: Stored) -> Stored:
+    """The members of the buckets that hold several groups, dealt to parts of bounded size.
 
-def _pairs_across_groups(members: Stored, labels: Stored, similarity: Similarity) -> Stored:
-    """The pairs that share a bucket but no group yet, and whose sketches allow a link.
-
-    The largest group of a bucket stands on one side of the join only, so its members never meet
-    each other. Large buckets are cut into tiles of bounded size.
+    In a bucket of several parts, the largest group has the last ones to itself.
     """
     labelled = look_up(members.frame, labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    largest = F.max(F.struct("count", "label"))
+    largest, size = F.max(F.struct("count", "label")), F.sum("count")
     buckets = labelled.groupBy("bucket", "label").count().groupBy("bucket")
-    sizes = buckets.agg(
+    layouts = buckets.agg(
         largest["label"].alias("major"),
-        F.sum("count").alias("size"),
-        (F.sum("count") - largest["count"]).alias("minors"),
+        F.ceil((size - largest["count"]) / PART_MEMBERS).alias("minor_parts"),
+        F.when(size > PART_MEMBERS, F.ceil(largest["count"] / PART_MEMBERS)).otherwise(0).alias("major_parts"),
     )
-    mixed = keep(
-        sizes.where("minors > 0"), members.rows, members=F.sum("size"), tests=F.expr("sum(double(minors) * size)")
+    mixed = keep(layouts.where("minor_parts > 0"), members.rows)
+    part = F.expr(
+        """CASE WHEN label = major AND major_parts > 0 THEN minor_parts + pmod(xxhash64(node), major_parts)
+                ELSE pmod(xxhash64(node), minor_parts) END AS part"""
     )
-    rows = (mixed.metrics["members"] or 0) + (mixed.metrics["tests"] or 0) / SKETCH_TESTS_PER_ROW
-    sketches = Stored(similarity.items.frame.drop("content"), {"rows": 2 * similarity.items.rows})
-    unsettled = keep(look_up(labelled, mixed, "bucket").join(lookup_side(sketches), "node"), members.rows)
-
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / TILE_MEMBERS))
-
-    def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_MEMBERS) - 1))
-
-    def side(frame: DataFrame, name: str, tile_row: Column, tile_column: Column) -> DataFrame:
-        item = F.struct("node", "label", "sketch", F.expr("label = major AS is_major")).alias(name)
-        tiles = frame.select("bucket", tile_row.alias("tile_row"), tile_column.alias("tile_column"), item)
-        return tiles.repartition(partitions_for(frame.sparkSession, rows), "bucket", "tile_row", "tile_column")
-
-    minors = side(unsettled.frame.where("label != major"), "one", own_tile("minors"), every_tile("size"))
-    everyone = side(unsettled.frame, "other", every_tile("minors"), own_tile("size"))
-    is_open = F.expr("(other.is_major OR one.node < other.node) AND one.label != other.label")
-    met = minors.join(everyone.hint("merge"), ["bucket", "tile_row", "tile_column"])
-    open_pairs = met.where(is_open & similarity.may_match(F.col("one.sketch"), F.col("other.sketch")))
-    result = keep(open_pairs.select(_ordered("one.node", "other.node")).distinct(), rows)
-    discard(mixed, unsettled)
-    return result
+    dealt = look_up(labelled, mixed, "bucket").select("bucket", "node", "label", "minor_parts", "major_parts", part)
+    tiles = F.expr("sum(minor_parts + if(part < minor_parts, major_parts, 0))")
+    return keep(dealt.join(lookup_side(sketches), "node"), members.rows, tiled_rows=tiles)
+
+
+def _tiles(unsettled: Stored) -> DataFrame:
+    """A tile for every two parts ``low <= high`` of a bucket, unless both belong to its largest group."""
+    partners = F.expr("explode(sequence(0, minor_parts + if(part < minor_parts, major_parts, 0) - 1))")
+    tiles = unsettled.frame.withColumn("partner", partners).selectExpr(
+        "bucket", "least(part, partner) AS low", "greatest(part, partner) AS high", "part", "node", "label", "sketch"
+    )
+    work = (unsettled.metrics["tiled_rows"] or 0) * PART_MEMBERS / SKETCH_TESTS_PER_ROW
+    return tiles.repartition(partitions_for(tiles.sparkSession, work), *TILE)

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.stars import stars
+from linkloom.llm.alignment import are_within
 from linkloom.llm.arrays import BASE, list_array, mix, portions, run_starts
-from linkloom.llm.groups import Similarity, link_groups
-from linkloom.llm.tables import DOCUMENT, keep, keyed_texts, look_up, lookup_side, with_decisions
+from linkloom.llm.groups import TILE, link_groups, meet, with_contents
+from linkloom.llm.tables import DOCUMENT, keep, keyed_texts, look_up, lookup_side, renamed, with_decisions
 from linkloom.llm.words import Words, alphabet
+from linkloom.operators.skew import find_hot_keys
 from linkloom.sources.scratch import Stored, discard
 
 BITMAP_WORDS = 16
 RANKED_AT_ONCE = 1 << 16
-GUESSES = 2
-FIRST_BAND = 64
+ALIGNED_BYTES = 1 << 23
 ROUNDING = 1e-9
+LINKS = "a bigint, b bigint"
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ def near_duplicate_classes(docs: DataFrame, options: OrderMinHash = OrderMinHash
     """
     rows, classes = _classes(docs, options)
     first = F.coalesce("first", "document")
-    return look_up(rows.frame, classes, "node", "left").select(
+    return look_up(rows.frame, classes, "digest", "left").select(
         "document.doc_id",
         first["doc_id"].alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -63,7 +66,7 @@ def near_duplicate_classes(docs: DataFrame, options: OrderMinHash = OrderMinHash
 def drop_near_duplicates(docs: DataFrame, options: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, its first, with all its columns."""
     rows, classes = _classes(docs, options)
-    copies = look_up(rows.frame, classes, "node").groupBy("document", F.expr("document = first AS is_first")).count()
+    copies = look_up(rows.frame, classes, "digest").groupBy("document", F.expr("document = first AS is_first")).count()
     surplus = keep(copies.where("NOT is_first OR count > 1"), rows.rows, repeated=F.count_if("is_first"))
     discard(rows, classes)
     kept = with_decisions(docs, surplus, "left_anti").select("row.*")
@@ -90,43 +93,6 @@ def signatures(shingles: np.ndarray, options: OrderMinHash) -> np.ndarray:
     return hashes
 
 
-def within_distance(one: Sequence[int], other: Sequence[int], allowed: int) -> bool:
-    """Whether the edit distance is at most ``allowed``. Narrow bands are tried first, as they are cheaper."""
-    gap = abs(len(one) - len(other))
-    band = gap + FIRST_BAND
-    while band < allowed:
-        if _banded_distance(one, other, band) <= allowed:
-            return True
-        band *= 8
-    return gap <= allowed and _banded_distance(one, other, allowed) <= allowed
-
-
-def _banded_distance(rows: Sequence[int], columns: Sequence[int], band: int) -> int:
-    """The edit distance if it is at most ``band``, else an upper bound of it.
-
-    A column of the table is held as bits that tell where it rises and falls (Myers). They cover
-    only the rows within ``band`` of the diagonal, and move down with it, one stretch at a time.
-    """
-    top = bottom = rises = falls = distance_at_top = 0
-    for start in range(0, len(columns), stretch := max(2 * band, 256)):
-        stop = min(start + stretch, len(columns))
-        passed = max(start - band, 0) - top
-        distance_at_top += (rises % (1 << passed)).bit_count() - (falls % (1 << passed)).bit_count()
-        top, known, bottom = top + passed, bottom - top - passed, min(stop + band, len(rows))
-        every = (1 << bottom - top) - 1
-        rises, falls = rises >> passed | every >> known << known, falls >> passed
-        places: dict[int, int] = {}
-        for place, word in enumerate(rows[top:bottom]):
-            places[word] = places.get(word, 0) | 1 << place
-        for word in columns[start:stop]:
-            equal = places.get(word, 0) | falls
-            same = ((equal & rises) + rises ^ rises) | equal
-            grows = (falls | every ^ (same | rises)) << 1 | 1
-            rises, falls = ((same & rises) << 1 | every ^ (same | grows)) & every, same & grows & every
-        distance_at_top += stop - start
-    return distance_at_top + rises.bit_count() - falls.bit_count() + len(rows) - bottom
-
-
 def _labelled(hashes: np.ndarray) -> np.ndarray:
     """The hashes, each changed by how often it has come before, so that all differ."""
     starts = run_starts(np.sort(hashes))
@@ -138,51 +104,76 @@ def _labelled(hashes: np.ndarray) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, options: OrderMinHash) -> tuple[Stored, Stored]:
-    """Each row's ``node``, a hash of its words; and ``first`` and ``class_size`` for nodes in a class of several rows."""
+    """Each row's ``digest`` of its words; and ``first`` and ``class_size`` for digests in a class of several rows."""
     texts = keyed_texts(docs)
     sign = partial(_sign, options=options)
-    signed = keep(texts.mapInArrow(sign, f"{DOCUMENT}, node binary, signatures array<bigint>"))
+    signed = keep(texts.mapInArrow(sign, f"{DOCUMENT}, digest binary, signatures array<bigint>"))
     rows = keep(signed.frame.drop("signatures"), signed.rows)
-    copies = signed.frame.groupBy("node", "signatures")
-    nodes = keep(copies.agg(F.min("document").alias("document"), F.count("*").alias("copies")), 16 * signed.rows)
+    copies = signed.frame.groupBy("digest", "signatures")
+    distinct = copies.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
+    nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()), options.signatures * signed.rows)
     discard(signed)
     labels = _similar_nodes(texts, nodes, options)
 
     labelled = nodes.frame.join(lookup_side(labels), "node", "left").where("copies > 1 OR label IS NOT NULL")
-    grouped = keep(labelled.select("node", "document", "copies", F.coalesce("label", "node").alias("label")), nodes.rows)
+    grouped = keep(labelled.selectExpr("digest", "document", "copies", "coalesce(label, node) AS label"), nodes.rows)
     totals = F.min("document").alias("first"), F.sum("copies").alias("class_size")
     firsts = keep(grouped.frame.groupBy("label").agg(*totals), grouped.rows)
-    classes = keep(look_up(grouped.frame, firsts, "label").select("node", "first", "class_size"), grouped.rows)
+    classes = keep(look_up(grouped.frame, firsts, "label").select("digest", "first", "class_size"), grouped.rows)
     discard(nodes, labels, grouped, firsts)
     return rows, classes
 
 
 def _similar_nodes(texts: DataFrame, nodes: Stored, options: OrderMinHash) -> Stored:
-    entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node")
-    entry_count = nodes.rows * options.signatures
-    shared = keep(entries.groupBy("bucket").count().where("count > 1").select("bucket"), entry_count)
-    members = keep(look_up(entries, shared, "bucket", "left_semi"), entry_count)
-
-    # A bucket's leader is likely to lead others of the same class, so few guesses tie a class together.
-    leaders = keep(members.frame.groupBy("bucket").agg(F.min("node").alias("leader")), members.rows)
-    meetings = look_up(members.frame, leaders, "bucket").groupBy("node", "leader").count()
-    options_by_count = F.collect_list(F.when(F.col("node") != F.col("leader"), F.struct(-F.col("count"), "leader")))
-    closest = F.slice(F.sort_array(options_by_count)["leader"], 1, GUESSES).alias("leaders")
-    suspects = keep(meetings.groupBy("node").agg(closest), members.rows)
+    """The group ``label`` of each distinct text that is linked to another."""
+    tolerance = 1 - options.min_similarity + ROUNDING
+    may_align = partial(_may_align, tolerance=tolerance)
+    members = _shared_buckets(nodes, options)
+
+    # The leader that a text meets most often is likely to match it, and the least one ties a large class together.
+    meetings = members.frame.groupBy("node", F.nullif("leader", "node").alias("leader")).count()
+    closest = F.expr("min(struct(-count, leader)) FILTER (WHERE leader IS NOT NULL)")["leader"]
+    leaders = F.array_distinct(F.array(closest, F.min("leader"))).alias("leaders")
+    suspects = keep(meetings.groupBy("node").agg(leaders), members.rows)
+    items = _described(texts, nodes, suspects)
+    sketches = Stored(items.frame.drop("content"), {"rows": items.rows, "payload": 8 * BITMAP_WORDS * items.rows})
     guesses = suspects.frame.select(F.explode("leaders").alias("a"), F.col("node").alias("b"))
+    for end in "ab":
+        guesses = look_up(guesses, renamed(sketches, end, f"sketch_{end}"), end)
+    guessed = keep(guesses.where(may_align(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"), suspects.rows)
+    known_links = with_contents(guessed, items).mapInArrow(partial(_aligned_pairs, tolerance=tolerance), LINKS)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        contenders = keep(meet(tiles, may_align, "left_semi").drop("sketch"), members.rows)
+        needed = keep(contenders.frame.select("node").distinct(), contenders.rows)
+        signed, worded = (table.frame.join(lookup_side(needed), "node", "left_semi") for table in (nodes, items))
+        details = signed.select("node", "signatures").join(worded.drop("sketch"), "node")
+        by_tile = details.join(lookup_side(contenders), "node").groupBy(TILE)
+        return by_tile.applyInArrow(lambda tile: _aligned_tile(tile, tolerance), LINKS).distinct()
+
+    labels = link_groups(members, sketches, known_links, links_in)
+    discard(members, suspects, items, guessed)
+    return labels
 
-    wanted = keep(nodes.frame.join(lookup_side(suspects), "node", "left_semi").select("document", "node"), nodes.rows)
-    fetched = texts.join(lookup_side(wanted), "document").select("node", "text").distinct()
-    described = fetched.mapInArrow(_describe, "node binary, sketch array<bigint>, content binary")
-    items = keep(described, 100 * wanted.rows, payload=F.sum(F.octet_length("content") + 8 * F.size("sketch")))
-    tolerance = 1 - options.min_similarity + ROUNDING
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return pairs.mapInArrow(partial(_aligned, tolerance=tolerance), "a binary, b binary")
+def _shared_buckets(nodes: Stored, options: OrderMinHash) -> Stored:
+    """``bucket``, ``node`` and the bucket's least node as ``leader``, for signatures that several nodes have."""
+    entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node")
+    in_hot_buckets, others = find_hot_keys(entries, "bucket").split(entries, "bucket")
+    bucket = Window.partitionBy("bucket")
+    counted = others.withColumns({"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)})
+    # Hot keys are few by their definition.
+    hot_leaders = F.broadcast(in_hot_buckets.groupBy("bucket").agg(F.min("node").alias("leader")))
+    members = counted.where("size > 1").drop("size").union(in_hot_buckets.join(hot_leaders, "bucket"))
+    return keep(members)
 
-    labels = link_groups(members, guesses, Similarity(items, partial(_may_align, tolerance=tolerance), verify))
-    discard(shared, members, leaders, suspects, wanted, items)
-    return labels
+
+def _described(texts: DataFrame, nodes: Stored, suspects: Stored) -> Stored:
+    """``sketch`` and ``content`` of the ``suspects``, read from the first documents that have their texts."""
+    wanted = keep(nodes.frame.join(lookup_side(suspects), "node", "left_semi").select("document", "node"), nodes.rows)
+    fetched = texts.join(lookup_side(wanted), "document").select("node", "text")
+    described = fetched.mapInArrow(_describe, "node bigint, sketch array<bigint>, content binary").distinct()
+    return keep(described, 100 * wanted.rows, payload=F.sum(F.octet_length("content")))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], options: OrderMinHash) -> Iterator[pa.RecordBatch]:
@@ -190,13 +181,13 @@ def _sign(batches: Iterator[pa.RecordBatch], options: OrderMinHash) -> Iterator[
     for batch in portions(batches):
         words = Words(batch["text"], symbols).whole()
         texts, shingles = words.by_text(), words.shingles(options.shingle_words).by_text()
-        nodes = [xxhash.xxh3_128_digest(own if len(own) else raw.as_buffer()) for own, raw in zip(texts, batch["text"])]
+        digests = [xxhash.xxh3_128_digest(own if len(own) else raw.as_buffer()) for own, raw in zip(texts, batch["text"])]
         signed = list_array([signatures(own, options) if len(own) else own for own in shingles])
-        yield pa.record_batch({"document": batch["document"], "node": nodes, "signatures": signed})
+        yield pa.record_batch({"document": batch["document"], "digest": digests, "signatures": signed})
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's word hashes, and as its sketch a bitmap of the occurrence-labelled words, then their number."""
+    """Each text's words as 32-bit hashes, and as its sketch a bitmap of the occurrence-labelled words and their number."""
     symbols = alphabet()
     for batch in portions(batches):
         texts = Words(batch["text"], symbols).whole().by_text()
@@ -204,7 +195,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own_bits, words in zip(bits, texts):
             own_bits[_labelled(words) % len(own_bits)] = True
         sketches = np.column_stack([np.packbits(bits, axis=1).view(np.int64), list(map(len, texts))])
-        contents = [words.tobytes() for words in texts]
+        contents = [words.astype(np.uint32).tobytes() for words in texts]
         yield pa.record_batch({"node": batch["node"], "sketch": list_array(sketches), "content": contents})
 
 
@@ -216,13 +207,26 @@ def _may_align(one: Column, other: Column, tolerance: float) -> Column:
     return (gap <= allowed) & (unmatched + gap <= 2 * allowed)
 
 
-def _aligned(pairs: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    def is_linked(*contents: pa.BinaryScalar) -> bool:
-        one, other = (np.frombuffer(content.as_buffer(), np.uint64) for content in contents)
-        longest = max(len(one), len(other))
-        allowed = int(tolerance * longest)
-        shared = len(np.intersect1d(_labelled(one), _labelled(other), assume_unique=True))
-        return longest - shared <= allowed and within_distance(one.tolist(), other.tolist(), allowed)
+def _word_lists(contents: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(content, np.uint32) for content in contents.to_pylist()]
+
+
+def _aligned_pairs(pairs: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    for batch in portions(pairs, ALIGNED_BYTES, "content_a"):
+        texts, ones = _word_lists(batch["content_a"]) + _word_lists(batch["content_b"]), np.arange(len(batch))
+        yield batch.select(["a", "b"]).filter(are_within(texts, ones, ones + len(batch), tolerance))
+
 
-    for batch in pairs:
-        yield batch.select(["a", "b"]).filter(list(map(is_linked, batch["content_a"], batch["content_b"])))
+def _aligned_tile(tile: pa.Table, tolerance: float) -> pa.Table:
+    """Just enough links to connect a tile's linked groups. A pair is aligned only under its first common signature."""
+    bucket, low, high = (tile[name][0].as_py() for name in TILE)
+    parts, labels = tile["part"].to_numpy(), tile["label"].to_numpy()
+    is_open = (parts[:, None] + parts == low + high) & (labels[:, None] < labels)
+    for column in np.stack(tile["signatures"].to_numpy()).T:
+        if np.all(column == bucket):
+            break
+        is_open &= column[:, None] != column
+    ones, others = np.nonzero(is_open)
+    is_linked = are_within(_word_lists(tile["content"]), ones, others, tolerance)
+    links = pa.record_batch({"a": labels[ones[is_linked]], "b": labels[others[is_linked]]})
+    return pa.Table.from_batches(stars(iter([links]), mask=0)).rename_columns(links.column_names)
