@@ -6,45 +6,73 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from linkloom.llm.arrays import offsets_of
+from linkloom.llm.arrays import occurrence_labelled, offsets_of
 
 FIRST_BAND = 32
 BAND_GROWTH = 4
+BITS_PER_WORD = 8
 WORDS_AT_ONCE = 1 << 19
 ROWS_BETWEEN_TESTS = 16
 
 
-def are_within(texts: Sequence[np.ndarray], ones: np.ndarray, others: np.ndarray, tolerance: float) -> np.ndarray:
-    """For pairs of numbers of ``texts``, whether the edit distance is at most ``tolerance`` times the longer length.
+def word_bitmap(words: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each occurrence-labelled word, in 64-bit integers.
 
-    Narrow bands are tried first. A pair fails only once its band holds every alignment that is cheap enough.
+    Each bit in which two bitmaps differ stands for a word that one text has and the other lacks.
     """
-    words, offsets = np.concatenate([*texts, np.zeros(1, np.uint32)]), offsets_of(list(map(len, texts)))
-    lengths = np.diff(offsets)
-    longest, surplus = np.maximum(lengths[ones], lengths[others]), lengths[others] - lengths[ones]
-    allowed = (tolerance * longest).astype(np.int64)
-    reach = (allowed + np.abs(surplus)) // 2
+    flags = np.zeros(max(bits, 64), bool)
+    flags[occurrence_labelled(words.astype(np.uint64)) % len(flags)] = True
+    return np.packbits(flags).view(np.uint64)
 
-    def side_by_side(numbers: np.ndarray, start: int, stop: int) -> np.ndarray:
-        places = np.arange(start, stop)[:, None]
-        return words[np.where((places >= 0) & (places < lengths[numbers]), offsets[numbers] + places, -1)]
 
-    is_linked, is_open, band = np.zeros(len(ones), bool), np.abs(surplus) <= allowed, FIRST_BAND
-    while is_open.any():
-        for pairs in _of_similar_length(np.flatnonzero(is_open & (np.abs(surplus) <= band)), longest):
-            width, rows = min(band, int(reach[pairs].max())), int(lengths[ones[pairs]].max())
-            sides = side_by_side(ones[pairs], 0, rows), side_by_side(others[pairs], -width, rows + width)
-            is_linked[pairs] = _align(*sides, surplus[pairs], allowed[pairs])
-        is_open &= ~is_linked & (reach > band)
-        band *= BAND_GROWTH
-    return is_linked
+class Aligner:
+    """Tells which pairs of ``texts`` have an edit distance of at most ``tolerance`` times the longer length."""
+
+    def __init__(self, texts: Sequence[np.ndarray], tolerance: float):
+        self._texts, self._tolerance = texts, tolerance
+        self._lengths = np.array([len(text) for text in texts])
+        self._words, self._offsets = np.concatenate([*texts, np.zeros(1, np.uint32)]), offsets_of(self._lengths)
+        self._bitmaps: dict[tuple[int, int], np.ndarray] = {}
+
+    def are_linked(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Narrow bands are tried first. A pair fails only once its band holds every alignment that is cheap enough."""
+        longest = np.maximum(self._lengths[ones], self._lengths[others])
+        surplus, allowed = self._lengths[others] - self._lengths[ones], (self._tolerance * longest).astype(np.int64)
+        gap = np.abs(surplus)
+        is_linked, is_open, reach, band = np.zeros(len(ones), bool), gap <= allowed, (allowed + gap) // 2, FIRST_BAND
+        for pairs, size in _of_similar_length(np.flatnonzero(is_open), longest):
+            differences = self._bitmaps_of(ones[pairs], size) ^ self._bitmaps_of(others[pairs], size)
+            is_open[pairs] = np.bitwise_count(differences).sum(axis=1) + gap[pairs] <= 2 * allowed[pairs]
+        while is_open.any():
+            for pairs, _ in _of_similar_length(np.flatnonzero(is_open & (gap <= band)), longest):
+                width, rows = min(band, int(reach[pairs].max())), int(self._lengths[ones[pairs]].max())
+                sides = self._side_by_side(ones[pairs], 0, rows), self._side_by_side(others[pairs], -width, rows + width)
+                is_linked[pairs] = _align(*sides, surplus[pairs], allowed[pairs])
+            is_open &= ~is_linked & (reach > band)
+            band *= BAND_GROWTH
+        return is_linked
+
+    def _bitmaps_of(self, numbers: np.ndarray, size: int) -> np.ndarray:
+        distinct, places = np.unique(numbers, return_inverse=True)
+        for number in distinct.tolist():
+            if (number, size) not in self._bitmaps:
+                self._bitmaps[number, size] = word_bitmap(self._texts[number], BITS_PER_WORD * size)
+        return np.array([self._bitmaps[number, size] for number in distinct.tolist()])[places]
+
+    def _side_by_side(self, numbers: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """A column for each text, with its words from ``start`` to ``stop`` and padding where it has none."""
+        distinct, columns = np.unique(numbers, return_inverse=True)
+        places = np.arange(start, stop)[:, None]
+        is_inside = (places >= 0) & (places < self._lengths[distinct])
+        return self._words[np.where(is_inside, self._offsets[distinct] + places, -1)].take(columns, axis=1)
 
 
-def _of_similar_length(pairs: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+def _of_similar_length(pairs: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Bounded groups of pairs, each with the power of two that their lengths stay just below."""
     magnitudes = np.frexp(lengths[pairs])[1]
     for magnitude in np.unique(magnitudes).tolist():
         alike, step = pairs[magnitudes == magnitude], max(1, WORDS_AT_ONCE >> magnitude)
-        yield from (alike[start : start + step] for start in range(0, len(alike), step))
+        yield from ((alike[start : start + step], 1 << magnitude) for start in range(0, len(alike), step))
 
 
 def _align(ones: np.ndarray, others: np.ndarray, surplus: np.ndarray, allowed: np.ndarray) -> np.ndarray:

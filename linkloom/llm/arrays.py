@@ -75,6 +75,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def occurrence_labelled(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit hashes, each changed by how often it has come before, so that all differ."""
+    starts = run_starts(np.sort(hashes))
+    if len(starts) == len(hashes):
+        return hashes
+    occurrences, copies = np.empty_like(hashes), np.diff(starts, append=len(hashes))
+    occurrences[hashes.argsort(kind="stable")] = np.arange(len(hashes)) - starts.repeat(copies)
+    return hashes ^ mix(hashes * occurrences)
+
+
 def list_array(lists: Sequence[np.ndarray]) -> pa.ListArray:
     """One or more arrays of 64-bit integers as an Arrow column of signed lists."""
     return pa.ListArray.from_arrays(offsets_of([len(values) for values in lists]), np.concatenate(lists).view(np.int64))

@@ -18,8 +18,8 @@ from linkloom.session import partitions_for
 from linkloom.sources.scratch import Stored, discard
 
 TILE = ["bucket", "low", "high"]
-PART_MEMBERS = 512
-SKETCH_TESTS_PER_ROW = 50
+PART_LOAD = 4096
+ROWS_PER_TILED_ROW = 10
 
 
 def link_groups(
@@ -27,9 +27,10 @@ def link_groups(
 ) -> Stored:
     """``node`` and group ``label`` of every item that is linked to another in one of its buckets.
 
-    ``members`` has ``bucket`` and ``node``, and ``sketches`` has ``node`` and a ``sketch`` of fixed
-    size. ``known_links`` are any links ``a, b``; they affect only the cost. ``links_in`` gets the
-    tiles that are left and returns links that connect whatever is linked within them.
+    ``members`` has ``bucket``, ``node`` and the ``load`` that it puts on a task, 1 for an ordinary
+    item. ``sketches`` has ``node`` and a ``sketch`` of fixed size. ``known_links`` are any links
+    ``a, b``; they affect only the cost. ``links_in`` gets the tiles that are left and returns
+    links that connect whatever is linked within them.
     """
     first = components(known_links)
     unsettled = _unsettled(members, sketches, first)
@@ -100,12 +101,12 @@ def _unsettled(members: Stored, sketches: Stored, labels: Stored) -> Stored:
     In a bucket of several parts, the largest group has the last ones to itself.
     """
     labelled = look_up(members.frame, labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    largest, size = F.max(F.struct("count", "label")), F.sum("count")
-    buckets = labelled.groupBy("bucket", "label").count().groupBy("bucket")
+    largest, size = F.max(F.struct("load", "label")), F.sum("load")
+    buckets = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load")).groupBy("bucket")
     layouts = buckets.agg(
         largest["label"].alias("major"),
-        F.ceil((size - largest["count"]) / PART_MEMBERS).alias("minor_parts"),
-        F.when(size > PART_MEMBERS, F.ceil(largest["count"] / PART_MEMBERS)).otherwise(0).alias("major_parts"),
+        F.ceil((size - largest["load"]) / PART_LOAD).alias("minor_parts"),
+        F.when(size > PART_LOAD, F.ceil(largest["load"] / PART_LOAD)).otherwise(0).alias("major_parts"),
     )
     mixed = keep(layouts.where("minor_parts > 0"), members.rows)
     part = F.expr(
@@ -123,5 +124,5 @@ def _tiles(unsettled: Stored) -> DataFrame:
     tiles = unsettled.frame.withColumn("partner", partners).selectExpr(
         "bucket", "least(part, partner) AS low", "greatest(part, partner) AS high", "part", "node", "label", "sketch"
     )
-    work = (unsettled.metrics["tiled_rows"] or 0) * PART_MEMBERS / SKETCH_TESTS_PER_ROW
+    work = (unsettled.metrics["tiled_rows"] or 0) * ROWS_PER_TILED_ROW
     return tiles.repartition(partitions_for(tiles.sparkSession, work), *TILE)

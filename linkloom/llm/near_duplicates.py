@@ -12,9 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.stars import stars
-from linkloom.llm.alignment import are_within
-from linkloom.llm.arrays import BASE, list_array, mix, portions, run_starts
+from linkloom.llm.alignment import Aligner, word_bitmap
+from linkloom.llm.arrays import BASE, list_array, mix, occurrence_labelled, portions
 from linkloom.llm.groups import TILE, link_groups, meet, with_contents
 from linkloom.llm.tables import DOCUMENT, keep, keyed_texts, look_up, lookup_side, renamed, with_decisions
 from linkloom.llm.words import Words, alphabet
@@ -24,6 +23,8 @@ from linkloom.sources.scratch import Stored, discard
 BITMAP_WORDS = 16
 RANKED_AT_ONCE = 1 << 16
 ALIGNED_BYTES = 1 << 23
+ALIGNED_ROWS = 64
+WORDS_PER_LOAD = 2048
 ROUNDING = 1e-9
 LINKS = "a bigint, b bigint"
 
@@ -78,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, options: OrderMinHash = OrderMinHash()
 
 def signatures(shingles: np.ndarray, options: OrderMinHash) -> np.ndarray:
     """For each of several orders, a hash of the first few occurrence-labelled shingles as they follow in the text."""
-    labelled = _labelled(shingles)
+    labelled = occurrence_labelled(shingles)
     orders = mix(np.arange(1, options.signatures + 1, dtype=np.uint64) * BASE) | 1
     places = np.empty((options.signatures, options.samples), np.int64)
     step = max(1, RANKED_AT_ONCE // len(labelled))
@@ -93,23 +94,13 @@ def signatures(shingles: np.ndarray, options: OrderMinHash) -> np.ndarray:
     return hashes
 
 
-def _labelled(hashes: np.ndarray) -> np.ndarray:
-    """The hashes, each changed by how often it has come before, so that all differ."""
-    starts = run_starts(np.sort(hashes))
-    if len(starts) == len(hashes):
-        return hashes
-    occurrences = np.empty_like(hashes)
-    occurrences[hashes.argsort(kind="stable")] = np.arange(len(hashes)) - starts.repeat(np.diff(starts, append=len(hashes)))
-    return hashes ^ mix(hashes * occurrences)
-
-
 def _classes(docs: DataFrame, options: OrderMinHash) -> tuple[Stored, Stored]:
     """Each row's ``digest`` of its words; and ``first`` and ``class_size`` for digests in a class of several rows."""
     texts = keyed_texts(docs)
     sign = partial(_sign, options=options)
-    signed = keep(texts.mapInArrow(sign, f"{DOCUMENT}, digest binary, signatures array<bigint>"))
-    rows = keep(signed.frame.drop("signatures"), signed.rows)
-    copies = signed.frame.groupBy("digest", "signatures")
+    signed = keep(texts.mapInArrow(sign, f"{DOCUMENT}, digest binary, load int, signatures array<bigint>"))
+    rows = keep(signed.frame.select("document", "digest"), signed.rows)
+    copies = signed.frame.groupBy("digest", "load", "signatures")
     distinct = copies.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
     nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()), options.signatures * signed.rows)
     discard(signed)
@@ -157,8 +148,8 @@ def _similar_nodes(texts: DataFrame, nodes: Stored, options: OrderMinHash) -> St
 
 
 def _shared_buckets(nodes: Stored, options: OrderMinHash) -> Stored:
-    """``bucket``, ``node`` and the bucket's least node as ``leader``, for signatures that several nodes have."""
-    entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node")
+    """``bucket``, ``node``, ``load`` and the bucket's least node as ``leader``, for signatures that several nodes have."""
+    entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node", "load")
     in_hot_buckets, others = find_hot_keys(entries, "bucket").split(entries, "bucket")
     bucket = Window.partitionBy("bucket")
     counted = others.withColumns({"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)})
@@ -183,7 +174,8 @@ def _sign(batches: Iterator[pa.RecordBatch], options: OrderMinHash) -> Iterator[
         texts, shingles = words.by_text(), words.shingles(options.shingle_words).by_text()
         digests = [xxhash.xxh3_128_digest(own if len(own) else raw.as_buffer()) for own, raw in zip(texts, batch["text"])]
         signed = list_array([signatures(own, options) if len(own) else own for own in shingles])
-        yield pa.record_batch({"document": batch["document"], "digest": digests, "signatures": signed})
+        loads = (np.diff(words.offsets) // WORDS_PER_LOAD + 1).astype(np.int32)
+        yield pa.record_batch({"document": batch["document"], "digest": digests, "load": loads, "signatures": signed})
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +183,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbols = alphabet()
     for batch in portions(batches):
         texts = Words(batch["text"], symbols).whole().by_text()
-        bits = np.zeros((len(texts), 64 * BITMAP_WORDS), bool)
-        for own_bits, words in zip(bits, texts):
-            own_bits[_labelled(words) % len(own_bits)] = True
-        sketches = np.column_stack([np.packbits(bits, axis=1).view(np.int64), list(map(len, texts))])
+        sketches = [np.append(word_bitmap(words, 64 * BITMAP_WORDS), np.uint64(len(words))) for words in texts]
         contents = [words.astype(np.uint32).tobytes() for words in texts]
         yield pa.record_batch({"node": batch["node"], "sketch": list_array(sketches), "content": contents})
 
@@ -214,19 +203,26 @@ def _word_lists(contents: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def _aligned_pairs(pairs: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     for batch in portions(pairs, ALIGNED_BYTES, "content_a"):
         texts, ones = _word_lists(batch["content_a"]) + _word_lists(batch["content_b"]), np.arange(len(batch))
-        yield batch.select(["a", "b"]).filter(are_within(texts, ones, ones + len(batch), tolerance))
+        yield batch.select(["a", "b"]).filter(Aligner(texts, tolerance).are_linked(ones, ones + len(batch)))
 
 
 def _aligned_tile(tile: pa.Table, tolerance: float) -> pa.Table:
-    """Just enough links to connect a tile's linked groups. A pair is aligned only under its first common signature."""
+    """Just enough links to connect a tile's linked groups.
+
+    A pair is aligned only under the first signature that it shares, and not once it is connected.
+    """
     bucket, low, high = (tile[name][0].as_py() for name in TILE)
-    parts, labels = tile["part"].to_numpy(), tile["label"].to_numpy()
-    is_open = (parts[:, None] + parts == low + high) & (labels[:, None] < labels)
-    for column in np.stack(tile["signatures"].to_numpy()).T:
-        if np.all(column == bucket):
-            break
-        is_open &= column[:, None] != column
-    ones, others = np.nonzero(is_open)
-    is_linked = are_within(_word_lists(tile["content"]), ones, others, tolerance)
-    links = pa.record_batch({"a": labels[ones[is_linked]], "b": labels[others[is_linked]]})
-    return pa.Table.from_batches(stars(iter([links]), mask=0)).rename_columns(links.column_names)
+    parts, signed = tile["part"].to_numpy(), np.stack(tile["signatures"].to_numpy(), axis=1)
+    earlier = signed[: np.all(signed == bucket, axis=1).argmax()]
+    labels, groups = np.unique(tile["label"], return_inverse=True)
+    aligner, merged = Aligner(_word_lists(tile["content"]), tolerance), np.arange(len(labels))
+    for start in range(0, len(tile), ALIGNED_ROWS):
+        rows, rest = np.s_[start : start + ALIGNED_ROWS, None], np.s_[start:]
+        is_open = np.triu((parts[rows] + parts[rest] == low + high) & (merged[groups[rows]] != merged[groups[rest]]))
+        for signature in earlier:
+            is_open &= signature[rows] != signature[rest]
+        pairs = np.argwhere(is_open) + start
+        for one, other in groups[pairs[aligner.are_linked(*pairs.T)]].tolist():
+            if merged[one] != merged[other]:
+                merged[merged == merged[other]] = merged[one]
+    return pa.table({"a": labels[merged], "b": labels}).filter(labels[merged] != labels)

@@ -26,7 +26,7 @@ def test_a_long_chain_and_a_star_are_each_one_component(spark):
 
 @pytest.mark.parametrize("known", [0, 60])
 def test_known_links_and_tiles_do_not_change_the_groups(spark, monkeypatch, known):
-    monkeypatch.setattr(groups, "PART_MEMBERS", 4)
+    monkeypatch.setattr(groups, "PART_LOAD", 4)
     rng = random.Random(3)
     nodes = rng.sample(range(300), 120)
     members = [(bucket, node) for node in nodes for bucket in {min(rng.randrange(8), 4) for _ in range(2)}]
@@ -37,7 +37,7 @@ def test_known_links_and_tiles_do_not_change_the_groups(spark, monkeypatch, know
         return close.selectExpr("one.node AS a", "other.node AS b")
 
     found = groups.link_groups(
-        keep(small_frame(spark, members, "bucket int, node int")),
+        keep(small_frame(spark, members, "bucket int, node int").withColumn("load", F.lit(1))),
         keep(small_frame(spark, list(zip(nodes, nodes)), "node int, sketch int")),
         small_frame(spark, rng.sample(links, known), "a int, b int"),
         links_in,

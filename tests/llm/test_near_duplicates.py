@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from linkloom.llm import groups
-from linkloom.llm.alignment import are_within
+from linkloom.llm.alignment import Aligner
 from linkloom.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes, signatures
 from linkloom.llm.words import Words, alphabet
 from tests.comparison import assert_same_rows
@@ -33,7 +33,7 @@ def test_banded_alignment_agrees_with_the_full_table(size, symbols):
     shares = np.array([edit_distance(one, other) / max(len(one), len(other), 1) for one in texts for other in texts])
     pairs = np.divmod(np.arange(len(shares)), len(texts))
     for tolerance in np.abs(np.unique(shares)[:, None] + [-1e-9, 1e-9]).ravel():
-        assert np.array_equal(are_within(list(map(np.uint32, texts)), *pairs, tolerance), shares <= tolerance)
+        assert np.array_equal(Aligner(list(map(np.uint32, texts)), tolerance).are_linked(*pairs), shares <= tolerance)
 
 
 def test_signatures_tell_order_and_repeats_apart():
@@ -43,9 +43,9 @@ def test_signatures_tell_order_and_repeats_apart():
     assert np.mean(forward == twice) == pytest.approx(0.25, abs=0.06)
 
 
-@pytest.mark.parametrize("session, part_members", [("spark", 512), ("strained", 3)])
-def test_classes_equal_those_of_aligning_all_pairs_with_a_common_signature(request, monkeypatch, session, part_members):
-    monkeypatch.setattr(groups, "PART_MEMBERS", part_members)
+@pytest.mark.parametrize("session, part_load", [("spark", 512), ("strained", 3)])
+def test_classes_equal_those_of_aligning_all_pairs_with_a_common_signature(request, monkeypatch, session, part_load):
+    monkeypatch.setattr(groups, "PART_LOAD", part_load)
     rng = random.Random(10)
     originals, passage = [samples.words(rng, size) for size in (20, 40, 40, 60)], samples.words(rng, 30)
     texts = [edited(rng, rng.choice(originals), rng.choice([0, 1, 2, 3, 6, 12])) for _ in range(50)]
