@@ -15,10 +15,14 @@ HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 BROADCAST_BYTES = "spark.linkloom.broadcastBytes"
 LOOKUP_BYTES = "spark.linkloom.lookupBytes"
 LONG_COLUMN_CELLS = "spark.linkloom.longColumnCells"
+BLOCK_TERMS = "spark.linkloom.blockTerms"
+BUCKET_ROWS = "spark.linkloom.bucketRows"
 HUB_LINKS = "spark.linkloom.hubLinks"
 CODE_BITS = "spark.linkloom.codeBits"
 # Switched off, equal stages share their generated code, which is then compiled and warmed up once.
 NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # These choose between ways of computing a result; exact results do not depend on them.
 SETTING_DEFAULTS = {
@@ -26,6 +30,8 @@ SETTING_DEFAULTS = {
     BROADCAST_BYTES: 160_000_000,
     LOOKUP_BYTES: 32_000_000,
     LONG_COLUMN_CELLS: 256,
+    BLOCK_TERMS: 16_000_000,
+    BUCKET_ROWS: 250_000,
     HUB_LINKS: 64,
     CODE_BITS: 63,
 }
@@ -40,16 +46,16 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     NUMBERED_CLASSES: "false",
     # Streams remember every product they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_CHANGELOG: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
 MAX_PARTITIONS = 200_000
+# With more than this for each core, Spark splits the files by itself.
+SPLIT_BYTES = 8_000_000
 
 
 def build_session(
@@ -99,6 +105,19 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(frame: DataFrame, task_bytes: int, source: DataFrame | None = None) -> DataFrame:
+    """Before costly work on each row: deal ``frame`` to more tasks if its files would leave cores idle.
+
+    No task gets less than ``task_bytes`` of the files, which are those of ``source`` if it is given.
+    """
+    source = frame if source is None else source
+    if source.isStreaming:
+        return frame
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
+    tasks = min(cores, size // task_bytes)
+    return frame.repartition(tasks) if size < cores * SPLIT_BYTES and 0 < len(source.inputFiles()) < tasks else frame
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor() as pool:

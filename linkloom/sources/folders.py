@@ -17,28 +17,44 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether Spark wrote the folder to its end."""
-    files, marker = locate(spark, f"{path}/{SUCCESS_MARKER}")
-    return files.exists(marker)
+def finished_numbers(spark: SparkSession, parent: str, name: str, marker: str = SUCCESS_MARKER) -> list[int]:
+    """The ascending ``n`` of all folders ``parent/name=n`` that have a file like ``marker``."""
+    files, pattern = locate(spark, f"{parent}/{name}=*/{marker}")
+    folders = (status.getPath().getParent().getName() for status in files.globStatus(pattern) or [])
+    return sorted({int(folder.partition("=")[2]) for folder in folders})
 
 
-def finished_numbers(spark: SparkSession, parent: str, name: str) -> list[int]:
-    """The ascending ``n`` of all completely written folders ``parent/name=n``."""
-    files, pattern = locate(spark, f"{parent}/{name}=*/{SUCCESS_MARKER}")
-    folders = (status.getPath().getParent().getName() for status in files.globStatus(pattern) or [])
-    return sorted(int(folder.partition("=")[2]) for folder in folders)
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside ``path`` that the library writes it. For a name like ``batch=7`` that holds for every number."""
+    files, location = locate(spark, path)
+    if not files.exists(marker := _claim_of(location)):
+        files.create(marker, True).close()
 
 
 def is_replaceable(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is free, or holds the finished or broken-off output of a Spark write."""
+    """Whether ``path`` is free, or holds the finished or broken-off output of a Spark write.
+
+    A stop during a commit or an overwrite can leave part files without any of Spark's markers.
+    They count as broken-off output only where the library has claimed the path before.
+    """
     files, location = locate(spark, path)
     if not files.exists(location):
         return True
     if files.getFileStatus(location).isFile():
         return False
-    markers = (location.suffix(f"/{name}") for name in (SUCCESS_MARKER, "_temporary"))
-    return any(map(files.exists, markers)) or not files.listStatusIterator(location).hasNext()
+    if any(files.exists(location.suffix(f"/{name}")) for name in (SUCCESS_MARKER, "_temporary")):
+        return True
+    is_claimed, listing = files.exists(_claim_of(location)), files.listFiles(location, True)
+    while listing.hasNext():
+        if not (is_claimed and listing.next().getPath().getName().startswith(("part-", "_", "."))):
+            return False
+    return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the caller has itself made in this run."""
+    files, location = locate(spark, path)
+    files.delete(location, True)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -83,3 +99,7 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
+
+
+def _claim_of(location):
+    return location.getParent().suffix(f"/.linkloom-{location.getName().partition('=')[0]}")

@@ -73,7 +73,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def store(frame: DataFrame, path: str, **metrics: Column) -> Stored:
     """Write ``frame`` to ``path``; its row count and ``metrics`` come from the same pass."""
     observed, observation = _observe(frame, metrics)
-    write_parquet(observed, path)
+    write_parquet(observed, path, claim=path not in _own_folders)
     return Stored(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get, path)
 
 
@@ -85,14 +85,17 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
 def checkpoint(frame: DataFrame, **metrics: Column) -> Stored:
     """Like ``materialize``, with less overhead, for the vector that one step hands to the next.
 
-    Spark does not learn the table's size, and it is Spark's cleaner that frees the files.
+    Spark does not learn the table's size.
     """
     context = frame.sparkSession.sparkContext
     root = shared_root(frame.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     observed, observation = _observe(frame, metrics)
-    return Stored(observed.checkpoint(), observation.get)
+    saved = observed.checkpoint()
+    path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _own_folders.add(path)
+    return Stored(saved, observation.get, path)
 
 
 @contextmanager
@@ -130,8 +133,7 @@ def _observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame
 def _remove_own(spark: SparkSession, path: str) -> None:
     if path in _own_folders:
         _own_folders.remove(path)
-        files, location = folders.locate(spark, path)
-        files.delete(location, True)
+        folders.remove(spark, path)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:

@@ -15,9 +15,9 @@ from linkloom.functions.formatting import format_line
 from linkloom.sources import folders
 
 
-def write_parquet(frame: DataFrame, path: str) -> None:
-    """Write a folder of Parquet files."""
-    _writer(frame, path).parquet(path)
+def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None, claim: bool = True) -> None:
+    """Write a folder of Parquet files. A path that is never written again needs no ``claim``."""
+    _writer(frame, path, claim).option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
 
 
 def write_lines(frame: DataFrame, path: str, line: Column | str = "line_text") -> int:
@@ -40,14 +40,17 @@ def write_value(spark: SparkSession, value: float | None, path: str) -> None:
     write_delimited(spark.range(1, numPartitions=1).select(F.lit(value).alias("value")), path)
 
 
-def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
+def _writer(frame: DataFrame, path: str, claim: bool = True) -> DataFrameWriter:
     files, location = folders.locate(frame.sparkSession, path)
     # The marker is what tells a finished folder from a broken-off one, whatever the cluster's default.
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if not files.exists(location):
-        return writer
-    if not folders.is_replaceable(frame.sparkSession, path):
+    is_new = not files.exists(location)
+    if not (is_new or folders.is_replaceable(frame.sparkSession, path)):
         raise FileExistsError(f"{path} holds something other than the output of an earlier run")
+    if claim:
+        folders.claim(frame.sparkSession, path)
+    if is_new:
+        return writer
     folder = files.makeQualified(location).toUri()
     for source in map(urlsplit, frame.inputFiles()):
         same_store = source.netloc == (folder.getAuthority() or "")

@@ -23,29 +23,13 @@ ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
-# Two complete groups of four, joined by one mutual link.
-TWO_CLIQUES = [*permutations("1234", 2), *permutations("5678", 2), ("4", "5"), ("5", "4")]
-
-# Each vertex of 1 to 15 with its targets. The links 8 -> 10 and 10 -> 9 have no reverse, which
-# tells scaling by in-degree from scaling by out-degree.
-LOPSIDED_TARGETS = {
-    1: (2, 12, 13),
-    2: (1, 3, 12, 13),
-    3: (2, 4, 14),
-    4: (3, 5),
-    5: (4, 6, 14),
-    6: (5, 7, 8, 15),
-    7: (6, 8, 15),
-    8: (6, 7, 9, 10, 15),
-    9: (8, 14),
-    10: (9, 11),
-    11: (10, 12, 14),
-    12: (1, 2, 11, 13),
-    13: (1, 2, 12, 14),
-    14: (3, 5, 9, 11, 13, 15),
-    15: (6, 7, 8, 14),
-}
-LOPSIDED = [(str(src), str(dst)) for src, targets in LOPSIDED_TARGETS.items() for dst in targets]
+# Complete groups of three and of five, joined by one mutual link.
+TWO_CLIQUES = [*permutations("123", 2), *permutations("45678", 2), ("3", "4"), ("4", "3")]
+
+# A ring of eleven with links both ways, in which every third vertex also links to its double. These
+# links have no reverse, which tells scaling by in-degree from scaling by out-degree.
+LOPSIDED = [(str(n), str((n + step) % 11)) for n in range(11) for step in (1, -1)]
+LOPSIDED += [(str(n), str(2 * n % 11)) for n in (3, 6, 9)]
 
 # Ids that differ only in case or blanks, and ids whose order differs between UTF-8 and UTF-16.
 ODD_IDS = ["", " p01", "P01", "007", '"q', "a,b", "x\ty", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{BLUE BOOK}"]
@@ -75,7 +59,14 @@ def read_text(folder) -> list[list[str]]:
 
 def step_files(output) -> dict[str, set[str]]:
     """The data files of each stored step. Their names change whenever a step is written again."""
-    return {step.name: {part.name for part in step.glob("part-*")} for step in Path(output, "steps").iterdir()}
+    return {step.name: {part.name for part in step.glob("part-*")} for step in Path(output, "resume").glob("[!.]*")}
+
+
+def leave_only_parts(*folders) -> None:
+    """Take away markers and notes, as a stop in the middle of a commit or an overwrite can."""
+    for folder in folders:
+        for marker in Path(folder).glob("[_.]*"):
+            marker.unlink()
 
 
 def write_tables(folder, rows_by_table: dict) -> str:
@@ -152,6 +143,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     flows.update({(row, col): 0.25 for row in ("p07", "P01", "") for col in ids[::2]})
     flows.update({(row, "p03"): 0.125 for row in ids[:40]})
     records = [scraped(seq) for seq in rng.sample(range(1000), 120)]
+    vectors = [[1.0, 2.0, 0.5], [1.0, 2.0, 0.5], None, [], [None, -3.0], [0, 0, 0, math.nan], [0.25, math.inf]]
     urls = ["HTTPS://M.Shop.Example:80/dp/a", "http://shop.example@ads.test/", "http://u:p@shop.example?x", "/dp/a"]
     return {
         "fetched_pages": [page(i, any_id(), links="a,,b") for i in range(20)]
@@ -165,5 +157,5 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "flow_matrix": [(row, col, val) for (row, col), val in flows.items()],
         "score_vector": [(asin, rng.choice([0.0, -0.125, 0.25, 0.25, 0.5])) for asin in [*ids[5:], "unseen"]],
         "cluster_lines": [(2 * i, cluster_line(i)) for i in range(60)],
-        "embeddings": list(enumerate([[1.0, 2.0, 0.5], [1.0, 2.0, 0.5], None, [], [None, -3.0], [0, 0, 0, math.nan]])),
+        "embeddings": list(zip(range(9), vectors, [1, 1, 4, 3, 1, 2, None])),
     }

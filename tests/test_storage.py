@@ -10,11 +10,11 @@ from linkloom.plans import upkeep
 from linkloom.session import NUMBERED_CLASSES, recommended
 from linkloom.sources import schemas
 from linkloom.sources.readers import read_records
-from linkloom.sources.scratch import CHECKPOINT_DIR, discard, materialize, shared_root, store
+from linkloom.sources.scratch import CHECKPOINT_DIR, checkpoint, discard, materialize, shared_root, store
 from linkloom.sources.steps import STEP_NOTE, DurableSteps, scratch_steps
 from linkloom.sources.versions import write_version
 from tests.comparison import assert_same_rows
-from tests.samples import record, write_rows, write_text
+from tests.samples import leave_only_parts, record, write_rows, write_text
 
 
 def session_on(master: str, conf: dict):
@@ -35,6 +35,13 @@ def test_only_scratch_tables_are_discarded(spark, tmp_path):
     assert kept.frame.count() == 3
 
 
+def test_a_discarded_checkpoint_frees_its_files(spark):
+    saved = checkpoint(spark.range(3))
+    assert any(Path(saved.path.removeprefix("file:")).iterdir())
+    discard(saved)
+    assert not Path(saved.path.removeprefix("file:")).exists()
+
+
 def test_a_stored_step_frees_its_helper_tables_but_not_its_input(spark):
     source, helpers = materialize(spark.range(3)), []
 
@@ -85,6 +92,21 @@ def test_a_failed_write_leaves_the_old_version_readable(spark, tmp_path):
     assert read_records(spark, str(tmp_path), "id bigint").count() == 5
 
 
+def test_bare_part_files_are_replaced_only_in_the_librarys_own_table(spark, tmp_path):
+    own, foreign = tmp_path / "own", tmp_path / "foreign"
+    for rows in (3, 4):
+        write_version(spark.range(rows), str(own))
+    leave_only_parts(own / "table_version=2")
+    assert read_records(spark, str(own), "id bigint").count() == 3
+    assert write_version(spark.range(5), str(own)).count() == 5
+
+    write_text(own / "table_version=3" / "notes.txt", [("keep me",)])
+    write_text(foreign / "table_version=1" / "part-0", [("keep me",)])
+    for table in (own, foreign):
+        with pytest.raises(FileExistsError):
+            write_version(spark.range(1), str(table))
+
+
 def test_merging_the_same_crawl_twice_leaves_the_same_tables(spark, tmp_path):
     crawl = [record(1, "a", price=None), record(2, "a", links=["b", "c", "unknown"]), record(3, "c", links=None)]
     records = write_rows(tmp_path / "records", crawl, schemas.RECORDS)
