@@ -36,7 +36,7 @@ def graph_tables(spark: SparkSession, output_path: str) -> GraphTables:
     return GraphTables(
         UpsertTable(spark, f"{output_path}/nodes", schemas.NODES, schemas.NODE_FIELDS),
         UpsertTable(spark, f"{output_path}/edges", schemas.EDGES, ENDS),
-        UpsertTable(spark, f"{output_path}/waiting", schemas.EDGES, ENDS),
+        UpsertTable(spark, f"{output_path}/waiting", schemas.EDGES, ["dst", "src"]),
     )
 
 

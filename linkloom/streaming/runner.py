@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.session import estimated_bytes, partitions_for
+from linkloom.session import STATE_CHANGELOG, STATE_STORE, estimated_bytes, partitions_for, recommended
 from linkloom.sources.scratch import scratch_path
 from linkloom.sources.writers import write_parquet
 
@@ -31,7 +31,7 @@ def start(
     """Hand each micro-batch's changed rows to ``apply``, going on from the last checkpoint.
 
     With an ``interval`` such as "1 minute" the query keeps running; without one it takes what
-    has arrived so far and ends.
+    has arrived so far and ends. State is kept in RocksDB unless the session has chosen a store.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -39,7 +39,8 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{output_path}/checkpoint")
+    with recommended(changes.sparkSession, STATE_STORE), recommended(changes.sparkSession, STATE_CHANGELOG):
+        return writer.start(checkpointLocation=f"{output_path}/checkpoint")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

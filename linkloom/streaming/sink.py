@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,57 +12,78 @@ from pyspark.sql.types import StructType
 
 from linkloom.operators.rows import last_per_key
 from linkloom.operators.skew import NO_HOT_KEYS, lookup_join
+from linkloom.session import BUCKET_ROWS, setting
 from linkloom.sources import folders
-from linkloom.sources.scratch import small_frame
+from linkloom.sources.scratch import small_frame, store
 from linkloom.sources.writers import write_parquet
 
-SNAPSHOT_EVERY = 20
+SNAPSHOT_EVERY = 8
+SNAPSHOT_NOTE = "_snapshot.json"
+MAX_BUCKETS = 65_536
+BUCKET = "key_bucket"
+
+
+class Piece(NamedTuple):
+    """A folder with the changes from the batch ``first`` on, in so many ``buckets``; 0 for a single batch."""
+
+    path: str
+    first: int
+    buckets: int = 0
 
 
 class UpsertTable:
     """Each micro-batch writes only the rows it changed, into a folder named by its batch id.
 
     A replayed batch writes the same folder again, and a half-written folder is ignored, so no
-    change is lost or applied twice. Every ``snapshot_every`` batches the changes are folded into
-    a snapshot, which bounds what a reader has to merge. The stream never again reads folders
-    older than the last snapshot but one.
+    change is lost or applied twice. Every ``snapshot_every`` batches are folded into a snapshot,
+    as many snapshots into a larger one, and so on, so n batches rewrite a row about log n times.
+    Snapshots and large batches are partitioned by a hash of the first key, and a lookup reads only
+    the buckets that it touches. Folders that this object wrote are removed once a snapshot has
+    replaced them and another has followed; those of earlier runs are only ignored.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
     ):
+        if snapshot_every < 2:
+            raise ValueError("snapshot_every must be at least 2")
         self._spark = spark
         self._path = path
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._written: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a batch."""
+        """The current rows, or the rows as they were ``before`` a recent batch."""
         if before is None:
             before = max(folders.finished_numbers(self._spark, self._path, "batch"), default=-1) + 1
-        return self._current(self._history(before)).select(self._columns)
+        return self._current(self._rows(self._pieces(before)))
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like ``read``, but merges only the rows that match ``wanted``, a table of key columns."""
+        """Like ``read``, for the rows that match ``wanted``, a table of the first key and maybe others."""
         hot = NO_HOT_KEYS if set(wanted.columns) == set(self._keys) else None
-        matches = lookup_join(self._history(before), wanted.distinct(), wanted.columns, "left_semi", hot)
-        return self._current(matches).select(self._columns)
+        history = self._rows(self._pieces(before), wanted)
+        return self._current(lookup_join(history, wanted.distinct(), wanted.columns, "left_semi", hot))
 
     def ever_stored(self, wanted: DataFrame, before: int) -> DataFrame:
         """The distinct rows of ``wanted`` that some batch wrote. Reads only their columns."""
-        history = self._history(before).select(wanted.columns)
-        return lookup_join(history, wanted.distinct(), wanted.columns, "left_semi").distinct()
+        history = self._rows(self._pieces(before), wanted).select(wanted.columns)
+        return history.distinct().join(wanted.distinct(), wanted.columns, "left_semi")
 
     def upsert(self, changes: DataFrame, batch_id: int, deleted: Column | bool = False) -> DataFrame:
         """Store a batch's ``changes``, one per key, and return them as stored."""
         marks = (F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(deleted).alias("_deleted"))
-        batch, snapshot = self._folders(batch_id)
-        write_parquet(changes.select(*self._columns, *marks), batch)
-        if (batch_id + 1) % self._snapshot_every == 0 and not folders.is_finished(self._spark, snapshot):
-            write_parquet(self._current(self._history(batch_id + 1)), snapshot)
-        return self._spark.read.schema(self._stored_schema).parquet(batch).select(self._columns)
+        batch = store(changes.select(*self._columns, *marks), f"{self._path}/batch={batch_id}")
+        self._written.add(batch.path)
+        span = 1
+        while (batch_id + 1) % (span * self._snapshot_every) == 0:
+            span *= self._snapshot_every
+        if span > 1 or batch.rows > 2 * setting(self._spark, BUCKET_ROWS):
+            self._snapshot(batch_id + 1 - span, batch_id)
+            self._retire(needed=[batch.path, *(piece.path for n in (0, 1) for piece in self._pieces(batch_id + n))])
+        return self._rows([Piece(batch.path, batch_id)]).select(self._columns)
 
     def add(self, deltas: DataFrame, batch_id: int) -> None:
         """Add a batch's ``deltas`` to the stored counts; rows whose counts all reach 0 are deleted."""
@@ -69,21 +92,51 @@ class UpsertTable:
         totals = both.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in counts))
         self.upsert(totals, batch_id, deleted=F.expr(" AND ".join(f"{name} = 0" for name in counts)))
 
-    def _history(self, before: int) -> DataFrame:
-        """The last snapshot before a batch, and the changes since."""
-        paths = []
-        for batch, snapshot in map(self._folders, reversed(range(before))):
-            if folders.is_finished(self._spark, snapshot):
-                paths.append(snapshot)
-                break
-            if folders.is_finished(self._spark, batch):
-                paths.append(batch)
-        if not paths:
-            return small_frame(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
-
-    def _folders(self, batch_id: int) -> tuple[str, str]:
-        return f"{self._path}/batch={batch_id}", f"{self._path}/snapshot={batch_id}"
+    def _pieces(self, before: int) -> list[Piece]:
+        """The fewest finished folders that together hold all changes before a batch, newest first."""
+        batches, snapshots = (set(folders.finished_numbers(self._spark, self._path, kind)) for kind in ("batch", "snapshot"))
+        pieces = []
+        for last in sorted(batches | snapshots, reverse=True):
+            if last >= (pieces[-1].first if pieces else before):
+                continue
+            snapshot = f"{self._path}/snapshot={last}"
+            if last in snapshots and (note := folders.read_note(self._spark, f"{snapshot}/{SNAPSHOT_NOTE}")):
+                pieces.append(Piece(snapshot, **note))
+            elif last in batches:
+                pieces.append(Piece(f"{self._path}/batch={last}", last))
+        return pieces
+
+    def _rows(self, pieces: Sequence[Piece], wanted: DataFrame | None = None) -> DataFrame:
+        """The stored changes, or at least those in the buckets of ``wanted``."""
+        finest = max((piece.buckets for piece in pieces), default=0)
+        touched = wanted.select(self._bucket(finest)).distinct().collect() if wanted is not None and finest > 1 else None
+        reader, parts = self._spark.read.schema(f"{self._stored_schema}, {BUCKET} int"), []
+        if batches := [piece.path for piece in pieces if not piece.buckets]:
+            parts.append(reader.parquet(*batches))
+        for path, _, buckets in (piece for piece in pieces if piece.buckets):
+            is_touched = F.lit(True) if touched is None else F.col(BUCKET).isin({n % buckets for (n,) in touched})
+            parts.append(reader.parquet(path).where(is_touched))
+        return reduce(DataFrame.union, parts).drop(BUCKET) if parts else small_frame(self._spark, [], self._stored_schema)
+
+    def _snapshot(self, first: int, last: int) -> None:
+        pieces = [piece for piece in self._pieces(last + 1) if piece.first >= first]
+        if pieces[0].buckets:
+            return
+        path, changes = f"{self._path}/snapshot={last}", self._rows(pieces)
+        buckets = min(1 << (changes.count() // setting(self._spark, BUCKET_ROWS)).bit_length(), MAX_BUCKETS)
+        # A delete has to be kept for as long as older pieces may hold its row.
+        merged = last_per_key(changes, self._keys, ["_batch"]).where(F.lit(first > 0) | ~F.col("_deleted"))
+        write_parquet(merged.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET), path, BUCKET)
+        folders.write_note(self._spark, f"{path}/{SNAPSHOT_NOTE}", {"first": first, "buckets": buckets})
+        self._written.add(path)
+
+    def _retire(self, needed: Sequence[str]) -> None:
+        for path in self._written.difference(needed):
+            self._written.remove(path)
+            folders.remove(self._spark, path)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets)).cast("int")
 
     def _current(self, history: DataFrame) -> DataFrame:
-        return last_per_key(history, self._keys, ["_batch"]).where("NOT _deleted")
+        return last_per_key(history, self._keys, ["_batch"]).where("NOT _deleted").select(self._columns)

@@ -5,19 +5,20 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.session import BUCKET_ROWS, STATE_STORE
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from linkloom.streaming import links, products
 from linkloom.streaming.sink import UpsertTable
 from tests.comparison import assert_same_rows
-from tests.samples import page, record, write_rows, write_text
+from tests.samples import leave_only_parts, page, record, write_rows, write_text
 
 FOUR_DAYS = 4 * 24 * 60
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds one file and runs a job on it, as if its last run had died just before committing."""
+    """Adds one file and runs a job on it, as if its last run had died in the middle of committing."""
 
     def run(job, rows, schema=schemas.RECORDS) -> str:
         number = len(list(tmp_path.glob("arrivals/*")))
@@ -25,6 +26,7 @@ def deliver(spark, tmp_path):
         write_rows(path, rows, schema) if schema else write_text(path, rows)
         for name in (f"{number - 1}", f".{number - 1}.crc") if number else ():
             (tmp_path / "checkpoint" / "commits" / name).unlink()
+        leave_only_parts(*tmp_path.glob(f"*/batch={number - 1}") if number % 2 else ())
         job(spark, str(path.parent), str(tmp_path)).awaitTermination()
         return str(tmp_path)
 
@@ -94,5 +96,41 @@ def test_snapshots_and_half_written_batches_do_not_change_a_table(spark, tmp_pat
     (tmp_path / "batch=4" / "_SUCCESS").unlink()
 
     assert_same_rows(table.read(), [("a", 3), ("c", 5)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=1", "batch=2"}
+    folders = {path.partition(str(tmp_path))[2].split("/")[1] for path in table.read().inputFiles()}
+    assert folders == {"snapshot=1", "batch=2"}
     assert_same_rows(table.read(before=1), batches[0])
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS, 1000)
+    table = UpsertTable(session, str(tmp_path), "key bigint, n bigint", ["key"])
+    table.add(session.range(30_000).selectExpr("id AS key", "1L AS n"), 0)
+    (needed,) = session.read.parquet(f"{tmp_path}/snapshot=0").where("key = 7").select(F.input_file_name()).first()
+    others = [part for part in tmp_path.rglob("part-*") if not needed.endswith(str(part))]
+    assert len(others) > 30
+    for part in others:
+        part.write_text("corrupted for the test, so that reading it would fail")
+
+    deltas = small_frame(session, [(7, 2)], "key bigint, n bigint")
+    table.add(deltas, 1)
+    assert_same_rows(table.lookup(deltas.select("key"), before=2), [(7, 3)])
+
+
+def test_a_long_run_keeps_few_folders_and_its_deletes(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint", ["key"], snapshot_every=2)
+    for batch_id in range(14):
+        changes = small_frame(spark, [(batch_id,), (batch_id - 9,)], "key bigint")
+        table.upsert(changes, batch_id, deleted=F.col("key") < batch_id)
+    assert_same_rows(table.read(), [(key,) for key in range(5, 14)])
+    assert_same_rows(table.read(before=13), [(key,) for key in range(4, 13)])
+    kept = {"snapshot=7", "snapshot=11", "snapshot=13", "batch=12", "batch=13"}
+    assert {folder.name for folder in tmp_path.glob("*=*")} == kept
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE)
+    write_rows(tmp_path / "arrivals" / "0", [record(1, "a")], schemas.RECORDS)
+    products.track_clean_products(session, f"{tmp_path}/arrivals", str(tmp_path)).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
