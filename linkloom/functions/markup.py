@@ -47,13 +47,14 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
 def page_blocks(html: Column, asin: Column) -> Column:
     """A struct with the decoded text of each of ``BLOCKS``, null where the page lacks it."""
     extract = F.arrow_udf(_blocks_of_batch, ", ".join(f"{name} string" for name in BLOCKS))
     # Keeps the optimizer from copying the call into every filter on an extracted field.
-    return extract.asNondeterministic()(html, asin)
+    return extract.asNondeterministic()(F.make_valid_utf8(html), F.make_valid_utf8(asin))
 
 
 def _blocks_of_batch(pages: pa.Array, asins: pa.Array) -> pa.Array:
@@ -63,13 +64,18 @@ def _blocks_of_batch(pages: pa.Array, asins: pa.Array) -> pa.Array:
     return pa.array(found, pa.struct([(name, pa.string()) for name in BLOCKS]))
 
 
+def _decoded(text: str) -> str:
+    """Resolve entities. Python refuses numbers of thousands of digits, and eight already lie beyond Unicode."""
+    return unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _read_tag(inside: str | None) -> tuple[str | None, bool, set[str], str | None]:
     """A tag's element (None if it cannot have content), whether it closes, its roles and its name."""
     tag = ATTRIBUTE.search(inside)[1].lower() if inside else None
     closes = bool(inside) and inside.startswith("/")
     if closes or tag not in LAYOUT_TAGS:
         return None if tag in VOID_TAGS else tag, closes, set(), None
-    values = {name.lower(): unescape("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(inside))}
+    values = {name.lower(): _decoded("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(inside))}
     roles = {ROLE_BY_CLASS.get((tag, name)) for name in values.get("class", "").split()}
     roles.add(ROLE_BY_ID.get((tag, values.get("id"))))
     return tag, False, roles - {None}, values.get("name")
@@ -113,4 +119,4 @@ def find_blocks(html: str, asin: str, read_tag=_read_tag) -> dict[str, str]:
             stack.append((tag, roles))
             open_count[tag] += 1
     texts = pieces[::2]
-    return {role: "".join(map(unescape, texts[start : ends.get(role)])) for role, start in starts.items()}
+    return {role: "".join(map(_decoded, texts[start : ends.get(role)])) for role, start in starts.items()}

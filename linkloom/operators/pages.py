@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.markup import page_blocks
 from linkloom.functions.urls import PRODUCT_BASE_URL, SHOP_DOMAIN, in_domain, product_id, product_url, url_host
+from linkloom.session import spread
 
 LINK_LIMIT = 25
+TASK_BYTES = 300_000
 
 # How the shop words prices, ratings, review counts and the maker's byline.
 PRICE_PATTERN = r"\$([0-9.]*)"
@@ -55,7 +57,7 @@ def extract_links(pages: DataFrame, link_limit: int = LINK_LIMIT, base_url: str
 def _with_blocks(pages: DataFrame) -> DataFrame:
     fetched = pages.where(F.col("http_status").between(200, 299))
     named = fetched.select("fetch_id", "fetched_at", "html", product_id("url").alias("asin"))
-    return named.withColumn("blocks", page_blocks(F.col("html"), F.col("asin")))
+    return spread(named, TASK_BYTES, pages).withColumn("blocks", page_blocks(F.col("html"), F.col("asin")))
 
 
 def _price(block: str) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 from xml.etree.ElementTree import Element, SubElement
@@ -13,11 +14,12 @@ from linkloom.functions.markup import find_blocks
 from linkloom.operators.pages import extract_links, extract_products
 from linkloom.plans.crawling import scrape
 from linkloom.queries import crawling, ranking, streams
+from linkloom.session import concurrently
 from linkloom.sources import schemas
 from linkloom.sources.readers import table_path
 from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows
-from tests.samples import START, page, read_text, write_rows
+from tests.samples import START, page, read_text, write_rows, write_tables
 
 
 class Document(HTMLParser):
@@ -201,3 +203,20 @@ def test_scrape_writes_one_unbroken_line_per_product(spark, tmp_path):
     ]
     scrape(spark, write_rows(tmp_path / "pages", pages, schemas.PAGES), f"{tmp_path}/out", "Other.test", link_limit=2)
     assert read_text(tmp_path / "out" / "feed") == [["A", "Page 2", "", "2.0", "", "", "{(x),(y)}"]]
+
+
+def test_endless_entities_stop_no_query_and_change_no_other_row(spark, tmp_path):
+    # The corrupted entities are made up for the test.
+    endless, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    *fetch, html = page(2, "b", links="a")
+    corrupted = html.replace("Page", endless + padded).replace("<table", f'<table name="{endless}"')
+    plain = html.replace("Page", "\N{REPLACEMENT CHARACTER}A")
+    folders = [
+        write_tables(tmp_path / name, {"fetched_pages": [page(1, "a", links="b"), (*fetch, body)]})
+        for name, body in (("corrupted", corrupted), ("plain", plain))
+    ]
+    extracting = (crawling.extract_product_fields, crawling.extract_product_links, crawling.scrape_pages_to_feed)
+    for query in (*extracting, streams.stream_pages_to_products, ranking.pages_to_ranks):
+        found, expected = concurrently(spark, *(partial(query, spark, folder) for folder in folders))
+        assert found.count() == 2
+        assert_same_rows(found, expected)
