@@ -9,10 +9,10 @@ import pytest
 from linkloom.operators import matrix
 from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.dense import dense_adjacency_rows, dense_product
-from linkloom.operators.flow import Flow, flow_step
+from linkloom.operators.flow import Flow, cut_into_blocks, flow_step
 from linkloom.operators.pruning import pruned_product
 from linkloom.operators.skew import NO_HOT_KEYS, find_hot_keys
-from linkloom.session import BROADCAST_BYTES, LONG_COLUMN_CELLS, setting
+from linkloom.session import BLOCK_TERMS, BROADCAST_BYTES, LONG_COLUMN_CELLS, setting
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows
@@ -99,7 +99,17 @@ def test_chained_products_shuffle_once_each_and_keep_other_columns(spark):
     assert len(set(re.findall(r"Exchange .*plan_id=(\d+)", plan))) == 1 + 1 + 3
 
 
-@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0}, {LONG_COLUMN_CELLS: 5}, {LONG_COLUMN_CELLS: 19}])
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {},
+        {BROADCAST_BYTES: 0},
+        {BROADCAST_BYTES: 0, BLOCK_TERMS: 100},
+        {LONG_COLUMN_CELLS: 5},
+        {LONG_COLUMN_CELLS: 19},
+        {"spark.sql.optimizer.disableHints": True, "spark.sql.autoBroadcastJoinThreshold": -1},
+    ],
+)
 def test_every_way_of_taking_a_flow_step_agrees(spark, settings, monkeypatch):
     monkeypatch.setattr("linkloom.session.MIN_TASK_ROWS", 100)
     session = spark.newSession()
@@ -113,6 +123,28 @@ def test_every_way_of_taking_a_flow_step_agrees(spark, settings, monkeypatch):
     assert result.has_long_columns == (np.count_nonzero(kept, axis=0).max() > setting(session, LONG_COLUMN_CELLS))
 
 
+@pytest.mark.parametrize("broadcast_bytes, value, epsilon", [(10**8, 0.5, 0.01), (0, 0.005, 0)])
+def test_a_column_that_grows_long_is_no_longer_packed(spark, broadcast_bytes, value, epsilon):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, broadcast_bytes)
+    tree = session.range(200 + 200 * 200).selectExpr("id AS row_id", "id DIV 200 - 1 AS col_id", f"{value}D AS val")
+    flow = Flow.of(tree)
+    result = flow_step(flow, flow, epsilon=epsilon)
+    assert_same_rows(result.stored.frame.selectExpr("size(val)", "is_long").distinct(), [(1, True)])
+    assert_same_rows(result.matrix, [(leaf, -1, 1 / 40_000) for leaf in range(200, 40_200)])
+
+
+def test_a_block_with_many_terms_is_split(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_TERMS, 20_000)
+    dense = np.eye(600)
+    dense[:60, :60] = 1
+    columns = Flow.of(sparse(session, dense)).short_columns
+    blocks, _ = cut_into_blocks(columns, columns, 2)
+    heavy_columns = blocks.where("size(val) = 60").groupBy("block").count()
+    assert blocks.count() == 600 and max(count for _, count in heavy_columns.collect()) * 60**2 < 2.5 * 20_000
+
+
 def test_copies_of_one_cell_are_merged_before_they_meet_each_other(spark):
     copies = spark.range(200_000).selectExpr("'a' AS row_id", "'a' AS col_id", "1D / 200000 AS val")
     flow = Flow.of(copies)
