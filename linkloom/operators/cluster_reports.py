@@ -19,7 +19,7 @@ def leaders(clusters: Clusters, ranks: DataFrame) -> DataFrame:
     """The best-ranked member and the total rank of each cluster that has a ranked member."""
     best = F.min(F.struct((-significant(F.col("pagerank"))).alias("order"), "asin", "pagerank"))
     return (
-        lookup_join(clusters.members(), ranks, "asin")
+        lookup_join(clusters.members(), ranks, "asin", hot=clusters.hot_members())
         .groupBy("attractor")
         .agg(best.alias("best"), F.sum("pagerank").alias("rank_sum"))
         .selectExpr("attractor", "best.asin AS leader", "best.pagerank AS leader_rank", "rank_sum")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,13 +15,12 @@ from linkloom.functions.hashing import set_fingerprint
 from linkloom.functions.parsing import field, parse_count, parse_value, split_fields
 from linkloom.operators.codes import Codes
 from linkloom.operators.rows import number_rows
-from linkloom.operators.skew import fanout_join, hot_keys_from_counts, lookup_join
+from linkloom.operators.skew import HotKeys, fanout_join, find_hot_keys, hot_keys_from_counts, lookup_join
 from linkloom.session import concurrently
 from linkloom.sources import schemas
 from linkloom.sources.scratch import Stored, materialize
 
 MIN_CLUSTER_SIZE = 3
-MEMBERS_PER_LINE = 100_000
 QUANTILE_ACCURACY = 10_000
 
 MEMBER = ["attractor", "asin", "size"]
@@ -66,11 +65,15 @@ class Clusters:
         members = lookup_join(_cells(self.columns), heads, "row_id", hot=hot)
         return members.select(*MEMBER, *members.drop("row_id", *MEMBER).columns)
 
+    def hot_members(self) -> HotKeys:
+        """The products that may be in very many clusters, estimated without building ``members``."""
+        return find_hot_keys(_cells(self.columns), "asin")
+
     def titled(self, nodes: DataFrame) -> Clusters:
         """The clusters with a ``cluster_no``, and with one member and its ``title`` per node row.
 
         Clusters are numbered before the small ones go. Then their ``size`` is counted anew, so
-        members without a node can leave a cluster below the minimum.
+        members without a node can leave a cluster below the minimum. ``member_count`` is the size before.
         """
         numbered, columns = concurrently(
             nodes.sparkSession,
@@ -78,7 +81,7 @@ class Clusters:
             lambda: materialize(fanout_join(self.columns, nodes.select("asin", "title"), "asin")).frame,
         )
         sizes = _cells(columns).groupBy("row_id").agg(F.count("*").alias("size"))
-        heads = self._large(numbered).drop("size").join(sizes, "row_id")
+        heads = self._large(numbered).withColumnRenamed("size", "member_count").join(sizes, "row_id")
         return Clusters(columns, materialize(heads, largest=F.max("size")), min_size=0)
 
     def summary(self) -> DataFrame:
@@ -92,26 +95,9 @@ class Clusters:
 
 
 def nest_members(titled: DataFrame) -> DataFrame:
-    """One row per cluster with all its titled ``members`` in one sorted list.
-
-    The list is a single value. For clusters too large for that, use ``cluster_lines``.
-    """
-    return titled.groupBy("cluster_no", "attractor", "size").agg(_listed(F.struct("asin", "title")))
-
-
-def cluster_lines(titled: Clusters, members_per_line: int = MEMBERS_PER_LINE) -> DataFrame:
-    """``cluster_no``, ``size`` and ``members``, the fields of a stored cluster.
-
-    A cluster above ``members_per_line`` is spread over several lines with the same number.
-    Only one of them states the size, so that statistics count the cluster once.
-    """
-    line_count = F.ceil(F.col("size") / members_per_line)
-    line = F.pmod(F.xxhash64("asin", "title", F.spark_partition_id()), line_count).alias("line")
-    placed = titled.members().select("cluster_no", "size", line, F.struct("asin", "title").alias("member"))
-    # The line with the size must exist even if no member is dealt to it.
-    first_lines = titled.heads.where(line_count > 1).selectExpr("cluster_no", "size", "0", "NULL")
-    lines = placed.union(first_lines).groupBy("cluster_no", "size", "line").agg(_listed(F.col("member")))
-    return lines.selectExpr("cluster_no", "if(line = 0, size, NULL) AS size", "members")
+    """One row per cluster with all its titled ``members`` in one sorted list, which must fit into a task."""
+    members = F.sort_array(F.collect_list(F.struct("asin", "title"))).alias("members")
+    return titled.groupBy("cluster_no", "attractor", "size").agg(members)
 
 
 def parse_cluster_lines(lines: DataFrame) -> DataFrame:
@@ -125,14 +111,16 @@ def parse_cluster_lines(lines: DataFrame) -> DataFrame:
 
 
 def size_quantiles(clusters: DataFrame) -> DataFrame:
-    """One row: the number of sizes, their exact extremes and their approximate quartiles."""
+    """One row: the number of sizes, their exact extremes, their approximate quartiles and their mean."""
     stats = clusters.agg(
         F.count("size").alias("clusters"),
         F.min("size").alias("min_size"),
         F.percentile_approx("size", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
         F.max("size").alias("max_size"),
+        F.avg("size").alias("mean_size"),
     )
-    return stats.selectExpr("clusters", "min_size", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75", "max_size")
+    quartiles = ("q[0] AS q25", "q[1] AS q50", "q[2] AS q75")
+    return stats.selectExpr("clusters", "min_size", *quartiles, "max_size", "mean_size")
 
 
 def strongest_attractors(matrix: DataFrame) -> DataFrame:
@@ -143,7 +131,3 @@ def strongest_attractors(matrix: DataFrame) -> DataFrame:
 
 def _cells(columns: DataFrame) -> DataFrame:
     return columns.withColumn("row_id", F.explode("row_ids")).drop("row_ids")
-
-
-def _listed(member: Column) -> Column:
-    return F.sort_array(F.collect_list(member)).alias("members")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.operators import cluster_reports, pagerank
 from linkloom.operators.clusters import Clusters, nest_members, parse_cluster_lines
@@ -13,14 +14,16 @@ from linkloom.operators.graph import Graph, symmetrize, weighted_edges
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
 from linkloom.plans import clustering
 from linkloom.session import concurrently
-from linkloom.sources.readers import load_table, table_as_text, table_path
-from linkloom.sources.scratch import materialize, scratch_path
+from linkloom.sources import folders, schemas
+from linkloom.sources.readers import load_table, read_delimited, table_as_text, table_path
+from linkloom.sources.scratch import materialize, scratch_path, small_frame
 
 
 def markov_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clustering job: the titled members of each cluster once the flow has settled."""
     edges, nodes = table_path(data_dir, "graph_edges"), table_path(data_dir, "graph_nodes")
-    return clustering.cluster_graph(spark, edges, scratch_path(spark, "clustering"), nodes).drop("steps_run")
+    output = scratch_path(spark, "clustering")
+    return clustering.cluster_graph(spark, edges, output, nodes, with_steps=False).drop("steps_run")
 
 
 def markov_clusters_ten_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def markov_clusters_ten_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_clusters_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of a run that pauses after step two and is finished by a second run."""
     edges = table_path(data_dir, "graph_edges")
-    run = partial(clustering.cluster_graph, spark, edges, scratch_path(spark, "clustering"))
+    run = partial(clustering.cluster_graph, spark, edges, scratch_path(spark, "clustering"), with_steps=False)
     members = run(pause_after=2)
     return (run() if members is None else members).select("attractor", "asin", "size", "steps_run")
 
@@ -59,7 +62,31 @@ def mcl_iterate(spark: SparkSession, data_dir: str) -> DataFrame:
 def mcl_postprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustering stage three: the stored flow's clusters, each with its list of titled members."""
     flows, nodes = table_path(data_dir, "flow_matrix"), table_path(data_dir, "graph_nodes")
-    return nest_members(clustering.finish_clustering(spark, flows, nodes, scratch_path(spark, "clustering")))
+    return nest_members(clustering.finish_clustering(spark, flows, nodes, scratch_path(spark, "clustering")).members())
+
+
+def mcl_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics that stage three stores, read back: how many titled clusters there are, and how large."""
+    flows, nodes = table_path(data_dir, "flow_matrix"), table_path(data_dir, "graph_nodes")
+    output = scratch_path(spark, "clustering")
+    clustering.finish_clustering(spark, flows, nodes, output, with_lines=False)
+    stats = read_delimited(spark, f"{output}/stats", schemas.CLUSTER_STATS)
+    return stats.select("clusters", "mean_size", "min_size", "q25", "q50", "q75", "max_size")
+
+
+def mcl_stored_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters that stopping after each step would give, by finishing every step that the job stored."""
+    nodes, output = table_path(data_dir, "graph_nodes"), scratch_path(spark, "clustering")
+    clustering.cluster_graph(spark, table_path(data_dir, "graph_edges"), output, nodes, with_lines=False)
+
+    def finish(step: int) -> DataFrame:
+        paths = f"{output}/steps/step={step}", nodes, scratch_path(spark, "clustering")
+        heads = clustering.finish_clustering(spark, *paths, with_lines=False).heads
+        return heads.select(F.lit(step), "attractor", "member_count", "size")
+
+    steps = folders.finished_numbers(spark, f"{output}/steps", "step", marker="part-*")
+    no_steps = small_frame(spark, [], "step int, attractor string, member_count bigint, size bigint")
+    return reduce(DataFrame.union, concurrently(spark, *(partial(finish, step) for step in steps)), no_steps)
 
 
 def flow_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:

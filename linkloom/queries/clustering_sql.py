@@ -104,6 +104,16 @@ SELECT cluster_no, attractor, count(*) AS size,
        list(struct_pack(asin, title) ORDER BY asin, title NULLS FIRST) AS members
 FROM members JOIN graph_nodes USING (asin) GROUP BY cluster_no, attractor
 """
+MCL_STORED_STEPS = f"""
+WITH {_start_matrix()}, {_run("flow")},
+rows AS (
+    SELECT step, row_id, list(col_id ORDER BY col_id) AS ids FROM flow_steps
+    WHERE step BETWEEN 1 AND (SELECT step FROM flow_stop) GROUP BY step, row_id),
+members AS (
+    SELECT step, min(row_id) AS attractor, len(ids) AS member_count, unnest(ids) AS asin
+    FROM rows WHERE len(ids) >= 3 GROUP BY step, ids)
+SELECT step, attractor, member_count, count(*) AS size FROM members JOIN graph_nodes USING (asin) GROUP BY ALL
+"""
 FLOW_CLUSTER_SUMMARY = f"""
 WITH {_STORED_FLOW_MEMBERS}
 SELECT count(*) AS clusters, avg(size) AS mean_size, max(size) AS max_size,

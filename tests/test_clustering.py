@@ -3,23 +3,26 @@
 from itertools import permutations
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from linkloom.operators.clusters import Clusters, cluster_lines, parse_cluster_lines, size_quantiles
+from linkloom.operators.cluster_reports import match_to_stored
+from linkloom.operators.clusters import Clusters, parse_cluster_lines
 from linkloom.operators.graph import Graph
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
 from linkloom.plans import clustering
-from linkloom.queries.clustering import stored_cluster_stats
+from linkloom.queries.clustering import mcl_cluster_stats, stored_cluster_stats
 from linkloom.queries.clustering_sql import LOAD_STORED_CLUSTERS
 from linkloom.sources import schemas
 from linkloom.sources.readers import read_lines
-from linkloom.sources.scratch import small_frame
-from linkloom.sources.writers import write_delimited
+from linkloom.sources.scratch import materialize, small_frame
+from tests import dense_models
 from tests.comparison import assert_is_quantile, assert_same_rows, run_sql
-from tests.samples import LOPSIDED, TWO_CLIQUES, read_text, step_files, write_text
+from tests.samples import LOPSIDED, TWO_CLIQUES, leave_only_parts, read_text, step_files, write_tables, write_text
 
 TITLES = list(zip("12345678", "ABCDEFGH"))
-CLIQUE_LINES = [["1", "4", "{(1,A),(2,B),(3,C),(4,D)}"], ["2", "4", "{(5,E),(6,F),(7,G),(8,H)}"]]
+CLIQUE_LINES = [["1", "3", "{(1,A),(2,B),(3,C)}"], ["2", "5", "{(4,D),(5,E),(6,F),(7,G),(8,H)}"]]
+CLIQUE_CELLS = [np.count_nonzero(flow) for flow in dense_models.flows(TWO_CLIQUES, 6)[1:]]
 
 
 @pytest.fixture
@@ -27,26 +30,28 @@ def cliques(tmp_path):
     return write_text(tmp_path / "edges", TWO_CLIQUES), write_text(tmp_path / "nodes", TITLES)
 
 
-def assert_clique_clusters(folder, stats=("2", "4", "4", "4", "4", "4")):
+def assert_clique_clusters(folder, stats=("2", "3", "3", "3", "5", "5", "4.0")):
     assert sorted(read_text(Path(folder, "clusters"))) == CLIQUE_LINES
     assert read_text(Path(folder, "stats")) == [list(stats)]
 
 
 def test_the_flow_settles_once_the_bridge_is_pruned(spark):
     run = MarkovClustering(Graph.of(small_frame(spark, TWO_CLIQUES, schemas.EDGES)))
-    assert [state.flow.cells for state in run.states(MarkovOptions())] == [46, 46, 46, 46, 32]
+    assert [state.flow.cells for state in run.states(MarkovOptions())] == CLIQUE_CELLS
+    assert CLIQUE_CELLS[-1] == 3**2 + 5**2
 
 
 def test_an_unsettled_run_ends_with_overlapping_clusters(spark):
     graph = Graph.of(small_frame(spark, LOPSIDED, schemas.EDGES))
     sums = graph.self_link_matrix().groupBy("col_id").sum("val").toDF("col_id", "total")
-    assert_same_rows(sums.where("abs(total - 1) > 1e-9"), [("8", 1.2), ("9", 0.75)])
+    assert_same_rows(sums.where("abs(total - 1) > 1e-9"), [("1", 3 / 4), ("3", 4 / 3), ("7", 3 / 4), ("9", 4 / 3)])
 
     run = MarkovClustering(graph)
     states = list(run.states(MarkovOptions(max_steps=10, stop_when_settled=False)))
-    assert [state.flow.cells for state in states] == [141, 189, 191, 192, 158, 124, 117, 105, 94, 70]
-    assert_same_rows(run.clusters(states[6]).heads.select("size"), [(9,), (11,), (15,)])
-    assert_same_rows(run.clusters(states[9]).heads.select("size"), [(7,), (9,), (15,)])
+    flows = dense_models.flows(LOPSIDED, 10)[1:]
+    assert [state.flow.cells for state in states] == list(map(np.count_nonzero, flows))
+    for step in (2, 9):
+        assert_same_rows(run.clusters(states[step]).members(), dense_models.cluster_members(LOPSIDED, flows[step]))
 
 
 def test_a_paused_run_goes_on_from_its_stored_steps(spark, cliques, tmp_path):
@@ -57,13 +62,28 @@ def test_a_paused_run_goes_on_from_its_stored_steps(spark, cliques, tmp_path):
     before = step_files(out)
     assert before["step=1"] != other_settings["step=1"] and not (out / "clusters").exists()
 
-    assert clustering.cluster_graph(spark, edges, str(out), nodes).first().steps_run == 5
+    assert clustering.cluster_graph(spark, edges, str(out), nodes).first().steps_run == 6
     assert before.items() < step_files(out).items()
     assert_clique_clusters(out)
 
 
+def test_the_stages_take_a_whole_runs_steps_and_a_shorter_rerun_replaces_them(spark, cliques, tmp_path):
+    (edges, nodes), out = cliques, tmp_path / "out"
+    clustering.cluster_graph(spark, edges, str(out), nodes, pause_after=2)
+    leave_only_parts(out / "resume" / "step=2", out / "steps")
+    clustering.cluster_graph(spark, edges, str(out), nodes)
+    assert_clique_clusters(out)
+    clustering.finish_clustering(spark, f"{out}/steps/step=6", nodes, f"{tmp_path}/stage")
+    assert_clique_clusters(tmp_path / "stage")
+    advanced, _ = clustering.step_clustering(spark, f"{out}/steps/step=2", f"{tmp_path}/stage")
+    assert_same_rows(advanced, spark.read.parquet(f"{out}/steps/step=3"))
+
+    clustering.cluster_graph(spark, edges, str(out), nodes, max_steps=1)
+    assert [step.name for step in (out / "steps").glob("step=*")] == ["step=1"]
+
+
 def test_heavy_links_decide_the_clusters_of_a_weighted_graph(spark, tmp_path):
-    edges = [(a, b, 1 if (a < "5") == (b < "5") else 0.001) for a, b in permutations("12345678", 2)]
+    edges = [(a, b, 1 if (a < "4") == (b < "4") else 0.001) for a, b in permutations("12345678", 2)]
     edges, nodes = write_text(tmp_path / "edges", edges), write_text(tmp_path / "nodes", TITLES)
     clustering.cluster_graph(spark, edges, f"{tmp_path}/out", nodes, weighted=True)
     assert_clique_clusters(tmp_path / "out")
@@ -77,12 +97,12 @@ def test_the_one_shot_job_reports_count_and_mean(spark, cliques, tmp_path):
 def test_the_stages_chain_through_their_text_files(spark, cliques, tmp_path):
     (edges, nodes), out = cliques, f"{tmp_path}/out"
     _, rows = clustering.prepare_clustering(spark, edges, out, write_text(tmp_path / "count", [(8,)]))
-    assert (rows, read_text(f"{out}/num_vertices")) == (34, [["8"]])
-    assert [clustering.step_clustering(spark, f"{out}/matrix", out)[1] for _ in range(5)] == [46, 46, 46, 46, 32]
+    assert (rows, read_text(f"{out}/num_vertices")) == (36, [["8"]])
+    assert [clustering.step_clustering(spark, f"{out}/matrix", out)[1] for _ in range(6)] == CLIQUE_CELLS
     clustering.finish_clustering(spark, f"{out}/matrix", nodes, out)
     assert_clique_clusters(out)
     clustering.describe_clusters(spark, f"{out}/clusters", out)
-    assert read_text(f"{out}/quantiles") == [["4"] * 5]
+    assert read_text(f"{out}/quantiles") == [["3", "3", "3", "5", "5"]]
 
 
 def test_a_feed_becomes_a_stored_graph_and_clusters(spark, tmp_path):
@@ -105,15 +125,24 @@ def test_clusters_are_numbered_first_and_sized_last(spark):
     assert_same_rows(members.select("cluster_no", "attractor", "size", "asin", "title"), expected)
 
 
-def test_a_huge_cluster_spans_lines_but_counts_once(spark, tmp_path):
-    cells = spark.range(103).selectExpr("if(id < 100, 'large', 'small') AS row_id", "string(id) AS col_id")
-    titled = Clusters.of(cells).titled(cells.selectExpr("col_id AS asin", "'t' AS title"))
-    write_delimited(cluster_lines(titled, members_per_line=10), str(tmp_path))
-    stored = parse_cluster_lines(read_lines(spark, str(tmp_path)))
-    assert max(len(line.members) for line in stored.collect()) < 25
-    expected = [(1 if number < 100 else 2, str(number), "t") for number in range(103)]
-    assert_same_rows(stored.selectExpr("int(cluster_id)", "inline(members)"), expected)
-    assert_same_rows(size_quantiles(stored).select("clusters", "min_size", "max_size"), [(2, 3, 100)])
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_huge_cluster_is_one_line_that_matches_itself(spark, tmp_path, partitions):
+    ids = spark.range(0, 250_000, 1, partitions)
+    matrix = materialize(ids.selectExpr("'large' AS row_id", "string(id) AS col_id", "1D AS val"))
+    nodes = materialize(ids.selectExpr("string(id) AS asin", "'t' AS title"))
+    clustering.finish_clustering(spark, matrix.path, nodes.path, str(tmp_path))
+    members = ",".join(f"({asin},t)" for asin in sorted(map(str, range(250_000))))
+    assert read_text(tmp_path / "clusters") == [["1", "250000", f"{{{members}}}"]]
+    assert spark.read.parquet(f"{tmp_path}/members").count() == 250_000
+    stored = parse_cluster_lines(read_lines(spark, f"{tmp_path}/clusters"))
+    assert_same_rows(match_to_stored(Clusters.of(matrix.frame), stored).drop("old_line_no"), [("large", 250_000, 1.0)])
+
+
+def test_the_stored_stats_of_unequal_clusters(spark, tmp_path):
+    flows = [(f"row{size}", f"p{member}", 1.0) for size in (2, 3, 4, 6, 9, 23) for member in range(size)]
+    nodes = [(f"p{member}", *[None] * 5) for member in range(1, 23)]
+    tables = write_tables(tmp_path, {"flow_matrix": flows, "graph_nodes": nodes})
+    assert_same_rows(mcl_cluster_stats(spark, tables), [(5, 8.0, 2, 3, 5, 8, 22)])
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
