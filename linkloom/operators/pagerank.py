@@ -7,8 +7,9 @@ out-links is lost until the final rescaling. See ``walks`` for variants that los
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,19 @@ TRACE_SCHEMA = "damping double, step int, vertices bigint, rank_sum double, max_
 
 @dataclass(frozen=True)
 class Ranking:
-    """``ranks`` holds ``asin`` and ``pagerank``, scaled to sum 1."""
+    """The outcome of a run."""
 
     ranks: DataFrame
-    steps_run: int
+    """``asin`` and ``pagerank``, scaled to sum 1."""
     converged: bool
+    vectors: Sequence[DataFrame]
+    """The unscaled ranks after each step, by vertex code."""
+    max_diffs: Sequence[float | None]
+    """The largest change of a rank in each step."""
+
+    @property
+    def steps_run(self) -> int:
+        return len(self.vectors)
 
 
 def check_damping(damping: float) -> None:
@@ -84,17 +93,21 @@ def rank(
     if steps:
         vector, matrix = steps("start", lambda: vector).frame, steps("matrix", lambda: matrix).frame
     teleport, tolerance = (_per_vertex(amount, graph.num_targets) for amount in (1 - damping, TOLERANCE))
+    vectors, max_diffs = [], []
     with graph.coded.cached(matrix) as links:
-        for plan in in_plans(max_steps, 1 if steps else STEPS_PER_PLAN):
-            stored = _advance(links, vector, plan, teleport, tolerance, steps or checkpoint_steps)
-            calm_step = _first_calm_step(stored, plan)
-            if calm_step and calm_step < plan[-1]:
-                # The plan went past convergence, so it is taken again, only as far as needed.
-                stored = _advance(links, vector, range(plan[0], calm_step + 1), teleport, tolerance, checkpoint_steps)
-            vector = stored.frame.select("asin", "val").dropna()
-            if calm_step:
+        plans = in_plans(max_steps, 1 if steps else STEPS_PER_PLAN)
+        for after, total, max_diff in _advance(links, vector, plans, teleport, steps or checkpoint_steps):
+            vectors.append(after)
+            max_diffs.append(max_diff)
+            if converged := (max_diff or 0) < tolerance:
                 break
-    return Ranking(_as_ranks(graph, vector, stored.metrics["total"]), calm_step or max_steps, bool(calm_step))
+    return Ranking(_as_ranks(graph, after, total), converged, vectors, max_diffs)
+
+
+def history(graph: Graph, ranking: Ranking) -> DataFrame:
+    """The vectors of a run by product id, each with its ``step``."""
+    numbered = (vector.withColumn("step", F.lit(step)) for step, vector in enumerate(ranking.vectors, 1))
+    return graph.codes.decode(reduce(DataFrame.union, numbered), "asin")
 
 
 def rank_in_fixed_steps(graph: Graph, damping: float = DAMPING, step_count: int = 3) -> DataFrame:
@@ -164,31 +177,27 @@ def compare_ranks(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _advance(
-    links: CachedMatrix, vector: DataFrame, plan: range, teleport: float, tolerance: float, steps: Steps
-) -> Stored:
-    """Store the vector after the steps of ``plan``; a rank that dropped out on the way is null.
+    links: CachedMatrix, vector: DataFrame, plans: Sequence[range], teleport: float, steps: Steps
+) -> Iterator[tuple[DataFrame, float | None, float | None]]:
+    """The vector after each step, with its sum and its largest change.
 
-    Each step appends a bit to ``moved``, set if the rank changed by ``tolerance`` or more. So the
-    pass that stores the last step also tells which of the steps left every rank calm.
+    The steps of a plan are stored together, each as a column in which a rank that has dropped out
+    is null. So a run can stop at any of them without computing it again.
     """
-    change = F.abs(F.col("val") - F.col("old"))
-    moved = F.col("moved") * 2 + F.when(change >= tolerance, 1).otherwise(0)
-    state = vector.withColumn("moved", F.lit(0))
-    for _ in plan:
-        product = links.times(state.withColumn("old", F.col("val")))
-        state = product.withColumn("val", F.col("val") + teleport).withColumn("moved", moved)
-    state = state.where("val IS NOT NULL OR moved > 0").select("asin", "val", change.alias("change"), "moved")
-    measures = {"ranked": F.count("val"), "total": F.sum("val"), "max_diff": F.max("change")}
-    stored = steps(f"step={plan[-1]}", lambda: state, moved=F.bit_or("moved"), **measures)
-    ranked, max_diff = stored.metrics["ranked"], stored.metrics["max_diff"] or 0
-    log.info("Step %d: %d ranked vertices, largest change %.3g", plan[-1], ranked, max_diff)
-    return stored
-
-
-def _first_calm_step(stored: Stored, plan: range) -> int | None:
-    """The first step of ``plan`` in which no rank moved."""
-    bit_per_step = format(stored.metrics["moved"] or 0, f"0{len(plan)}b")
-    return plan[bit_per_step.index("0")] if "0" in bit_per_step else None
+    for plan in plans:
+        state, measures = vector.toDF("asin", f"after_{plan[0] - 1}"), {}
+        for step in plan:
+            before, after = f"after_{step - 1}", f"after_{step}"
+            product = links.times(state.withColumn(after, F.col(before)), [after])
+            state = product.withColumn(after, F.col(after) + teleport)
+            measures[f"ranked_{step}"], measures[f"total_{step}"] = F.count(after), F.sum(after)
+            measures[f"max_diff_{step}"] = F.expr(f"max(abs({after} - {before}))")
+        stored = steps(f"step={plan[-1]}", lambda: state, **measures)
+        for step in plan:
+            ranked, total, max_diff = (stored.metrics[f"{name}_{step}"] for name in ("ranked", "total", "max_diff"))
+            log.info("Step %d: %d ranked vertices, largest change %.3g", step, ranked, max_diff or 0)
+            vector = stored.frame.selectExpr("asin", f"after_{step} AS val").dropna()
+            yield vector, total, max_diff
 
 
 def _as_ranks(graph: Graph, vector: DataFrame, total: float | None) -> DataFrame:

@@ -17,7 +17,7 @@ from linkloom.sources import schemas
 from linkloom.sources.readers import input_fingerprint, read_edges, read_records
 from linkloom.sources.scratch import materialize, small_frame
 from linkloom.sources.steps import DurableSteps
-from linkloom.sources.writers import write_delimited, write_value
+from linkloom.sources.writers import write_delimited, write_parquet, write_value
 
 
 def rank_graph(
@@ -29,22 +29,30 @@ def rank_graph(
     max_steps: int = MAX_STEPS,
     weighted: bool = False,
     pause_after: int | None = None,
+    with_steps: bool = True,
 ) -> DataFrame | None:
     """Rank a stored graph until it converges and write ``ranks``, highest first.
 
-    The vertices with their count, the start vector, the damped matrix, and each step's vector
-    with its largest change are kept under ``steps``, the last three by vertex code. A run that
-    broke off, or was told to ``pause_after`` a step, goes on from there as long as edges and
-    settings are the same. If ``weighted``, rank follows the weight in each edge's third field.
-    With ``nodes_path`` the ranks get titles. Returns them with ``steps_run``, or None on a pause.
+    The vertices with their count, the start vector, the damped matrix, and each step's vector are
+    kept under ``resume`` in the run's own form. A run that broke off, or was told to
+    ``pause_after`` a step, goes on from there as long as edges and settings are the same.
+    ``max_diffs`` lists each step with its largest change. ``with_steps`` also writes this run's
+    vectors by product id as ``steps/step=N``, which the stage jobs accept.
+
+    If ``weighted``, rank follows the weight in each edge's third field. With ``nodes_path`` the
+    ranks get titles. Returns them with ``steps_run``, or None on a pause.
     """
     edges = input_fingerprint(spark, edges_path)
     parameters = {"job": "pagerank", "edges": edges, "damping": damping, "weighted": weighted}
-    steps = DurableSteps(spark, f"{output_path}/steps", parameters)
+    steps = DurableSteps(spark, f"{output_path}/resume", parameters)
     graph = Graph.of(read_edges(spark, edges_path, weighted), steps)
     steps("num_vertices", lambda: small_frame(spark, [(graph.num_targets,)], schemas.VERTEX_COUNT))
     step_limit = max_steps if pause_after is None else min(max_steps, pause_after)
     ranking = pagerank.rank(graph, damping, step_limit, steps=steps)
+    max_diffs = small_frame(spark, list(enumerate(ranking.max_diffs, 1)), schemas.MAX_DIFFS)
+    write_delimited(max_diffs.coalesce(1), f"{output_path}/max_diffs")
+    if with_steps:
+        write_parquet(pagerank.history(graph, ranking), f"{output_path}/steps", "step")
     if not ranking.converged and ranking.steps_run < max_steps:
         return None
     titles = read_records(spark, nodes_path, schemas.TITLES) if nodes_path else None

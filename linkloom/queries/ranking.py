@@ -11,14 +11,15 @@ from linkloom.operators import crawl, graph_reports, pagerank, recrawl, walks
 from linkloom.operators.graph import Graph, distinct_links, weighted_edges
 from linkloom.plans import crawling, ranking
 from linkloom.session import concurrently
-from linkloom.sources.readers import load_table, table_path
+from linkloom.sources import schemas
+from linkloom.sources.readers import load_table, read_delimited, table_path
 from linkloom.sources.scratch import materialize, scratch_path
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ranking job: titled PageRanks, after as many steps as it takes, at most seven."""
     edges, nodes = table_path(data_dir, "graph_edges"), table_path(data_dir, "graph_nodes")
-    return ranking.rank_graph(spark, edges, scratch_path(spark, "ranking"), nodes).drop("steps_run")
+    return ranking.rank_graph(spark, edges, scratch_path(spark, "ranking"), nodes, with_steps=False).drop("steps_run")
 
 
 def pagerank_three_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +30,23 @@ def pagerank_three_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks of a run that pauses after step two and is finished by a second run."""
-    run = partial(ranking.rank_graph, spark, table_path(data_dir, "graph_edges"), scratch_path(spark, "ranking"))
+    edges = table_path(data_dir, "graph_edges")
+    run = partial(ranking.rank_graph, spark, edges, scratch_path(spark, "ranking"), with_steps=False)
     ranks = run(pause_after=2)
     return run() if ranks is None else ranks
 
 
+def pagerank_stored_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step that the ranking job stored, read back with its largest change and the ranks of stopping there."""
+    output = scratch_path(spark, "ranking")
+    ranking.rank_graph(spark, table_path(data_dir, "graph_edges"), output)
+    vectors = spark.read.schema(f"{schemas.VECTOR}, step int").parquet(f"{output}/steps")
+    totals = vectors.groupBy("step").agg(F.sum("val").alias("total"))
+    one_row_per_step = totals.join(read_delimited(spark, f"{output}/max_diffs", schemas.MAX_DIFFS), "step")
+    measured = vectors.join(F.broadcast(one_row_per_step), "step")
+    return measured.selectExpr("step", "asin", "val", "max_diff", "val / total AS pagerank")
+
+
 def feed_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feed's graph and rank it: one row per line whose product has a rank."""
     ranks = ranking.rank_feed(spark, table_path(data_dir, "crawl_feed"), scratch_path(spark, "ranking"))

@@ -156,3 +156,9 @@ WITH seen AS (SELECT asin AS src, unnest(product_links) AS dst FROM scraped_prod
 {ranking_tables("ranks", f"SELECT DISTINCT * FROM seen {_NAMED_ENDS}")}
 SELECT frontier.*, coalesce(pagerank, 0) AS pagerank FROM ({CRAWL_FRONTIER}) frontier LEFT JOIN ranks USING (asin)
 """
+
+PAGERANK_STORED_STEPS = f"""
+WITH {ranking_tables("ranks")}
+SELECT step, asin, val, max_diff, val / rank_sum AS pagerank FROM ranks_vectors JOIN ranks_history USING (step)
+WHERE step <= (SELECT coalesce(min(step), 7) FROM ranks_history WHERE converged)
+"""

@@ -14,11 +14,15 @@ from linkloom.queries.ranking import pagerank_stationary
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from linkloom.sources.steps import STEPS_PER_PLAN
+from tests import dense_models
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.samples import LOPSIDED, TWO_CLIQUES, read_text, step_files, write_text
+from tests.samples import LOPSIDED, TWO_CLIQUES, leave_only_parts, read_text, step_files, write_text
 
 # Rank swings back and forth on a star, so a run on it does not converge early.
 STAR = [edge for spoke in "abcd" for edge in (("hub", spoke), (spoke, "hub"))]
+CLIQUE_RANKS = dense_models.rank_vectors(TWO_CLIQUES, 3)
+# In the first step vertex 4 gets four quarters and a third of an eighth, a third more than it had.
+CLIQUE_CHANGES = [0.85 / 8 / 3, dense_models.largest_change(*CLIQUE_RANKS[1:3])]
 
 
 @pytest.fixture
@@ -27,16 +31,16 @@ def cliques(tmp_path):
     return write_text(tmp_path / "edges", TWO_CLIQUES), write_text(tmp_path / "nodes", nodes)
 
 
-def assert_clique_ranks(folder, bridge: float, inner: float):
+def assert_clique_ranks(folder, steps: int):
     lines = read_text(Path(folder, "ranks"))
-    assert {(asin, title) for asin, _, title in lines[:2]} == {("4", "D"), ("5", "E")}
-    assert [float(line[1]) for line in lines] == pytest.approx([bridge] * 2 + [inner] * 6, abs=1e-8)
+    assert lines[0][::2] == ["4", "D"] and lines == sorted(lines, key=lambda line: -float(line[1]))
+    assert {asin: float(rank) for asin, rank, _ in lines} == pytest.approx(CLIQUE_RANKS[steps])
 
 
 def test_the_whole_job_converges_in_two_steps(spark, cliques, tmp_path):
     edges, nodes = cliques
     assert ranking.rank_graph(spark, edges, f"{tmp_path}/out", nodes).first().steps_run == 2
-    assert_clique_ranks(tmp_path / "out", 0.14968099, 0.11677300)
+    assert_clique_ranks(tmp_path / "out", steps=2)
     stored = {"vertices", "num_vertices", "clashes", "start", "matrix", "step=1", "step=2"}
     assert set(step_files(tmp_path / "out")) == stored
 
@@ -44,7 +48,7 @@ def test_the_whole_job_converges_in_two_steps(spark, cliques, tmp_path):
 def test_a_run_that_converges_within_a_plan_stops_at_that_step(spark):
     found = pagerank.rank(Graph.of(small_frame(spark, TWO_CLIQUES, schemas.EDGES)))
     assert (found.steps_run, found.converged) == (2, True)
-    assert dict(rows_of(found.ranks))["4"] == pytest.approx(0.14968099, abs=1e-8)
+    assert dict(rows_of(found.ranks)) == pytest.approx(CLIQUE_RANKS[2])
 
 
 def test_a_run_of_several_plans_stops_at_its_first_calm_step(spark):
@@ -68,7 +72,7 @@ def test_a_weight_counts_like_that_many_copies_of_its_edge(spark, tmp_path):
 
 def test_the_one_shot_job_takes_three_steps(spark, cliques, tmp_path):
     ranking.rank_graph_once(spark, *cliques, f"{tmp_path}/out")
-    assert_clique_ranks(tmp_path / "out", 0.14981426, 0.11672858)
+    assert_clique_ranks(tmp_path / "out", steps=3)
 
 
 def test_the_stages_chain_through_their_text_files(spark, cliques, tmp_path):
@@ -76,23 +80,21 @@ def test_the_stages_chain_through_their_text_files(spark, cliques, tmp_path):
     out = f"{tmp_path}/out"
     ranking.prepare_ranking(spark, edges, out)
     assert read_text(f"{out}/num_vertices") == [["8"]]
-    for max_diff in (0.0265625, 0.00188151):
+    for max_diff in CLIQUE_CHANGES:
         ranking.step_ranking(spark, f"{out}/matrix", f"{out}/vector", out, num_vertices=8)
         assert float(read_text(f"{out}/max_diff")[0][0]) == pytest.approx(max_diff, abs=1e-8)
     ranking.finish_ranking(spark, f"{out}/vector", nodes, out)
-    assert_clique_ranks(out, 0.14968099, 0.11677300)
+    assert_clique_ranks(out, steps=2)
     assert ranking.refresh_ranks(spark, edges, f"{out}/vector", out).steps_run == 1
     assert len(read_text(f"{out}/vector")) == 8
 
 
 def test_known_ranks_of_an_asymmetric_graph(spark):
     graph = Graph.of(small_frame(spark, LOPSIDED, schemas.EDGES))
-    for ranks, expected in [
-        (pagerank.rank(graph).ranks, {"14": 0.11550625, "8": 0.07833056, "9": 0.05911111, "10": 0.04209537}),
-        (pagerank.rank_in_fixed_steps(graph), {"14": 0.11950091, "8": 0.08037764, "9": 0.05757011, "10": 0.04052594}),
-    ]:
-        found = dict(rows_of(ranks))
-        assert {asin: found[asin] for asin in expected} == pytest.approx(expected, abs=1e-8)
+    vectors = dense_models.rank_vectors(LOPSIDED, 3)
+    assert dense_models.largest_change(*vectors[:2]) >= 0.15 / 11 > dense_models.largest_change(*vectors[1:3])
+    assert dict(rows_of(pagerank.rank(graph).ranks)) == pytest.approx(vectors[2])
+    assert dict(rows_of(pagerank.rank_in_fixed_steps(graph))) == pytest.approx(vectors[3])
 
 
 def test_a_vertex_without_a_ranked_linker_drops_out(spark):
@@ -112,6 +114,28 @@ def test_a_paused_run_goes_on_from_its_stored_steps(spark, tmp_path):
     assert_same_rows(resumed, ranking.rank_graph(spark, edges, f"{tmp_path}/unbroken", max_steps=4))
 
 
+def test_a_run_recovers_from_folders_that_hold_only_part_files(spark, cliques, tmp_path):
+    (edges, nodes), out = cliques, tmp_path / "out"
+    ranking.rank_graph(spark, edges, str(out), nodes)
+    leave_only_parts(out / "resume" / "step=1", out / "steps", out / "ranks")
+    ranking.rank_graph(spark, edges, str(out), nodes)
+    assert_clique_ranks(out, steps=2)
+
+
+def test_the_stages_take_a_whole_runs_steps_and_a_shorter_rerun_replaces_them(spark, cliques, tmp_path):
+    (edges, nodes), out, stage = cliques, tmp_path / "out", f"{tmp_path}/stage"
+    ranking.rank_graph(spark, edges, str(out), nodes)
+    assert_same_rows([(int(step), float(diff)) for step, diff in read_text(out / "max_diffs")], [*enumerate(CLIQUE_CHANGES, 1)])
+    ranking.finish_ranking(spark, f"{out}/steps/step=2", nodes, stage)
+    assert_clique_ranks(stage, steps=2)
+    ranking.prepare_ranking(spark, edges, stage)
+    advanced = ranking.step_ranking(spark, f"{stage}/matrix", f"{out}/steps/step=1", stage, num_vertices=8)
+    assert dict(rows_of(advanced.drop("max_diff"))) == pytest.approx(CLIQUE_RANKS[2])
+
+    ranking.rank_graph(spark, write_text(tmp_path / "pair", STAR[:2]), str(out))
+    assert [step.name for step in (out / "steps").glob("step=*")] == ["step=1"]
+
+
 def test_steps_of_other_settings_or_other_edges_are_not_reused(spark, tmp_path):
     def hub_rank(**settings):
         ranking.rank_graph(spark, f"{tmp_path}/edges", f"{tmp_path}/out", max_steps=1, **settings)
