@@ -13,7 +13,6 @@ from linkloom.sources.scratch import materialize
 
 MIN_STARS = 1.0
 MAX_STARS = 5.0
-MIN_EXAMPLES = 20
 
 # Mean deviations from the overall rating, drawn towards 0 where they rest on little.
 FEATURES = (
@@ -40,22 +39,24 @@ class RatingForecast:
         self._mean = (MIN_STARS + MAX_STARS) / 2 if mean is None else mean
 
     def predict(self) -> DataFrame:
-        """``asin``, ``role`` and the ``predicted`` rating of each held-out or unrated product."""
+        """``asin``, ``role`` and the ``predicted`` rating of each held-out or unrated product.
+
+        Without any training product that is the middle of the scale.
+        """
         described = self._described()
-        deviation = F.lit(0.0)
-        if self._products.metrics["examples"] >= MIN_EXAMPLES:
-            deviation = fit_linear(described.where("role = 'training'"), FEATURES, "deviation")
+        deviation = fit_linear(described.where("role = 'training'"), FEATURES, "deviation").prediction
         stars = F.least(F.greatest(deviation + self._mean, F.lit(MIN_STARS)), F.lit(MAX_STARS))
         return described.where("role != 'training'").select("asin", "role", F.round(stars, 6).alias("predicted"))
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
-        """One row: the held-out error of the model and of always predicting the training mean."""
+        """One row: the held-out error of the model and of always predicting the mean of its ``examples``."""
         held_out = self._products.frame.where("role = 'held_out'").join(predictions.drop("role"), "asin")
         errors = [
             F.sqrt(F.avg((F.col("rating") - guess) ** 2)).alias(f"{name}_rmse")
             for name, guess in (("model", F.col("predicted")), ("baseline", F.lit(self._mean)))
         ]
-        return held_out.agg(F.count("*").alias("held_out"), *errors)
+        examples = F.lit(self._products.metrics["examples"]).cast("bigint").alias("examples")
+        return held_out.agg(F.count("*").alias("held_out"), *errors, examples)
 
     def _described(self) -> DataFrame:
         """Each product with the training ratings one and two links away and of its maker.

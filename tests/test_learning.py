@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from linkloom.learning.embeddings import link_embeddings
 from linkloom.learning.links import LinkForecast
 from linkloom.learning.ratings import RatingForecast
-from linkloom.learning.training import is_held_out
+from linkloom.learning.training import fit_linear, is_held_out
 from linkloom.plans import models
 from linkloom.queries.graphs_sql import EDGES, TWO_STEP_RECOMMENDATIONS
+from linkloom.session import HUB_LINKS
+from linkloom.sources import schemas
 from linkloom.sources.readers import load_table, table_path
+from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.samples import hub_graph, record
 
 
 def test_link_predictions_beat_counting_paths(spark, medium_tables, tmp_path):
@@ -29,7 +33,7 @@ def test_link_predictions_beat_counting_paths(spark, medium_tables, tmp_path):
     assert all(a.score >= b.score for a, b in zip(predictions, predictions[1:]) if a.src == b.src)
     assert len(predicted & gains) > 1.1 * len(baseline & gains)
     report = (len(gains), len(predicted & gains) / len(gains), len(baseline & gains) / len(gains))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [report])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report").drop("examples"), [report])
 
 
 def test_held_out_records_do_not_affect_link_predictions(spark, small_tables):
@@ -38,6 +42,45 @@ def test_held_out_records_do_not_affect_link_predictions(spark, small_tables):
     assert_same_rows(LinkForecast(edges, records).predict(), without)
 
 
+def test_link_predictions_do_not_depend_on_what_counts_as_a_hub(spark):
+    edges, later = hub_graph(1, size=240), hub_graph(2, size=240, hubs=0)
+    # Gains among a hub's targets give weight to the paths through hubs.
+    later += [(src, edges[-1 - 7 * number % 300][0]) for number, (src, _) in enumerate(later)]
+    records = [record(number, src, links=[dst]) for number, (src, dst) in enumerate(later)]
+
+    def predictions(hub_links: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set(HUB_LINKS, hub_links)
+        tables = small_frame(session, edges, schemas.EDGES), small_frame(session, records, schemas.RECORDS)
+        return rows_of(LinkForecast(*tables, count=12, examples_per_source=12).predict())
+
+    assert predictions(8) == predictions(64) == predictions(10**9)
+
+
+def test_a_few_examples_teach_that_products_with_the_same_target_get_linked(spark):
+    sources = ["s0", "s3", "s4", "s5", "s6"]
+    edges = [edge for s in sources for edge in [(s, f"{s}t"), (f"{s}twin", f"{s}t"), (f"{s}t", f"{s}onward")]]
+    records = small_frame(spark, [record(1, s, links=[f"{s}twin"]) for s in sources], schemas.RECORDS)
+    forecast = LinkForecast(small_frame(spark, edges, schemas.EDGES), records, count=1)
+    assert_same_rows(forecast.predict().drop("score"), [("s0", 1, "s0twin")])
+    assert_same_rows(forecast.evaluate(forecast.predict(), forecast.baseline()), [(1, 1.0, 0.0, 8)])
+
+
+def test_ratings_are_learned_from_nineteen_products(spark):
+    ids = [f"{number}x" for number in range(19)] + [f"{number}0" for number in range(120)]
+    nodes = [(asin, None, f"maker{n % 2}", None, 1.0 + n % 2 * 4, None) for n, asin in enumerate(ids)]
+    forecast = RatingForecast(small_frame(spark, nodes, schemas.NODES), small_frame(spark, [], schemas.EDGES))
+    report = forecast.evaluate(forecast.predict()).first()
+    assert (report.held_out, report.examples) == (120, 19) and report.model_rmse < 0.1 < 2 <= report.baseline_rmse
+
+
+@pytest.mark.parametrize("non_negative, expected", [((), [1, 3, -2, 0]), (["b"], [-0.5, 1.5, -0.5, 1.5])])
+def test_a_bounded_feature_gets_no_negative_weight(spark, non_negative, expected):
+    examples = spark.range(4).selectExpr("id % 2 AS a", "id DIV 2 AS b", "1 + 2 * a - 3 * b AS y")
+    model = fit_linear(examples, ["a", "b", "7"], "y", non_negative)
+    assert [value for (value,) in examples.select(model.prediction).collect()] == pytest.approx(expected, abs=1e-3)
+
+
 def test_rating_predictions_beat_the_mean(spark, medium_tables, tmp_path):
     paths = (table_path(medium_tables, name) for name in ("graph_nodes", "graph_edges"))
     predictions = models.predict_ratings(spark, *paths, str(tmp_path)).collect()
@@ -51,7 +94,7 @@ def test_rating_predictions_beat_the_mean(spark, medium_tables, tmp_path):
     truth, guess = np.array([(ratings[row.asin], row.predicted) for row in predictions if row.role == "held_out"]).T
     model, baseline = (float(np.sqrt(np.mean((truth - g) ** 2))) for g in (guess, np.mean(list(training.values()))))
     assert model < 0.75 * baseline
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(len(truth), model, baseline)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report").drop("examples"), [(len(truth), model, baseline)])
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
