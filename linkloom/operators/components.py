@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.stars import stars
 from linkloom.operators.codes import Codes
 from linkloom.operators.graph import ENDS, complete_edges
-from linkloom.operators.skew import hot_keys_from_counts, lookup_join
+from linkloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys_from_counts, lookup_join
 from linkloom.sources.scratch import Stored, discard, materialize
 
 
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, other_ids: DataFrame | None = None) -
         discard(previous)
 
     own_labels = codes.encode(codes.ids.selectExpr("asin", "asin AS label"), "label")
-    labels = materialize(_final_labels([own_labels, *(merge.frame.drop("degree") for merge in merges)])).frame
+    labels = materialize(_final_labels(own_labels, merges)).frame
     discard(pairs, *merges)
     components = labels.groupBy("label").agg(F.min("asin").alias("component"), F.count("*").alias("size"))
     return lookup_join(labels, components, "label").drop("label")
@@ -57,17 +57,22 @@ def _representatives(pairs: DataFrame, mask: int) -> Stored:
 
 
 def _contract(pairs: DataFrame, merge: Stored) -> DataFrame:
-    hot = hot_keys_from_counts(merge.frame, "asin", "degree", merge.metrics["max_degree"])
+    hot = _hot_vertices(merge)
     for end in ENDS:
         labels = merge.frame.selectExpr(f"asin AS {end}", "label")
         pairs = lookup_join(pairs, labels, end, hot=hot).withColumn(end, F.col("label")).drop("label")
     return pairs.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _final_labels(merges: list[DataFrame]) -> DataFrame:
-    """Compose the merges from the last and smallest back to the first."""
-    later = merges[-1]
-    for merge in reversed(merges[:-1]):
-        followed = lookup_join(merge, later.toDF("label", "final"), "label", "left")
+def _final_labels(own_labels: DataFrame, merges: list[Stored]) -> DataFrame:
+    """Compose the merges from the last and smallest back to the first. Only its neighbours take a vertex's label."""
+    steps = [(own_labels, NO_HOT_KEYS), *((merge.frame.drop("degree"), _hot_vertices(merge)) for merge in merges)]
+    later, _ = steps.pop()
+    for merge, hot in reversed(steps):
+        followed = lookup_join(merge, later.toDF("label", "final"), "label", "left", hot)
         later = followed.selectExpr("asin", "coalesce(final, label) AS label")
     return later
+
+
+def _hot_vertices(merge: Stored) -> HotKeys:
+    return hot_keys_from_counts(merge.frame, "asin", "degree", merge.metrics["max_degree"])

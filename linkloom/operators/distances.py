@@ -1,90 +1,64 @@
 """Distances from a set of start ids, without a depth limit.
 
 A breadth-first search takes one shuffle per level, which suits the shallow bulk of a link graph but
-not a chain of thousands of pages. So once the search has gone on for a while, it alternates with
-shrinking what is left: finished vertices are set aside, and vertices on thin paths are bypassed
-by longer edges. A chain then loses about a third of its length per pass.
+not a chain of thousands of pages. So every few levels, finished vertices are set aside with their
+edges if they have become a good part of the graph. Once the search has gone on for a while,
+vertices on thin paths are also bypassed by longer edges.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.graph import ENDS, Graph
-from linkloom.operators.skew import fanout_join, lookup_join
+from linkloom.operators.shrinking import bypass_thin
+from linkloom.operators.skew import lookup_join
 from linkloom.sources.scratch import Stored, checkpoint, materialize
-from linkloom.sources.steps import in_plans
+from linkloom.sources.steps import STEPS_PER_PLAN
 
-LEVELS_BEFORE_SHRINKING = 42
-LEVELS_BETWEEN_SHRINKING = 7
+PLANS_BEFORE_BYPASSING = 6
+SHARE_WORTH_SETTING_ASIDE = 0.25
 
 
 def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
     """The least number of links, ``depth``, from the distinct ``start_ids`` to each reachable id."""
     graph = Graph.of(edges.select(ENDS).where("src != dst"))
-    state = _search(graph, start_ids.selectExpr("asin", "0 AS depth", "true AS fresh"), LEVELS_BEFORE_SHRINKING)
-    finished, entrances = [], []
-    while (nearest_fresh := state.metrics["nearest_fresh"]) is not None:
-        # Later offers all exceed the nearest fresh depth, so they cannot improve on these.
-        is_final = ~F.col("fresh") & (F.col("depth") <= nearest_fresh)
-        finished.append(state.frame.where(is_final).drop("fresh"))
-        graph, entrance = _shrink(graph, state.frame, finished[-1], seed=len(finished))
-        entrances.append(entrance)
-        state = _search(graph, state.frame.where(~is_final), LEVELS_BETWEEN_SHRINKING)
-
-    depths = state.frame.drop("fresh")
-    for entrance, earlier in zip(reversed(entrances), reversed(finished)):
-        offers = lookup_join(entrance, depths.withColumnRenamed("asin", "src"), "src")
+    known, passes = start_ids.selectExpr("asin", "0 AS depth", "true AS fresh"), []
+    for plan in count(1):
+        state = _search(graph, known)
+        known, nearest_fresh, is_deep = state.frame, state.metrics["nearest_fresh"], plan >= PLANS_BEFORE_BYPASSING
+        if nearest_fresh is None:
+            break
+        if is_deep or state.rows >= SHARE_WORTH_SETTING_ASIDE * graph.num_vertices:
+            # Later offers all exceed the nearest fresh depth, so they cannot improve on these.
+            is_final = ~F.col("fresh") & (F.col("depth") <= nearest_fresh)
+            finished, known = known.where(is_final).drop("fresh"), known.where(~is_final)
+            graph = Graph.of(materialize(graph.with_ends(finished.select("asin"), "left_anti")).frame)
+            graph, detours = bypass_thin(graph, plan, protected=known) if is_deep else (graph, None)
+            passes.append((finished, detours))
+
+    depths = known.drop("fresh")
+    for finished, detours in reversed(passes):
+        if detours is None:
+            depths = depths.union(finished)
+            continue
+        offers = lookup_join(detours.where("dst_bypassed"), depths.withColumnRenamed("asin", "src"), "src")
         bypassed = offers.groupBy("dst").agg(F.expr("int(min(depth + weight))"))
-        depths = materialize(reduce(DataFrame.union, (depths, bypassed, earlier))).frame
+        depths = materialize(reduce(DataFrame.union, (depths, bypassed, finished))).frame
     return depths
 
 
-def _search(graph: Graph, known: DataFrame, levels: int) -> Stored:
-    """Let the ``fresh`` vertices offer their depth to their targets, up to ``levels`` times."""
+def _search(graph: Graph, known: DataFrame) -> Stored:
+    """Let the ``fresh`` vertices offer their depth to their targets, for as many levels as make one plan."""
     ids = graph.vertices.select("asin").union(known.select("asin"))
     offer, old = F.expr("int(min(depth + weight)) AS offer"), F.expr("min(if(weight IS NULL, depth, NULL)) AS old")
     with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources, ids) as links:
-        for plan in in_plans(levels):
-            for _ in plan:
-                best = links.carry(known).where("fresh OR weight IS NULL").groupBy("asin").agg(offer, old)
-                known = best.selectExpr("asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh")
-            state = checkpoint(known, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
-            known = state.frame
-            if state.metrics["nearest_fresh"] is None:
-                break
-    return state
-
-
-def _shrink(graph: Graph, reached: DataFrame, finished: DataFrame, seed: int) -> tuple[Graph, DataFrame]:
-    """The graph without finished and bypassed vertices, and the edges into the bypassed ones."""
-    is_thin = "in_degree * double(out_degree) <= in_degree + out_degree"
-    thin = graph.vertices.where(is_thin).join(reached, "asin", "left_anti").selectExpr("asin", "'bypass' AS fate")
-    # Of two thin neighbours, the one that draws the higher lot stays for now.
-    staying = (
-        _with_fates(graph, thin, "inner")
-        .selectExpr(f"if(xxhash64({seed}, src) > xxhash64({seed}, dst), src, dst) AS asin")
-        .distinct()
-    )
-    fates = materialize(thin.join(staying, "asin", "left_anti").union(finished.selectExpr("asin", "'drop'"))).frame
-    edges = materialize(_with_fates(graph, fates, "left").where("'drop' NOT IN (src_fate, dst_fate)")).frame
-
-    entrance, exits = edges.where("dst_fate = 'bypass'"), edges.where("src_fate = 'bypass'")
-    bypasses = fanout_join(
-        entrance.selectExpr("src", "dst AS via", "weight AS before"),
-        exits.selectExpr("src AS via", "dst", "weight AS after"),
-        "via",
-    ).selectExpr(*ENDS, "before + after AS weight")
-    untouched = edges.where("src_fate = 'stay' AND dst_fate = 'stay'").select(*ENDS, "weight")
-    shortest = untouched.union(bypasses).where("src != dst").groupBy(ENDS).agg(F.min("weight").alias("weight"))
-    return Graph.of(materialize(shortest).frame), entrance
-
-
-def _with_fates(graph: Graph, fates: DataFrame, how: str) -> DataFrame:
-    edges = lookup_join(graph.edges, fates.toDF("src", "src_fate"), "src", how, graph.hot_sources)
-    edges = lookup_join(edges, fates.toDF("dst", "dst_fate"), "dst", how, graph.hot_targets)
-    return edges.fillna("stay", ["src_fate", "dst_fate"])
+        for _ in range(STEPS_PER_PLAN):
+            best = links.carry(known).where("fresh OR weight IS NULL").groupBy("asin").agg(offer, old)
+            known = best.selectExpr("asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh")
+        return checkpoint(known, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))

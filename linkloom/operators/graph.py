@@ -162,6 +162,14 @@ class Graph:
         index = replace(self.index, frame=self.codes.encode(self.vertices, "asin"))
         return Graph(self.codes.encode(self.edges, *ENDS), index)
 
+    def with_ends(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """The edges joined at both ends to ``values`` by ``asin``, whose columns get the prefixes src_ and dst_."""
+        edges = self.edges
+        for end, hot in (("src", self.hot_sources), ("dst", self.hot_targets)):
+            named = values.toDF(*(end if name == "asin" else f"{end}_{name}" for name in values.columns))
+            edges = lookup_join(edges, named, end, how, hot)
+        return edges
+
     def adjacency_matrix(self) -> DataFrame:
         """One cell per edge, holding its weight."""
         return self.edges.selectExpr("dst AS row_id", "src AS col_id", "weight AS val")
