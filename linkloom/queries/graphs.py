@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import components, estimates, graph_reports, recommend, recrawl, triangles
+from linkloom.operators import (
+    components,
+    cores,
+    estimates,
+    graph_reports,
+    recommend,
+    recrawl,
+    strong_components,
+    triangles,
+)
 from linkloom.operators.graph import Graph, distinct_links
 from linkloom.plans import upkeep
 from linkloom.sources.readers import load_table, table_path
@@ -41,6 +50,16 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(_edges(spark, data_dir), _nodes(spark, data_dir))
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each product lies in the densely linked part of the graph, the part that is worth clustering."""
+    return cores.core_numbers(_edges(spark, data_dir))
+
+
+def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of products that all reach each other, and whether rank piles up there because no link leaves."""
+    return strong_components.rank_traps(_edges(spark, data_dir))
+
+
 def two_step_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the ten it reaches most often in two links without linking to them."""
     return recommend.two_step_candidates(_edges(spark, data_dir))

@@ -1,13 +1,29 @@
-"""Distances, components and triangles on long chains and around hubs."""
+"""Distances, components, cores and triangles on long chains and around hubs."""
 
 import random
+from collections import defaultdict
+from itertools import count, pairwise
+
+import pytest
 
 from linkloom.operators.components import connected_components
+from linkloom.operators.cores import core_numbers
 from linkloom.operators.distances import link_distances
+from linkloom.operators.strong_components import rank_traps
 from linkloom.operators.triangles import triangle_counts
+from linkloom.queries.graphs_sql import EDGES
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of, run_sql
+
+
+@pytest.fixture(params=["small_tables", "awkward_tables", "deep"])
+def some_edges(request) -> list[tuple[str, str]]:
+    if request.param != "deep":
+        return rows_of(run_sql(EDGES, request.getfixturevalue(request.param)))
+    chain, ring, beads, left, right = ([f"{name}{n}" for n in range(300)] for name in ("c", "r", "b", "left", "right"))
+    ladder = [*pairwise(left), *pairwise(right[::-1]), *zip(left, right), (right[100], left[100])]
+    return [*pairwise(chain + beads), *pairwise(ring + ring[:1]), *zip(beads[2::3], beads[::3]), *ladder, ("c9", "r0")]
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -52,3 +68,36 @@ def test_distances_on_a_deep_graph_equal_a_breadth_first_search(spark):
 
     starts = small_frame(spark, [(0,), (1000,)], "asin int")
     assert_same_rows(link_distances(small_frame(spark, edges, "src int, dst int"), starts), list(depths.items()))
+
+
+def test_core_numbers_equal_those_of_peeling(spark, some_edges):
+    neighbours, cores = defaultdict(set), {}
+    for src, dst in some_edges:
+        if src != dst:
+            neighbours[src].add(dst)
+            neighbours[dst].add(src)
+    for core in count(1):
+        while outer := [asin for asin, own in neighbours.items() if len(own) <= core]:
+            cores.update(dict.fromkeys(outer, core))
+            neighbours = {asin: own.difference(outer) for asin, own in neighbours.items() if asin not in cores}
+        if not neighbours:
+            break
+    assert_same_rows(core_numbers(small_frame(spark, some_edges, schemas.EDGES)), list(cores.items()))
+
+
+def test_traps_equal_those_found_by_searching_from_every_vertex(spark, some_edges):
+    targets = {end: set() for edge in some_edges for end in edge}
+    for src, dst in some_edges:
+        targets[src].add(dst)
+    reach = {asin: set() for asin in targets}
+    for asin, reached in reach.items():
+        level = {asin}
+        while level:
+            reached |= level
+            level = {dst for src in level for dst in targets[src]} - reached
+    expected = []
+    for asin in targets:
+        component = {other for other in reach[asin] if asin in reach[other]}
+        stays = [dst in component for src in component for dst in targets[src]]
+        expected.append((asin, min(component), len(component), stays.count(False), bool(stays) and all(stays)))
+    assert_same_rows(rank_traps(small_frame(spark, some_edges, schemas.EDGES)), expected)
