@@ -21,6 +21,7 @@ JOBS = (
     crawling.scrape,
     crawling.export_records,
     crawling.list_frontier,
+    crawling.record_prices,
     crawling.validate_feed,
     crawling.build_graph,
     ranking.rank_graph,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import PRODUCT_BASE_URL, SHOP_DOMAIN
-from linkloom.operators import crawl, feed, pages
+from linkloom.operators import crawl, feed, pages, prices
 from linkloom.session import concurrently
 from linkloom.sources import schemas
 from linkloom.sources.readers import read_lines, read_records
@@ -57,6 +57,12 @@ def list_frontier(
     return frontier
 
 
+def record_prices(spark: SparkSession, records_path: str, output_path: str) -> DataFrame:
+    """Store the ``price_history``: each product's prices, and from when to when they held."""
+    periods = prices.price_periods(read_records(spark, records_path, schemas.RECORDS))
+    return store(periods, f"{output_path}/price_history").frame
+
+
 def validate_feed(spark: SparkSession, feed_path: str, output_path: str) -> DataFrame:
     """Sort a feed's lines into typed ``records`` and a ``quarantine`` that gives the reasons."""
     checked = feed.check_feed(read_lines(spark, feed_path))

@@ -37,6 +37,11 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.clean_products(load_table(spark, data_dir, "scraped_products"))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's prices over the crawl, with the time for which each of them held."""
+    return crawling.record_prices(spark, table_path(data_dir, "scraped_products"), scratch_path(spark, "prices"))
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are linked but not scraped yet: the urls for the next crawl."""
     return crawling.list_frontier(spark, table_path(data_dir, "scraped_products"), scratch_path(spark, "frontier"))
