@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import complete_edges
-from linkloom.operators.matrix import multiply
 from linkloom.operators.rows import number_rows, repeat_rows
 from linkloom.operators.skew import find_hot_keys, lookup_join
 from linkloom.sources.scratch import materialize
@@ -39,11 +38,23 @@ def dense_adjacency_rows(edges: DataFrame, row_ids: DataFrame, self_links: bool
 def dense_product(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The dot product of each row ``(row_no, values)`` with each column ``(col_no, values)``.
 
-    Elements meet by position, so those beyond the end of the shorter vector add nothing.
+    Elements meet by position, over the length of the row. Null elements and those that a column
+    lacks are 0. Every pair is a cell of the result, so Spark pairs the vectors as they are: by
+    broadcast if one side is small, else partition by partition. No element is shuffled.
     """
-    left = rows.selectExpr("row_no AS row_id", "posexplode(values) AS (col_id, val)")
-    right = columns.selectExpr("col_no AS col_id", "posexplode(values) AS (row_id, val)")
-    return multiply(left, right).toDF(*DENSE_CELL, "val")
+    terms = "transform(left, (x, i) -> coalesce(double(x), 0D) * coalesce(get(right, i), 0D))"
+    pairs = rows.selectExpr("row_no", "values AS left").join(columns.selectExpr("col_no", "values AS right"))
+    return pairs.selectExpr(*DENSE_CELL, f"aggregate({terms}, 0D, (total, term) -> total + term) AS val")
+
+
+def mean_vectors(vectors: DataFrame, column: str, by: str) -> DataFrame:
+    """The mean ``values`` of the non-null vectors in each non-null group ``by``; null and missing elements are 0."""
+    # A leading 1 sums to the number of vectors.
+    counted = F.expr(f"posexplode(array_prepend(cast({column} AS array<double>), 1D)) AS (position, val)")
+    sums = vectors.dropna(subset=[column, by]).select(by, counted).groupBy(by, "position")
+    totals = sums.agg(F.expr("coalesce(sum(val), 0D) AS total")).groupBy(by)
+    listed = totals.agg(F.sort_array(F.collect_list(F.struct("position", "total")))["total"].alias("totals"))
+    return listed.selectExpr(by, "transform(slice(totals, 2, size(totals)), total -> total / totals[0]) AS values")
 
 
 def gram_matrix(vectors: DataFrame, column: str, width: int | None = None) -> DataFrame:

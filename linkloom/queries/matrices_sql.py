@@ -76,3 +76,13 @@ cells AS (SELECT vector, place::INTEGER AS place, coalesce(embedding[place]::DOU
 SELECT a.place AS row_no, b.place AS col_no, sum(a.val * b.val) AS val
 FROM cells a JOIN cells b USING (vector) GROUP BY a.place, b.place
 """
+
+DENSE_MATRIX_PRODUCT = """
+WITH vectors AS (SELECT * FROM embeddings WHERE embedding IS NOT NULL),
+places AS (SELECT unnest(generate_series(1, (SELECT max(len(embedding)) + 1 FROM vectors))) AS place),
+means AS (
+    SELECT label, place, sum(coalesce(embedding[place]::DOUBLE, 0)) / count(*) AS mean
+    FROM vectors, places WHERE label IS NOT NULL GROUP BY label, place)
+SELECT vec_id, means.label, sum(if(place <= len(embedding), coalesce(embedding[place]::DOUBLE, 0) * mean, 0)) AS val
+FROM vectors, means GROUP BY vec_id, means.label
+"""
