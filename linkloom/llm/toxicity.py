@@ -21,11 +21,14 @@ from linkloom.llm.words import Words, alphabet
 from linkloom.sources.scratch import Stored, discard
 
 BUCKET_BITS = 31
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
+# A term that comes twice, and once in so many words, also counts as a second, insistent term.
+INSISTENT_WORDS = 300
 THRESHOLD = 0.5
-# Chance exceeds these values of the G statistic once in 10,000 terms, and of z once in a million pairs.
-MIN_EVIDENCE = 15.1
+# Chance exceeds these values of the G statistic once in a thousand terms, and of z once in a million pairs.
+MIN_EVIDENCE = 10.8
 MIN_PAIR_EVIDENCE = 4.9
+MIN_PAIR_ERROR = 0.3
 MIN_TERMS = 16
 BATCH_ROWS = 256
 
@@ -45,6 +48,8 @@ class Training:
     learning_rate: float = 0.1
     weight_penalty: float = 0.5
     factor_penalty: float = 4.0
+    max_dropout: float = 0.7
+    """Up to this share of an example's terms is hidden in a step, so that each telling term must count on its own."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class FactorizationMachine:
 def train(docs: DataFrame, labels: DataFrame, options: Training = Training()) -> FactorizationMachine:
     """Learn ``labels.toxic`` from the whole texts of ``docs``, matched by ``doc_id``.
 
-    Terms are the distinct lower-cased words of a text and their first four letters. Labels with a
+    Terms are the distinct lower-cased words of a text and their first four and six letters. Labels with a
     null id or value are ignored, an id with several labels is toxic if any says so, and copies of
     an example count once. Without examples, or with only one class, all texts score alike; then
     only a purely toxic sample gives a score above one half.
@@ -117,13 +122,17 @@ def _score(model: FactorizationMachine, texts: Column) -> Column:
 
 
 def _terms(texts: pa.Array, symbols: np.ndarray) -> list[np.ndarray]:
-    """The sorted hash buckets of each text."""
+    """The hash buckets of each text. The insistent form of a term has the bucket with the last bit flipped."""
     words = Words(texts, symbols)
-    whole, stems = words.whole(), words.stems(STEM_LETTERS)
+    whole = words.whole()
+    hashes = np.stack([whole.hashes, *(words.stems(letters).hashes for letters in STEM_LETTERS)])
     firsts = np.arange(len(texts), dtype=np.uint64) << BUCKET_BITS
-    keys = firsts.repeat(np.diff(whole.offsets)) | np.stack([whole.hashes, stems.hashes]) >> 64 - BUCKET_BITS
+    keys = firsts.repeat(np.diff(whole.offsets)) | hashes >> 64 - BUCKET_BITS
     keys = np.sort(keys, axis=None)
-    keys = keys[run_starts(keys)]
+    starts = run_starts(keys)
+    keys, counts = keys[starts], np.diff(starts, append=len(keys))
+    is_insistent = (counts > 1) & (counts * INSISTENT_WORDS >= np.diff(whole.offsets)[keys >> BUCKET_BITS])
+    keys = np.insert(keys, np.flatnonzero(is_insistent), keys[is_insistent] ^ 1)
     return np.split((keys % (1 << BUCKET_BITS)).view(np.int64), keys.searchsorted(firsts[1:]))
 
 
@@ -190,7 +199,8 @@ def _fit(terms: np.ndarray, present: np.ndarray, toxic: np.ndarray, options: Tra
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, options.steps + 1 if len(terms) else 0):
         rows = random.choice(len(toxic), min(len(toxic), BATCH_ROWS), replace=False)
-        model, flags = current(), present[rows].astype(float)
+        is_shown = random.random((len(rows), len(terms))) >= random.uniform(0, options.max_dropout, (len(rows), 1))
+        model, flags = current(), (present[rows] & is_shown).astype(float)
         errors = (model.probabilities(flags) - toxic[rows]) * len(toxic) / len(rows)
         by_term = errors @ flags
         by_weight = by_term + options.weight_penalty * np.sign(model.weights)
@@ -205,10 +215,12 @@ def _fit(terms: np.ndarray, present: np.ndarray, toxic: np.ndarray, options: Tra
 
 
 def _interacting(blocks: Sequence[np.ndarray], errors: Sequence[np.ndarray], terms: int) -> np.ndarray:
-    """Which terms belong to a pair on whose texts the model errs in one direction more than chance explains."""
-    total, spread = np.zeros((terms, terms)), np.ones((terms, terms))
+    """Which terms belong to a pair on whose texts the model errs in one direction, by much and beyond chance."""
+    texts, total, spread = np.zeros((3, terms, terms))
     for block, own_errors in zip(blocks, errors):
-        weighted = block * own_errors[:, None]
-        total += weighted.T @ block
+        flags = block.astype(float)
+        weighted = flags * own_errors[:, None]
+        texts += flags.T @ flags
+        total += weighted.T @ flags
         spread += weighted.T @ weighted
-    return (total**2 > MIN_PAIR_EVIDENCE**2 * spread).any(axis=0)
+    return (np.abs(total) > np.maximum(MIN_PAIR_EVIDENCE * np.sqrt(spread), MIN_PAIR_ERROR * texts)).any(axis=0)
