@@ -82,10 +82,11 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
     return store(frame, scratch_path(frame.sparkSession, "table"), **metrics)
 
 
-def checkpoint(frame: DataFrame, **metrics: Column) -> Stored:
+def checkpoint(frame: DataFrame, free_shuffles: bool = False, **metrics: Column) -> Stored:
     """Like ``materialize``, with less overhead, for the vector that one step hands to the next.
 
-    Spark does not learn the table's size.
+    Spark does not learn the table's size. With ``free_shuffles`` the shuffle files that led to the
+    table go at once, and not only when the JVM happens to collect its garbage.
     """
     context = frame.sparkSession.sparkContext
     root = shared_root(frame.sparkSession)
@@ -93,6 +94,8 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Stored:
         context.setCheckpointDir(root)
     observed, observation = _observe(frame, metrics)
     saved = observed.checkpoint()
+    if free_shuffles:
+        observed._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     _own_folders.add(path)
     return Stored(saved, observation.get, path)
