@@ -9,28 +9,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import BASE, mix, offsets_of, pack, portions, run_starts, unpack
 from linkloom.llm.tables import keep, texts_of
 from linkloom.llm.words import Words, alphabet
 from linkloom.session import MAX_PARTITIONS
-from linkloom.sources.scratch import Stored
+from linkloom.sources.scratch import Stored, checkpoint
 
 NOT_BLANK = r"^\x20\x09-\x0D"
 END = 0
 ROOT = 0
 SHARD_TOKENS = 1_500_000
 LANE_TOKENS = 128
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCHES = "batch bigint, doc_ids array<bigint>, learn array<boolean>, words binary, tokens binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -229,25 +228,10 @@ def _corpus_counts(batches: Stored, length: int) -> Stored:
         types = np.pad([np.count_nonzero(totals)], (0, len(answers) - 1))
         return pa.table({"batch": requests["batch"], "shard": requests["shard"], "counts": answers, "types": types})
 
-    spark = batches.frame.sparkSession
-    stored = _tidy_session(spark).read.schema(batches.frame.schema).parquet(batches.path)
-    requests = stored.mapInArrow(ask, "batch bigint, shard bigint, gaps binary, counts binary")
+    requests = batches.frame.mapInArrow(ask, "batch bigint, shard bigint, gaps binary, counts binary")
     by_shard = requests.repartition(_tasks(shards), "shard").groupBy("shard")
     answers = by_shard.applyInArrow(answer, "batch bigint, shard bigint, counts binary, types bigint")
-    counts = keep(answers.withColumn("length", F.lit(length)), types=F.sum("types"))
-    return replace(counts, frame=spark.read.schema(counts.frame.schema).parquet(counts.path))
-
-
-def _tidy_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings that frees a query's shuffle files as soon as it ends.
-
-    That is safe only for plans without joins: an empty side can end a query while the other still runs.
-    """
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, FREE_SHUFFLE_FILES: "true"}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+    return checkpoint(answers.withColumn("length", F.lit(length)), free_shuffles=True, types=F.sum("types"))
 
 
 def _score_batch(rows: pa.Table, smoothing: Smoothing) -> pa.Table:
