@@ -20,8 +20,8 @@ from linkloom.llm.tables import texts_of
 
 # The pattern that cuts a text into the words within which the usual byte-level vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 1 << 24
-QUERY_BYTES = 1 << 21
+BATCH_BYTES = 1 << 23
+QUERY_BYTES = 1 << 20
 WINDOW_STEP = 96
 
 # A row is one token of a word, with the place and the token that come next. Each step finds every word's
@@ -119,12 +119,10 @@ class Codec:
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each distinct word of a batch is merged once."""
-        split = regex.compile(self._vocabulary.pattern).findall
         for batch in portions(batches, BATCH_BYTES):
-            words = pa.array((split(text.as_py()) for text in batch["text"]), pa.list_(pa.binary()), size=len(batch))
-            coded = words.values.dictionary_encode()
-            words = pa.ListArray.from_arrays(words.offsets, coded.indices)
-            tokens = self._word_tokens(coded.dictionary)
+            words, distinct = self._split(batch)
+            pa.default_memory_pool().release_unused()
+            tokens = self._word_tokens(distinct)
             for rows in portions([batch.append_column("words", words)]):
                 ids = [text.values.to_numpy().astype("<u4").tobytes() for text in substitute(rows["words"], tokens)]
                 yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
@@ -143,6 +141,13 @@ class Codec:
     def round_trip(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return self.decode(self.encode(batches))
 
+    def _split(self, batch: pa.RecordBatch) -> tuple[pa.ListArray, pa.BinaryArray]:
+        """Each text as numbers of words, and the distinct words."""
+        matches, word_list = regex.compile(self._vocabulary.pattern).findall, pa.list_(pa.binary())
+        words = pa.concat_arrays(pa.array(map(matches, rows["text"].to_pylist()), word_list) for rows in portions([batch]))
+        coded = words.values.dictionary_encode()
+        return pa.ListArray.from_arrays(words.offsets, coded.indices), coded.dictionary
+
     def _word_tokens(self, words: pa.BinaryArray) -> pa.ListArray:
         """A word that is itself a token stays whole, and a long one is merged in windows."""
         whole = self._vocabulary.tokens["token"].take(pc.index_in(words, self._vocabulary.tokens["spelling"]))

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.skew import lookup_join
-from linkloom.session import LOOKUP_BYTES, estimated_bytes, partitions_for, setting
+from linkloom.session import LOOKUP_BYTES, partitions_for, setting, spread
 from linkloom.sources.scratch import Stored, materialize
 
 DOCUMENT = "document struct<doc_id:bigint,text_hash:bigint>"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 KEY_ROW_BYTES = 128
 MIN_TASK_BYTES = 1_500_000
 
@@ -23,13 +24,12 @@ MIN_TASK_BYTES = 1_500_000
 def texts_of(docs: DataFrame, *extra: Column) -> DataFrame:
     """``doc_id``, ``text`` as valid UTF-8 with null as empty, and the ``extra`` columns.
 
-    A corpus of so few files that it would leave cores idle is spread over them.
+    A corpus of so few files that it would leave cores idle is spread over them. The session gets
+    a limit on the bytes of an Arrow batch unless it has one, since Spark's own suits narrow rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text().alias("text"), *extra)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = estimated_bytes(docs) // MIN_TASK_BYTES
-    is_crowded = tasks < 4 * cores and 0 < len(docs.inputFiles()) < min(tasks, cores)
-    return texts.repartition(min(tasks, cores)) if is_crowded else texts
+    settings = docs.sparkSession.conf
+    settings.set(ARROW_BATCH_BYTES, settings.get(ARROW_BATCH_BYTES, "2m"))
+    return spread(docs.select(F.col("doc_id").cast("bigint"), text().alias("text"), *extra), MIN_TASK_BYTES, docs)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
