@@ -38,9 +38,11 @@ def format_trees(messages: DataFrame, branches: int = 1, loss_role: str = "assis
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
     on_paths = said.join(lookup_side(best_paths(messages, branches)), "node").repartition("path")
-    turns = on_paths.groupBy("path", "height").agg(F.min(F.struct("role", "text")).alias("turn"))
+    score = F.max("score").alias("score")
+    turns = on_paths.groupBy("path", "height").agg(score, F.min(F.struct("role", "text")).alias("turn"))
     parts = turns.select(
         "path",
+        "score",
         (-F.col("height")).alias("position"),
         F.concat(F.lit(OPEN), escape(F.col("turn.role")), F.lit(SAYS)).alias("head"),
         escape(F.col("turn.text")).alias("body"),
@@ -50,16 +52,17 @@ def format_trees(messages: DataFrame, branches: int = 1, loss_role: str = "assis
     end = F.sum(F.octet_length("head") + length + len(CLOSE)).over(Window.partitionBy("path").orderBy("position"))
     span = F.struct((end - len(CLOSE) - length).cast("int").alias("start"), length.alias("length"))
     written = F.struct("position", F.concat("head", "body", F.lit(CLOSE)).alias("text"))
-    placed = parts.select("path", written.alias("turn"), F.when(F.col("is_learned"), span).alias("span"))
+    placed = parts.select("path", "score", written.alias("turn"), F.when(F.col("is_learned"), span).alias("span"))
     conversations = placed.groupBy("path").agg(
+        score,
         F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("text"),
         F.sort_array(F.collect_list("span")).alias("loss_mask"),
     )
-    return conversations.select("path.*", "text", "loss_mask")
+    return conversations.select("path.*", "score", "text", "loss_mask")
 
 
 def best_paths(messages: DataFrame, branches: int) -> Stored:
-    """A row for each message ``node`` of each chosen ``path``, with its ``height`` above the leaf.
+    """A row for each message ``node`` of each chosen ``path``, with its ``height`` and the path's ``score``.
 
     Each self-join doubles the distance to a message's known ancestor, so a tree of depth d takes
     log d of them. The chosen leaves then take every combination of those jumps.
@@ -68,14 +71,14 @@ def best_paths(messages: DataFrame, branches: int) -> Stored:
     leaves = reduce(DataFrame.union, (level.frame for level in levels)).where("is_leaf AND ancestor IS NULL")
     by_score = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("length"), "node")
     chosen = leaves.withColumn("branch", F.row_number().over(by_score)).where(F.col("branch") <= branches)
-    path = F.struct("node.conv_id", "branch", F.col("node.message_id").alias("leaf_id"), "score")
-    paths = chosen.select(path.alias("path"), "node", F.lit(0).alias("height"))
+    path = F.struct("node.conv_id", "branch", F.col("node.message_id").alias("leaf_id"))
+    paths = chosen.select(path.alias("path"), "score", "node", F.lit(0).alias("height"))
     for power, level in reversed(list(enumerate(levels[:-1]))):
         jumps = Stored(level.frame.select("node", "ancestor").dropna(), {"rows": level.metrics["open"]})
         here = F.struct("node", "height")
         above = F.struct(F.col("ancestor").alias("node"), (F.col("height") + 2**power).alias("height"))
         steps = F.when(F.col("ancestor").isNull(), F.array(here)).otherwise(F.array(here, above))
-        paths = paths.join(lookup_side(jumps), "node", "left").select("path", F.inline(steps))
+        paths = paths.join(lookup_side(jumps), "node", "left").select("path", "score", F.inline(steps))
     result = keep(paths, levels[0].rows)
     discard(*levels)
     return result
@@ -130,9 +133,9 @@ def _ancestor_levels(messages: DataFrame) -> list[Stored]:
     """
     parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
     link = F.struct(parent.alias("ancestor"), F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
-    own = messages.select(_node("message_id").alias("node"), link.alias("link"))
-    mentioned = messages.select(parent.alias("node")).dropna()
-    nodes = own.unionByName(mentioned, allowMissingColumns=True).groupBy("node").agg(
+    own = F.struct(_node("message_id").alias("node"), link.alias("link"))
+    mentioned = F.struct(parent.alias("node"), F.lit(None).alias("link"))
+    nodes = messages.select(F.inline(F.array(own, mentioned))).dropna(subset="node").groupBy("node").agg(
         F.min("link")["ancestor"].alias("ancestor"),
         F.least(F.count("link"), F.lit(1)).alias("length"),
         F.coalesce(F.min("link")["score"], F.lit(0.0)).alias("score"),
