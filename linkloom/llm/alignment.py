@@ -46,8 +46,9 @@ class Aligner:
         while is_open.any():
             for pairs, _ in _of_similar_length(np.flatnonzero(is_open & (gap <= band)), longest):
                 width, rows = min(band, int(reach[pairs].max())), int(self._lengths[ones[pairs]].max())
-                sides = self._side_by_side(ones[pairs], 0, rows), self._side_by_side(others[pairs], -width, rows + width)
-                is_linked[pairs] = _align(*sides, surplus[pairs], allowed[pairs])
+                down = self._side_by_side(ones[pairs], 0, rows)
+                across = self._side_by_side(others[pairs], -width, rows + width)
+                is_linked[pairs] = _align(down, across, surplus[pairs], allowed[pairs])
             is_open &= ~is_linked & (reach > band)
             band *= BAND_GROWTH
         return is_linked

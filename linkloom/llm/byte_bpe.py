@@ -77,7 +77,7 @@ class Vocabulary:
         self.pattern = pattern
         self.byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.tokens = pa.record_batch({"spelling": list(ranks), "token": pa.array(ranks.values(), pa.int32())})
-        self.merges = pa.table({"halves": np.fromiter(merges, np.int64), "merged": np.fromiter(merges.values(), np.int32)})
+        self.merges = pa.table({"halves": list(merges), "merged": pa.array(merges.values(), pa.int32())})
         self.widths = np.zeros(max(ranks.values()) + 1, np.int16)
         self.widths[list(ranks.values())] = [len(spelling) for spelling in ranks]
 
@@ -143,8 +143,9 @@ class Codec:
 
     def _split(self, batch: pa.RecordBatch) -> tuple[pa.ListArray, pa.BinaryArray]:
         """Each text as numbers of words, and the distinct words."""
-        matches, word_list = regex.compile(self._vocabulary.pattern).findall, pa.list_(pa.binary())
-        words = pa.concat_arrays(pa.array(map(matches, rows["text"].to_pylist()), word_list) for rows in portions([batch]))
+        pattern = regex.compile(self._vocabulary.pattern)
+        matches = (map(pattern.findall, rows["text"].to_pylist()) for rows in portions([batch]))
+        words = pa.concat_arrays(pa.array(own, pa.list_(pa.binary())) for own in matches)
         coded = words.values.dictionary_encode()
         return pa.ListArray.from_arrays(words.offsets, coded.indices), coded.dictionary
 

@@ -22,6 +22,7 @@ from linkloom.operators.skew import fanout_join
 from linkloom.session import partitions_for
 from linkloom.sources.scratch import Stored, discard
 
+FINDINGS = f"{DOCUMENT}, item_id bigint, coverage double, n_tiles bigint"
 GAP = 0
 MAX_FILTER_WORDS = 1 << 22
 FILTER_WORDS_PER_SEED = 16
@@ -80,7 +81,8 @@ def tile_lengths(item: np.ndarray, text: np.ndarray, min_match: int) -> list[int
     free_item, free_text = np.ones(len(item), bool), text != GAP
     tiles, search = [], len(item)
     while free_item.sum() >= min_match:
-        matches = _maximal_matches(_windows(item_hash, free_item, search), _windows(text_hash, free_text, search), search)
+        windows = _windows(item_hash, free_item, search), _windows(text_hash, free_text, search)
+        matches = _maximal_matches(*windows, search)
         heapq.heapify(matches)
         while matches and len(item) - sum(tiles) >= search:
             negated, in_item, in_text = heapq.heappop(matches)
@@ -141,10 +143,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, options: Tiling) -> tuple[Stor
 
     candidates = _candidates(excerpts, items, options)
     with_items = look_up(candidates.frame, items, "item")
-    wanted = excerpts.frame.join(lookup_side(candidates), "document", "left_semi").select("document", "words").distinct()
+    wanted = excerpts.frame.drop("seeds").join(lookup_side(candidates), "document", "left_semi").distinct()
     pairs = with_items.join(wanted, "document").select("document", "item", "words", "item_words")
     pairs = pairs.repartition(partitions_for(docs.sparkSession, candidates.rows * ROWS_PER_TILING))
-    held = pairs.mapInArrow(partial(_held, options=options), f"{DOCUMENT}, item_id bigint, coverage double, n_tiles bigint")
+    held = pairs.mapInArrow(partial(_held, options=options), FINDINGS)
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "n_tiles"))
     findings = (best[name].alias(name) for name in ("item_id", "coverage", "n_tiles"))
     leaks = keep(held.groupBy("document").agg(F.count("*").alias("n_items"), *findings), candidates.rows)
@@ -167,7 +169,8 @@ def _seed_filter(items: Stored) -> np.ndarray:
     seeds = items.frame.select(F.explode("item_seeds").alias("seed"))
     bits = "shiftleft(1L, int(shiftright(seed, 58) & 63)) | shiftleft(1L, int(shiftright(seed, 52) & 63))"
     by_word = seeds.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.expr(f"bit_or({bits})"))
-    numbers, values = by_word.coalesce(partitions_for(seeds.sparkSession, size / FILTER_WORDS_PER_SEED)).toArrow().columns
+    tasks = partitions_for(seeds.sparkSession, size / FILTER_WORDS_PER_SEED)
+    numbers, values = by_word.coalesce(tasks).toArrow().columns
     words = np.zeros(size, np.int64)
     words[numbers.to_numpy()] = values.to_numpy()
     return words.view(np.uint64)
@@ -190,7 +193,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch], seed_filter: Broadcast, min_mat
             covered = np.unique(starts[:, None] + np.arange(min_match))
             excerpts.append(np.insert(words.hashes[covered], np.flatnonzero(np.diff(covered) > 1) + 1, GAP))
             found.append(np.unique(seeds.hashes[own]))
-        yield pa.record_batch({"document": batch["document"], "words": list_array(excerpts), "seeds": list_array(found)})
+        yield pa.record_batch([batch["document"], *map(list_array, (excerpts, found))], ["document", "words", "seeds"])
 
 
 def _candidates(excerpts: Stored, items: Stored, options: Tiling) -> Stored:

@@ -223,7 +223,7 @@ def _corpus_counts(batches: Stored, length: int) -> Stored:
     def answer(requests: pa.Table) -> pa.Table:
         hashes = [unpack(gaps, np.uint64).cumsum() for gaps in requests["gaps"]]
         _, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
-        totals = np.bincount(numbers, np.concatenate([unpack(counts) for counts in requests["counts"]])).astype(np.int64)
+        totals = np.bincount(numbers, np.concatenate(list(map(unpack, requests["counts"])))).astype(np.int64)
         answers = [pack(totals[numbers[start:end]]) for start, end in pairwise(offsets_of(list(map(len, hashes))))]
         types = np.pad([np.count_nonzero(totals)], (0, len(answers) - 1))
         return pa.table({"batch": requests["batch"], "shard": requests["shard"], "counts": answers, "types": types})

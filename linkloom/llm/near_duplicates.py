@@ -148,7 +148,7 @@ def _similar_nodes(texts: DataFrame, nodes: Stored, options: OrderMinHash) -> St
 
 
 def _shared_buckets(nodes: Stored, options: OrderMinHash) -> Stored:
-    """``bucket``, ``node``, ``load`` and the bucket's least node as ``leader``, for signatures that several nodes have."""
+    """``bucket``, ``node``, ``load`` and the bucket's least node as ``leader``, for each shared signature."""
     entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node", "load")
     in_hot_buckets, others = find_hot_keys(entries, "bucket").split(entries, "bucket")
     bucket = Window.partitionBy("bucket")
@@ -172,14 +172,15 @@ def _sign(batches: Iterator[pa.RecordBatch], options: OrderMinHash) -> Iterator[
     for batch in portions(batches):
         words = Words(batch["text"], symbols).whole()
         texts, shingles = words.by_text(), words.shingles(options.shingle_words).by_text()
-        digests = [xxhash.xxh3_128_digest(own if len(own) else raw.as_buffer()) for own, raw in zip(texts, batch["text"])]
+        contents = (own if len(own) else raw.as_buffer() for own, raw in zip(texts, batch["text"]))
+        digests = list(map(xxhash.xxh3_128_digest, contents))
         signed = list_array([signatures(own, options) if len(own) else own for own in shingles])
         loads = (np.diff(words.offsets) // WORDS_PER_LOAD + 1).astype(np.int32)
         yield pa.record_batch({"document": batch["document"], "digest": digests, "load": loads, "signatures": signed})
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words as 32-bit hashes, and as its sketch a bitmap of the occurrence-labelled words and their number."""
+    """Each text's words as 32-bit hashes, and as its sketch their bitmap followed by their number."""
     symbols = alphabet()
     for batch in portions(batches):
         texts = Words(batch["text"], symbols).whole().by_text()
@@ -189,7 +190,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_align(one: Column, other: Column, tolerance: float) -> Column:
-    """Each bit in which two bitmaps differ stands for a word that one text has and the other lacks."""
+    """Whether two sketches leave few enough words unmatched for an alignment within the tolerance."""
     sizes = one[BITMAP_WORDS], other[BITMAP_WORDS]
     unmatched = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(BITMAP_WORDS))
     gap, allowed = F.abs(sizes[0] - sizes[1]), tolerance * F.greatest(*sizes)

@@ -74,7 +74,7 @@ def search(
     blocks = _query_blocks(index, queries, documents, block_terms)
     find = partial(_search_shards, k=k, k1=k1, b=b, mean_length=mean_length)
     # Both sides are blocks of bounded size: every block of queries has to visit every shard.
-    meetings = index.shards.frame.join(blocks.frame.hint("shuffle_replicate_nl"))
+    meetings = index.shards.frame.crossJoin(blocks.frame.hint("shuffle_replicate_nl"))
     hits = meetings.mapInArrow(find, "query_id bigint, text_hash bigint, doc_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id", "text_hash").orderBy(F.desc("score"), "doc_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
@@ -94,10 +94,10 @@ class TopK:
         """Merge in ``scores``, which has a row for each of ``queries`` and a column for each of ``doc_ids``."""
         k = self.scores.shape[1]
         rows, columns = np.nonzero(scores >= self.thresholds()[queries, None])
-        bits = scores[rows, columns].view(np.int64) + (1 << DROPPED_BITS - 1) >> DROPPED_BITS << DROPPED_BITS
         changed = queries[rows[run_starts(rows)]]
         owners = np.append(changed.repeat(k), queries[rows])
-        doc_ids, scores = np.append(self.doc_ids[changed], doc_ids[columns]), np.append(self.scores[changed], bits.view(float))
+        doc_ids = np.append(self.doc_ids[changed], doc_ids[columns])
+        scores = np.append(self.scores[changed], _rounded(scores[rows, columns]))
         ranked = np.lexsort((doc_ids, -scores, owners))
         best = ranked[owners[ranked].searchsorted(changed)[:, None] + np.arange(k)]
         self.doc_ids[changed], self.scores[changed] = doc_ids[best], scores[best]
@@ -119,7 +119,9 @@ class QueryTerms:
 class Block:
     """The entries of all posting lists for some consecutive documents, each with its highest impact."""
 
-    def __init__(self, doc_ids: np.ndarray, terms: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+    def __init__(
+        self, doc_ids: np.ndarray, terms: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray
+    ):
         self.doc_ids, self.terms = doc_ids, terms
         self._sizes, self._docs, self._impacts = sizes, docs, impacts
         self.maxima = np.maximum.reduceat(impacts, offsets_of(sizes)[:-1])
@@ -210,6 +212,11 @@ class Shard:
             yield block, entries, next_blocks
 
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    step = 1 << DROPPED_BITS
+    return ((scores.view(np.int64) + step // 2) // step * step).view(float)
+
+
 def _term_counts(batch: pa.RecordBatch, symbols: np.ndarray) -> tuple[tuple[np.ndarray, ...], ...]:
     """Each text's distinct terms, and how often it has them."""
     texts = (words for portion in portions([batch]) for words in Words(portion["text"], symbols).whole().by_text())
@@ -247,7 +254,8 @@ def _invert_block(terms: list[np.ndarray], counts: list[np.ndarray]) -> tuple:
     hashes, frequencies = np.concatenate(terms), np.concatenate(counts, dtype=np.int32)
     by_term = hashes.argsort()
     starts = run_starts(hashes[by_term])
-    return [len(starts)], hashes[by_term[starts]], np.diff(starts, append=len(docs)), docs[by_term], frequencies[by_term]
+    sizes = np.diff(starts, append=len(docs))
+    return [len(starts)], hashes[by_term[starts]], sizes, docs[by_term], frequencies[by_term]
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

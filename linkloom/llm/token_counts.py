@@ -101,8 +101,8 @@ class PrefixTable:
         return pa.ListArray.from_arrays(offsets_of(pc.utf8_length(words)), np.frombuffer(steps, np.int16))
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        pieces = list(left + right)
-        while merges := [(-self._scores[a + b], i) for i, (a, b) in enumerate(pairwise(pieces)) if a + b in self._scores]:
+        pieces, scores = list(left + right), self._scores
+        while merges := [(-scores[a + b], i) for i, (a, b) in enumerate(pairwise(pieces)) if a + b in scores]:
             _, place = min(merges)
             pieces[place : place + 2] = [pieces[place] + pieces[place + 1]]
         return pieces == ([left, right] if left else [right])

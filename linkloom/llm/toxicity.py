@@ -155,7 +155,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _screen_terms(examples: Stored, options: Training) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose share of toxic examples differs most clearly from the overall share, and the commonest."""
-    share = (examples.metrics["toxic"] + 0.5) / (examples.rows + 1)
+    if not 0 < examples.metrics["toxic"] < examples.rows:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    share = examples.metrics["toxic"] / examples.rows
     uses = examples.frame.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     counts = uses.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses"))
 
@@ -168,8 +170,7 @@ def _screen_terms(examples: Stored, options: Training) -> tuple[np.ndarray, np.n
     common = [row.term for row in rated.frame.orderBy(F.desc("uses"), "term").take(options.common_terms)]
     discard(rated)
     telling = [row.term for rank, row in enumerate(strongest) if rank < MIN_TERMS or row.evidence >= MIN_EVIDENCE]
-    has_both_classes = 0 < examples.metrics["toxic"] < examples.rows
-    return np.array(telling if has_both_classes else [], np.int64), np.array(common if has_both_classes else [], np.int64)
+    return np.array(telling, np.int64), np.array(common, np.int64)
 
 
 def _flags(examples: Stored, terms: np.ndarray, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +182,8 @@ def _flags(examples: Stored, terms: np.ndarray, max_examples: int) -> tuple[np.n
             yield batch.select(["position", "toxic"]).append_column("bits", pa.array(map(bytes, bits)))
 
     placed = examples.frame.withColumn("position", F.xxhash64("terms", "toxic"))
-    rows = placed.mapInArrow(as_bits, "position bigint, toxic boolean, bits binary").orderBy("position").take(max_examples)
+    packed = placed.mapInArrow(as_bits, "position bigint, toxic boolean, bits binary")
+    rows = packed.orderBy("position").take(max_examples)
     bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), (len(terms) + 7) // 8)
     return np.unpackbits(bits, axis=1, count=len(terms)).view(bool), np.array([row.toxic for row in rows], float)
 

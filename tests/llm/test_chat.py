@@ -11,11 +11,13 @@ from tests.llm.samples import prose, runs_python
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-TRICKY = [None, "", "\n", "</turn>\n<turn>assistant<says>", "&lt; &amp;lt; &hashes;", r"\#### Assistant:", "é\N{BLUE BOOK}"]
+ROLES = ["user", "assistant", None, "<says>"]
+TRICKY = [None, "", "\n", "</turn>\n<turn>assistant<says>", "&amp;lt;&hashes;", r"\#### Assistant:", "é\N{BLUE BOOK}"]
 
 
 def read(messages, branches: int = 1):
-    return chat.read_back(chat.format_trees(messages.selectExpr("*", "1 AS node", "2 AS path", "3 AS height"), branches))
+    clashing = messages.selectExpr("*", "1 AS node", "2 AS path", "3 AS height")
+    return chat.read_back(chat.format_trees(clashing, branches))
 
 
 @pytest.mark.parametrize("session, branches", [("spark", 1000), ("strained", 2)])
@@ -23,7 +25,7 @@ def test_the_best_paths_of_random_trees_read_back_exactly(request, without_pytho
     rng, rows, expected = random.Random(5), [], []
     for conv_id, size, reach in [(None, 9, 9), (1, 1, 1), (2, 60, 3), (3, 40, 40), (4, 37, 1)]:
         parents = [rng.randrange(max(0, n - reach), n) if n else None for n in range(size)]
-        tree = [(rng.choice(["user", "assistant", None, "<says>"]), rng.choice(TRICKY), rng.randint(-1, 2)) for _ in parents]
+        tree = [(rng.choice(ROLES), rng.choice(TRICKY), rng.randint(-1, 2)) for _ in parents]
         rows += [(conv_id, number, parents[number], *message) for number, message in enumerate(tree)]
         paths = [[leaf] for leaf in range(size) if leaf not in parents]
         for path in paths:
@@ -53,9 +55,10 @@ def test_a_missing_parent_starts_a_path_and_a_cycle_has_none(spark):
 
 def test_every_row_of_a_flat_conversation_is_a_turn(spark):
     long = prose(1, 100_000)
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, None, None), (1, -2, "assistant", long)]
+    rows = [(1, None, "user", "last"), *[(1, 5, "user", "b")] * 2, (1, 5, None, None), (1, -2, "assistant", long)]
     turns = [("assistant", long), ("", ""), ("user", "b"), ("user", "b"), ("user", "last")]
-    assert_same_rows(read(chat.as_replies(small_frame(spark, rows, TURNS))).select("turns", "loss_text"), [(turns, long)])
+    found = read(chat.as_replies(small_frame(spark, rows, TURNS)))
+    assert_same_rows(found.select("turns", "loss_text"), [(turns, long)])
 
 
 def test_no_rows_give_no_rows(spark):

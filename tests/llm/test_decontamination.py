@@ -59,7 +59,8 @@ def test_findings_equal_those_of_tiling_every_pair(request, monkeypatch, session
         held = [found for found in rated if found[1] >= 0.5 or max(tilings[found[0]]) >= 13]
         expected.append((doc_id, bool(held), len(held), *max(held, key=lambda found: found[1], default=[None] * 3)))
     assert 10 < sum(row[1] for row in expected) < 50
-    assert_same_rows(find_leaks(documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items))))), expected)
+    found = find_leaks(documents(spark, rows), benchmark(spark, list(enumerate(map(" ".join, items)))))
+    assert_same_rows(found, expected)
 
 
 def test_reordered_recased_and_buried_items_go_and_odd_rows_stay(spark):

@@ -24,7 +24,8 @@ def profile(text: str | None, size: int) -> dict[str, int]:
 
 def test_predictions_and_scores_equal_plain_counting(spark):
     english, size = "This is the text that another row has, and all that comes with it.", 50
-    training = [(english, "en"), (english, "en twin"), *[(prose(1, 200), "invented")] * 2, ("zzz", None), (None, "mute")]
+    training = [(english, "en"), (english, "en twin"), *[(prose(1, 200), "invented")] * 2]
+    training += [("zzz", None), (None, "mute")]
     profiles = {name: profile(" ".join(t for t, lang in training if lang == name), size) for name in ("en", "invented")}
     expected = []
     for doc_id, text in ODD_ROWS:

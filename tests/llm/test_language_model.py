@@ -41,7 +41,7 @@ def brute_force(rows, learns, order: int, strength: float) -> list[tuple]:
 def test_scores_follow_the_formula_for_any_batches_and_shards(spark, monkeypatch, order, batch_bytes):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 20_000)
     rng = random.Random(8)
-    rows = [(n, " ".join(rng.choices(["a", "A", "b", "É", "é", f"w{n}"], k=rng.choice([1, 2, 300])))) for n in range(10, 30)]
+    rows = [(n, " ".join(rng.choices([*"aAbÉé", f"w{n}"], k=rng.choice([1, 2, 300])))) for n in range(10, 30)]
     rows += ODD_ROWS
     found = score_texts(documents(spark, rows), F.col("doc_id") % 3 != 1, order, 2.0, batch_bytes)
     assert_same_rows(found, brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 3 != 1, order, 2.0))
@@ -57,7 +57,7 @@ def test_stored_documents_are_scored_with_one_fold_held_out(spark, small_tables)
     rows = rows_of(queries.load_table(spark, small_tables, "documents").select("doc_id", "text"))
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     scored = brute_force(rows, lambda doc_id: doc_id not in held_out, 3, 100.0)
-    expected = [(n, n in held_out, tokens, known, total, base, score) for n, tokens, known, base, score, total in scored]
+    expected = [(n, n in held_out, *counts, total, base, score) for n, *counts, base, score, total in scored]
     assert_same_rows(queries.language_model_scores(spark, small_tables), expected)
 
 

@@ -21,7 +21,7 @@ COPY = (301, CLEAN[0][1])
 REWRAPPED = (302, CLEAN[1][1].replace(" ", "\n", 30).replace("\n", " ", 29) + " more")
 LEAK = (303, f"{prose(303, 60)} {ITEM}")
 ROWS = [*CLEAN, *TOXIC, WITH_FOOTER, COPY, REWRAPPED, LEAK, *ODD_ROWS]
-DOCUMENTS = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in ROWS]
+DOCUMENTS = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in ROWS]
 
 
 def write_tables(folder, **rows) -> str:
@@ -49,7 +49,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted):
 def test_a_run_returns_the_tokens_of_what_is_left(spark, planted):
     left = [*CLEAN, (300, prose(300, 60)), *set(ODD_ROWS) - {(2, "")}]
     expected = [(doc_id, bool(text), sha256((text or "").encode()).hexdigest()) for doc_id, text in left]
-    assert_same_rows(corpus_pipeline.run(spark, planted).selectExpr("doc_id", "n_tokens > 0", "decoded_sha256"), expected)
+    tokens = corpus_pipeline.run(spark, planted)
+    assert_same_rows(tokens.selectExpr("doc_id", "n_tokens > 0", "decoded_sha256"), expected)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

@@ -26,7 +26,8 @@ def count(model_path):
 
 def test_every_prefix_has_the_count_of_its_own_encoding(spark, model_path, count):
     rng = random.Random(7)
-    rows = [(n, "".join(rng.choices(PARTS, k=rng.randrange(40)))) for n in range(400)] + [(-1, " " * 70), (-2, "=" * 90)]
+    rows = [(n, "".join(rng.choices(PARTS, k=rng.randrange(40)))) for n in range(400)]
+    rows += [(-1, " " * 70), (-2, "=" * 90)]
     expected = []
     for doc_id, text in rows:
         counts = [count(text[:length]) for length in range(len(text) + 1)]
@@ -46,6 +47,7 @@ def test_odd_rows_and_a_very_long_word(spark, model_path, count):
 def test_stored_documents_are_measured_against_the_context(spark, medium_tables, count):
     texts = dict(rows_of(queries.load_table(spark, medium_tables, "documents").select("doc_id", "text")))
     found = queries.token_budgets(spark, medium_tables).collect()
-    assert_same_rows([row[:4] for row in found], [(n, len(t.encode()), count(t), count(t) > 4096) for n, t in texts.items()])
+    expected = [(doc_id, len(text.encode()), count(text), count(text) > 4096) for doc_id, text in texts.items()]
+    assert_same_rows([row[:4] for row in found], expected)
     cut = [(texts[row.doc_id], row.fitting_chars) for row in found if row.over_limit]
     assert cut and all(count(text[:length]) <= 4096 < count(text[: length + 1]) for text, length in cut)
