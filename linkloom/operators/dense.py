@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import complete_edges
 from linkloom.operators.rows import number_rows, repeat_rows
 from linkloom.operators.skew import find_hot_keys, lookup_join
+from linkloom.session import LOOKUP_BYTES, setting
 from linkloom.sources.scratch import materialize
 
 DENSE_CELL = ["row_no", "col_no"]
+COLUMN_OVERHEAD_BYTES = 64
 
 
 def dense_adjacency_rows(edges: DataFrame, row_ids: DataFrame, self_links: bool = True) -> DataFrame:
@@ -39,12 +42,19 @@ def dense_product(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The dot product of each row ``(row_no, values)`` with each column ``(col_no, values)``.
 
     Elements meet by position, over the length of the row. Null elements and those that a column
-    lacks are 0. Every pair is a cell of the result, so Spark pairs the vectors as they are: by
-    broadcast if one side is small, else partition by partition. No element is shuffled.
+    lacks are 0. The columns go to the rows in as many blocks as their measured size needs, so the
+    rows are read once per block and never shuffled.
     """
-    terms = "transform(left, (x, i) -> coalesce(double(x), 0D) * coalesce(get(right, i), 0D))"
-    pairs = rows.selectExpr("row_no", "values AS left").join(columns.selectExpr("col_no", "values AS right"))
-    return pairs.selectExpr(*DENSE_CELL, f"aggregate({terms}, 0D, (total, term) -> total + term) AS val")
+    stored = materialize(columns.select("col_no", "values"), size=F.sum(8 * F.size("values") + COLUMN_OVERHEAD_BYTES))
+    count = 1 + min((stored.metrics["size"] or 0) // (setting(rows.sparkSession, LOOKUP_BYTES) + 1), stored.rows)
+    terms = "transform(values, (x, i) -> coalesce(double(x), 0D) * coalesce(get(column.values, i), 0D))"
+
+    def times_block(number: int) -> DataFrame:
+        block = stored.frame.where(F.pmod(F.hash("col_no"), F.lit(count)) == number).agg(F.collect_list(F.struct("*")))
+        pairs = rows.select("row_no", "values", block.scalar().alias("block")).withColumn("column", F.explode("block"))
+        return pairs.selectExpr("row_no", "column.col_no", f"aggregate({terms}, 0D, (sum, term) -> sum + term) AS val")
+
+    return reduce(DataFrame.union, map(times_block, range(count)))
 
 
 def mean_vectors(vectors: DataFrame, column: str, by: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import crawl, dense, matrix
 from linkloom.sources import schemas
 from linkloom.sources.readers import load_table, read_delimited
-from linkloom.sources.scratch import materialize, scratch_path
+from linkloom.sources.scratch import scratch_path
 from linkloom.sources.writers import write_delimited
 
 
@@ -100,7 +100,7 @@ def dense_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of two dense matrices: each stored vector times the mean vector of each label."""
     vectors = load_table(spark, data_dir, "embeddings").dropna(subset="embedding")
-    means = materialize(dense.mean_vectors(vectors, "embedding", "label").toDF("col_no", "values")).frame
+    means = dense.mean_vectors(vectors, "embedding", "label").toDF("col_no", "values")
     product = dense.dense_product(vectors.selectExpr("vec_id AS row_no", "embedding AS values"), means)
     return product.toDF("vec_id", "label", "val")
 
