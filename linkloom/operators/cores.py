@@ -49,7 +49,7 @@ def _lowered(links: CachedMatrix, bounds: DataFrame) -> DataFrame:
 
 
 def _after_cascades(graph: Graph, bounds: DataFrame) -> DataFrame:
-    """A vertex without spare support falls with any neighbour of its level, so connected such vertices fall together."""
+    """Without spare support a vertex falls with any neighbour of its level, so such neighbours all fall together."""
     tight = bounds.where("support <= old").select("asin", "old")
     pieces = connected_components(materialize(graph.with_ends(tight).where("src_old = dst_old")).frame)
     placed = materialize(bounds.join(pieces, "asin", "left")).frame

@@ -22,7 +22,7 @@ SLOW_SHRINKING = 0.9
 
 
 def rank_traps(edges: DataFrame) -> DataFrame:
-    """Each id's strong ``component``, named by its smallest id, with its ``size``, ``exits`` and whether it is a ``trap``.
+    """Each id's strong ``component``, named by its smallest id, with its ``size``, ``exits`` and ``trap``.
 
     ``exits`` counts the distinct links that leave the component. A trap has none, but holds a
     link, so the rank that flows into it stays there.
@@ -59,7 +59,8 @@ def strong_labels(graph: Graph) -> DataFrame:
         if detours is not None:
             labels = labels.union(_labels_of_bypassed(detours, labels, number))
         followed = lookup_join(merges, labels.toDF("merged", "label"), "merged", "left")
-        labels = materialize(followed.select("asin", F.coalesce("label", _own_label(number, "merged")).alias("label"))).frame
+        label = F.coalesce("label", _own_label(number, "merged")).alias("label")
+        labels = materialize(followed.select("asin", label)).frame
     return labels
 
 
@@ -102,7 +103,7 @@ def _spread_first(known: DataFrame, matrix: DataFrame, cells: int, hot: HotKeys,
 
 def _labels_of_bypassed(detours: DataFrame, labels: DataFrame, pass_number: int) -> DataFrame:
     """A bypassed vertex belongs to the component in which it has both a linker and a target, if there is one."""
-    ends = detours.selectExpr("if(src_bypassed, src, dst) AS asin", "if(src_bypassed, dst, src) AS other", "src_bypassed")
+    ends = detours.selectExpr("*", "if(src_bypassed, src, dst) AS asin", "if(src_bypassed, dst, src) AS other")
     met = lookup_join(ends, labels.toDF("other", "label"), "other", "left")
     by_label = met.groupBy("asin", F.coalesce("label", _own_label(pass_number, "other")).alias("label"))
     both_ways = F.expr("any(src_bypassed) AND NOT every(src_bypassed) AS both_ways")

@@ -113,7 +113,8 @@ WITH visits AS (
     FROM (SELECT DISTINCT asin, scraped_at, item_seq, price FROM scraped_products)
     WHERE price IS NOT NULL AND asin <> ''),
 numbered AS (
-    SELECT *, sum(changed::INTEGER) OVER (PARTITION BY asin ORDER BY scraped_at, item_seq)::BIGINT AS period FROM visits)
+    SELECT *, sum(changed::INTEGER) OVER (PARTITION BY asin ORDER BY scraped_at, item_seq)::BIGINT AS period
+    FROM visits)
 SELECT asin, period, min(price) AS price, min(scraped_at) AS valid_from,
        lead(min(scraped_at)) OVER (PARTITION BY asin ORDER BY period) AS valid_to, count(*) AS records
 FROM numbered GROUP BY asin, period

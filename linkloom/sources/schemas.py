@@ -19,7 +19,9 @@ VECTOR = "asin string, val double"
 MAX_DIFFS = "step int, max_diff double"
 DENSE_VECTORS = "vec_id bigint, embedding array<float>, label int"
 CLUSTER_MEMBERS = "array<struct<asin:string,title:string>>"
-CLUSTER_STATS = "clusters bigint, min_size bigint, q25 bigint, q50 bigint, q75 bigint, max_size bigint, mean_size double"
+CLUSTER_STATS = (
+    "clusters bigint, min_size bigint, q25 bigint, q50 bigint, q75 bigint, max_size bigint, mean_size double"
+)
 
 NODE_FIELDS = ("asin", "title", "maker", "price", "rating", "raters")
 PRODUCT_FIELDS = (*NODE_FIELDS, "product_links")

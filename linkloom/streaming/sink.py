@@ -94,7 +94,8 @@ class UpsertTable:
 
     def _pieces(self, before: int) -> list[Piece]:
         """The fewest finished folders that together hold all changes before a batch, newest first."""
-        batches, snapshots = (set(folders.finished_numbers(self._spark, self._path, kind)) for kind in ("batch", "snapshot"))
+        batches = set(folders.finished_numbers(self._spark, self._path, "batch"))
+        snapshots = set(folders.finished_numbers(self._spark, self._path, "snapshot"))
         pieces = []
         for last in sorted(batches | snapshots, reverse=True):
             if last >= (pieces[-1].first if pieces else before):
@@ -108,15 +109,18 @@ class UpsertTable:
 
     def _rows(self, pieces: Sequence[Piece], wanted: DataFrame | None = None) -> DataFrame:
         """The stored changes, or at least those in the buckets of ``wanted``."""
-        finest = max((piece.buckets for piece in pieces), default=0)
-        touched = wanted.select(self._bucket(finest)).distinct().collect() if wanted is not None and finest > 1 else None
+        if not pieces:
+            return small_frame(self._spark, [], self._stored_schema)
+        finest, touched = max(piece.buckets for piece in pieces), None
+        if wanted is not None and finest > 1:
+            touched = wanted.select(self._bucket(finest)).distinct().collect()
         reader, parts = self._spark.read.schema(f"{self._stored_schema}, {BUCKET} int"), []
         if batches := [piece.path for piece in pieces if not piece.buckets]:
             parts.append(reader.parquet(*batches))
         for path, _, buckets in (piece for piece in pieces if piece.buckets):
             is_touched = F.lit(True) if touched is None else F.col(BUCKET).isin({n % buckets for (n,) in touched})
             parts.append(reader.parquet(path).where(is_touched))
-        return reduce(DataFrame.union, parts).drop(BUCKET) if parts else small_frame(self._spark, [], self._stored_schema)
+        return reduce(DataFrame.union, parts).drop(BUCKET)
 
     def _snapshot(self, first: int, last: int) -> None:
         pieces = [piece for piece in self._pieces(last + 1) if piece.first >= first]

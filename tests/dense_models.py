@@ -25,7 +25,7 @@ def largest_change(before: dict[str, float], after: dict[str, float]) -> float:
     return max(abs(after[asin] - before[asin]) for asin in after)
 
 
-def flows(edges, steps: int, inflation: float = 1.5, epsilon: float = 0.01, regularized: bool = False) -> list[np.ndarray]:
+def flows(edges, steps: int, inflation=1.5, epsilon=0.01, regularized=False) -> list[np.ndarray]:
     """The start matrix and each step of clustering a graph in which every vertex has in-links."""
     ids, links = adjacency(edges)
     looped = links + np.eye(len(ids))

@@ -125,7 +125,8 @@ def test_a_run_recovers_from_folders_that_hold_only_part_files(spark, cliques, t
 def test_the_stages_take_a_whole_runs_steps_and_a_shorter_rerun_replaces_them(spark, cliques, tmp_path):
     (edges, nodes), out, stage = cliques, tmp_path / "out", f"{tmp_path}/stage"
     ranking.rank_graph(spark, edges, str(out), nodes)
-    assert_same_rows([(int(step), float(diff)) for step, diff in read_text(out / "max_diffs")], [*enumerate(CLIQUE_CHANGES, 1)])
+    max_diffs = [(int(step), float(diff)) for step, diff in read_text(out / "max_diffs")]
+    assert_same_rows(max_diffs, list(enumerate(CLIQUE_CHANGES, 1)))
     ranking.finish_ranking(spark, f"{out}/steps/step=2", nodes, stage)
     assert_clique_ranks(stage, steps=2)
     ranking.prepare_ranking(spark, edges, stage)

@@ -82,8 +82,9 @@ def test_overlaps_and_closest_clusters(clusters):
 
 
 def test_modularity(spark):
-    links = small_frame(spark, [("g", "g", 3), ("g", "h", 1), ("h", "h", 4)], "src_group string, dst_group string, links bigint")
-    assert_same_rows(cluster_reports.modularity(links), [("g", 3, 4, 3, 3 / 8 - 12 / 64), ("h", 4, 4, 5, 4 / 8 - 20 / 64)])
+    links = [("g", "g", 3), ("g", "h", 1), ("h", "h", 4)]
+    found = cluster_reports.modularity(small_frame(spark, links, "src_group string, dst_group string, links bigint"))
+    assert_same_rows(found, [("g", 3, 4, 3, 3 / 8 - 12 / 64), ("h", 4, 4, 5, 4 / 8 - 20 / 64)])
 
 
 def test_matching_to_stored_clusters(spark, clusters):
@@ -104,13 +105,15 @@ def test_vertex_degrees(edges):
 
 
 def test_maker_flows_and_best_products(edges, nodes, ranks):
-    assert_same_rows(graph_reports.maker_flows(edges, nodes), [("M", "M", 3, 0.75), ("M", "N", 1, 0.25), ("N", "N", 1, 1.0)])
+    expected = [("M", "M", 3, 0.75), ("M", "N", 1, 0.25), ("N", "N", 1, 1.0)]
+    assert_same_rows(graph_reports.maker_flows(edges, nodes), expected)
     expected = [("M", 1, "b", 0.3, 0.4), ("N", 1, "c", 0.3, 0.3)]
     assert_same_rows(graph_reports.top_ranked_per_maker(ranks, nodes, count=1), expected)
 
 
 def test_rank_contributors(edges, ranks):
-    expected = [("a", 1, "d", 4 / 7), ("a", 2, "b", 3 / 7), ("b", 1, "a", 1.0), ("c", 1, "c", 2 / 3), ("c", 2, "b", 1 / 3)]
+    expected = [("a", 1, "d", 4 / 7), ("a", 2, "b", 3 / 7), ("b", 1, "a", 1.0)]
+    expected += [("c", 1, "c", 2 / 3), ("c", 2, "b", 1 / 3)]
     assert_same_rows(graph_reports.rank_contributors(Graph.of(edges), ranks), expected)
 
 
