@@ -40,7 +40,7 @@ ODD_ROWS = [
     (6, "This row comes twice, word for word."),
     (6, "This row comes twice, word for word."),
     (6, "Another text under an id that is taken"),
-    (7, "NUL\x00 and\x1c\x85\xa0  漢字かな \N{BLUE BOOK} é <s> <|endoftext|> ▁x  it's 12,5\n\n"),
+    (7, "NUL\x00 and\x1c\x85\xa0\u2003 漢字かな \N{BLUE BOOK} e\u0301 <s> <|endoftext|> ▁x  it's 12,5\n\n"),
     (8, prose(8, 60_000)),
 ]
 

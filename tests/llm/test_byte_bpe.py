@@ -14,7 +14,8 @@ from linkloom.sources.scratch import small_frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose
 
-PARTS = [*"aab  e.=\n\t\r0é漢\x1c\x1f\x85\xa0᠎​ ﻿²\N{BLUE BOOK}", "'s", "'LL", "the", "tion", "    "]
+ODD_BLANKS = "\x1c\x1f\x85\xa0\u180e\u200b\u2028\ufeff"
+PARTS = [*"aab  e.=\n\t\r0é漢²\N{BLUE BOOK}", *ODD_BLANKS, "'s", "'LL", "the", "tion", "    "]
 
 
 @pytest.fixture(scope="module")
