@@ -22,18 +22,16 @@ PART_LOAD = 4096
 ROWS_PER_TILED_ROW = 10
 
 
-def link_groups(
-    members: Stored, sketches: Stored, known_links: DataFrame, links_in: Callable[[DataFrame], DataFrame]
-) -> Stored:
+def link_groups(items: Stored, known_links: DataFrame, links_in: Callable[[DataFrame], DataFrame]) -> Stored:
     """``node`` and group ``label`` of every item that is linked to another in one of its buckets.
 
-    ``members`` has ``bucket``, ``node`` and the ``load`` that it puts on a task, 1 for an ordinary
-    item. ``sketches`` has ``node`` and a ``sketch`` of fixed size. ``known_links`` are any links
-    ``a, b``; they affect only the cost. ``links_in`` gets the tiles that are left and returns
-    links that connect whatever is linked within them.
+    ``items`` has ``node``, a short list of ``buckets``, a ``sketch`` of fixed size and the ``load``
+    that the item puts on a task, usually 1. Its metric ``members`` is the length of all lists.
+    ``known_links`` are any links ``a, b``; they affect only the cost. ``links_in`` gets the tiles
+    that are left and returns links that connect whatever is linked within them.
     """
     first = components(known_links)
-    unsettled = _unsettled(members, sketches, first)
+    unsettled = _unsettled(items, first)
     further = keep(links_in(_tiles(unsettled)))
     discard(unsettled)
     if not further.rows:
@@ -95,27 +93,28 @@ def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(*ranks)["node"].alias("a"), F.greatest(*ranks)["node"].alias("b")]
 
 
-def _unsettled(members: Stored, sketches: Stored, labels: Stored) -> Stored:
+def _unsettled(items: Stored, labels: Stored) -> Stored:
     """The members of the buckets that hold several groups, dealt to parts of bounded size.
 
     In a bucket of several parts, the largest group has the last ones to itself.
     """
-    labelled = look_up(members.frame, labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = items.frame.join(lookup_side(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members, count = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets"), items.metrics["members"] or 0
     largest, size = F.max(F.struct("load", "label")), F.sum("load")
-    buckets = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load")).groupBy("bucket")
+    buckets = members.groupBy("bucket", "label").agg(F.sum("load").alias("load")).groupBy("bucket")
     layouts = buckets.agg(
         largest["label"].alias("major"),
         F.ceil((size - largest["load"]) / PART_LOAD).alias("minor_parts"),
         F.when(size > PART_LOAD, F.ceil(largest["load"] / PART_LOAD)).otherwise(0).alias("major_parts"),
     )
-    mixed = keep(layouts.where("minor_parts > 0"), members.rows)
+    mixed = keep(layouts.where("minor_parts > 0"), count)
     part = F.expr(
         """CASE WHEN label = major AND major_parts > 0 THEN minor_parts + pmod(xxhash64(node), major_parts)
                 ELSE pmod(xxhash64(node), minor_parts) END AS part"""
     )
-    dealt = look_up(labelled, mixed, "bucket").select("bucket", "node", "label", "minor_parts", "major_parts", part)
+    dealt = look_up(members, mixed, "bucket").select("*", part).drop("major", "load")
     tiles = F.expr("sum(minor_parts + if(part < minor_parts, major_parts, 0))")
-    return keep(dealt.join(lookup_side(sketches), "node"), members.rows, tiled_rows=tiles)
+    return keep(dealt, count, tiled_rows=tiles)
 
 
 def _tiles(unsettled: Stored) -> DataFrame:

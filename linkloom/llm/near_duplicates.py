@@ -25,6 +25,7 @@ RANKED_AT_ONCE = 1 << 16
 ALIGNED_BYTES = 1 << 23
 ALIGNED_ROWS = 64
 WORDS_PER_LOAD = 2048
+ROWS_PER_TEXT = 100
 ROUNDING = 1e-9
 LINKS = "a bigint, b bigint"
 
@@ -98,9 +99,9 @@ def _classes(docs: DataFrame, options: OrderMinHash) -> tuple[Stored, Stored]:
     """Each row's ``digest`` of its words; and ``first`` and ``class_size`` for digests in a class of several rows."""
     texts = keyed_texts(docs)
     sign = partial(_sign, options=options)
-    signed = keep(texts.mapInArrow(sign, f"{DOCUMENT}, digest binary, load int, signatures array<bigint>"))
+    signed = keep(texts.mapInArrow(sign, f"{DOCUMENT}, digest binary, signatures array<bigint>"))
     rows = keep(signed.frame.select("document", "digest"), signed.rows)
-    copies = signed.frame.groupBy("digest", "load", "signatures")
+    copies = signed.frame.groupBy("digest", "signatures")
     distinct = copies.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
     nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()), options.signatures * signed.rows)
     discard(signed)
@@ -119,52 +120,57 @@ def _similar_nodes(texts: DataFrame, nodes: Stored, options: OrderMinHash) -> St
     """The group ``label`` of each distinct text that is linked to another."""
     tolerance = 1 - options.min_similarity + ROUNDING
     may_align = partial(_may_align, tolerance=tolerance)
-    members = _shared_buckets(nodes, options)
-
-    # The leader that a text meets most often is likely to match it, and the least one ties a large class together.
-    meetings = members.frame.groupBy("node", F.nullif("leader", "node").alias("leader")).count()
-    closest = F.expr("min(struct(-count, leader)) FILTER (WHERE leader IS NOT NULL)")["leader"]
-    leaders = F.array_distinct(F.array(closest, F.min("leader"))).alias("leaders")
-    suspects = keep(meetings.groupBy("node").agg(leaders), members.rows)
-    items = _described(texts, nodes, suspects)
-    sketches = Stored(items.frame.drop("content"), {"rows": items.rows, "payload": 8 * BITMAP_WORDS * items.rows})
-    guesses = suspects.frame.select(F.explode("leaders").alias("a"), F.col("node").alias("b"))
+    items = _described(texts, nodes, _suspects(nodes))
+    sketch_bytes = {"rows": items.rows, "payload": 8 * BITMAP_WORDS * items.rows}
+    sketches = Stored(items.frame.select("node", "sketch"), sketch_bytes)
+    guesses = items.frame.select(F.explode("leaders").alias("a"), F.col("node").alias("b"))
     for end in "ab":
         guesses = look_up(guesses, renamed(sketches, end, f"sketch_{end}"), end)
-    guessed = keep(guesses.where(may_align(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"), suspects.rows)
+    guessed = keep(guesses.where(may_align(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"), items.rows)
     known_links = with_contents(guessed, items).mapInArrow(partial(_aligned_pairs, tolerance=tolerance), LINKS)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        contenders = keep(meet(tiles, may_align, "left_semi").drop("sketch"), members.rows)
+        contenders = keep(meet(tiles, may_align, "left_semi").drop("sketch"), items.metrics["members"] or 0)
         needed = keep(contenders.frame.select("node").distinct(), contenders.rows)
         signed, worded = (table.frame.join(lookup_side(needed), "node", "left_semi") for table in (nodes, items))
-        details = signed.select("node", "signatures").join(worded.drop("sketch"), "node")
+        details = signed.select("node", "signatures").join(worded.select("node", "content"), "node")
         by_tile = details.join(lookup_side(contenders), "node").groupBy(TILE)
         return by_tile.applyInArrow(lambda tile: _aligned_tile(tile, tolerance), LINKS).distinct()
 
-    labels = link_groups(members, sketches, known_links, links_in)
-    discard(members, suspects, items, guessed)
+    labels = link_groups(items, known_links, links_in)
+    discard(items, guessed)
     return labels
 
 
-def _shared_buckets(nodes: Stored, options: OrderMinHash) -> Stored:
-    """``bucket``, ``node``, ``load`` and the bucket's least node as ``leader``, for each shared signature."""
-    entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node", "load")
+def _suspects(nodes: Stored) -> DataFrame:
+    """The nodes that share a signature, with those ``buckets`` and up to two ``leaders`` that are likely to match.
+
+    A bucket's leader is its least node. The one that a text meets most often is probably the most
+    like it, and the least of all ties a large class together.
+    """
+    entries = nodes.frame.select(F.explode("signatures").alias("bucket"), "node")
     in_hot_buckets, others = find_hot_keys(entries, "bucket").split(entries, "bucket")
     bucket = Window.partitionBy("bucket")
     counted = others.withColumns({"leader": F.min("node").over(bucket), "size": F.count("*").over(bucket)})
-    # Hot keys are few by their definition.
+    # There are at most ``MAX_HOT_KEYS`` hot buckets.
     hot_leaders = F.broadcast(in_hot_buckets.groupBy("bucket").agg(F.min("node").alias("leader")))
     members = counted.where("size > 1").drop("size").union(in_hot_buckets.join(hot_leaders, "bucket"))
-    return keep(members)
+    other = F.nullif("leader", "node")
+    leaders = F.array_distinct(F.array_compact(F.array(F.mode(other, deterministic=True), F.min(other))))
+    by_node = members.repartition("node").groupBy("node")
+    return by_node.agg(F.array_sort(F.collect_list("bucket")).alias("buckets"), leaders.alias("leaders"))
 
 
-def _described(texts: DataFrame, nodes: Stored, suspects: Stored) -> Stored:
-    """``sketch`` and ``content`` of the ``suspects``, read from the first documents that have their texts."""
-    wanted = keep(nodes.frame.join(lookup_side(suspects), "node", "left_semi").select("document", "node"), nodes.rows)
+def _described(texts: DataFrame, nodes: Stored, suspects: DataFrame) -> Stored:
+    """The ``suspects`` with ``load``, ``sketch`` and ``content``, from the first documents that have their texts."""
+    found = keep(suspects, payload=F.sum(8 * F.size("buckets")))
+    wanted = keep(nodes.frame.join(lookup_side(found), "node", "left_semi").select("document", "node"), nodes.rows)
     fetched = texts.join(lookup_side(wanted), "document").select("node", "text")
-    described = fetched.mapInArrow(_describe, "node bigint, sketch array<bigint>, content binary").distinct()
-    return keep(described, 100 * wanted.rows, payload=F.sum(F.octet_length("content")))
+    described = fetched.mapInArrow(_describe, "node bigint, load bigint, sketch array<bigint>, content binary")
+    metrics = {"members": F.sum(F.size("buckets")), "payload": F.sum(F.octet_length("content"))}
+    items = keep(described.distinct().join(lookup_side(found), "node"), ROWS_PER_TEXT * wanted.rows, **metrics)
+    discard(found, wanted)
+    return items
 
 
 def _sign(batches: Iterator[pa.RecordBatch], options: OrderMinHash) -> Iterator[pa.RecordBatch]:
@@ -175,8 +181,7 @@ def _sign(batches: Iterator[pa.RecordBatch], options: OrderMinHash) -> Iterator[
         contents = (own if len(own) else raw.as_buffer() for own, raw in zip(texts, batch["text"]))
         digests = list(map(xxhash.xxh3_128_digest, contents))
         signed = list_array([signatures(own, options) if len(own) else own for own in shingles])
-        loads = (np.diff(words.offsets) // WORDS_PER_LOAD + 1).astype(np.int32)
-        yield pa.record_batch({"document": batch["document"], "digest": digests, "load": loads, "signatures": signed})
+        yield pa.record_batch({"document": batch["document"], "digest": digests, "signatures": signed})
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +191,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = Words(batch["text"], symbols).whole().by_text()
         sketches = [np.append(word_bitmap(words, 64 * BITMAP_WORDS), np.uint64(len(words))) for words in texts]
         contents = [words.astype(np.uint32).tobytes() for words in texts]
-        yield pa.record_batch({"node": batch["node"], "sketch": list_array(sketches), "content": contents})
+        loads = [len(words) // WORDS_PER_LOAD + 1 for words in texts]
+        columns = {"load": loads, "sketch": list_array(sketches), "content": contents}
+        yield pa.record_batch({"node": batch["node"], **columns})
 
 
 def _may_align(one: Column, other: Column, tolerance: float) -> Column:

@@ -36,10 +36,7 @@ def test_known_links_and_tiles_do_not_change_the_groups(spark, monkeypatch, know
         close = groups.meet(tiles, lambda one, other: F.abs(one - other) <= 3, "inner")
         return close.selectExpr("one.node AS a", "other.node AS b")
 
-    found = groups.link_groups(
-        keep(small_frame(spark, members, "bucket int, node int").withColumn("load", F.lit(1))),
-        keep(small_frame(spark, list(zip(nodes, nodes)), "node int, sketch int")),
-        small_frame(spark, rng.sample(links, known), "a int, b int"),
-        links_in,
-    )
+    rows = [(node, [bucket for bucket, member in members if member == node], node, 1) for node in nodes]
+    items = keep(small_frame(spark, rows, "node int, buckets array<int>, sketch int, load int"), members=F.count("*"))
+    found = groups.link_groups(items, small_frame(spark, rng.sample(links, known), "a int, b int"), links_in)
     assert partition(rows_of(found.frame)) == partition(least_of_component({n for link in links for n in link}, links))
