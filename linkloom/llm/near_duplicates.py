@@ -130,7 +130,7 @@ def _similar_nodes(texts: DataFrame, nodes: Stored, options: OrderMinHash) -> St
     known_links = with_contents(guessed, items).mapInArrow(partial(_aligned_pairs, tolerance=tolerance), LINKS)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        contenders = keep(meet(tiles, may_align, "left_semi").drop("sketch"), items.metrics["members"] or 0)
+        contenders = keep(meet(tiles, may_align, "left_semi").drop("sketch"))
         needed = keep(contenders.frame.select("node").distinct(), contenders.rows)
         signed, worded = (table.frame.join(lookup_side(needed), "node", "left_semi") for table in (nodes, items))
         details = signed.select("node", "signatures").join(worded.select("node", "content"), "node")
