@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.arrays import list_array, portions, run_starts
 from linkloom.llm.tables import keep, text, texts_of
 from linkloom.llm.words import Words, alphabet
+from linkloom.operators.rows import top_per_group
 from linkloom.sources.scratch import Stored, discard
 
 BUCKET_BITS = 31
@@ -30,6 +31,7 @@ MIN_EVIDENCE = 10.8
 MIN_PAIR_EVIDENCE = 4.9
 MIN_PAIR_ERROR = 0.3
 MIN_TERMS = 16
+NOMINATIONS = 32
 BATCH_ROWS = 256
 
 
@@ -71,10 +73,11 @@ class FactorizationMachine:
 def train(docs: DataFrame, labels: DataFrame, options: Training = Training()) -> FactorizationMachine:
     """Learn ``labels.toxic`` from the whole texts of ``docs``, matched by ``doc_id``.
 
-    Terms are the distinct lower-cased words of a text and their first four and six letters. Labels with a
-    null id or value are ignored, an id with several labels is toxic if any says so, and copies of
-    an example count once. Without examples, or with only one class, all texts score alike; then
-    only a purely toxic sample gives a score above one half.
+    Terms are the distinct lower-cased words of a text and their first four and six letters, and
+    once more those that it keeps repeating. Labels with a null id or value are ignored, an id with
+    several labels is toxic if any says so, and copies of an example count once. Without examples,
+    or with only one class, all texts score alike; then only a purely toxic sample gives a score
+    above one half.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -99,9 +102,9 @@ def train(docs: DataFrame, labels: DataFrame, options: Training = Training()) ->
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, from its whole text alone.
 
-    Null and empty texts score like any text without a known term, and a term counts once however
-    long the text. Null and repeated ids are passed on, other columns are ignored, and no rows
-    give no rows.
+    Null and empty texts score like any text without a known term, and texts of any length are
+    taken whole. Null and repeated ids are passed on, other columns are ignored, and no rows give
+    no rows.
     """
     return texts_of(docs).select("doc_id", _score(model, F.col("text")).alias("score"))
 
@@ -154,7 +157,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _screen_terms(examples: Stored, options: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose share of toxic examples differs most clearly from the overall share, and the commonest."""
+    """The terms whose share of toxic examples most clearly exceeds the overall share, and the commonest.
+
+    Each toxic example votes only for its strongest terms, so that the words of a text with many
+    near copies cannot take all places.
+    """
     if not 0 < examples.metrics["toxic"] < examples.rows:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     share = examples.metrics["toxic"] / examples.rows
@@ -165,8 +172,13 @@ def _screen_terms(examples: Stored, options: Training) -> tuple[np.ndarray, np.n
         return F.coalesce(2 * observed * F.log(observed / (F.col("uses") * expected_share)), F.lit(0.0))
 
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("uses") - F.col("toxic"), 1 - share)
-    rated = keep(counts.select("term", "uses", evidence.alias("evidence")))
-    strongest = rated.frame.orderBy(F.desc("evidence"), "term").take(options.max_terms)
+    rated = keep(counts.withColumn("evidence", F.when(F.col("toxic") > F.col("uses") * share, evidence)))
+    by_evidence = [F.desc("evidence"), "term"]
+    own = examples.frame.where("toxic").select(F.xxhash64("terms").alias("example"), "terms")
+    own = own.select("example", F.explode("terms").alias("term")).join(rated.frame.dropna(), "term")
+    nominated = top_per_group(own, ["example"], by_evidence, NOMINATIONS).groupBy("term", "evidence").count()
+    votes = F.when(F.col("evidence") >= MIN_EVIDENCE, F.col("count"))
+    strongest = nominated.orderBy(votes.desc(), *by_evidence).take(options.max_terms)
     common = [row.term for row in rated.frame.orderBy(F.desc("uses"), "term").take(options.common_terms)]
     discard(rated)
     telling = [row.term for rank, row in enumerate(strongest) if rank < MIN_TERMS or row.evidence >= MIN_EVIDENCE]

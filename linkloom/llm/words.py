@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from linkloom.llm.arrays import RollingHash, offsets_of, ranges
+from linkloom.llm.arrays import RollingHash, mix, offsets_of, ranges
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
@@ -63,5 +63,6 @@ class Words:
         return Terms(self._hash(self._starts, self._ends), self._offsets)
 
     def stems(self, letters: int) -> Terms:
-        """The first ``letters`` of each word, hashed apart from the whole words."""
-        return Terms(~self._hash(self._starts, np.minimum(self._ends, self._starts + letters)), self._offsets)
+        """The first ``letters`` of each word, hashed apart from whole words and stems of other lengths."""
+        hashes = self._hash(self._starts, np.minimum(self._ends, self._starts + letters))
+        return Terms(mix(hashes + letters), self._offsets)

@@ -46,6 +46,15 @@ def test_held_out_documents_are_classified_well(spark, medium_tables):
     assert flagged[0] <= 0.02 and flagged[1] >= 0.8
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_a_rarer_insult(spark):
+    rows = [(n, prose(n, 12) + " blockheads" * (n % 10 == 0)) for n in range(300)]
+    rows += [(n, f"{prose(5000, 2000)} {n}") for n in range(300, 400)]
+    docs = documents(spark, rows)
+    labels = small_frame(spark, [(n, int(n % 10 == 0 or n >= 300)) for n in range(50, 400)], LABELS)
+    kept = toxicity.drop_toxic(docs, toxicity.train(docs, labels, Training(max_terms=100, common_terms=10)))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(300) if n % 10])
+
+
 def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark):
     marked = marked_documents(200)
     labels = [(n, int(insult)) for n, _, insult, _ in marked] * 2 + [(None, 1), (0, None), (999, 1)]
