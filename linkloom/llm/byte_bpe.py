@@ -23,6 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BATCH_BYTES = 1 << 23
 QUERY_BYTES = 1 << 20
 WINDOW_STEP = 96
+WINDOWS_AT_ONCE = 256
 
 # A row is one token of a word, with the place and the token that come next. Each step finds every word's
 # leftmost pair of the lowest rank, packed as rank, place and width, and replaces its two rows by one.
@@ -108,6 +109,52 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _run(texts_of(docs), vocabulary, Codec.round_trip, "token_ids binary, decoded binary")
 
 
+class LongWord:
+    """A word so long that one merge per step would take quadratic time.
+
+    A row of tokens is an encoding exactly if each two neighbours are. So overlapping windows are
+    merged on their own and spliced at a token that both have in the same place.
+    """
+
+    def __init__(self, word: bytes, widths: np.ndarray):
+        self._word, self._widths = word, widths
+        self._by_end: dict[int, int] = {}
+        self._origin, self._furthest, self._step = 0, 0, WINDOW_STEP
+
+    @property
+    def tokens(self) -> list[int]:
+        return list(self._by_end.values())
+
+    @property
+    def is_finished(self) -> bool:
+        return len(self._word) in self._by_end
+
+    def next_windows(self) -> dict[int, bytes]:
+        starts = range(self._origin, max(self._origin + 1, len(self._word) - self._step), self._step)
+        return {start: self._word[start : start + 2 * self._step] for start in starts[:WINDOWS_AT_ONCE]}
+
+    def splice(self, tokens_of: dict[bytes, list[int]]) -> None:
+        """Append the next windows for as long as they agree, and place those after them."""
+        for start, window in self.next_windows().items():
+            own = dict(zip((self._widths[tokens_of[window]].cumsum() + start).tolist(), tokens_of[window]))
+            joint = next((end for end, token in own.items() if self._by_end.get(end) == token), 0)
+            if start and not joint:
+                break
+            while self._by_end and next(reversed(self._by_end)) > joint:
+                self._by_end.popitem()
+            self._by_end.update((end, token) for end, token in own.items() if end > joint)
+        # In a repeating run, windows agree only if they start where tokens do. If that is not enough, they grow.
+        self._origin = self._boundary(start)
+        if self._origin > self._furthest:
+            self._furthest = self._origin
+            self._step = max(WINDOW_STEP, self._origin - self._boundary(self._origin - WINDOW_STEP))
+        else:
+            self._origin, self._step = self._boundary(self._origin - self._step), 2 * self._step
+
+    def _boundary(self, limit: int) -> int:
+        return next((end for end in reversed(self._by_end) if end <= limit), 0)
+
+
 class Codec:
     """One task's database with the merge table and the spellings of the tokens."""
 
@@ -175,34 +222,14 @@ class Codec:
             merged.append(pa.ListArray.from_arrays(offsets, final["token"].to_numpy()))
         return pa.concat_arrays(merged)
 
-    def _contract_in_windows(self, words: list[bytes], step: int = WINDOW_STEP) -> list[list[int]]:
-        """The tokens of words so long that one merge per step would take quadratic time.
-
-        A row of tokens is an encoding exactly if each two neighbours are. So overlapping windows
-        are merged on their own and spliced at a token that both have in the same place. A word
-        whose windows disagree is tried again with longer ones.
-        """
-        if not words:
-            return []
-        starts = [range(0, max(1, len(word) - step), step) for word in words]
-        cut = [[word[start : start + 2 * step] for start in own] for word, own in zip(words, starts)]
-        distinct = list({window for windows in cut for window in windows})
-        tokens = dict(zip(distinct, self._contract(pa.array(distinct)).to_pylist()))
-        spliced = [self._splice([tokens[window] for window in windows], step) for windows in cut]
-        retried = iter(self._contract_in_windows([word for word, done in zip(words, spliced) if not done], 2 * step))
-        return [done or next(retried) for done in spliced]
-
-    def _splice(self, windows: list[list[int]], step: int) -> list[int] | None:
-        by_end: dict[int, int] = {}
-        for number, tokens in enumerate(windows):
-            ends = (self._vocabulary.widths[tokens].cumsum() + number * step).tolist()
-            joint = next((end for end, token in zip(ends, tokens) if by_end.get(end) == token), 0)
-            if number and not joint:
-                return None
-            while by_end and next(reversed(by_end)) > joint:
-                by_end.popitem()
-            by_end.update((end, token) for end, token in zip(ends, tokens) if end > joint)
-        return list(by_end.values())
+    def _contract_in_windows(self, words: list[bytes]) -> list[list[int]]:
+        long_words = [LongWord(word, self._vocabulary.widths) for word in words]
+        while unfinished := [word for word in long_words if not word.is_finished]:
+            windows = list({window for word in unfinished for window in word.next_windows().values()})
+            tokens = dict(zip(windows, self._contract(pa.array(windows)).to_pylist()))
+            for word in unfinished:
+                word.splice(tokens)
+        return [word.tokens for word in long_words]
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
         return self._database.register(name, rows).sql(sql).to_arrow_table()

@@ -42,7 +42,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, expect
 
 def test_very_long_words_are_exact(spark, vocabulary, expected):
     runs = [lead + unit * 1001 for lead in ("", " ", "xy") for unit in ("a", "0", ".", " ", "ha", "abcde", "漢", "\n")]
-    rows = list(enumerate([*runs, "a" * 300_000, " " + "0" * 100_000, prose(1, 5000).replace(" ", "")]))
+    runs += ["a" * 300_000, " " + "0" * 100_000, "".join(letter * 301 for letter in "aeiouhmz")]
+    rows = list(enumerate([*runs, prose(1, 5000).replace(" ", "")]))
     assert_same_rows(byte_bpe.round_trip(documents(spark, rows), vocabulary), expected(rows))
 
 
