@@ -1,13 +1,14 @@
 """Distances from a set of start ids, without a depth limit.
 
 A breadth-first search takes one shuffle per level, which suits the shallow bulk of a link graph but
-not a chain of thousands of pages. So every few levels, finished vertices are set aside with their
-edges if they have become a good part of the graph. Once the search has gone on for a while,
-vertices on thin paths are also bypassed by longer edges.
+not a chain of thousands of pages. So finished vertices are set aside with their edges once
+carrying them along has cost as much as laying out the graph anew. When the search has gone on for
+a while, vertices on thin paths are also bypassed by longer edges.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -22,25 +23,24 @@ from linkloom.sources.scratch import Stored, checkpoint, materialize
 from linkloom.sources.steps import STEPS_PER_PLAN
 
 PLANS_BEFORE_BYPASSING = 6
-SHARE_WORTH_SETTING_ASIDE = 0.25
 
 
 def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
     """The least number of links, ``depth``, from the distinct ``start_ids`` to each reachable id."""
     graph = Graph.of(edges.select(ENDS).where("src != dst"))
-    known, passes = start_ids.selectExpr("asin", "0 AS depth", "true AS fresh"), []
-    for plan in count(1):
-        state = _search(graph, known)
-        known, nearest_fresh, is_deep = state.frame, state.metrics["nearest_fresh"], plan >= PLANS_BEFORE_BYPASSING
+    known, passes, plans = start_ids.selectExpr("asin", "0 AS depth", "true AS fresh"), [], count(1)
+    while True:
+        state, plan = _search(graph, known, plans)
+        known, nearest_fresh = state.frame, state.metrics["nearest_fresh"]
         if nearest_fresh is None:
             break
-        if is_deep or state.rows >= SHARE_WORTH_SETTING_ASIDE * graph.num_vertices:
-            # Later offers all exceed the nearest fresh depth, so they cannot improve on these.
-            is_final = ~F.col("fresh") & (F.col("depth") <= nearest_fresh)
-            finished, known = known.where(is_final).drop("fresh"), known.where(~is_final)
-            graph = Graph.of(materialize(graph.with_ends(finished.select("asin"), "left_anti")).frame)
-            graph, detours = bypass_thin(graph, plan, protected=known) if is_deep else (graph, None)
-            passes.append((finished, detours))
+        # Later offers all exceed the nearest fresh depth, so they cannot improve on these.
+        is_final = ~F.col("fresh") & (F.col("depth") <= nearest_fresh)
+        finished, known, detours = known.where(is_final).drop("fresh"), known.where(~is_final), None
+        graph = Graph.of(materialize(graph.with_ends(finished.select("asin"), "left_anti")).frame)
+        if plan >= PLANS_BEFORE_BYPASSING:
+            graph, detours = bypass_thin(graph, plan, protected=known)
+        passes.append((finished, detours))
 
     depths = known.drop("fresh")
     for finished, detours in reversed(passes):
@@ -53,12 +53,20 @@ def link_distances(edges: DataFrame, start_ids: DataFrame) -> DataFrame:
     return depths
 
 
-def _search(graph: Graph, known: DataFrame) -> Stored:
-    """Let the ``fresh`` vertices offer their depth to their targets, for as many levels as make one plan."""
-    ids = graph.vertices.select("asin").union(known.select("asin"))
+def _search(graph: Graph, known: DataFrame, plans: Iterator[int]) -> tuple[Stored, int]:
+    """Let the ``fresh`` vertices offer their depth to their targets, until none is left or shrinking pays.
+
+    Returns the last state and the number of its plan.
+    """
+    ids, carried = graph.vertices.select("asin").union(known.select("asin")), 0
     offer, old = F.expr("int(min(depth + weight)) AS offer"), F.expr("min(if(weight IS NULL, depth, NULL)) AS old")
     with CachedMatrix(graph.adjacency_matrix(), graph.num_edges, graph.hot_sources, ids) as links:
-        for _ in range(STEPS_PER_PLAN):
-            best = links.carry(known).where("fresh OR weight IS NULL").groupBy("asin").agg(offer, old)
-            known = best.selectExpr("asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh")
-        return checkpoint(known, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
+        for plan in plans:
+            for _ in range(STEPS_PER_PLAN):
+                best = links.carry(known).where("fresh OR weight IS NULL").groupBy("asin").agg(offer, old)
+                known = best.selectExpr("asin", "least(offer, old) AS depth", "NOT least(offer, old) <=> old AS fresh")
+            state = checkpoint(known, nearest_fresh=F.expr("min(if(fresh, depth, NULL))"))
+            known, carried, is_done = state.frame, carried + state.rows, state.metrics["nearest_fresh"] is None
+            if is_done or carried >= graph.num_vertices or plan >= PLANS_BEFORE_BYPASSING:
+                break
+    return state, plan
