@@ -20,7 +20,7 @@ from linkloom.operators.graph import Graph
 from linkloom.operators.matrix import divide, multiply_vector, scale
 from linkloom.operators.skew import lookup_join
 from linkloom.sources.scratch import Stored, checkpoint, materialize, small_frame
-from linkloom.sources.steps import STEPS_PER_PLAN, Steps, checkpoint_steps, in_plans
+from linkloom.sources.steps import Steps, checkpoint_steps, in_plans
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 DAMPING = 0.85
 MAX_STEPS = 7
 TOLERANCE = 0.15
+# Every further step in a plan widens the rows that the later ones shuffle.
+STEPS_BETWEEN_TESTS = 4
 
 TRACE_SCHEMA = "damping double, step int, vertices bigint, rank_sum double, max_diff double, converged boolean"
 
@@ -95,7 +97,7 @@ def rank(
     teleport, tolerance = (_per_vertex(amount, graph.num_targets) for amount in (1 - damping, TOLERANCE))
     vectors, max_diffs = [], []
     with graph.coded.cached(matrix) as links:
-        plans = in_plans(max_steps, 1 if steps else STEPS_PER_PLAN)
+        plans = in_plans(max_steps, 1 if steps else STEPS_BETWEEN_TESTS)
         for after, total, max_diff in _advance(links, vector, plans, teleport, steps or checkpoint_steps):
             vectors.append(after)
             max_diffs.append(max_diff)
