@@ -206,9 +206,13 @@ def _candidates(excerpts: Stored, items: Stored, options: Tiling) -> Stored:
     return keep(shared.where(could_cover | could_be_long).select("document", "item"))
 
 
+def _word_lists(lists: pa.ListArray) -> list[np.ndarray]:
+    return [own.values.to_numpy().view(np.uint64) for own in lists]
+
+
 def _held(pairs: Iterator[pa.RecordBatch], options: Tiling) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
-        items, texts = ([own.values.to_numpy().view(np.uint64) for own in batch[name]] for name in ("item_words", "words"))
+        items, texts = _word_lists(batch["item_words"]), _word_lists(batch["words"])
         tilings = [tile_lengths(item, text, options.min_match) for item, text in zip(items, texts)]
         coverage = np.array([sum(tiles) / len(item) for tiles, item in zip(tilings, items)])
         longest = np.array([max(tiles, default=0) for tiles in tilings])
