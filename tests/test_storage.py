@@ -42,6 +42,11 @@ def test_a_discarded_checkpoint_frees_its_files(spark):
     assert not Path(saved.path.removeprefix("file:")).exists()
 
 
+def test_a_checkpoint_outlives_the_shuffle_files_that_it_frees(spark):
+    saved = checkpoint(spark.range(100).groupBy(F.col("id") % 2).count(), free_shuffles=True)
+    assert_same_rows(saved.frame, [(0, 50), (1, 50)])
+
+
 def test_a_stored_step_frees_its_helper_tables_but_not_its_input(spark):
     source, helpers = materialize(spark.range(3)), []
 
