@@ -52,7 +52,7 @@ def build_index(docs: DataFrame, shard_bytes: int = 20 << 20) -> Index:
 
 
 def search(
-    index: Index, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
+    index: Index, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 300_000
 ) -> DataFrame:
     """The ``k`` best documents for each of the ``queries`` (``query_id``, ``text``), exactly.
 
