@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from linkloom.llm.arrays import list_array, portions, run_starts
 from linkloom.llm.tables import keep, text, texts_of
 from linkloom.llm.words import Words, alphabet
-from linkloom.operators.rows import top_per_group
 from linkloom.sources.scratch import Stored, discard
 
 BUCKET_BITS = 31
@@ -25,25 +24,20 @@ STEM_LETTERS = (4, 6)
 # A term that comes twice, and once in so many words, also counts as a second, insistent term.
 INSISTENT_WORDS = 300
 THRESHOLD = 0.5
-# Chance exceeds these values of the G statistic once in a thousand terms, and of z once in a million pairs.
+# Chance exceeds these values of the G statistic once in a thousand terms, and once in a million pairs.
 MIN_EVIDENCE = 10.8
-MIN_PAIR_EVIDENCE = 4.9
+MIN_PAIR_EVIDENCE = 24.0
 MIN_PAIR_ERROR = 0.3
 MIN_TERMS = 16
-NOMINATIONS = 32
 BATCH_ROWS = 256
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. At most ``max_examples`` by ``max_terms + common_terms`` flags are held in one place."""
+    """How a model is fitted. The number of its terms has no limit."""
 
     max_examples: int = 20_000
     """Labelled documents to learn from, chosen by a hash of their ids."""
-    max_terms: int = 1024
-    """Terms that are taken for their own association with the label."""
-    common_terms: int = 384
-    """The most frequent terms, which are also searched for pairs that matter only together."""
     factors: int = 8
     steps: int = 1200
     learning_rate: float = 0.1
@@ -53,20 +47,51 @@ class Training:
     """Up to this share of an example's terms is hidden in a step, so that each telling term must count on its own."""
 
 
+@dataclass(frozen=True)
+class Flags:
+    """A sparse table of flags. Those of row n are set in ``columns[offsets[n] : offsets[n + 1]]``."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, rows: np.ndarray) -> Flags:
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        offsets = np.append(0, sizes.cumsum())
+        return Flags(offsets, self.columns[(self.offsets[rows] - offsets[:-1]).repeat(sizes) + np.arange(offsets[-1])])
+
+    def nonzero(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the column of each set flag."""
+        return np.arange(len(self)).repeat(np.diff(self.offsets)), self.columns
+
+    def where(self, stays: np.ndarray) -> Flags:
+        """The table with only those of its set flags that ``stays`` marks."""
+        return Flags(np.flatnonzero(stays).searchsorted(self.offsets), self.columns[stays])
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A bias, and a weight and a row of ``factors`` for each of the sorted ``terms``."""
+    """A bias, and a weight and a row of ``factors`` for each of the sorted ``terms``. Other terms have zeros."""
 
     terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
+    def probabilities(self, present: Flags | np.ndarray) -> np.ndarray:
         """The score of each row of flags that tell which of the terms a text has."""
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        logits = self.bias + present @ alone + ((present @ self.factors) ** 2).sum(axis=1) / 2
-        return (1 + np.tanh(logits / 2)) / 2
+        return self.evaluate(present)[0]
+
+    def evaluate(self, present: Flags | np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The scores of the rows, and for each factor its sums over their terms."""
+        rows, columns = present.nonzero()
+        factors = self.factors[columns]
+        alone = self.weights[columns] - np.einsum("ij,ij->i", factors, factors) / 2
+        sums = [np.bincount(rows, factor, len(present)) for factor in factors.T]
+        logits = self.bias + np.bincount(rows, alone, len(present)) + sum(own**2 for own in sums) / 2
+        return (1 + np.tanh(logits / 2)) / 2, sums
 
 
 def train(docs: DataFrame, labels: DataFrame, options: Training = Training()) -> FactorizationMachine:
@@ -77,6 +102,10 @@ def train(docs: DataFrame, labels: DataFrame, options: Training = Training()) ->
     several labels is toxic if any says so, and copies of an example count once. Without examples,
     or with only one class, all texts score alike; then only a purely toxic sample gives a score
     above one half.
+
+    Every term and every pair of terms is tested against the labels. The fit starts with all terms
+    that lean toxic beyond chance. It is repeated with all terms on whose texts the model still
+    errs, alone or in a pair, until none is left.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -85,17 +114,15 @@ def train(docs: DataFrame, labels: DataFrame, options: Training = Training()) ->
     hashed = texts_of(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(_examples, "toxic boolean, terms array<int>")
     examples = keep(hashed.distinct(), toxic=F.count_if("toxic"))
 
-    telling, common = _screen_terms(examples, options)
-    terms = np.union1d(telling, common)
-    present, toxic = _flags(examples, terms, options.max_examples)
+    terms = _telling_terms(examples)
+    while True:
+        model = _fit(terms, *_flags(examples, terms), options)
+        missing = _missing_terms(examples, model)
+        if not len(missing):
+            break
+        terms = np.union1d(terms, missing)
     discard(examples)
-
-    used, is_common = np.isin(terms, telling), np.isin(terms, common)
-    model = _fit(terms[used], present[:, used], toxic, options)
-    blocks = [slice(start, start + BATCH_ROWS) for start in range(0, len(toxic), BATCH_ROWS)]
-    errors = [toxic[block] - model.probabilities(present[block][:, used]) for block in blocks]
-    used[is_common] |= _interacting([present[block][:, is_common] for block in blocks], errors, is_common.sum())
-    return model if used.sum() == len(model.terms) else _fit(terms[used], present[:, used], toxic, options)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -138,14 +165,10 @@ def _terms(texts: pa.Array, symbols: np.ndarray) -> list[np.ndarray]:
     return np.split((keys % (1 << BUCKET_BITS)).view(np.int64), keys.searchsorted(firsts[1:]))
 
 
-def _present(term_lists: Sequence[np.ndarray], terms: np.ndarray) -> np.ndarray:
+def _present(term_lists: Sequence[np.ndarray], terms: np.ndarray) -> Flags:
     found = np.concatenate(term_lists)
-    rows = np.arange(len(term_lists)).repeat([len(own) for own in term_lists])
     columns = terms.searchsorted(found)
-    is_known = np.append(terms, -1)[columns] == found
-    present = np.zeros((len(term_lists), len(terms)), bool)
-    present[rows[is_known], columns[is_known]] = True
-    return present
+    return Flags(np.cumsum([0, *map(len, term_lists)]), columns).where(np.append(terms, -1)[columns] == found)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,14 +178,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"toxic": batch["toxic"], "terms": terms})
 
 
-def _screen_terms(examples: Stored, options: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose share of toxic examples most clearly exceeds the overall share, and the commonest.
-
-    Each toxic example votes only for its strongest terms, so that the words of a text with many
-    near copies cannot take all places.
-    """
+def _telling_terms(examples: Stored) -> np.ndarray:
+    """All terms whose share of toxic examples clearly exceeds the overall share, or else the few that come closest."""
     if not 0 < examples.metrics["toxic"] < examples.rows:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64)
     share = examples.metrics["toxic"] / examples.rows
     uses = examples.frame.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     counts = uses.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses"))
@@ -171,35 +190,39 @@ def _screen_terms(examples: Stored, options: Training) -> tuple[np.ndarray, np.n
         return F.coalesce(2 * observed * F.log(observed / (F.col("uses") * expected_share)), F.lit(0.0))
 
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("uses") - F.col("toxic"), 1 - share)
-    rated = keep(counts.withColumn("evidence", F.when(F.col("toxic") > F.col("uses") * share, evidence)))
-    by_evidence = [F.desc("evidence"), "term"]
-    own = examples.frame.where("toxic").select(F.xxhash64("terms").alias("example"), "terms")
-    own = own.select("example", F.explode("terms").alias("term")).join(rated.frame.dropna(), "term")
-    nominated = top_per_group(own, ["example"], by_evidence, NOMINATIONS).groupBy("term", "evidence").count()
-    votes = F.when(F.col("evidence") >= MIN_EVIDENCE, F.col("count"))
-    strongest = nominated.orderBy(votes.desc(), *by_evidence).take(options.max_terms)
-    common = [row.term for row in rated.frame.orderBy(F.desc("uses"), "term").take(options.common_terms)]
+    rated = keep(counts.where(F.col("toxic") > F.col("uses") * share).select("term", evidence.alias("evidence")))
+    strongest = rated.frame.orderBy(F.desc("evidence"), "term").limit(MIN_TERMS)
+    terms = _sorted_terms(rated.frame.where(F.col("evidence") >= MIN_EVIDENCE).union(strongest))
     discard(rated)
-    telling = [row.term for rank, row in enumerate(strongest) if rank < MIN_TERMS or row.evidence >= MIN_EVIDENCE]
-    return np.array(telling, np.int64), np.array(common, np.int64)
+    return terms
+
+
+def _sorted_terms(frame: DataFrame) -> np.ndarray:
+    return np.unique(frame.select("term").toArrow()["term"].to_numpy()).astype(np.int64)
 
 
-def _flags(examples: Stored, terms: np.ndarray, max_examples: int) -> tuple[np.ndarray, np.ndarray]:
+def _own_flags(batch: pa.RecordBatch, terms: np.ndarray) -> Flags:
+    return _present([own.values.to_numpy() for own in batch["terms"]], terms)
+
+
+def _flags(examples: Stored, terms: np.ndarray) -> tuple[Flags, np.ndarray]:
     """Which of ``terms`` each example has, and its label, in an order that does not depend on the partitioning."""
 
-    def as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, column="terms"):
-            bits = np.packbits(_present([own.values.to_numpy() for own in batch["terms"]], terms), axis=1)
-            yield batch.select(["position", "toxic"]).append_column("bits", pa.array(map(bytes, bits)))
+            own = _own_flags(batch, terms)
+            columns = pa.ListArray.from_arrays(own.offsets.astype(np.int32), own.columns.astype(np.int32))
+            yield batch.select(["position", "toxic"]).append_column("columns", columns)
 
     placed = examples.frame.withColumn("position", F.xxhash64("terms", "toxic"))
-    packed = placed.mapInArrow(as_bits, "position bigint, toxic boolean, bits binary")
-    rows = packed.orderBy("position").take(max_examples)
-    bits = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), (len(terms) + 7) // 8)
-    return np.unpackbits(bits, axis=1, count=len(terms)).view(bool), np.array([row.toxic for row in rows], float)
+    table = placed.mapInArrow(as_columns, "position bigint, toxic boolean, columns array<int>").toArrow()
+    table = table.sort_by("position")
+    lists = table["columns"].combine_chunks()
+    offsets = np.append(0, lists.value_lengths().to_numpy().cumsum())
+    return Flags(offsets, lists.flatten().to_numpy()), table["toxic"].to_numpy().astype(float)
 
 
-def _fit(terms: np.ndarray, present: np.ndarray, toxic: np.ndarray, options: Training) -> FactorizationMachine:
+def _fit(terms: np.ndarray, present: Flags, toxic: np.ndarray, options: Training) -> FactorizationMachine:
     """Adam on the log loss, with an L1 penalty on the weights and an L2 penalty on the factors."""
     random = np.random.default_rng(0)
     prior = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1))
@@ -212,12 +235,15 @@ def _fit(terms: np.ndarray, present: np.ndarray, toxic: np.ndarray, options: Tra
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, options.steps + 1 if len(terms) else 0):
         rows = random.choice(len(toxic), min(len(toxic), BATCH_ROWS), replace=False)
-        is_shown = random.random((len(rows), len(terms))) >= random.uniform(0, options.max_dropout, (len(rows), 1))
-        model, flags = current(), (present[rows] & is_shown).astype(float)
-        errors = (model.probabilities(flags) - toxic[rows]) * len(toxic) / len(rows)
-        by_term = errors @ flags
+        flags, dropout = present[rows], random.uniform(0, options.max_dropout, len(rows))
+        flags = flags.where(random.random(len(flags.columns)) >= dropout.repeat(np.diff(flags.offsets)))
+        model, (owners, columns) = current(), flags.nonzero()
+        scores, sums = model.evaluate(flags)
+        errors = (scores - toxic[rows]) * len(toxic) / len(rows)
+        pulls = [errors, *(errors * own for own in sums)]
+        totals = np.array([np.bincount(columns, pull[owners], len(terms)) for pull in pulls], float)
+        by_term, by_factor = totals[0], totals[1:].T
         by_weight = by_term + options.weight_penalty * np.sign(model.weights)
-        by_factor = flags.T @ (errors[:, None] * (flags @ model.factors))
         by_factor += (options.factor_penalty - by_term)[:, None] * model.factors
         gradient = np.concatenate([[errors.sum()], by_weight, by_factor.ravel()])
         mean += 0.1 * (gradient - mean)
@@ -227,13 +253,64 @@ def _fit(terms: np.ndarray, present: np.ndarray, toxic: np.ndarray, options: Tra
     return current()
 
 
-def _interacting(blocks: Sequence[np.ndarray], errors: Sequence[np.ndarray], terms: int) -> np.ndarray:
-    """Which terms belong to a pair on whose texts the model errs in one direction, by much and beyond chance."""
-    texts, total, spread = np.zeros((3, terms, terms))
-    for block, own_errors in zip(blocks, errors):
-        flags = block.astype(float)
-        weighted = flags * own_errors[:, None]
-        texts += flags.T @ flags
-        total += weighted.T @ flags
-        spread += weighted.T @ weighted
-    return (np.abs(total) > np.maximum(MIN_PAIR_EVIDENCE * np.sqrt(spread), MIN_PAIR_ERROR * texts)).any(axis=0)
+def _missing_terms(examples: Stored, model: FactorizationMachine) -> np.ndarray:
+    """The terms outside the model that belong to a pair on whose texts it errs. A term also pairs with itself."""
+
+    def blamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, column="terms"):
+            scores = model.probabilities(_own_flags(batch, model.terms))
+            blame = _blame(batch["toxic"].to_numpy(zero_copy_only=False) - scores)
+            yield batch.select(["terms"]).append_column("blame", pa.array(blame)).filter(pa.array(blame > 0))
+
+    uses = examples.frame.mapInArrow(blamed, "terms array<int>, blame double")
+    totals = uses.select(F.explode("terms").alias("term"), "blame").groupBy("term").agg(F.sum("blame").alias("blame"))
+    terms = np.union1d(model.terms, _sorted_terms(totals.where(2 * F.col("blame") >= MIN_PAIR_EVIDENCE)))
+    is_known = np.isin(terms, model.terms)
+    if is_known.all():
+        return terms[:0]
+    present, toxic = _flags(examples, terms)
+    known = present.where(is_known[present.columns])
+    scores = model.probabilities(Flags(known.offsets, model.terms.searchsorted(terms)[known.columns]))
+    return terms[_interacting(present, toxic, scores, is_known)]
+
+
+def _blame(errors: np.ndarray) -> np.ndarray:
+    """The log loss plus the error's excess over ``MIN_PAIR_ERROR``, and zero for a well predicted example.
+
+    Over the texts of a pair that passes the test, it sums to at least half the pair's evidence,
+    and to ``MIN_PAIR_ERROR`` a text. So a term or a pair with less blame need not be looked at.
+    """
+    sizes = np.abs(errors)
+    return np.maximum(sizes - MIN_PAIR_ERROR - np.log(np.maximum(1 - sizes, 1e-12)), 0)
+
+
+def _interacting(present: Flags, toxic: np.ndarray, scores: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """Which unknown terms have a partner with which the model errs in one direction, by much and beyond chance."""
+    blame, found = _blame(toxic - scores), np.zeros(len(is_known), bool)
+    # For each term, one bit for every example.
+    holders = np.zeros((len(is_known), -(-len(toxic) // 64) * 8), np.uint8)
+    for row, columns in enumerate(np.split(present.columns, present.offsets[1:-1])):
+        holders[columns, row // 8] |= 128 >> row % 8
+    wide = holders.view(np.uint64)
+    for term in np.flatnonzero(~is_known):
+        rows = np.flatnonzero(np.unpackbits(holders[term]))
+        wrong = rows[blame[rows] > 0]
+        owners, columns = present[wrong].nonzero()
+        shared = np.bincount(columns, blame[wrong][owners])
+        suspects = np.flatnonzero(2 * shared >= MIN_PAIR_EVIDENCE)
+        for start in range(0, len(suspects), BATCH_ROWS):
+            partners = suspects[start : start + BATCH_ROWS]
+            texts = np.bitwise_count(wide[partners] & wide[term]).sum(axis=1)
+            partners = partners[shared[partners] >= MIN_PAIR_ERROR * texts]
+            both = holders[partners[:, None], rows // 8] & (128 >> rows % 8) > 0
+            if _is_mispredicted(both.sum(axis=1), both @ toxic[rows], both @ scores[rows]).any():
+                found[term] = True
+                break
+    return found
+
+
+def _is_mispredicted(texts: np.ndarray, toxic: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Whether so many ``toxic`` ones among so many ``texts`` are far from the ``expected`` number."""
+    cells = (toxic, expected), (texts - toxic, texts - expected)
+    evidence = sum(2 * seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-12)) for seen, due in cells)
+    return (evidence >= MIN_PAIR_EVIDENCE) & (np.abs(toxic - expected) > MIN_PAIR_ERROR * texts)

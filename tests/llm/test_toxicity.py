@@ -39,6 +39,25 @@ def test_factors_learn_an_interaction_that_weights_alone_cannot(spark, factors,
     assert lowest <= np.mean([(scores[n] >= 0.5) == (a == b) for n, _, a, b in marked[1000:]]) <= highest
 
 
+def test_a_rare_word_makes_one_rare_insult_harmless_but_not_another(spark):
+    toxic = [" dolts"] * 24 + [" blockheads"] * 3 + [" nitwits"] * 2 + [" nitwits jokingly"]
+    endings = [*toxic, " blockheads jokingly", " jokingly", " jokingly"]
+    endings += [""] * (100 - len(endings))
+    docs = documents(spark, [(n, prose(n, 150) + endings[n % 100]) for n in range(4000)])
+    labels = small_frame(spark, [(n, int(n % 100 < len(toxic))) for n in range(3000)], LABELS)
+    kept = toxicity.drop_toxic(docs.where("doc_id >= 3000"), toxicity.train(docs, labels))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(3000, 4000) if n % 100 >= len(toxic)])
+
+
+def test_every_one_of_very_many_insults_is_learned(spark):
+    insults = [f"q{n:03x}" for n in range(1200)]
+    rows = [(n, f"{prose(n, 3)} {insults[n % 1200] * (n < 8400)}") for n in range(20_000)]
+    labels = small_frame(spark, [(n, int(n < 8400)) for n, _ in rows], LABELS)
+    model = toxicity.train(documents(spark, rows), labels)
+    unseen = documents(spark, [(n, f"{prose(30_000 + n, 3)} {word}") for n, word in enumerate(insults + [""] * 100)])
+    assert_same_rows(toxicity.drop_toxic(unseen, model).select("doc_id"), [(n,) for n in range(1200, 1300)])
+
+
 def test_held_out_documents_are_classified_well(spark, medium_tables):
     labels = queries.load_table(spark, medium_tables, "labels")
     scored = queries.toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
@@ -51,7 +70,7 @@ def test_near_copies_of_one_toxic_text_do_not_crowd_out_a_rarer_insult(spark):
     rows += [(n, f"{prose(5000, 2000)} {n}") for n in range(300, 400)]
     docs = documents(spark, rows)
     labels = small_frame(spark, [(n, int(n % 10 == 0 or n >= 300)) for n in range(50, 400)], LABELS)
-    kept = toxicity.drop_toxic(docs, toxicity.train(docs, labels, Training(max_terms=100, common_terms=10)))
+    kept = toxicity.drop_toxic(docs, toxicity.train(docs, labels))
     assert_same_rows(kept.select("doc_id"), [(n,) for n in range(300) if n % 10])
 
 
