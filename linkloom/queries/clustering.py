@@ -23,7 +23,7 @@ def markov_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clustering job: the titled members of each cluster once the flow has settled."""
     edges, nodes = table_path(data_dir, "graph_edges"), table_path(data_dir, "graph_nodes")
     output = scratch_path(spark, "clustering")
-    return clustering.cluster_graph(spark, edges, output, nodes, with_steps=False).drop("steps_run")
+    return clustering.cluster_graph(spark, edges, output, nodes).drop("steps_run")
 
 
 def markov_clusters_ten_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def markov_clusters_ten_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_clusters_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of a run that pauses after step two and is finished by a second run."""
     edges = table_path(data_dir, "graph_edges")
-    run = partial(clustering.cluster_graph, spark, edges, scratch_path(spark, "clustering"), with_steps=False)
+    run = partial(clustering.cluster_graph, spark, edges, scratch_path(spark, "clustering"))
     members = run(pause_after=2)
     return (run() if members is None else members).select("attractor", "asin", "size", "steps_run")
 

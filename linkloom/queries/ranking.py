@@ -19,7 +19,7 @@ from linkloom.sources.scratch import materialize, scratch_path
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ranking job: titled PageRanks, after as many steps as it takes, at most seven."""
     edges, nodes = table_path(data_dir, "graph_edges"), table_path(data_dir, "graph_nodes")
-    return ranking.rank_graph(spark, edges, scratch_path(spark, "ranking"), nodes, with_steps=False).drop("steps_run")
+    return ranking.rank_graph(spark, edges, scratch_path(spark, "ranking"), nodes).drop("steps_run")
 
 
 def pagerank_three_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def pagerank_three_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks of a run that pauses after step two and is finished by a second run."""
     edges = table_path(data_dir, "graph_edges")
-    run = partial(ranking.rank_graph, spark, edges, scratch_path(spark, "ranking"), with_steps=False)
+    run = partial(ranking.rank_graph, spark, edges, scratch_path(spark, "ranking"))
     ranks = run(pause_after=2)
     return run() if ranks is None else ranks
 
