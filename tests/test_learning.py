@@ -8,9 +8,10 @@ from linkloom.learning.embeddings import link_embeddings
 from linkloom.learning.links import LinkForecast
 from linkloom.learning.ratings import RatingForecast
 from linkloom.learning.training import fit_linear, is_held_out
+from linkloom.operators.partners import partner_counts
 from linkloom.plans import models
 from linkloom.queries.graphs_sql import EDGES, TWO_STEP_RECOMMENDATIONS
-from linkloom.session import HUB_LINKS
+from linkloom.session import HUB_LINKS, PASS_PATHS
 from linkloom.sources import schemas
 from linkloom.sources.readers import load_table, table_path
 from linkloom.sources.scratch import small_frame
@@ -115,3 +116,19 @@ def test_embeddings_put_the_ends_of_hidden_links_close_together(spark, medium_ta
 
     assert np.linalg.norm(block, axis=1) == pytest.approx(1)
     assert (linked[:, None] > unrelated).mean() > 0.85
+
+
+def test_sources_taken_in_passes_get_the_same_predictions(spark, monkeypatch):
+    session, passes = spark.newSession(), []
+    session.conf.set(PASS_PATHS, 20)
+    monkeypatch.setattr("linkloom.learning.links.MIN_PATHS_PER_HOP", 0)
+    monkeypatch.setattr(
+        "linkloom.learning.links.partner_counts", lambda *given: passes.append(1) or partner_counts(*given)
+    )
+    sources = ["s0", "s1", "s2", "s3", "s4", "s5", "s6"]
+    edges = [edge for s in sources for edge in [(s, f"{s}t"), (f"{s}twin", f"{s}t"), (f"{s}t", f"{s}onward")]]
+    records = small_frame(session, [record(1, s, links=[f"{s}twin"]) for s in sources], schemas.RECORDS)
+    predictions = LinkForecast(small_frame(session, edges, schemas.EDGES), records).predict()
+    expected = [(s, position, f"{s}{name}") for s in sources[:3] for position, name in ((1, "twin"), (2, "onward"))]
+    assert_same_rows(predictions.drop("score"), expected)
+    assert len(passes) == 2
