@@ -163,3 +163,9 @@ def test_faint_terms_still_lift_cells_over_the_threshold(strained):
 def test_a_cell_equal_to_the_threshold_is_pruned(spark):
     flow = Flow.of(small_frame(spark, [("a", "a", 0.1), ("b", "b", 0.2)], schemas.MATRIX))
     assert_same_rows(flow_step(flow, flow).matrix, [("b", "b", 1.0)])
+
+
+def test_cutting_blocks_writes_no_copy_of_the_columns(spark):
+    columns = Flow.of(sparse(spark, random_dense(8))).short_columns
+    blocks, _ = cut_into_blocks(columns, columns, 3)
+    assert set(blocks.inputFiles()) == set(columns.inputFiles())
