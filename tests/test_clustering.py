@@ -157,3 +157,19 @@ def test_stored_sizes_are_summarised_within_their_error(spark, request, tables):
 
 def test_no_sizes_give_one_row_of_nulls(spark, empty_tables):
     assert_same_rows(stored_cluster_stats(spark, empty_tables), [(0, None, None, None, None, None)])
+
+
+def test_a_sweep_holds_one_run_at_a_time(spark, monkeypatch):
+    events, run = [], MarkovClustering.run
+
+    def watched(self, options):
+        events.append("start")
+        state = run(self, options)
+        events.append("end")
+        return state
+
+    monkeypatch.setattr(MarkovClustering, "run", watched)
+    graph = Graph.of(small_frame(spark, list(permutations("abc", 2)), schemas.EDGES))
+    found = MarkovClustering(graph).parameter_sweep((1.5, 2.0), (0.01,))
+    assert_same_rows(found, [(inflation, 0.01, 3, 1, 3.0, 3, 3) for inflation in (1.5, 2.0)])
+    assert events == ["start", "end"] * 2
