@@ -11,7 +11,7 @@ from linkloom.operators.clusters import Clusters, parse_cluster_lines
 from linkloom.operators.graph import Graph
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
 from linkloom.plans import clustering
-from linkloom.queries.clustering import mcl_cluster_stats, stored_cluster_stats
+from linkloom.queries.clustering import mcl_cluster_stats, mcl_stored_steps, stored_cluster_stats
 from linkloom.queries.clustering_sql import LOAD_STORED_CLUSTERS
 from linkloom.sources import schemas
 from linkloom.sources.readers import read_lines
@@ -173,3 +173,19 @@ def test_a_sweep_holds_one_run_at_a_time(spark, monkeypatch):
     found = MarkovClustering(graph).parameter_sweep((1.5, 2.0), (0.01,))
     assert_same_rows(found, [(inflation, 0.01, 3, 1, 3.0, 3, 3) for inflation in (1.5, 2.0)])
     assert events == ["start", "end"] * 2
+
+
+def test_each_stored_step_is_freed_before_the_next_is_finished(spark, tmp_path, monkeypatch):
+    working, finish = [], clustering.finish_clustering
+
+    def watched(*paths, **options):
+        assert not any(path.exists() for path in working)
+        clusters = finish(*paths, **options)
+        working.extend(Path(name.removeprefix("file:")) for name in clusters.columns.inputFiles())
+        assert working[-1].exists()
+        return clusters
+
+    monkeypatch.setattr(clustering, "finish_clustering", watched)
+    rows = {"graph_edges": list(permutations("abc", 2)), "graph_nodes": [(asin, *[None] * 5) for asin in "abc"]}
+    assert_same_rows(mcl_stored_steps(spark, write_tables(tmp_path, rows)), [(step, "a", 3, 3) for step in (1, 2, 3)])
+    assert not any(path.exists() for path in working)
