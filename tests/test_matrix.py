@@ -4,8 +4,10 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from linkloom.functions.packed_columns import Mixing, mix_block
 from linkloom.operators import matrix
 from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.dense import dense_adjacency_rows, dense_product
@@ -169,3 +171,10 @@ def test_cutting_blocks_writes_no_copy_of_the_columns(spark):
     columns = Flow.of(sparse(spark, random_dense(8))).short_columns
     blocks, _ = cut_into_blocks(columns, columns, 3)
     assert set(blocks.inputFiles()) == set(columns.inputFiles())
+
+
+def test_a_block_of_a_square_needs_only_the_columns_of_other_blocks():
+    block = pa.table({"col_id": [1, 2], "row_id": [[2, 3], [2]], "val": [[0.25, 0.75], [1.0]]})
+    others = pa.table({"col_id": [3], "row_id": [[4]], "val": [[1.0]]})
+    mixed = mix_block(block, others, Mixing(1, 0, 10), is_square=True).drop_columns("is_long")
+    assert mixed.to_pydict() == {"col_id": [1, 2], "row_id": [[2, 4], [2]], "val": [[0.25, 0.75], [1.0]]}
