@@ -189,3 +189,13 @@ def test_each_stored_step_is_freed_before_the_next_is_finished(spark, tmp_path,
     rows = {"graph_edges": list(permutations("abc", 2)), "graph_nodes": [(asin, *[None] * 5) for asin in "abc"]}
     assert_same_rows(mcl_stored_steps(spark, write_tables(tmp_path, rows)), [(step, "a", 3, 3) for step in (1, 2, 3)])
     assert not any(path.exists() for path in working)
+
+
+def test_residuals_are_found_without_shuffling_single_cells(spark):
+    run = MarkovClustering(Graph.of(small_frame(spark, TWO_CLIQUES, schemas.EDGES)))
+    metrics = run.convergence_metrics(MarkovOptions(max_steps=1))
+    before, after = dense_models.flows(TWO_CLIQUES, 1)
+    residuals = np.abs(after - before).max(axis=0)
+    assert_same_rows(metrics.select("max_residual", "mean_residual"), [(residuals.max(), residuals.mean())])
+    plan = metrics._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any("Exchange" in line and "row_id" in line for line in plan)
