@@ -199,3 +199,12 @@ def test_residuals_are_found_without_shuffling_single_cells(spark):
     assert_same_rows(metrics.select("max_residual", "mean_residual"), [(residuals.max(), residuals.mean())])
     plan = metrics._jdf.queryExecution().executedPlan().toString().splitlines()
     assert not any("Exchange" in line and "row_id" in line for line in plan)
+
+
+def test_the_history_is_read_from_the_steps_without_a_copy(spark):
+    graph = Graph.of(small_frame(spark, TWO_CLIQUES, schemas.EDGES))
+    run = MarkovClustering(graph)
+    state = run.run(MarkovOptions(max_steps=1))
+    history = run.history([state])
+    assert history.count() == CLIQUE_CELLS[0]
+    assert set(history.inputFiles()) == {*state.flow.matrix.inputFiles(), *graph.vertices.inputFiles()}
