@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.components import connected_components
 from linkloom.operators.graph import ENDS, Graph, symmetrize
-from linkloom.operators.skew import lookup_join
-from linkloom.sources.scratch import checkpoint, materialize
+from linkloom.operators.skew import HotKeys, lookup_join
+from linkloom.sources.scratch import Stored, checkpoint, discard, materialize
 from linkloom.sources.steps import STEPS_PER_PLAN
 
 PLANS_BEFORE_CASCADES = 3
+# A step around the fallen vertices has a fixed cost, so only a large graph is allowed many in place of a whole plan.
+EDGES_PER_LOCAL_STEP = 100_000
+MAX_LOCAL_STEPS = 128
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -22,10 +25,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Direction, repeats and self-links are ignored. Each vertex starts at its degree and falls to
     the largest k that k of its neighbours reach, until none falls any more (Montresor, De
-    Pellegrini and Miorandi). If that takes long, whole cascades are taken at once.
+    Pellegrini and Miorandi). After the first steps few vertices still fall, and in a large graph
+    only their neighbours are looked at again. If that takes long, whole cascades are taken at once.
     """
     graph = Graph.of(materialize(symmetrize(edges).select(ENDS)).frame)
     bounds = graph.coded.vertices.selectExpr("asin", "out_degree AS core")
+    local_steps = min(graph.num_edges // EDGES_PER_LOCAL_STEP, MAX_LOCAL_STEPS)
     with graph.coded.cached(graph.coded.adjacency_matrix()) as links:
         for plan in count(1):
             for _ in range(STEPS_PER_PLAN):
@@ -34,11 +39,53 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             if not stored.metrics["falling"]:
                 return graph.codes.decode(stored.frame.select("asin", "core"), "asin")
             bounds = stored.frame if plan < PLANS_BEFORE_CASCADES else _after_cascades(graph.coded, stored.frame)
+            if local_steps >= STEPS_PER_PLAN:
+                bounds, is_final = _after_local_steps(graph.coded, stored.frame, bounds, local_steps)
+                if is_final:
+                    return graph.codes.decode(bounds, "asin")
+
+
+def _after_local_steps(graph: Graph, checked: DataFrame, start: DataFrame, step_limit: int) -> tuple[DataFrame, bool]:
+    """The bounds some steps after ``start``, and whether they are final.
+
+    A step looks only at vertices that may have lost support. At first these are the neighbours of
+    all that are below their ``old`` bound in the step that last ``checked`` every vertex.
+    """
+    own_rows = graph.vertices.selectExpr("asin", "asin", "NULL")
+    edges = materialize(graph.edges.selectExpr("dst AS asin", "src", "weight").union(own_rows))
+    bounds = materialize(start.select("asin", "core"))
+    fallen = bounds.frame.join(checked.select("asin", "old"), "asin").where("core < old").selectExpr("asin AS src")
+    beside = lookup_join(edges.frame, materialize(fallen).frame, "src", "left_semi", graph.hot_sources)
+    due = materialize(beside.select("asin").distinct())
+    for _ in range(step_limit):
+        spent = bounds, due
+        bounds, due = _local_step(edges.frame, graph.hot_sources, bounds.frame, due.frame)
+        discard(*spent)
+        if not due.rows:
+            break
+    discard(edges, due)
+    return bounds.frame, not due.rows
+
+
+def _local_step(edges: DataFrame, hot: HotKeys, bounds: DataFrame, due: DataFrame) -> tuple[Stored, Stored]:
+    """The ``bounds`` with those of the ``due`` vertices lowered, and the vertices that are due next."""
+    near = materialize(lookup_join(edges, due, "asin", "left_semi", hot))
+    around = materialize(lookup_join(near.frame, bounds.toDF("src", "core"), "src", hot=hot))
+    fallen = materialize(_supported(around.frame).where("core < old").selectExpr("asin", "core AS new", "old"))
+    weakened = lookup_join(around.frame, fallen.frame, "asin", hot=hot).where("new < core AND core <= old")
+    next_due = materialize(fallen.frame.select("asin").union(weakened.select("src")).distinct())
+    lowered = materialize(bounds.join(fallen.frame, "asin", "left").selectExpr("asin", "least(core, new) AS core"))
+    discard(near, around, fallen)
+    return lowered, next_due
 
 
 def _lowered(links: CachedMatrix, bounds: DataFrame) -> DataFrame:
     """Each vertex's next ``core``, its ``old`` one, and its ``support``: the neighbours that reached the old one."""
-    tallies = links.carry(bounds).groupBy("asin", "core")
+    return _supported(links.carry(bounds))
+
+
+def _supported(carried: DataFrame) -> DataFrame:
+    tallies = carried.groupBy("asin", "core")
     counted = tallies.agg(F.count("weight").alias("neighbours"), F.expr("any(weight IS NULL) AS is_own"))
     reaching = F.sum("neighbours").over(Window.partitionBy("asin").orderBy(F.desc("core")))
     return counted.withColumn("reaching", reaching).groupBy("asin").agg(

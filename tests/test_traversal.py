@@ -6,6 +6,7 @@ from itertools import count, pairwise
 
 import pytest
 
+from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.components import connected_components
 from linkloom.operators.cores import core_numbers
 from linkloom.operators.distances import link_distances
@@ -101,3 +102,14 @@ def test_traps_equal_those_found_by_searching_from_every_vertex(spark, some_edge
         stays = [dst in component for src in component for dst in targets[src]]
         expected.append((asin, min(component), len(component), stays.count(False), bool(stays) and all(stays)))
     assert_same_rows(rank_traps(small_frame(spark, some_edges, schemas.EDGES)), expected)
+
+
+def test_late_falls_are_followed_without_steps_over_the_whole_graph(spark, monkeypatch):
+    whole_steps, carry = [], CachedMatrix.carry
+    monkeypatch.setattr("linkloom.operators.cores.EDGES_PER_LOCAL_STEP", 1)
+    monkeypatch.setattr(CachedMatrix, "carry", lambda *given: whole_steps.append(1) or carry(*given))
+    tail, ring = [f"t{n}" for n in range(11)], ["a", "x", "y", "b"]
+    edges = [(a, b) for a in "abcd" for b in "abcd"] + [*pairwise(ring), *pairwise(["x", *tail])]
+    expected = [(asin, core) for ids, core in (("abcd", 3), ("xy", 2), (tail, 1)) for asin in ids]
+    assert_same_rows(core_numbers(small_frame(spark, edges, schemas.EDGES)), expected)
+    assert len(whole_steps) == 7
