@@ -28,8 +28,9 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     link, so the rank that flows into it stays there.
     """
     graph = Graph.of(materialize(complete_edges(edges).select(ENDS).distinct()).frame)
-    labels = strong_labels(graph)
-    links = graph.with_ends(labels).groupBy(F.col("src_label").alias("label"))
+    coded = strong_labels(graph.coded)
+    labels = materialize(graph.codes.decode(coded, "asin")).frame
+    links = graph.coded.with_ends(coded).groupBy(F.col("src_label").alias("label"))
     outflow = links.agg(F.expr("count_if(src_label != dst_label) AS exits"))
     components = labels.groupBy("label").agg(F.min("asin").alias("component"), F.count("*").alias("size"))
     described = lookup_join(labels, components.join(outflow, "label", "left"), "label")
@@ -88,12 +89,16 @@ def _merge(graph: Graph, plans: int) -> tuple[DataFrame, Graph]:
 
 
 def _spread_first(known: DataFrame, matrix: DataFrame, cells: int, hot: HotKeys, plans: int) -> Stored:
-    """Hand the lowest ``first`` along the cells, until nothing has ``changed`` or the ``plans`` are used up."""
+    """Hand the lowest ``first`` along the cells, until nothing has ``changed`` or the ``plans`` are used up.
+
+    A vertex sends its value only in the step after it fell, since its targets already have any older one.
+    """
     firsts = F.min("first").alias("first"), F.expr("min(if(weight IS NULL, first, NULL)) AS old")
+    known = known.withColumn("old", F.col("first") + 1)
     with CachedMatrix(matrix, cells, hot, known) as links:
         for _ in range(plans):
             for _ in range(STEPS_PER_PLAN):
-                known = links.carry(known.select("asin", "first")).groupBy("asin").agg(*firsts)
+                known = links.carry(known).where("weight IS NULL OR first < old").groupBy("asin").agg(*firsts)
             state = checkpoint(known, changed=F.expr("count_if(first < old)"))
             if not state.metrics["changed"]:
                 break

@@ -113,3 +113,11 @@ def test_late_falls_are_followed_without_steps_over_the_whole_graph(spark, monke
     expected = [(asin, core) for ids, core in (("abcd", 3), ("xy", 2), (tail, 1)) for asin in ids]
     assert_same_rows(core_numbers(small_frame(spark, edges, schemas.EDGES)), expected)
     assert len(whole_steps) == 7
+
+
+def test_traps_are_found_on_integer_codes(spark, monkeypatch):
+    id_types, carry = set(), CachedMatrix.carry
+    monkeypatch.setattr(CachedMatrix, "carry", lambda links, rows: id_types.add(rows.dtypes[0]) or carry(links, rows))
+    found = rank_traps(small_frame(spark, [("a", "b"), ("b", "c"), ("c", "b")], schemas.EDGES))
+    assert_same_rows(found, [("a", "a", 1, 1, False), ("b", "b", 2, 0, True), ("c", "b", 2, 0, True)])
+    assert id_types == {("asin", "bigint")}
