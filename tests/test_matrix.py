@@ -178,3 +178,12 @@ def test_a_block_of_a_square_needs_only_the_columns_of_other_blocks():
     others = pa.table({"col_id": [3], "row_id": [[4]], "val": [[1.0]]})
     mixed = mix_block(block, others, Mixing(1, 0, 10), is_square=True).drop_columns("is_long")
     assert mixed.to_pydict() == {"col_id": [1, 2], "row_id": [[2, 4], [2]], "val": [[0.25, 0.75], [1.0]]}
+
+
+def test_a_block_with_many_cells_is_split_even_if_its_sources_are_short(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_TERMS, 1600)
+    columns = Flow.of(sparse(session, np.eye(600))).short_columns
+    blocks, _ = cut_into_blocks(columns, columns, 1)
+    sizes = [count for _, count in blocks.groupBy("block").count().collect()]
+    assert sum(sizes) == 600 and max(sizes) < 150
