@@ -42,6 +42,16 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def in_blocks(spark, monkeypatch) -> SparkSession:
+    """A session that cuts a few thousand links into several blocks, and to which a few hundred make a hub."""
+    monkeypatch.setattr("linkloom.session.MIN_TASK_ROWS", 1000)
+    session = spark.newSession()
+    for name, value in {HOT_KEY_ROWS: 200, BROADCAST_BYTES: 0, LONG_COLUMN_CELLS: 1000}.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -159,3 +159,11 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "cluster_lines": [(2 * i, cluster_line(i)) for i in range(60)],
         "embeddings": list(zip(range(9), vectors, [1, 1, 4, 3, 1, 2, None])),
     }
+
+
+# Sixty cliques of ten in a ring, and a hub that is linked both ways with two members of each.
+VILLAGES = [
+    *((f"{n}-{a}", f"{n}-{b}") for n in range(60) for a in range(10) for b in range(10) if a != b),
+    *((f"{n}-0", f"{(n + 1) % 60}-1") for n in range(60)),
+    *(edge for n in range(60) for a in (2, 3) for edge in ((f"{n}-{a}", "hub"), ("hub", f"{n}-{a}"))),
+]
