@@ -10,8 +10,10 @@ from linkloom.operators.numbering import Numbering
 from linkloom.session import BLOCK_TERMS
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
+from linkloom.sources.steps import DurableSteps
+from tests import dense_models
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import VILLAGES
+from tests.samples import TWO_CLIQUES, VILLAGES
 
 
 def test_most_links_join_close_numbers(in_blocks):
@@ -41,3 +43,19 @@ def test_a_regularized_flow_in_ranges_equals_the_broadcast_one(spark, in_blocks)
     assert numbers == len({end for edge in VILLAGES for end in edge})
     assert [cell[:2] for cell in cells] == [cell[:2] for cell in expected]
     assert [cell[2] for cell in cells] == pytest.approx([cell[2] for cell in expected], rel=1e-12)
+
+
+def test_a_resumed_run_in_ranges_names_its_steps_without_shuffling_single_cells(in_blocks, tmp_path):
+    def started():
+        steps = DurableSteps(in_blocks, f"{tmp_path}/resume", {})
+        return MarkovClustering(Graph.of(small_frame(in_blocks, TWO_CLIQUES, schemas.EDGES), steps), steps=steps)
+
+    started().run(MarkovOptions(max_steps=1))
+    before, run = step_files(tmp_path), started()
+    history = run.history(list(run.states(MarkovOptions(max_steps=2))))
+    assert "numbers" in before and before.items() < step_files(tmp_path).items()
+    flows = list(enumerate(dense_models.flows(TWO_CLIQUES, 2)))[1:]
+    cells = [(str(a + 1), str(b + 1), float(flow[a, b]), step) for step, flow in flows for a, b in np.argwhere(flow)]
+    assert_same_rows(history, cells)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange")
