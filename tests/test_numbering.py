@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from linkloom.operators import flow
 from linkloom.operators.flow import Flow, cut_into_ranges
 from linkloom.operators.graph import Graph
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
@@ -55,7 +56,21 @@ def test_a_resumed_run_in_ranges_names_its_steps_without_shuffling_single_cells(
     history = run.history(list(run.states(MarkovOptions(max_steps=2))))
     assert "numbers" in before and before.items() < step_files(tmp_path).items()
     flows = list(enumerate(dense_models.flows(TWO_CLIQUES, 2)))[1:]
-    cells = [(str(a + 1), str(b + 1), float(flow[a, b]), step) for step, flow in flows for a, b in np.argwhere(flow)]
+    cells = [(str(a + 1), str(b + 1), float(own[a, b]), step) for step, own in flows for a, b in np.argwhere(own)]
     assert_same_rows(history, cells)
     plan = history._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate inline") < plan.index("Exchange")
+
+
+def test_a_weighted_step_sends_few_columns_between_ranges(in_blocks, monkeypatch):
+    served, by_block = [], flow.by_block
+
+    def counted(frame, count, column="block"):
+        if column == "wanted_by":
+            served.append(frame.count())
+        return by_block(frame, count, column)
+
+    monkeypatch.setattr(flow, "by_block", counted)
+    edges = small_frame(in_blocks, [(*edge, 1.0 + n % 7) for n, edge in enumerate(VILLAGES)], schemas.WEIGHTED_EDGES)
+    state = MarkovClustering(Graph.of(edges), weighted=True).run(MarkovOptions(max_steps=1))
+    assert 0 < sum(served) < state.flow.stored.rows / 2
