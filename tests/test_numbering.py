@@ -8,13 +8,14 @@ from linkloom.operators.flow import Flow, cut_into_ranges
 from linkloom.operators.graph import Graph
 from linkloom.operators.markov import MarkovClustering, MarkovOptions
 from linkloom.operators.numbering import Numbering
+from linkloom.plans.clustering import cluster_feed
 from linkloom.session import BLOCK_TERMS
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from linkloom.sources.steps import DurableSteps
 from tests import dense_models
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import TWO_CLIQUES, VILLAGES
+from tests.samples import TWO_CLIQUES, VILLAGES, write_text
 
 
 def test_most_links_join_close_numbers(in_blocks):
@@ -74,3 +75,11 @@ def test_a_weighted_step_sends_few_columns_between_ranges(in_blocks, monkeypatch
     edges = small_frame(in_blocks, [(*edge, 1.0 + n % 7) for n, edge in enumerate(VILLAGES)], schemas.WEIGHTED_EDGES)
     state = MarkovClustering(Graph.of(edges), weighted=True).run(MarkovOptions(max_steps=1))
     assert 0 < sum(served) < state.flow.stored.rows / 2
+
+
+def test_a_large_feed_is_clustered_in_ranges(in_blocks, monkeypatch, tmp_path):
+    monkeypatch.delattr(flow, "_mix_in_blocks")
+    links = {asin: ",".join(f"({b})" for a, b in TWO_CLIQUES if a == asin) for asin, _ in TWO_CLIQUES}
+    feed = write_text(tmp_path / "feed", [(asin, "", "", "", "", "", f"{{{own}}}") for asin, own in links.items()])
+    members = cluster_feed(in_blocks, feed, f"{tmp_path}/out", max_steps=1)
+    assert_same_rows(members, dense_models.cluster_members(TWO_CLIQUES, dense_models.flows(TWO_CLIQUES, 1)[1]))
