@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.cached_matrix import CachedMatrix
+from linkloom.functions.vector_blocks import unit_length
+from linkloom.operators.block_matrix import BlockMatrix
 from linkloom.operators.dense import gram_matrix
 from linkloom.operators.graph import Graph, weighted_edges
+from linkloom.operators.numbering import Numbering
 from linkloom.sources.scratch import checkpoint, materialize
 from linkloom.sources.steps import in_plans
 
@@ -36,18 +38,13 @@ def link_embeddings(
     edges = weighted_edges(matrix).where("src != dst").selectExpr(both_ways, "log1p(weight) AS weight")
     graph = Graph.of(materialize(edges.union(ids.selectExpr("asin", "asin", "1D"))).frame)
     draws = (F.xxhash64(F.lit(seed), F.lit(name), "asin") / 1e19 for name in names)
-    vectors = graph.vertices.select("asin", *draws).toDF("asin", *names)
-    with CachedMatrix(graph.transition_matrix(), graph.num_edges * dimensions // 4, graph.hot_sources) as links:
+    numbering = Numbering.of(graph)
+    vectors, vector = numbering.table, F.array(*draws)
+    with BlockMatrix.of(numbering, graph.coded.transition_matrix(), dimensions) as links:
         for plan in in_plans(step_count):
-            for _ in plan:
-                vectors = _unit_length(links.times(vectors, names), names)
-            vectors = checkpoint(vectors).frame
-    return _decorrelated(vectors.select("asin", F.array(*names).alias("embedding")), dimensions)
-
-
-def _unit_length(vectors: DataFrame, names: list[str]) -> DataFrame:
-    measured = vectors.withColumn("norm", F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in names))))
-    return measured.selectExpr("asin", *(f"{name} / greatest(norm, 1e-300) AS {name}" for name in names))
+            vectors, vector = checkpoint(links.iterate(vectors, vector, unit_length, len(plan))).frame, F.col("vector")
+    numbered = vectors.select(F.col("number").cast("bigint").alias("asin"), vector.alias("embedding"))
+    return numbering.decode(_decorrelated(numbered, dimensions), "asin")
 
 
 def _decorrelated(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -64,4 +61,4 @@ def _decorrelated(vectors: DataFrame, dimensions: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(np.arange(len(block) + 1) * dimensions, block.ravel())
             yield pa.record_batch([batch["asin"], lists], ["asin", "embedding"])
 
-    return vectors.mapInArrow(whiten, "asin string, embedding array<double>")
+    return vectors.mapInArrow(whiten, "asin bigint, embedding array<double>")
