@@ -7,9 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.block_matrix import BlockMatrix
 from linkloom.operators.cached_matrix import CachedMatrix
 from linkloom.operators.graph import Graph
 from linkloom.operators.matrix import divide, scale, transpose
+from linkloom.operators.numbering import Numbering
 from linkloom.operators.pagerank import DAMPING, damped_matrix
 from linkloom.sources.scratch import checkpoint, materialize
 from linkloom.sources.steps import in_plans
@@ -28,20 +30,20 @@ def stationary_ranks(graph: Graph, damping: float = DAMPING, max_error: float =
     step_limit = 2 * math.ceil(math.log(4 / max_error / (1 - damping)) / (1 - damping))
     num_vertices = max(graph.num_vertices, 1)
     jump = 1 - damping * graph.num_sources / num_vertices
-    with_jump, change = F.expr("coalesce(val, 0D)") + jump, F.col("val") - F.col("old")
-    vector = graph.coded.vertices.selectExpr("asin", "1D AS val")
-    with graph.coded.cached(damped_matrix(graph.coded, damping)) as links:
+    change, numbering = F.col("val") - F.col("old"), Numbering.of(graph)
+    vector = numbering.table.selectExpr("number", "1D AS val")
+    with BlockMatrix.of(numbering, damped_matrix(graph.coded, damping)) as links:
         for plan in in_plans(step_limit):
-            for _ in plan:
-                vector = links.times(vector.withColumn("old", F.col("val"))).withColumn("val", with_jump)
+            walked = links.iterate(vector, F.array("val"), lambda sums: sums + jump, len(plan), with_previous=True)
+            vector = walked.selectExpr("number", "vector[0] AS val", "previous[0] AS old")
             stored = checkpoint(vector, total=F.sum("old"), gained=F.sum(change), changed=F.sum(F.abs(change)))
             total, gained, changed = (stored.metrics[name] or 0 for name in ("total", "gained", "changed"))
             # With the rank it gained taken back, the last step is one of the true walk. There each
             # change is at most ``damping`` times the one before, which bounds the remaining error.
             excess = gained / num_vertices
-            vector = stored.frame.select("asin", (F.col("val") - excess).alias("val"))
+            vector = stored.frame.select("number", (F.col("val") - excess).alias("val"))
             if (changed + abs(gained)) * damping / (1 - damping) <= max_error * total:
-                return graph.codes.decode(divide(vector, total), "asin").withColumnRenamed("val", "pagerank")
+                return numbering.decode(divide(vector, total).toDF("asin", "pagerank"), "asin")
             vector = scale(vector, jump / (jump - excess))
     raise ArithmeticError(f"The ranks did not come within {max_error} in {step_limit} steps")
 

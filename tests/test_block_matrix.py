@@ -10,6 +10,7 @@ from linkloom.operators import block_matrix
 from linkloom.operators.block_matrix import BlockMatrix
 from linkloom.operators.graph import Graph
 from linkloom.operators.numbering import Numbering
+from linkloom.operators.walks import stationary_ranks
 from linkloom.sources import schemas
 from linkloom.sources.scratch import small_frame
 from tests.comparison import rows_of
@@ -54,3 +55,13 @@ def test_embeddings_shuffle_far_fewer_vectors_than_there_are_links(spark, in_blo
 
     assert embedded(in_blocks) == pytest.approx(embedded(spark), abs=1e-9)
     assert sent_vectors[0] < len(VILLAGES) / 3
+
+
+def test_stationary_ranks_shuffle_far_fewer_values_than_there_are_links(in_blocks, sent_vectors):
+    ranks = dict(rows_of(stationary_ranks(Graph.of(small_frame(in_blocks, VILLAGES, schemas.EDGES)), damping=0.4)))
+    index, links = {asin: n for n, asin in enumerate(ranks)}, np.zeros((len(ranks), len(ranks)))
+    for src, dst in VILLAGES:
+        links[index[dst], index[src]] += 1
+    exact = np.linalg.solve(np.eye(len(ranks)) - 0.4 * links / links.sum(axis=0), np.full(len(ranks), 0.6 / len(ranks)))
+    assert np.abs(exact - list(ranks.values())).sum() <= 0.001
+    assert sent_vectors[0] < len(VILLAGES) / 3
