@@ -15,7 +15,7 @@ from linkloom.sources.scratch import small_frame
 from linkloom.sources.steps import DurableSteps
 from tests import dense_models
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import TWO_CLIQUES, VILLAGES, write_text
+from tests.samples import TWO_CLIQUES, VILLAGES, step_files, write_text
 
 
 def test_most_links_join_close_numbers(in_blocks):
