@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +10,17 @@ from pyspark import cloudpickle
 # Ship this module with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCHES_AT_ONCE = 200
+# An edge takes about 150 bytes while it is worked on.
+EDGES_AT_ONCE = 200_000
 
 
 def stars(edges: Iterator[pa.RecordBatch], mask: int) -> Iterator[pa.RecordBatch]:
-    """For integer edges ``(src, dst)``, a star per connected piece, centred on the least ``id ^ mask``."""
-    while batches := list(islice(edges, BATCHES_AT_ONCE)):
-        ends = np.array([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        keys, ends = np.unique(ends ^ mask, return_inverse=True)
+    """For integer edges ``(src, dst)``, a star per connected piece, centred on the least ``id ^ mask``.
+
+    The edges are taken in portions of fixed size, so a piece that spans several gets a star in each.
+    """
+    for portion in _portions(edges):
+        keys, ends = np.unique(portion ^ mask, return_inverse=True)
         centre = np.arange(len(keys))
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
@@ -27,3 +29,18 @@ def stars(edges: Iterator[pa.RecordBatch], mask: int) -> Iterator[pa.RecordBatch
             ends = centre[ends]
         spokes = np.flatnonzero(centre != np.arange(len(keys)))
         yield pa.record_batch([keys[centre[spokes]] ^ mask, keys[spokes] ^ mask], ["src", "dst"])
+
+
+def _portions(edges: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ends of all edges, in one buffer that is filled again and again, whatever the size of the batches."""
+    buffer, filled = np.empty((2, EDGES_AT_ONCE), np.int64), 0
+    for batch in edges:
+        while len(batch):
+            taken = min(len(batch), EDGES_AT_ONCE - filled)
+            buffer[:, filled : filled + taken] = [column.to_numpy() for column in batch[:taken].columns]
+            batch, filled = batch[taken:], filled + taken
+            if filled == EDGES_AT_ONCE:
+                yield buffer
+                filled = 0
+    if filled:
+        yield buffer[:, :filled]
